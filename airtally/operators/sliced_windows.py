@@ -1,0 +1,58 @@
+"""Ordered windows over groups that may be too large for one task.
+
+A plain window sorts a whole group in one task. Here a group is cut into slices along its order,
+such as the hours of a day. Each slice is windowed on its own, and what it needs from the slices
+before it comes from a second window over one summary row per slice. The results are exact.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def consecutive_pairs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
+) -> DataFrame:
+    """Every two neighbouring rows of a group, as ``previous`` and ``current`` structs of ``order``.
+
+    ``slice_of`` must never decrease along ``order``.
+    """
+    sliced = rows.select(*keys, slice_of.alias("slice"), F.struct(*order).alias("current"))
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("current")
+    within = sliced.withColumn("previous", F.lag("current").over(in_slice))
+    ends = sliced.groupBy(*keys, "slice").agg(
+        F.min("current").alias("current"), F.max("current").alias("last")
+    )
+    slices = Window.partitionBy(*keys).orderBy("slice")
+    across = ends.withColumn("previous", F.lag("last").over(slices)).drop("last")
+    pairs = within.unionByName(across).where(F.col("previous").isNotNull())
+    return pairs.select(*keys, "previous", "current")
+
+
+def with_running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_of: Column,
+    **amounts: Column,
+) -> DataFrame:
+    """Add, under each name, the sum of a non-null amount from the group's first row to this one.
+
+    ``slice_of`` must never decrease along ``order``.
+    """
+    sliced = rows.withColumn("slice", slice_of)
+    slices = Window.partitionBy(*keys).orderBy("slice")
+    carried = (
+        sliced.groupBy(*keys, "slice")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            *keys,
+            "slice",
+            *((F.sum(name).over(slices) - F.col(name)).alias(name) for name in amounts),
+        )
+    )
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return sliced.join(carried, [*keys, "slice"]).withColumns(totals).drop("slice")
