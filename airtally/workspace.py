@@ -31,3 +31,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; the copy survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a Parquet table, whose real size the planner then knows.
+
+    A checkpoint inherits the planner's estimate, which is squared by every self-join. Loops that
+    join their state with itself need this form, or the estimates outgrow the data.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
