@@ -15,31 +15,47 @@ DAY = 24 * HOUR
 # A departure or arrival is called late from a quarter of an hour on.
 LATE_SECONDS = 15 * MINUTE
 
-_STANDARD_CLOCK = r"^\d\d:\d\d:\d\d\z"
+_PLAIN_CLOCK = r"^\d\d:\d\d:\d\d\z"
 # Twelve significant digits per part are the most that fit 64 bits as milliseconds.
 _ANY_CLOCK = r"^\s*0*(\d{1,12}):0*(\d{1,12}):0*(\d{1,12})(?!\d)"
 
+# With 1 in front and 001 for each colon, HH:mm:ss is one number; taking those marks away again
+# leaves HH000mm000ss. No other text of eight bytes gives a number of that shape.
+_DIGITS_SQL = """
+    CASE WHEN octet_length({text}) = 8
+         THEN TRY_CAST(concat('1', replace({text}, ':', '001')) AS BIGINT) - 1000010000100 END
+"""
+_SECONDS_SQL = """
+    CASE WHEN {digits} >= 0 AND {digits} < 1000000000000
+          AND {digits} % 10000000000 < 10000000 AND {digits} % 100000 < 100
+         THEN {digits} DIV 10000000000 * 3600 + {digits} DIV 100000 % 100 * 60 + {digits} % 100
+         WHEN {text} RLIKE {pattern}
+         THEN BIGINT(regexp_extract({text}, {pattern}, 1)) * 3600
+            + BIGINT(regexp_extract({text}, {pattern}, 2)) * 60
+            + BIGINT(regexp_extract({text}, {pattern}, 3)) END
+"""
+
 
 def any_unreadable(*names: str) -> Column:
     """Whether any of the columns holds something that is no clock, such as ``NA`` or ``08:05``."""
-    readable_or_empty = rf"{_STANDARD_CLOCK}|{_ANY_CLOCK}|^\z"
+    readable_or_empty = rf"{_PLAIN_CLOCK}|{_ANY_CLOCK}|^\z"
     return reduce(or_, (~or_empty(name).rlike(readable_or_empty) for name in names))
 
 
-def clock_seconds(name: str) -> Column:
+def clock_digits(name: str) -> Column:
+    """The first half of reading a clock; ``clock_seconds`` takes it as a column."""
+    return F.expr(_DIGITS_SQL.format(text=f"`{name}`"))
+
+
+def clock_seconds(name: str, digits: str) -> Column:
     """Seconds since midnight of an ``hours:minutes:seconds`` text, or null if it is not one.
 
     Reading is lenient: ``8:5:0``, ``25:10:00``, leading white space and trailing text all pass.
-    Nearly every clock is plain ``HH:mm:ss``, which is cut by position at less than half the cost.
+    This is the innermost loop of most jobs. Nearly every clock is plain ``HH:mm:ss``, and taking
+    that from its ``clock_digits`` is several times faster than the regular expression.
     """
-    text = f"`{name}`"
-    by_position = [f"CAST(substr({text}, {start}, 2) AS BIGINT)" for start in (1, 4, 7)]
-    by_pattern = [
-        f"TRY_CAST(regexp_extract({text}, r'{_ANY_CLOCK}', {part}) AS BIGINT)" for part in (1, 2, 3)
-    ]
-    seconds = "{} * 3600 + {} * 60 + {}".format
     return F.expr(
-        f"IF({text} RLIKE r'{_STANDARD_CLOCK}', {seconds(*by_position)}, {seconds(*by_pattern)})"
+        _SECONDS_SQL.format(text=f"`{name}`", digits=f"`{digits}`", pattern=f"r'{_ANY_CLOCK}'")
     )
 
 

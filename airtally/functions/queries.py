@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from airtally.functions.clocks import (
     arrival_difference,
     clamp_early,
-    clock_seconds,
     departure_difference,
     to_millis,
     to_minutes,
@@ -21,8 +20,8 @@ from airtally.sources.tables import Tables
 
 def clock_to_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's four clocks in milliseconds since midnight; null where unreadable."""
-    millis = (to_millis(clock_seconds(clock)).alias(f"{clock}_ms") for clock in CLOCKS)
-    return Tables(spark, data_dir).flights.select("flight_id", *millis)
+    millis = (to_millis(F.col(f"{clock}_s")).alias(f"{clock}_ms") for clock in CLOCKS)
+    return with_clocks(Tables(spark, data_dir).flights).select("flight_id", *millis)
 
 
 def clock_difference(spark: SparkSession, data_dir: str) -> DataFrame:

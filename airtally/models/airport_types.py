@@ -65,7 +65,8 @@ def _centres(profiles: DataFrame, k: int) -> list[np.ndarray]:
         .select(array_to_vector(F.col("profile")).alias("features"))
     )
     for seed in count():
-        model = KMeans(k=k, seed=seed, maxIter=10_000, tol=1e-12).fit(points)
+        # The default block solver fails when there are fewer than k different points.
+        model = KMeans(k=k, seed=seed, maxIter=10_000, tol=1e-12, solver="row").fit(points)
         sizes = model.summary.clusterSizes
         used = [centre for centre, size in zip(model.clusterCenters(), sizes) if size]
         if len(used) == min(k, different):

@@ -1,7 +1,7 @@
 """Score flight records by how far their distance and times lie from those of their peers.
 
 Distance, scheduled duration and actual duration are compared with the route's. Speed is compared
-with that of the aircraft model over similar distances, which also covers rarely flown routes.
+with that of the aircraft model on similarly long flights, which also covers rarely flown routes.
 What is normal is learned from medians and quartiles, which the wrong records do not shift.
 """
 
@@ -20,14 +20,14 @@ from airtally.operators.reshaping import rows_of
 from airtally.workspace import materialize
 
 _ROUTE = ("origin", "destination")
-_MODEL_AND_RANGE = ("model", "distance_band")
+_MODEL_AND_LENGTH = ("model", "length_band")
 
 # Each measure with the columns that define a record's peers for it.
 PEERS = {
     "miles": _ROUTE,
     "scheduled_minutes": _ROUTE,
     "actual_minutes": _ROUTE,
-    "miles_per_hour": _MODEL_AND_RANGE,
+    "miles_per_hour": _MODEL_AND_LENGTH,
 }
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
@@ -69,14 +69,15 @@ def _with_measures(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     """Add the aircraft's model, the measures as whole numbers, and a key for each one's peers."""
     register = aircraft_listings(aircrafts.where(filled("tail_number", "model")))
     models = broadcast_if_small(materialize(register.select("tail_number", "model")))
-    flown = elapsed("actual_dep_s", "actual_arr_s")
+    scheduled, flown = elapsed("sched_dep_s", "sched_arr_s"), elapsed("actual_dep_s", "actual_arr_s")
     measured = with_columns_once(
         with_columns_once(with_clocks(flights), miles=miles()),
-        scheduled_minutes=to_minutes(elapsed("sched_dep_s", "sched_arr_s")).cast("int"),
+        scheduled_minutes=to_minutes(scheduled).cast("int"),
         actual_minutes=to_minutes(flown).cast("int"),
         miles_per_hour=F.try_divide(F.col("miles") * HOUR, flown).cast("int"),
-        # Short flights are slower from gate to gate, so speeds are compared per doubling of miles.
-        distance_band=F.floor(F.log2("miles")).cast("string"),
+        # Short flights are slower from gate to gate. Their length is taken from the schedule, so
+        # that a wrong distance or time does not move the record away from its peers.
+        length_band=F.floor(F.log2(scheduled)).cast("string"),
     ).join(models, "tail_number", "left")
     return measured.withColumns({f"{name}_peers": _peer_key(name, by) for name, by in PEERS.items()})
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clocks import (
     arrival_difference,
+    clock_digits,
     clock_seconds,
     departure_difference,
     total_delay,
@@ -40,7 +41,9 @@ def dated(flights: DataFrame) -> DataFrame:
 
 def with_clocks(flights: DataFrame, clocks: Sequence[str] = CLOCKS) -> DataFrame:
     """Add ``<clock>_s`` for each clock: its seconds since midnight, null if it cannot be read."""
-    return with_columns_once(flights, **{f"{clock}_s": clock_seconds(clock) for clock in clocks})
+    digits = {f"{clock}_digits": clock_digits(clock) for clock in clocks}
+    seconds = {f"{clock}_s": clock_seconds(clock, f"{clock}_digits") for clock in clocks}
+    return with_columns_once(flights.withColumns(digits), **seconds).drop(*digits)
 
 
 def clocked(flights: DataFrame, clocks: Sequence[str] = CLOCKS) -> DataFrame:

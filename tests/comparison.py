@@ -8,23 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airtally.specs import over_parsed_tables
-
-TABLES = (
-    "flights",
-    "airlines",
-    "aircrafts",
-    "flight_lines",
-    "airline_lines",
-    "aircraft_lines",
-    "flight_corrections",
-    "gate_events",
-)
+from tests.builders import SCHEMAS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table that the folder holds."""
     database = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
