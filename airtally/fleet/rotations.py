@@ -1,7 +1,7 @@
 """Follow each aircraft from leg to leg.
 
 A record that was filed twice is one leg. A placeholder tail can hold a large share of all legs,
-so a tail's legs are ordered hour by hour and never in one task.
+so the legs of a tail with over ``hot_above`` records are ordered hour by hour, in many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -19,20 +19,28 @@ from airtally.functions.clocks import (
 from airtally.functions.dates import period_of, scheduled_departure
 from airtally.functions.text import filled, or_empty
 from airtally.operators.parsing import clocked, dated
-from airtally.operators.sliced_windows import consecutive_pairs, with_running_totals
+from airtally.operators.sliced_windows import (
+    HOT_KEY_ROWS,
+    consecutive_pairs,
+    mark_hot_keys,
+    with_running_totals,
+)
 
 
-def turnarounds(flights: DataFrame, longest_turnaround: int = 4 * HOUR) -> DataFrame:
+def turnarounds(
+    flights: DataFrame, longest_turnaround: int = 4 * HOUR, hot_above: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Per airport, the stops between two legs of a tail by kind, and the mean turnaround.
 
     A stop is ``overlapping`` if the leg leaves before the last one arrived, and one of the
     ``breaks`` if it leaves from elsewhere; both point to wrong or missing records. The real stops
     are ``turnarounds`` up to the given seconds and ``long_stops`` beyond.
     """
-    used = dated(flights.where(filled("tail_number", "origin", "destination")))
+    used = _dated_with_tail(flights, hot_above).where(filled("origin", "destination"))
     departure = scheduled_departure() + across_midnight(departure_difference())
     legs = clocked(used, ["sched_dep", "actual_dep", "actual_arr"]).select(
         "tail_number",
+        "is_hot",
         departure.alias("departure"),
         (departure + elapsed("actual_dep_s", "actual_arr_s")).alias("arrival"),
         "origin",
@@ -57,12 +65,14 @@ def turnarounds(flights: DataFrame, longest_turnaround: int = 4 * HOUR) -> DataF
     )
 
 
-def delay_chains(flights: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+def delay_chains(
+    flights: DataFrame, late_seconds: int = LATE_SECONDS, hot_above: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Runs of two or more late departures in a row among a tail's legs of one day."""
     day = ["tail_number", "flight_day"]
-    used = clocked(dated(flights.where(filled("tail_number"))), ["sched_dep", "actual_dep"])
+    used = clocked(_dated_with_tail(flights, hot_above), ["sched_dep", "actual_dep"])
     lateness = across_midnight(departure_difference()).alias("lateness")
-    legs = used.select(*day, "sched_dep_s", or_empty("origin"), lateness).distinct()
+    legs = used.select(*day, "is_hot", "sched_dep_s", or_empty("origin"), lateness).distinct()
     is_late = F.col("lateness") >= late_seconds
     # The late legs of a run are those with the same number of punctual legs before them.
     numbered = with_running_totals(
@@ -90,3 +100,7 @@ def delay_chains(flights: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFr
         F.col("legs").cast("int"),
         to_minutes(F.col("lateness")).alias("total_late_minutes"),
     )
+
+
+def _dated_with_tail(flights: DataFrame, hot_above: int) -> DataFrame:
+    return dated(mark_hot_keys(flights.where(filled("tail_number")), "tail_number", hot_above))

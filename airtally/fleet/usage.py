@@ -13,7 +13,7 @@ from airtally.functions.text import filled
 from airtally.operators.aggregates import delay_totals, fleet_usage, sums, usage_by_airline_name
 from airtally.operators.filters import HOME_COUNTRY, of_country
 from airtally.operators.parsing import clocked, dated, nulls_as_empty, timed
-from airtally.operators.ranking import keep_greatest, most_frequent, top_per_group
+from airtally.operators.ranking import keep_greatest, top_per_group, with_highest
 
 UNKNOWN_AGE = -1
 MAX_AGE = 99
@@ -97,7 +97,7 @@ def operator_history(flights: DataFrame) -> DataFrame:
         .count()
         .repartition("tail_number")
         .groupBy("tail_number", "flight_day")
-        .agg(most_frequent("carrier_code", "count").alias("carrier_code"))
+        .agg(with_highest("carrier_code", "count").alias("carrier_code"))
     )
     days = Window.partitionBy("tail_number").orderBy("flight_day")
     handed_over = ~F.col("carrier_code").eqNullSafe(F.lag("carrier_code").over(days))

@@ -53,8 +53,7 @@ class DeliveryLoader:
         if not paths:
             return None
         version = self._ledger.next_version()
-        lines = read_numbered_lines(self.spark, paths)
-        lines = lines.withColumn("file_name", self._within_folder(F.col("file_name")))
+        lines = read_numbered_lines(self.spark, paths, self._within_folder)
         run_together(
             self.spark,
             [

@@ -17,7 +17,7 @@ from airtally.functions.clocks import LATE_SECONDS, across_midnight, arrival_dif
 from airtally.functions.text import filled, or_empty
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.joins import aircraft_listings
-from airtally.operators.parsing import clocked, dated
+from airtally.operators.parsing import clocked, dated, with_columns_once
 from airtally.workspace import materialize
 
 FIRST_PREDICTED_YEAR = 1995
@@ -42,7 +42,7 @@ class LateArrivalModel:
         terms = (weight * F.col(f"{name}_score") for name, weight in zip(FEATURES, self.weights))
         log_odds = sum(terms, F.lit(self.intercept))
         bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-        scored = _with_scores(flights.select("*", *_value_keys()), self.scores)
+        scored = _with_scores(with_columns_once(flights, **_value_keys()), self.scores)
         return scored.select(*flights.columns, (1 / (1 + F.exp(-bounded))).alias("probability"))
 
 
@@ -64,7 +64,8 @@ def labelled_flights(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame) -> LateArrivalModel:
     """Fit the model to ``labelled_flights``, which are read once."""
-    cells = materialize(labelled.groupBy("was_late", *_value_keys()).count())
+    keys = _value_keys()
+    cells = materialize(labelled.withColumns(keys).groupBy("was_late", *keys).count())
     late_flights = F.sum(F.when(F.col("was_late"), F.col("count")).otherwise(0))
     total, late = (number or 0 for number in cells.agg(F.sum("count"), late_flights).first())
     overall = (late + 1) / (total + 2)
@@ -72,7 +73,7 @@ def train(labelled: DataFrame) -> LateArrivalModel:
 
     rate = (late_flights + _PRIOR_FLIGHTS * overall) / (F.sum("count") + _PRIOR_FLIGHTS)
     scores = materialize(
-        cells.withColumn("value", F.explode(F.array(*(f"{name}_key" for name in FEATURES))))
+        cells.withColumn("value", F.explode(F.array(*keys)))
         .groupBy("value")
         .agg((F.log(rate / (1 - rate)) - overall_log_odds).alias("score"))
     )
@@ -80,9 +81,9 @@ def train(labelled: DataFrame) -> LateArrivalModel:
         return LateArrivalModel(scores, overall_log_odds, (0.0,) * len(FEATURES))
 
     assembler = VectorAssembler(inputCols=[f"{n}_score" for n in FEATURES], outputCol="features")
-    examples = assembler.transform(_with_scores(cells, scores)).select(
-        "features", "count", F.col("was_late").cast("double").alias("label")
-    )
+    label = F.col("was_late").cast("double").alias("label")
+    scored = _with_scores(cells, scores).select(*assembler.getInputCols(), "count", label)
+    examples = assembler.transform(materialize(scored))
     fitted = LogisticRegression(weightCol="count", regParam=1 / total, tol=1e-10).fit(examples)
     # The last digits depend on the order in which the tasks' sums were added.
     weights = tuple(round(float(weight), 6) for weight in fitted.coefficients)
@@ -99,9 +100,9 @@ def backtest(
     return predicted.select("flight_id", "flight_day", "was_late", "probability")
 
 
-def _value_keys() -> list[Column]:
+def _value_keys() -> dict[str, Column]:
     """One key space for the values of all features, so that one table scores them all."""
-    return [F.xxhash64(F.lit(name), name).alias(f"{name}_key") for name in FEATURES]
+    return {f"{name}_key": F.xxhash64(F.lit(name), name) for name in FEATURES}
 
 
 def _with_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:

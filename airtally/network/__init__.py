@@ -1,5 +1,5 @@
 """The route network as a graph.
 
-One aggregation reduces the flights to links. The graph algorithms then iterate over those links
-as DataFrames, with a reliable checkpoint after every pass.
+One aggregation reduces the flights to links. The graph algorithms then work on those links,
+and the iterative ones write a reliable checkpoint after every pass.
 """

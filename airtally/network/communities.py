@@ -1,43 +1,43 @@
-"""Communities of airports, found by raising the modularity of the flight network.
+"""Communities of airports that exchange most of their flights among themselves.
 
-Modularity is the share of flights that stay within a community, less the share that would if
-airports kept their sizes but chose their partners at random. As in the Louvain method (Blondel et
-al., 2008), it is raised both by merging communities and by moving single airports. Here all moves
-of a sweep are made at once, and a sweep is kept only if the modularity did rise.
+The search raises modularity: the share of flights that stay within a community, less the share
+that would if airports kept their sizes but chose their partners at random. As in the Louvain
+method (Blondel et al., 2008), it both merges communities and moves single airports. Here all moves
+of a sweep are made at once, so they can undo each other. A sweep therefore tries several mixes of
+them side by side and keeps the one that really does best.
 """
 
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.draws import uniform_draw
 from airtally.operators.aggregates import sums
 from airtally.operators.filters import between_two_airports
-from airtally.operators.ranking import most_frequent
+from airtally.operators.ranking import with_highest
 from airtally.operators.reshaping import rows_of
 from airtally.workspace import materialize_as_table
 
-# Moves made at once can undo each other. If so, the sweep is tried with fewer of them.
-_SHARES_OF_MOVES = (1.0, 0.5, 0.25)
-
 
 @dataclass(frozen=True)
 class _Division:
-    """``ties`` holds the ``flights`` between each ``airport`` and each ``target`` community."""
-
+    # The flights between each airport, of some community, and each target community.
     ties: DataFrame
-    flight_ends: int
-    modularity: float
+    flight_ends: int = 1
+    modularity: float = 0.0
+    # Of the communities that keep at most half their flights inside, the one that keeps least.
+    weakest: str | None = None
 
 
-def airport_communities(flights: DataFrame, min_gain: float = 1e-3) -> DataFrame:
+def airport_communities(flights: DataFrame, min_gain: float = 0.003) -> DataFrame:
     """Each airport's ``community``, named after its busiest member.
 
     ``flights`` counts arrivals and departures. ``inside_share`` is the part of them exchanged
-    within the community, and ``community_inside_share`` is the same for the community as a whole.
-    The search ends when neither kind of sweep raises the modularity by ``min_gain``.
+    within the community. ``community_inside_share`` is the same for the community as a whole, and
+    always above a half, because weaker communities are merged into their closest partners.
+    The sweeps end when one raises the modularity by no more than ``min_gain``.
     """
     origin, destination = F.col("origin"), F.col("destination")
     both_ways = rows_of(
@@ -49,76 +49,118 @@ def airport_communities(flights: DataFrame, min_gain: float = 1e-3) -> DataFrame
         .groupBy("airport", "partner")
         .agg(*sums("flights"))
     )
-    alone = links.select("airport", F.col("airport").alias("community")).distinct()
-    division, idle_sweeps = _divide(links, alone), 0
-    for sweep, mover in enumerate(cycle(["community", "airport"])):
-        before, division = division, _sweep(links, division, mover, seed=sweep)
-        idle_sweeps = 0 if division.modularity - before.modularity > min_gain else idle_sweeps + 1
-        if idle_sweeps == 2:
-            return _describe(division.ties)
+    alone = links.select("airport", F.array("airport").alias("trials")).distinct()
+    division = _climb(links, alone, min_gain)
+    while division.weakest is not None:
+        division = _climb(links, _without_weakest(division), min_gain)
+    return _describe(division.ties)
+
 
+def _climb(links: DataFrame, start: DataFrame, min_gain: float) -> _Division:
+    division = _best_division(links, start)
+    for sweep in count():
+        swept = _best_division(links, _trials(division, seed=sweep))
+        if swept.modularity - division.modularity <= min_gain:
+            return swept if swept.modularity > division.modularity else division
+        division = swept
 
-def _divide(links: DataFrame, members: DataFrame) -> _Division:
+
+def _best_division(links: DataFrame, members: DataFrame) -> _Division:
+    """Score the ``trials``, which name each airport's community in a few possible divisions."""
     members = materialize_as_table(members)
     ties = materialize_as_table(
-        links.join(members.toDF("partner", "target"), "partner")
-        .groupBy("airport", "target")
-        .agg(*sums("flights"))
+        links.join(members.toDF("partner", "partner_trials"), "partner")
         .join(members, "airport")
+        .select("*", F.posexplode("trials").alias("trial", "community"))
+        .groupBy("trial", "airport", "community", F.get("partner_trials", "trial").alias("target"))
+        .agg(*sums("flights"))
     )
-    ends, inside, squares = (
-        _traffic(ties, "community")
-        .agg(F.sum("flights"), F.sum("inside"), F.sum(F.pow("flights", 2)))
-        .first()
+    ends, size = F.sum("flights"), F.col("flights").cast("decimal(18, 0)")
+    by_chance = F.sum(size * size).cast("double") / F.pow(ends, 2)
+    outside_share = 1 - F.col("inside") / F.col("flights")
+    weakest = with_highest(F.when(_is_weak(), F.col("community")), outside_share)
+    scores = _traffic(ties, "trial", "community").groupBy("trial")
+    scores = scores.agg(ends, (F.sum("inside") / ends - by_chance).alias("modularity"), weakest)
+    trial, *score = scores.orderBy(F.desc("modularity"), "trial").first() or [0]
+    return _Division(ties.where(F.col("trial") == trial), *score)
+
+
+def _trials(division: _Division, seed: int) -> DataFrame:
+    """Each airport's community after all airport moves, half of them, all merges, and both."""
+    moves = _proposals(division, "airport").toDF("airport", "moved")
+    merges = _proposals(division, "community")
+    members = (
+        _members(division)
+        .join(moves, "airport", "left")
+        .withColumn("moved", F.coalesce("moved", "community"))
+        .join(merges.toDF("community", "merged"), "community", "left")
+        .join(merges.toDF("moved", "moved_and_merged"), "moved", "left")
     )
-    return _Division(ties, ends or 1, inside / ends - squares / ends**2 if ends else 0.0)
-
-
-def _sweep(links: DataFrame, division: _Division, mover: str, seed: int) -> _Division:
-    """Let every airport, or every community, join the community that suits it best."""
-    proposals = _proposals(division, mover)
-    members = division.ties.select("airport", "community").distinct().join(proposals, mover, "left")
-    for share in _SHARES_OF_MOVES:
-        chosen = F.when(uniform_draw(seed, mover) < share, F.col("target"))
-        moved = members.select("airport", F.coalesce(chosen, "community").alias("community"))
-        trial = _divide(links, moved)
-        if trial.modularity >= division.modularity:
-            return trial
-    return division
+    trials = F.array(
+        "moved",
+        F.when(uniform_draw(seed, "airport") < 0.5, F.col("moved")).otherwise(F.col("community")),
+        F.coalesce("merged", "community"),
+        F.coalesce("moved_and_merged", "moved"),
+    )
+    return members.select("airport", trials.alias("trials"))
 
 
 def _proposals(division: _Division, mover: str) -> DataFrame:
     """Each mover's best ``target``, where moving there alone would raise the modularity."""
-    ties, at_home = division.ties, F.col("target") == F.col("community")
-    sizes = ties.groupBy("target").agg(F.sum("flights").alias("size"))
-    options = (
-        ties.groupBy(*sorted({mover, "community", "target"}))
-        .agg(*sums("flights"))
-        .join(sizes, "target")
-        .join(sizes.toDF("community", "home_size"), "community")
-    )
+    sizes = division.ties.groupBy("target").agg(F.sum("flights").alias("size"))
+    options = division.ties.groupBy(*sorted({mover, "community", "target"})).agg(*sums("flights"))
     of_mover = Window.partitionBy(mover)
     own_size = F.sum("flights").over(of_mover)
-    home_flights = F.sum(F.when(at_home, F.col("flights")).otherwise(0)).over(of_mover)
     by_chance = (F.col("size") - F.col("home_size") + own_size) / division.flight_ends * own_size
-    gains = options.withColumn("gain", F.col("flights") - home_flights - by_chance)
-    worthwhile = ~at_home & (F.col("gain") > 0)
+    gains = (
+        options.join(sizes, "target")
+        .join(sizes.toDF("community", "home_size"), "community")
+        .withColumn("gain", F.col("flights") - _flights_inside().over(of_mover) - by_chance)
+    )
+    worthwhile = F.col("gain") > 0
     if mover == "community":
         # Only the smaller of two joins the other, or they would just swap names.
         worthwhile &= F.expr("(size, target) > (home_size, community)")
-    best = most_frequent("target", "gain").alias("target")
+    best = with_highest("target", "gain").alias("target")
     return gains.where(worthwhile).groupBy(mover).agg(best)
 
 
+def _without_weakest(division: _Division) -> DataFrame:
+    """Merge the weakest community into the one that sends it the largest share of its flights.
+
+    Other weak communities that gain by a merge make it now, so that they need not queue up.
+    """
+    weakest = division.weakest
+    sent = F.sum(F.when(F.col("target") == weakest, F.col("flights"))) / F.sum("flights")
+    others = division.ties.where(F.col("community") != weakest).groupBy("community")
+    closest = others.agg(sent.alias("sent")).orderBy(F.desc("sent"), "community").first()
+    weak = _traffic(division.ties, "community").where(_is_weak())
+    merges = _proposals(division, "community").join(weak, "community", "left_semi")
+    members = _members(division).replace(weakest, closest.community, "community")
+    merged = F.array(F.coalesce("target", "community")).alias("trials")
+    return members.join(merges, "community", "left").select("airport", merged)
+
+
+def _is_weak() -> Column:
+    return F.col("inside") * 2 <= F.col("flights")
+
+
+def _members(division: _Division) -> DataFrame:
+    return division.ties.select("airport", "community").distinct()
+
+
+def _flights_inside() -> Column:
+    return F.sum(F.when(F.col("target") == F.col("community"), F.col("flights")).otherwise(0))
+
+
 def _traffic(ties: DataFrame, *keys: str) -> DataFrame:
-    inside = F.when(F.col("target") == F.col("community"), F.col("flights")).otherwise(0)
-    return ties.groupBy(*keys).agg(F.sum("flights").alias("flights"), F.sum(inside).alias("inside"))
+    return ties.groupBy(*keys).agg(*sums("flights"), _flights_inside().alias("inside"))
 
 
 def _describe(ties: DataFrame) -> DataFrame:
     airports = _traffic(ties, "airport", "community")
     communities = airports.groupBy("community").agg(
-        most_frequent("airport", "flights").alias("name"),
+        with_highest("airport", "flights").alias("name"),
         F.count("*").alias("community_airports"),
         (F.sum("inside") / F.sum("flights")).alias("community_inside_share"),
     )

@@ -1,7 +1,5 @@
 """How to get from one airport to another: in the fewest legs, the fewest miles or the least time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +9,12 @@ from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.filters import between_two_airports
 from airtally.operators.parsing import clocked, dated
 from airtally.operators.relaxation import least_costs
+from airtally.operators.shortest_paths import shortest_paths
 from airtally.workspace import materialize
 
 ROUTE = ("origin", "destination")
 
 
-def shortest_paths(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``cost`` and ``steps`` between all connected airports, over one-way links with a ``length``.
-
-    Each value of the ``scope`` columns is a network of its own. ``links`` is read in every pass
-    and should be materialized.
-    """
-    onward = broadcast_if_small(
-        links.select(*scope, F.col("origin").alias("via"), "destination", "length")
-    )
-
-    def one_leg_further(paths: DataFrame) -> DataFrame:
-        longer = paths.withColumnRenamed("destination", "via").join(onward, [*scope, "via"])
-        elsewhere = longer.where(F.col("origin") != F.col("destination"))
-        return elsewhere.withColumn("cost", F.col("cost") + F.col("length"))
-
-    direct = links.withColumnRenamed("length", "cost")
-    return least_costs(direct, [*scope, *ROUTE], one_leg_further)
-
-
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """The fewest ``legs`` between every two airports that one carrier connects."""
     used = between_two_airports(flights).where(filled("carrier_code"))

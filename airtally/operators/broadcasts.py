@@ -1,4 +1,4 @@
-"""The one place where a join side is marked for broadcast, and only after it has been measured."""
+"""The size check that everything must pass before it is broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough for every executor to hold a copy."""
+    return size_in_bytes(rows) <= int(rows.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if they fit the limit; otherwise leave them to a shuffle join.
 
@@ -24,5 +29,4 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     both sides come straight from a shuffle, so ``materialize`` aggregated rows first. That also
     saves computing them a second time after measuring them.
     """
-    limit = int(rows.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
-    return F.broadcast(rows) if size_in_bytes(rows) <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

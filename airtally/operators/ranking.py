@@ -48,7 +48,7 @@ def collect_by_place(
     return top.groupBy(*keys).agg(entries.alias(name))
 
 
-def most_frequent(value: str, count: str) -> Column:
-    """Aggregate over counted values: the non-null one with the highest count, lowest on a tie."""
-    candidate = F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value))
-    return F.min(candidate)[value]
+def with_highest(value: Column | str, number: Column | str) -> Column:
+    """Aggregate: the non-null value whose number is highest, and on a tie the lowest such value."""
+    value, number = (F.col(c) if isinstance(c, str) else c for c in (value, number))
+    return F.min(F.when(value.isNotNull(), F.struct(-number, value.alias("value"))))["value"]

@@ -1,8 +1,12 @@
-"""Ordered windows over groups that may be too large for one task.
+"""Ordered windows over groups of which some may be too large for one task.
 
-A plain window sorts a whole group in one task. Here a group is cut into slices along its order,
-such as the hours of a day. Each slice is windowed on its own, and what it needs from the slices
-before it comes from a second window over one summary row per slice. The results are exact.
+A plain window sorts a whole group in one task. Here the hot groups are cut into slices along
+their order, such as the hours of a day. Each slice is windowed on its own, and what it needs from
+the slices before it comes from a second window over one summary row per slice. The results are
+exact, and the other groups cost no more than under a plain window.
+
+The rows must have the ``is_hot`` column of ``mark_hot_keys``, and ``slice_of`` must never decrease
+along ``order``.
 """
 
 from collections.abc import Sequence
@@ -10,24 +14,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.operators.broadcasts import broadcast_if_small
+from airtally.workspace import materialize
+
+HOT_KEY_ROWS = 50_000
+
+
+def mark_hot_keys(rows: DataFrame, key: str, above: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``is_hot``, which is true where the key has over ``above`` rows. Reads only the key."""
+    hot = materialize(rows.groupBy(key).agg((F.count("*") > above).alias("is_hot")).where("is_hot"))
+    if hot.isEmpty():
+        return rows.withColumn("is_hot", F.lit(False))
+    return rows.join(broadcast_if_small(hot), key, "left")
+
 
 def consecutive_pairs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
 ) -> DataFrame:
-    """Every two neighbouring rows of a group, as ``previous`` and ``current`` structs of ``order``.
-
-    ``slice_of`` must never decrease along ``order``.
-    """
-    sliced = rows.select(*keys, slice_of.alias("slice"), F.struct(*order).alias("current"))
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("current")
-    within = sliced.withColumn("previous", F.lag("current").over(in_slice))
-    ends = sliced.groupBy(*keys, "slice").agg(
-        F.min("current").alias("current"), F.max("current").alias("last")
+    """Every two neighbours in a group, as ``previous`` and ``current`` structs of ``order``."""
+    sliced = _sliced(rows, slice_of).withColumn("current", F.struct(*order))
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    within = sliced.select(*keys, F.lag("current").over(in_slice).alias("previous"), "current")
+    across = (
+        sliced.where("is_hot")
+        .groupBy(*keys, "slice")
+        .agg(F.min("current").alias("first"), F.max("current").alias("last"))
+        .select(*keys, F.lag("last").over(Window.partitionBy(*keys).orderBy("slice")), "first")
     )
-    slices = Window.partitionBy(*keys).orderBy("slice")
-    across = ends.withColumn("previous", F.lag("last").over(slices)).drop("last")
-    pairs = within.unionByName(across).where(F.col("previous").isNotNull())
-    return pairs.select(*keys, "previous", "current")
+    return within.union(across).where(F.col("previous").isNotNull())
 
 
 def with_running_totals(
@@ -37,22 +51,26 @@ def with_running_totals(
     slice_of: Column,
     **amounts: Column,
 ) -> DataFrame:
-    """Add, under each name, the sum of a non-null amount from the group's first row to this one.
-
-    ``slice_of`` must never decrease along ``order``.
-    """
-    sliced = rows.withColumn("slice", slice_of)
-    slices = Window.partitionBy(*keys).orderBy("slice")
-    carried = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            *keys,
-            "slice",
-            *((F.sum(name).over(slices) - F.col(name)).alias(name) for name in amounts),
-        )
+    """Add, under each name, the sum of a non-null amount from the group's first row to this one."""
+    sliced = _sliced(rows, slice_of).withColumns({**amounts, "is_row": F.lit(True)})
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    # An opening balance for each slice, which sorts before the slice's own rows.
+    balances = (
+        sliced.where("is_hot")
+        .groupBy(*keys, "slice")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns({name: F.sum(name).over(earlier_slices) for name in amounts})
+        .withColumn("is_row", F.lit(False))
     )
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("is_row", *order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return sliced.join(carried, [*keys, "slice"]).withColumns(totals).drop("slice")
+    return (
+        sliced.unionByName(balances, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        .where("is_row")
+        .drop("slice", "is_row")
+    )
+
+
+def _sliced(rows: DataFrame, slice_of: Column) -> DataFrame:
+    return rows.withColumn("slice", F.when(F.col("is_hot"), slice_of))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.ranking import with_highest
+
 
 def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its missing and filled rows, and its distinct, longest and commonest values.
@@ -34,7 +36,7 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             rows_where(filled).alias("filled_rows"),
             F.count_if(filled).alias("distinct_values"),
             greatest_filled(F.length(value)).alias("max_length"),
-            F.min(F.when(filled, F.struct(-count, value)))["value"].alias("top_value"),
+            with_highest(F.when(filled, value), count).alias("top_value"),
             greatest_filled(count).alias("top_rows"),
         )
     )

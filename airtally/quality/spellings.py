@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.text import filled
 from airtally.operators.components import connected_components
-from airtally.operators.ranking import most_frequent
+from airtally.operators.ranking import with_highest
 from airtally.workspace import materialize
 
 
@@ -24,7 +24,7 @@ def spelling_groups(aircrafts: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "manufacturer"))
     )
     groups = spellings.groupBy("component").agg(
-        most_frequent("manufacturer", "register_rows").alias("group_name"),
+        with_highest("manufacturer", "register_rows").alias("group_name"),
         F.count("*").alias("group_spellings"),
         F.sum("register_rows").alias("group_rows"),
     )

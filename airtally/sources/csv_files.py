@@ -6,15 +6,16 @@ None of the modes of Spark's CSV parser does that, because it cannot tell an emp
 absent one. So Spark reads whole lines and skips the headers, and an expression cuts the fields.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.text import percent_decoded
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.parsing import with_columns_once
 from airtally.sources.layouts import ColumnMask
-from airtally.workspace import materialize
+from airtally.workspace import materialize, materialize_as_table
 
 # No line can hold a line break, so with that as the field separator every line is one field.
 _WHOLE_LINES = {
@@ -59,28 +60,34 @@ def bind_fields(lines: DataFrame, mask: ColumnMask, keep: Sequence[str] = ()) ->
     return split.where(F.size("fields") >= mask.required_fields).select(*keep, *masked_fields(mask))
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read text files as a line table: ``file_name`` (a URL), ``line_no`` from 1, ``line_text``.
+def read_numbered_lines(
+    spark: SparkSession,
+    paths: str | list[str],
+    name_from_url: Callable[[Column], Column] = percent_decoded,
+) -> DataFrame:
+    """Read text files as a line table of ``file_name``, ``line_no`` from 1, and ``line_text``.
 
     Headers and blank lines are kept. A large file is still read by many tasks: each numbers its
     own split, and the splits' line counts give the offsets. The lines are stored in between,
     because a second scan need not cut the files at the same places.
     """
-    lines = materialize(
+    url, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = materialize_as_table(
         spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
+            url.alias("url"),
+            split_start.alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
             _without_carriage_return("value").alias("line_text"),
         )
     )
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    offsets = materialize(
-        lines.groupBy("file_name", "split_start")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("url").orderBy("split_start"))
+    splits = materialize(
+        lines.groupBy("url", "split_start")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .withColumn("offset", F.sum("lines").over(so_far) - F.col("last_id"))
+        .withColumn("offset", lines_so_far - F.col("last_id"))
+        .withColumn("file_name", name_from_url(F.col("url")))
     )
-    return lines.join(broadcast_if_small(offsets), ["file_name", "split_start"]).select(
+    return lines.join(broadcast_if_small(splits), ["url", "split_start"]).select(
         "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line_text"
     )
 

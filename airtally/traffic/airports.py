@@ -8,7 +8,7 @@ from airtally.functions.text import filled, or_empty
 from airtally.operators.filters import departed
 from airtally.operators.joins import airline_listings
 from airtally.operators.parsing import dated
-from airtally.operators.ranking import most_frequent
+from airtally.operators.ranking import with_highest
 from airtally.plans.airport_report import busiest_first
 
 
@@ -44,7 +44,7 @@ def carrier_concentration(flights: DataFrame, airlines: DataFrame) -> DataFrame:
         .agg(
             total.alias("departures"),
             F.count("*").alias("carriers"),
-            most_frequent("carrier_code", "count").alias("carrier_code"),
+            with_highest("carrier_code", "count").alias("carrier_code"),
             (F.max("count") / total).alias("top_share"),
             (F.sum(F.pow("count", 2)) / F.pow(total, 2)).alias("concentration"),
         )

@@ -9,7 +9,7 @@ from airtally.functions.text import filled, miles, missing
 from airtally.operators.aggregates import delay_totals
 from airtally.operators.filters import between_two_airports
 from airtally.operators.parsing import dated, with_delay
-from airtally.operators.ranking import most_frequent
+from airtally.operators.ranking import with_highest
 from airtally.workspace import materialize
 
 ROUTE = ("origin", "destination")
@@ -31,7 +31,7 @@ def route_statistics(flights: DataFrame) -> DataFrame:
         F.sum("flights").alias("flights"),
         F.sum(F.when(F.col("is_cancelled"), F.col("flights")).otherwise(0)).alias("cancelled"),
         F.count_distinct("carrier_code").alias("carriers"),
-        most_frequent("miles", "filed_so").alias("usual_miles"),
+        with_highest("miles", "filed_so").alias("usual_miles"),
         mean_minutes(F.sum("delay_s"), F.sum("timed_flights")).alias("avg_delay_minutes"),
     )
 

@@ -15,7 +15,7 @@ from airtally.functions.dates import period_of, scheduled_departure
 from airtally.functions.text import filled
 from airtally.operators.pair_counts import count_overtakes
 from airtally.operators.parsing import clocked, dated, with_columns_once
-from airtally.operators.ranking import most_frequent
+from airtally.operators.ranking import with_highest
 from airtally.operators.reshaping import rows_of
 
 
@@ -103,7 +103,7 @@ def daily_peaks(flights: DataFrame) -> DataFrame:
         .groupBy("day", "carrier_code")
         .agg(
             F.max("under_way").alias("peak_flights"),
-            most_frequent("second", "under_way").cast("int").alias("peak_second"),
+            with_highest("second", "under_way").cast("int").alias("peak_second"),
         )
     )
     flight_day = F.date_from_unix_date("day").alias("flight_day")

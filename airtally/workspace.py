@@ -34,10 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, as a Parquet table, whose real size the planner then knows.
+    """Like ``materialize``, as a Parquet table: slower to start, but compact and quick to scan.
 
-    A checkpoint inherits the planner's estimate, which is squared by every self-join. Loops that
-    join their state with itself need this form, or the estimates outgrow the data.
+    The planner also learns its real size, whereas a checkpoint inherits an estimate that every
+    self-join squares. Loops that join their state with itself therefore need this form.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")

@@ -1,5 +1,6 @@
 """Every query on ordinary, corrupted and empty tables, held to its SQL statement if it has one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from airtally.catalog import all_queries
 from airtally.specs import sql_spec
 from tests.comparison import assert_matches_sql
+from tests.plans import LONGEST_COMPILED_METHOD, executed_plan, explained
 
 QUERIES = all_queries()
 FOLDERS = ("small_dir", "odd_dir", "empty_dir")
@@ -20,6 +22,16 @@ def check(spark, name, data_dir):
         assert_matches_sql(result, data_dir, sql)
     else:
         result.collect()
+    assert_plan_scales(result)
+
+
+def assert_plan_scales(result):
+    plan = executed_plan(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert "Exchange SinglePartition" not in plan
+    assert len(re.findall(r"FileScan parquet \[[^]]*flight_date#", plan)) <= 1
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(result, "codegen"))
+    assert max(map(int, method_sizes), default=0) <= LONGEST_COMPILED_METHOD
 
 
 @pytest.fixture(scope="module")

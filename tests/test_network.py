@@ -49,14 +49,20 @@ def test_pagerank_of_dead_ends_and_cycles(tables_of, routes):
     assert_pagerank(airport_pagerank(tables.flights, damping=0.6), tables.folder, damping=0.6)
 
 
-def test_paths_are_followed_however_many_legs_they_take(tables_of):
+@pytest.fixture(params=["broadcast links", "shuffled links"])
+def either_search(request):
+    if request.param == "shuffled links":
+        request.getfixturevalue("no_broadcasts")
+
+
+def test_paths_are_followed_however_many_legs_they_take(tables_of, either_search):
     chain = [flight(route=f"{a}-{b}") for a, b in pairwise(range(26))]
     legs = paths.fewest_legs(tables_of(flights=chain).flights)
     expected = [("AA", str(a), str(b), b - a) for b in range(26) for a in range(b)]
     assert rows(legs) == sorted(expected)
 
 
-def test_the_shortest_way_can_be_a_detour_and_ties_take_fewer_legs(tables_of):
+def test_the_shortest_way_can_be_a_detour_and_ties_take_fewer_legs(tables_of, either_search):
     links = {"A-B": 1, "B-C": 1, "C-D": 1, "A-C": 2, "A-D": 9}
     records = [flight(route=route, distance=str(miles)) for route, miles in links.items()]
     shortest = paths.shortest_miles(tables_of(flights=records).flights).where("origin = 'A'")
@@ -97,3 +103,4 @@ def test_communities_keep_most_flights_inside_and_far_more_than_by_chance(spark,
     kept_inside = inside.total() / flights.total()
     by_chance = sum((size / flights.total()) ** 2 for size in sizes.values())
     assert kept_inside > 0.5 and kept_inside - by_chance > 0.18
+    assert all(row.community_inside_share > 0.5 for row in airports.values())

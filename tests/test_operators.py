@@ -13,7 +13,7 @@ from airtally.operators.broadcasts import size_in_bytes
 from airtally.operators.components import connected_components
 from airtally.operators.ordering import consecutive_slices, number_rows
 from airtally.operators.pair_counts import count_overtakes
-from airtally.operators.sliced_windows import consecutive_pairs, with_running_totals
+from airtally.operators.sliced_windows import consecutive_pairs, mark_hot_keys, with_running_totals
 from airtally.workspace import materialize, scratch_folder, shared_folder
 from tests.builders import rows
 
@@ -27,6 +27,11 @@ def series():
     return sorted({(draw.choice("aaaabcdefg"), draw.randrange(-300, 300)) for _ in range(400)})
 
 
+@pytest.fixture(params=[0, 60, 1000], ids=["all keys hot", "one key hot", "no key hot"])
+def marked(spark, series, request):
+    return mark_hot_keys(spark.createDataFrame(series, ["key", "time"]), "key", above=request.param)
+
+
 def by_key(series):
     return [(key, [time for _, time in group]) for key, group in groupby(series, lambda r: r[0])]
 
@@ -45,17 +50,16 @@ def test_slices_hold_every_row_once_and_in_order(spark, series):
 
 
 @pytest.mark.parametrize("width", [1, 20, 1000])
-def test_neighbours_are_paired_across_slices(spark, series, width):
-    frame = spark.createDataFrame(series, ["key", "time"])
-    pairs = consecutive_pairs(frame, ["key"], ["time"], F.floor(F.col("time") / width))
+def test_neighbours_are_paired_across_slices(series, marked, width):
+    pairs = consecutive_pairs(marked, ["key"], ["time"], F.floor(F.col("time") / width))
     expected = [(key, *pair) for key, times in by_key(series) for pair in pairwise(times)]
     assert rows(pairs.select("key", "previous.*", "current.*").toDF("key", "a", "b")) == expected
 
 
 @pytest.mark.parametrize("width", [1, 20, 1000])
-def test_running_totals_carry_across_slices(spark, series, width):
-    frame, time = spark.createDataFrame(series, ["key", "time"]), F.col("time")
-    totals = with_running_totals(frame, ["key"], ["time"], F.floor(time / width), total=time)
+def test_running_totals_carry_across_slices(series, marked, width):
+    time = F.col("time")
+    totals = with_running_totals(marked, ["key"], ["time"], F.floor(time / width), total=time)
     expected = [(key, *row) for key, times in by_key(series) for row in zip(times, accumulate(times))]
     assert rows(totals, "key", "time", "total") == expected
 
