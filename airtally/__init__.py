@@ -1,3 +1 @@
 """Flight on-time reports, loads, streams and models on Apache Spark."""
-
-__version__ = "0.1.0"

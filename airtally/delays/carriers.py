@@ -22,7 +22,8 @@ from airtally.operators.ranking import top_per_group
 
 def corrected_delay() -> Column:
     """A flight's delay in seconds when clocks on either side of midnight are read as such."""
-    return total_delay(across_midnight(departure_difference()), across_midnight(arrival_difference()))
+    departure, arrival = departure_difference(), arrival_difference()
+    return total_delay(across_midnight(departure), across_midnight(arrival))
 
 
 def scorecard(flights: DataFrame, airlines: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:

@@ -61,3 +61,8 @@ def delay_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronic_late_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers' routes that were later than the network for two or more months running."""
     return routes.chronic_late_services(Tables(spark, data_dir).flights)
+
+
+def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more time each carrier plans for a route than it takes to fly, per year."""
+    return routes.schedule_padding(Tables(spark, data_dir).flights)

@@ -1,14 +1,14 @@
-"""Services that stay late month after month."""
+"""Delay per service, that is, per carrier and route."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clocks import mean_minutes
-from airtally.functions.dates import month_label, month_number
+from airtally.functions.clocks import elapsed, mean_minutes, to_minutes
+from airtally.functions.dates import flight_year, month_label, month_number
 from airtally.functions.text import filled
-from airtally.operators.aggregates import delay_totals, mean_exceeds
+from airtally.operators.aggregates import delay_totals, exact_percentiles, mean_exceeds
 from airtally.operators.broadcasts import broadcast_if_small
-from airtally.operators.parsing import dated, timed
+from airtally.operators.parsing import clocked, dated, timed
 from airtally.workspace import materialize
 
 SERVICE = ("carrier_code", "origin", "destination")
@@ -38,3 +38,21 @@ def chronic_late_services(flights: DataFrame, min_months: int = 2) -> DataFrame:
         )
     )
     return runs.where(F.col("months") >= min_months).drop("run")
+
+
+def schedule_padding(flights: DataFrame) -> DataFrame:
+    """Per service and year, by how much the scheduled duration exceeds the flown one.
+
+    A carrier can look punctual by planning more time than it needs. The median is the usual
+    padding; where the tenth percentile is not negative, nine in ten flights fit their schedule.
+    """
+    padding = elapsed("sched_dep_s", "sched_arr_s") - elapsed("actual_dep_s", "actual_arr_s")
+    flown = clocked(dated(flights.where(filled(*SERVICE))))
+    paddings = flown.select(*SERVICE, flight_year(), padding.alias("padding_s"))
+    return exact_percentiles(paddings, [*SERVICE, "flight_year"], "padding_s", [10, 50]).select(
+        *SERVICE,
+        "flight_year",
+        F.col("observations").alias("flights"),
+        to_minutes(F.col("p50")).alias("median_padding_minutes"),
+        to_minutes(F.col("p10")).alias("p10_padding_minutes"),
+    )

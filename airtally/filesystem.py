@@ -1,6 +1,9 @@
-"""Read-only look-ups on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,12 +19,40 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(path) or []]
 
 
+def holds_data(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, or a folder that is not empty."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and len(file_system.listStatus(path)) > 0
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """``location`` from the root of its file system, without scheme or host."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. A file takes the place of an older one; a filled folder stays."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, new = _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(source), new, options)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new hidden folder next to a path, so on its file system, which is removed afterwards."""
+    file_system, path = _resolve(spark, beside)
+    folder = f"{file_system.makeQualified(path).getParent().toString()}/.staging-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system.delete(spark._jvm.org.apache.hadoop.fs.Path(folder), True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -36,3 +36,8 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late departures that carried on through an aircraft's following legs that day."""
     return rotations.delay_chains(Tables(spark, data_dir).flights)
+
+
+def inherited_delay_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each airport's departure delay that late inbound aircraft brought along."""
+    return rotations.inherited_delay(Tables(spark, data_dir).flights)

@@ -4,13 +4,15 @@ A record that was filed twice is one leg. A placeholder tail can hold a large sh
 so the legs of a tail with over ``hot_above`` records are ordered hour by hour, in many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clocks import (
     HOUR,
     LATE_SECONDS,
+    MINUTE,
     across_midnight,
+    clamp_early,
     departure_difference,
     elapsed,
     mean_minutes,
@@ -18,13 +20,13 @@ from airtally.functions.clocks import (
 )
 from airtally.functions.dates import period_of, scheduled_departure
 from airtally.functions.text import filled, or_empty
-from airtally.operators.parsing import clocked, dated
-from airtally.operators.sliced_windows import (
+from airtally.operators.hot_keys import (
     HOT_KEY_ROWS,
     consecutive_pairs,
     mark_hot_keys,
     with_running_totals,
 )
+from airtally.operators.parsing import clocked, dated
 
 
 def turnarounds(
@@ -36,27 +38,12 @@ def turnarounds(
     ``breaks`` if it leaves from elsewhere; both point to wrong or missing records. The real stops
     are ``turnarounds`` up to the given seconds and ``long_stops`` beyond.
     """
-    used = _dated_with_tail(flights, hot_above).where(filled("origin", "destination"))
-    departure = scheduled_departure() + across_midnight(departure_difference())
-    legs = clocked(used, ["sched_dep", "actual_dep", "actual_arr"]).select(
-        "tail_number",
-        "is_hot",
-        departure.alias("departure"),
-        (departure + elapsed("actual_dep_s", "actual_arr_s")).alias("arrival"),
-        "origin",
-        "destination",
-    )
-    stops = consecutive_pairs(
-        legs.distinct(),
-        keys=["tail_number"],
-        order=["departure", "arrival", "origin", "destination"],
-        slice_of=period_of(F.col("departure"), HOUR),
-    )
     ground = F.col("current.departure") - F.col("previous.arrival")
     same_airport = F.col("current.origin") == F.col("previous.destination")
     turned = same_airport & ground.between(0, longest_turnaround)
     mean_turnaround = mean_minutes(F.sum(F.when(turned, ground)), F.count_if(turned))
-    return stops.groupBy(F.col("current.origin").alias("airport")).agg(
+    airports = _stops(flights, hot_above).groupBy(F.col("current.origin").alias("airport"))
+    return airports.agg(
         F.count_if(ground < 0).alias("overlapping"),
         F.count_if((ground >= 0) & ~same_airport).alias("breaks"),
         F.count_if(turned).alias("turnarounds"),
@@ -65,6 +52,29 @@ def turnarounds(
     )
 
 
+def inherited_delay(
+    flights: DataFrame, shortest_turnaround: int = 30 * MINUTE, hot_above: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Per airport, how much departure delay came in with the aircraft and did not arise there.
+
+    An aircraft is ready ``shortest_turnaround`` seconds after it arrives. The part of a delay that
+    passes before then is inherited. Only legs that follow an arrival at the same airport count.
+    """
+    left, due = F.col("current.departure"), F.col("current.due")
+    arrived = F.col("previous.arrival")
+    stops = _stops(flights, hot_above, due=scheduled_departure()).where(
+        (F.col("current.origin") == F.col("previous.destination")) & (left >= arrived)
+    )
+    delay = F.sum(clamp_early(left - due))
+    inherited = F.sum(clamp_early(F.least(left, arrived + shortest_turnaround) - due))
+    return stops.groupBy(F.col("current.origin").alias("airport")).agg(
+        F.count("*").alias("departures"),
+        to_minutes(delay).alias("delay_minutes"),
+        to_minutes(inherited).alias("inherited_minutes"),
+        F.try_divide(inherited, delay).alias("inherited_share"),
+    )
+
+
 def delay_chains(
     flights: DataFrame, late_seconds: int = LATE_SECONDS, hot_above: int = HOT_KEY_ROWS
 ) -> DataFrame:
@@ -102,5 +112,20 @@ def delay_chains(
     )
 
 
+def _stops(flights: DataFrame, hot_above: int, **details: Column) -> DataFrame:
+    """Every leg of a tail but its first as ``current``, with the leg before it as ``previous``."""
+    used = _dated_with_tail(flights, hot_above).where(filled("origin", "destination"))
+    departure = scheduled_departure() + across_midnight(departure_difference())
+    times = {"departure": departure, "arrival": departure + elapsed("actual_dep_s", "actual_arr_s")}
+    order = [*times, "origin", "destination", *details]
+    legs = clocked(used, ["sched_dep", "actual_dep", "actual_arr"]).withColumns(times | details)
+    return consecutive_pairs(
+        legs.select("tail_number", "is_hot", *order).distinct(),
+        keys=["tail_number"],
+        order=order,
+        slice_of=period_of(F.col("departure"), HOUR),
+    )
+
+
 def _dated_with_tail(flights: DataFrame, hot_above: int) -> DataFrame:
     return dated(mark_hot_keys(flights.where(filled("tail_number")), "tail_number", hot_above))

@@ -87,8 +87,12 @@ class DeliveryLoader:
         )
         rejected = self.rejects().groupBy(entry).agg(F.count("*").alias("rejected_lines"))
         entries = self.files().select(entry).distinct()
-        counts = entries.join(loaded, "file_name", "left").join(rejected, "file_name", "left")
-        return counts.select("file_name", "loaded_lines", "rejected_lines", "distinct_ids").fillna(0)
+        return (
+            entries.join(loaded, "file_name", "left")
+            .join(rejected, "file_name", "left")
+            .select("file_name", "loaded_lines", "rejected_lines", "distinct_ids")
+            .fillna(0)
+        )
 
     def _new_paths(self) -> list[str]:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)

@@ -69,7 +69,8 @@ def _with_measures(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     """Add the aircraft's model, the measures as whole numbers, and a key for each one's peers."""
     register = aircraft_listings(aircrafts.where(filled("tail_number", "model")))
     models = broadcast_if_small(materialize(register.select("tail_number", "model")))
-    scheduled, flown = elapsed("sched_dep_s", "sched_arr_s"), elapsed("actual_dep_s", "actual_arr_s")
+    scheduled = elapsed("sched_dep_s", "sched_arr_s")
+    flown = elapsed("actual_dep_s", "actual_arr_s")
     measured = with_columns_once(
         with_columns_once(with_clocks(flights), miles=miles()),
         scheduled_minutes=to_minutes(scheduled).cast("int"),
@@ -79,7 +80,8 @@ def _with_measures(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
         # that a wrong distance or time does not move the record away from its peers.
         length_band=F.floor(F.log2(scheduled)).cast("string"),
     ).join(models, "tail_number", "left")
-    return measured.withColumns({f"{name}_peers": _peer_key(name, by) for name, by in PEERS.items()})
+    peer_keys = {f"{name}_peers": _peer_key(name, columns) for name, columns in PEERS.items()}
+    return measured.withColumns(peer_keys)
 
 
 def _peer_key(measure: str, columns: Sequence[str]) -> Column:

@@ -5,6 +5,8 @@ that would if airports kept their sizes but chose their partners at random. As i
 method (Blondel et al., 2008), it both merges communities and moves single airports. Here all moves
 of a sweep are made at once, so they can undo each other. A sweep therefore tries several mixes of
 them side by side and keeps the one that really does best.
+
+The windows hold one counted row per airport and neighbouring community, however busy it is.
 """
 
 from dataclasses import dataclass
@@ -21,16 +23,6 @@ from airtally.operators.reshaping import rows_of
 from airtally.workspace import materialize_as_table
 
 
-@dataclass(frozen=True)
-class _Division:
-    # The flights between each airport, of some community, and each target community.
-    ties: DataFrame
-    flight_ends: int = 1
-    modularity: float = 0.0
-    # Of the communities that keep at most half their flights inside, the one that keeps least.
-    weakest: str | None = None
-
-
 def airport_communities(flights: DataFrame, min_gain: float = 0.003) -> DataFrame:
     """Each airport's ``community``, named after its busiest member.
 
@@ -39,136 +31,127 @@ def airport_communities(flights: DataFrame, min_gain: float = 0.003) -> DataFram
     always above a half, because weaker communities are merged into their closest partners.
     The sweeps end when one raises the modularity by no more than ``min_gain``.
     """
-    origin, destination = F.col("origin"), F.col("destination")
-    both_ways = rows_of(
-        {"airport": origin, "partner": destination}, {"airport": destination, "partner": origin}
-    )
-    routes = between_two_airports(flights).groupBy(origin, destination).count()
-    links = materialize_as_table(
-        routes.select(both_ways, F.col("count").alias("flights"))
-        .groupBy("airport", "partner")
-        .agg(*sums("flights"))
-    )
-    alone = links.select("airport", F.array("airport").alias("trials")).distinct()
-    division = _climb(links, alone, min_gain)
+    search = _Search(flights, min_gain)
+    alone = search.links.select("airport", F.array("airport").alias("trials")).distinct()
+    division = search.climb(alone)
     while division.weakest is not None:
-        division = _climb(links, _without_weakest(division), min_gain)
-    return _describe(division.ties)
-
-
-def _climb(links: DataFrame, start: DataFrame, min_gain: float) -> _Division:
-    division = _best_division(links, start)
-    for sweep in count():
-        swept = _best_division(links, _trials(division, seed=sweep))
-        if swept.modularity - division.modularity <= min_gain:
-            return swept if swept.modularity > division.modularity else division
-        division = swept
-
-
-def _best_division(links: DataFrame, members: DataFrame) -> _Division:
-    """Score the ``trials``, which name each airport's community in a few possible divisions."""
-    members = materialize_as_table(members)
-    ties = materialize_as_table(
-        links.join(members.toDF("partner", "partner_trials"), "partner")
-        .join(members, "airport")
-        .select("*", F.posexplode("trials").alias("trial", "community"))
-        .groupBy("trial", "airport", "community", F.get("partner_trials", "trial").alias("target"))
-        .agg(*sums("flights"))
-    )
-    ends, size = F.sum("flights"), F.col("flights").cast("decimal(18, 0)")
-    by_chance = F.sum(size * size).cast("double") / F.pow(ends, 2)
-    outside_share = 1 - F.col("inside") / F.col("flights")
-    weakest = with_highest(F.when(_is_weak(), F.col("community")), outside_share)
-    scores = _traffic(ties, "trial", "community").groupBy("trial")
-    scores = scores.agg(ends, (F.sum("inside") / ends - by_chance).alias("modularity"), weakest)
-    trial, *score = scores.orderBy(F.desc("modularity"), "trial").first() or [0]
-    return _Division(ties.where(F.col("trial") == trial), *score)
-
-
-def _trials(division: _Division, seed: int) -> DataFrame:
-    """Each airport's community after all airport moves, half of them, all merges, and both."""
-    moves = _proposals(division, "airport").toDF("airport", "moved")
-    merges = _proposals(division, "community")
-    members = (
-        _members(division)
-        .join(moves, "airport", "left")
-        .withColumn("moved", F.coalesce("moved", "community"))
-        .join(merges.toDF("community", "merged"), "community", "left")
-        .join(merges.toDF("moved", "moved_and_merged"), "moved", "left")
-    )
-    trials = F.array(
-        "moved",
-        F.when(uniform_draw(seed, "airport") < 0.5, F.col("moved")).otherwise(F.col("community")),
-        F.coalesce("merged", "community"),
-        F.coalesce("moved_and_merged", "moved"),
-    )
-    return members.select("airport", trials.alias("trials"))
-
-
-def _proposals(division: _Division, mover: str) -> DataFrame:
-    """Each mover's best ``target``, where moving there alone would raise the modularity."""
-    sizes = division.ties.groupBy("target").agg(F.sum("flights").alias("size"))
-    options = division.ties.groupBy(*sorted({mover, "community", "target"})).agg(*sums("flights"))
-    of_mover = Window.partitionBy(mover)
-    own_size = F.sum("flights").over(of_mover)
-    by_chance = (F.col("size") - F.col("home_size") + own_size) / division.flight_ends * own_size
-    gains = (
-        options.join(sizes, "target")
-        .join(sizes.toDF("community", "home_size"), "community")
-        .withColumn("gain", F.col("flights") - _flights_inside().over(of_mover) - by_chance)
+        division = search.climb(division.without_weakest())
+    members = Window.partitionBy("community")
+    return division.airports.select(
+        "airport",
+        F.first("airport").over(members.orderBy(F.desc("flights"), "airport")).alias("community"),
+        "flights",
+        (F.col("inside") / F.col("flights")).alias("inside_share"),
+        F.count("*").over(members).alias("community_airports"),
+        "community_inside_share",
     )
-    worthwhile = F.col("gain") > 0
-    if mover == "community":
-        # Only the smaller of two joins the other, or they would just swap names.
-        worthwhile &= F.expr("(size, target) > (home_size, community)")
-    best = with_highest("target", "gain").alias("target")
-    return gains.where(worthwhile).groupBy(mover).agg(best)
 
 
-def _without_weakest(division: _Division) -> DataFrame:
-    """Merge the weakest community into the one that sends it the largest share of its flights.
+@dataclass(frozen=True)
+class _Division:
+    # Per airport: its community, where it would be ``moved`` alone, where its community would be
+    # ``merged`` with a gain, and the community ``closest`` to its own.
+    airports: DataFrame
+    modularity: float = 0.0
+    # Of the communities that keep at most half their flights inside, the one that keeps least.
+    weakest: str | None = None
 
-    Other weak communities that gain by a merge make it now, so that they need not queue up.
-    """
-    weakest = division.weakest
-    sent = F.sum(F.when(F.col("target") == weakest, F.col("flights"))) / F.sum("flights")
-    others = division.ties.where(F.col("community") != weakest).groupBy("community")
-    closest = others.agg(sent.alias("sent")).orderBy(F.desc("sent"), "community").first()
-    weak = _traffic(division.ties, "community").where(_is_weak())
-    merges = _proposals(division, "community").join(weak, "community", "left_semi")
-    members = _members(division).replace(weakest, closest.community, "community")
-    merged = F.array(F.coalesce("target", "community")).alias("trials")
-    return members.join(merges, "community", "left").select("airport", merged)
+    def trials(self, seed: int) -> DataFrame:
+        """Each airport's community after all airport moves, half of them, all merges, and both."""
+        moved, community = F.col("moved"), F.col("community")
+        half_moved = F.when(uniform_draw(seed, "airport") < 0.5, moved).otherwise(community)
+        # The airports that stay in a community know what it merges into.
+        both = F.max(F.when(moved == community, F.col("merged"))).over(Window.partitionBy(moved))
+        trials = F.array(moved, half_moved, "merged", F.coalesce(both, moved))
+        return self.airports.select("airport", trials.alias("trials"))
+
+    def without_weakest(self) -> DataFrame:
+        """Merge the weakest community away. Other weak ones that gain by a merge make it too."""
+        community = (
+            F.when(F.col("community") == self.weakest, F.col("closest"))
+            .when(_is_weak() & (F.col("merged") != self.weakest), F.col("merged"))
+            .otherwise(F.col("community"))
+        )
+        return self.airports.select("airport", F.array(community).alias("trials"))
+
+
+class _Search:
+    def __init__(self, flights: DataFrame, min_gain: float):
+        origin, destination = F.col("origin"), F.col("destination")
+        both_ways = rows_of(
+            {"airport": origin, "partner": destination}, {"airport": destination, "partner": origin}
+        )
+        routes = between_two_airports(flights).groupBy(origin, destination).count()
+        self.links = materialize_as_table(routes.select(both_ways, F.col("count").alias("flights")))
+        self.flight_ends = self.links.agg(F.sum("flights")).first()[0] or 1
+        self.min_gain = min_gain
+
+    def climb(self, start: DataFrame) -> _Division:
+        division = self._best_of(start)
+        for sweep in count():
+            swept = self._best_of(division.trials(seed=sweep))
+            if swept.modularity - division.modularity <= self.min_gain:
+                return swept if swept.modularity > division.modularity else division
+            division = swept
+
+    def _best_of(self, members: DataFrame) -> _Division:
+        """Score the ``trials``, which name each airport's community in a few possible divisions."""
+        ties = (
+            self.links.join(members.toDF("partner", "theirs"), "partner")
+            .join(members, "airport")
+            .select("*", F.posexplode("trials").alias("trial", "community"))
+            .groupBy("trial", "airport", "community", F.get("theirs", "trial").alias("target"))
+            .agg(*sums("flights"))
+        )
+        airports = materialize_as_table(self._options(ties))
+        # Decimals add up the same in any order, so reruns choose the same trial.
+        by_chance = F.sum(F.col("flights").cast("decimal(18, 0)") * F.col("home_size"))
+        modularity = (F.sum("inside") - by_chance / float(self.flight_ends)) / self.flight_ends
+        weak = F.when(_is_weak(), F.col("community"))
+        scores = airports.groupBy("trial").agg(
+            modularity.alias("modularity"), with_highest(weak, -F.col("community_inside_share"))
+        )
+        trial, *score = scores.orderBy(F.desc("modularity"), "trial").first() or [0]
+        return _Division(airports.where(F.col("trial") == trial), *score)
+
+    def _options(self, ties: DataFrame) -> DataFrame:
+        """From the flights between each airport and ``target`` community, a division's airports."""
+        flights, target, community = F.col("flights"), F.col("target"), F.col("community")
+        at_home = F.when(target == community, flights).otherwise(0)
+        totals = {
+            "target_size": (flights, ["target"]),
+            "own_size": (flights, ["community", "airport"]),
+            "inside": (at_home, ["community", "airport"]),
+            "home_size": (flights, ["community"]),
+            "home_inside": (at_home, ["community"]),
+            "exchanged": (flights, ["community", "target"]),
+        }
+        ties = ties.withColumns(
+            {
+                name: F.sum(amount).over(Window.partitionBy("trial", *keys))
+                for name, (amount, keys) in totals.items()
+            }
+        )
+        target_size, own_size, inside, home_size, home_inside, exchanged = map(F.col, totals)
+        ends = self.flight_ends
+        move_gain = flights - inside - (target_size - home_size + own_size) / ends * own_size
+        merge_gain = exchanged - target_size / ends * home_size
+        # Only the smaller of two communities joins the other, or they would just swap names.
+        is_larger = F.expr("(target_size, target) > (home_size, community)")
+
+        def best_target(allowed: Column, merit: Column) -> Column:
+            return F.coalesce(with_highest(F.when(allowed, target), merit), community)
+
+        return ties.groupBy("trial", community, "airport").agg(
+            *sums("flights"),
+            F.max(inside).alias("inside"),
+            F.max(home_size).alias("home_size"),
+            F.max(home_inside / home_size).alias("community_inside_share"),
+            best_target(move_gain > 0, move_gain).alias("moved"),
+            best_target((merge_gain > 0) & is_larger, merge_gain).alias("merged"),
+            best_target(target != community, exchanged / target_size).alias("closest"),
+        )
 
 
 def _is_weak() -> Column:
-    return F.col("inside") * 2 <= F.col("flights")
-
-
-def _members(division: _Division) -> DataFrame:
-    return division.ties.select("airport", "community").distinct()
-
-
-def _flights_inside() -> Column:
-    return F.sum(F.when(F.col("target") == F.col("community"), F.col("flights")).otherwise(0))
-
-
-def _traffic(ties: DataFrame, *keys: str) -> DataFrame:
-    return ties.groupBy(*keys).agg(*sums("flights"), _flights_inside().alias("inside"))
-
-
-def _describe(ties: DataFrame) -> DataFrame:
-    airports = _traffic(ties, "airport", "community")
-    communities = airports.groupBy("community").agg(
-        with_highest("airport", "flights").alias("name"),
-        F.count("*").alias("community_airports"),
-        (F.sum("inside") / F.sum("flights")).alias("community_inside_share"),
-    )
-    return airports.join(communities, "community").select(
-        "airport",
-        F.col("name").alias("community"),
-        "flights",
-        (F.col("inside") / F.col("flights")).alias("inside_share"),
-        "community_airports",
-        "community_inside_share",
-    )
+    return F.col("community_inside_share") <= 0.5

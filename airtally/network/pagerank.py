@@ -40,7 +40,9 @@ def airport_pagerank(
         {"airport": F.col("origin"), "departures": count, "arrivals": none},
         {"airport": F.col("destination"), "departures": none, "arrivals": count},
     )
-    airports = materialize(routes.select(ends).groupBy("airport").agg(*sums("departures", "arrivals")))
+    airports = materialize(
+        routes.select(ends).groupBy("airport").agg(*sums("departures", "arrivals"))
+    )
     links = routes.join(airports, F.col("origin") == F.col("airport")).select(
         "airport", "destination", (damping * count / F.col("departures")).alias("share")
     )

@@ -1,14 +1,11 @@
-"""How to get from one airport to another: in the fewest legs, the fewest miles or the least time."""
+"""How to get from one airport to another: in the fewest legs or the fewest miles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clocks import MINUTE, elapsed
 from airtally.functions.text import filled, miles
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.filters import between_two_airports
-from airtally.operators.parsing import clocked, dated
-from airtally.operators.relaxation import least_costs
 from airtally.operators.shortest_paths import shortest_paths
 from airtally.workspace import materialize
 
@@ -34,46 +31,3 @@ def shortest_miles(flights: DataFrame) -> DataFrame:
     links = materialize(shortest.dropna(subset="length"))
     paths = shortest_paths(links).join(broadcast_if_small(links), list(ROUTE), "left")
     return paths.withColumnsRenamed({"cost": "miles", "steps": "legs", "length": "direct_miles"})
-
-
-def earliest_arrivals(
-    flights: DataFrame, hub: str | None = None, shortest_wait: int = 30 * MINUTE
-) -> DataFrame:
-    """For each day's timetable, how early every airport can be reached from the hub.
-
-    The hub is the busiest origin unless one is given. A journey may change carriers, needs
-    ``shortest_wait`` seconds for each change, and uses only flights filed under its day. Arrivals
-    are in seconds after that day's midnight.
-    """
-    scheduled = clocked(dated(between_two_airports(flights)), ["sched_dep", "sched_arr"])
-    arrives = F.col("sched_dep_s") + elapsed("sched_dep_s", "sched_arr_s")
-    timetable = materialize(
-        scheduled.groupBy("flight_day", *ROUTE, F.col("sched_dep_s").alias("leaves")).agg(
-            F.min(arrives).alias("cost"), F.count("*").alias("flights")
-        )
-    )
-    if hub is None:
-        hub = _busiest_origin(timetable)
-
-    def connections(arrivals: DataFrame) -> DataFrame:
-        ready = arrivals.select(
-            "flight_day",
-            F.col("destination").alias("origin"),
-            (F.col("cost") + shortest_wait).alias("ready"),
-        )
-        onward = timetable.join(broadcast_if_small(ready), ["flight_day", "origin"])
-        return onward.where((F.col("leaves") >= F.col("ready")) & (F.col("destination") != hub))
-
-    direct = timetable.where(F.col("origin") == hub)
-    return least_costs(direct, ["flight_day", "destination"], connections).select(
-        "flight_day",
-        F.col("destination").alias("airport"),
-        F.lit(hub).alias("hub"),
-        F.col("cost").alias("arrival_second"),
-    )
-
-
-def _busiest_origin(timetable: DataFrame) -> str:
-    origins = timetable.groupBy("origin").agg(F.sum("flights").alias("flights"))
-    busiest = origins.orderBy(F.desc("flights"), "origin").first()
-    return busiest.origin if busiest else ""

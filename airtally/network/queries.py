@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.network import communities, components, pagerank, paths
+from airtally.network import communities, components, journeys, pagerank, paths
 from airtally.sources.tables import Tables
 
 
@@ -23,7 +23,7 @@ def shortest_route_miles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's earliest arrival at every airport from the busiest hub."""
-    return paths.earliest_arrivals(Tables(spark, data_dir).flights)
+    return journeys.earliest_arrivals(Tables(spark, data_dir).flights)
 
 
 def airline_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def with_all_clocks_filed(flights: DataFrame) -> DataFrame:
 
 def between_two_airports(flights: DataFrame) -> DataFrame:
     """Flights that name an origin and a different destination."""
-    return flights.where(filled("origin", "destination") & (F.col("origin") != F.col("destination")))
+    different = F.col("origin") != F.col("destination")
+    return flights.where(filled("origin", "destination") & different)
 
 
 def of_country(rows: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:

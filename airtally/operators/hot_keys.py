@@ -1,12 +1,12 @@
-"""Ordered windows over groups of which some may be too large for one task.
+"""Find the keys that are too large for one task, and run ordered windows in spite of them.
 
 A plain window sorts a whole group in one task. Here the hot groups are cut into slices along
 their order, such as the hours of a day. Each slice is windowed on its own, and what it needs from
 the slices before it comes from a second window over one summary row per slice. The results are
 exact, and the other groups cost no more than under a plain window.
 
-The rows must have the ``is_hot`` column of ``mark_hot_keys``, and ``slice_of`` must never decrease
-along ``order``.
+Their input must have the ``is_hot`` column of ``mark_hot_keys``, and ``slice_of`` must never
+decrease along ``order``.
 """
 
 from collections.abc import Sequence
@@ -21,11 +21,12 @@ HOT_KEY_ROWS = 50_000
 
 
 def mark_hot_keys(rows: DataFrame, key: str, above: int = HOT_KEY_ROWS) -> DataFrame:
-    """Add ``is_hot``, which is true where the key has over ``above`` rows. Reads only the key."""
+    """Add ``is_hot``: whether the key has over ``above`` rows. Counting reads only the key."""
     hot = materialize(rows.groupBy(key).agg((F.count("*") > above).alias("is_hot")).where("is_hot"))
     if hot.isEmpty():
         return rows.withColumn("is_hot", F.lit(False))
-    return rows.join(broadcast_if_small(hot), key, "left")
+    marked = rows.join(broadcast_if_small(hot), key, "left")
+    return marked.withColumn("is_hot", F.col("is_hot").isNotNull())
 
 
 def consecutive_pairs(
@@ -53,7 +54,8 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null amount from the group's first row to this one."""
     sliced = _sliced(rows, slice_of).withColumns({**amounts, "is_row": F.lit(True)})
-    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*keys).orderBy("slice")
+    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     # An opening balance for each slice, which sorts before the slice's own rows.
     balances = (
         sliced.where("is_hot")

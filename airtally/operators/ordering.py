@@ -35,13 +35,18 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return ranges.withColumn(name, F.col(name) + start).drop("sort_range")
 
 
-def consecutive_slices(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Cut all the rows into up to ``count`` slices of similar size, by a non-null number.
+def slice_conditions(rows: DataFrame, position: Column, count: int) -> list[Column]:
+    """Filters that cut all the rows into up to ``count`` slices of similar size, in order.
 
-    Rows with the same position stay together.
+    ``position`` is a number that is never null. Rows that are equal in it stay together.
     """
     value = position.cast("double")
     shares = [index / count for index in range(1, count)]
     cuts = rows.select(value.alias("position")).approxQuantile("position", shares, 0.01)
     edges = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return [rows.where((value > low) & (value <= high)) for low, high in pairwise(edges)]
+    return [(value > low) & (value <= high) for low, high in pairwise(edges)]
+
+
+def consecutive_slices(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """The slices that ``slice_conditions`` describe."""
+    return [rows.where(condition) for condition in slice_conditions(rows, position, count)]

@@ -19,7 +19,7 @@ from airtally.operators.filters import (
     with_all_clocks_filed,
 )
 from airtally.operators.parsing import with_delay
-from airtally.sinks.files import write_csv, write_report
+from airtally.sinks.files import write_csv_report, write_report
 from airtally.sources.csv_files import scan_csv
 from airtally.sources.layouts import AIRLINE_MASK, CLOCKS, DELAY_MASK
 from airtally.workspace import materialize
@@ -77,14 +77,14 @@ def run(
 ) -> DataFrame:
     """Produce the report from raw files, in name order, and return its rows.
 
-    It is a text file with a ``name<TAB>mean`` line per carrier, or with ``by_name`` CSV with a
-    line per name.
+    It is a text file with a ``name<TAB>mean`` line per carrier, or with ``by_name`` a CSV file
+    with a line per name.
     """
     flights = scan_csv(spark, flights_csv, DELAY_MASK)
     airlines = scan_csv(spark, airlines_csv, AIRLINE_MASK)
     if by_name:
         report = materialize(delay_by_name(flights, airlines, year, country, strict))
-        write_csv(report.orderBy("airline_name"), output)
+        write_csv_report(report, output, ["airline_name"])
     else:
         report = materialize(delay_by_carrier(flights, airlines, year, country, strict))
         line = tab_line("airline_name", "avg_delay_minutes")

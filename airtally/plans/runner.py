@@ -12,7 +12,7 @@ AIRPORT_TASK, DELAY_TASK, AIRCRAFT_TASK = TASKS = (1, 2, 3)
 DEFAULT_NAME = "result"
 
 
-def report_path(output_root: str, task: int, name: str = DEFAULT_NAME) -> str:
+def report_path(output_root: str, task: int, name: str = DEFAULT_NAME, kind: str = "txt") -> str:
     """Where a task's report goes. Since it is replaced, the name must stay inside the folder."""
     if task not in TASKS:
         raise ValueError(f"the task must be one of {TASKS}, not {task!r}")
@@ -20,7 +20,7 @@ def report_path(output_root: str, task: int, name: str = DEFAULT_NAME) -> str:
         raise ValueError("an output root is required")
     if not name or "/" in name:
         raise ValueError(f"the output name must be a plain file name, not {name!r}")
-    return f"{output_root}/output-t{task}/{name}.txt"
+    return f"{output_root}/output-t{task}/{name}.{kind}"
 
 
 def run_task(
@@ -37,7 +37,7 @@ def run_task(
 
     Task 3 covers all years. ``options`` are passed on to the report's own ``run``.
     """
-    output = report_path(output_root, task, name)
+    output = report_path(output_root, task, name, "csv" if options.get("by_name") else "txt")
     inputs = ExtractFolder(input_root)
     flights = inputs.flights(size)
     if task == AIRPORT_TASK:

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.quality import coverage, keys
+from airtally.quality import coverage, feeds, keys
 from airtally.quality.mask_audit import audit_report_inputs
 from airtally.quality.profile import profile_text_columns
+from airtally.quality.repair import repair_records
 from airtally.quality.spellings import spelling_groups
 from airtally.quality.validation import validate
+from airtally.sinks.files import write_table
 from airtally.sources.layouts import FLIGHT_TEXT_FIELDS
 from airtally.sources.tables import Tables
 from airtally.workspace import scratch_folder
@@ -56,5 +58,22 @@ def manufacturer_spelling_groups(spark: SparkSession, data_dir: str) -> DataFram
     return spelling_groups(Tables(spark, data_dir).aircrafts)
 
 
+def repair_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flights with their codes, dates, clocks and distances in standard form."""
+    repaired = repair_records(Tables(spark, data_dir).flights)
+    return write_table(repaired, scratch_folder(spark, "repaired-flights"))
+
+
+def gate_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's timely, late, repeated and wrongly timed gate messages."""
+    return feeds.gate_feed_health(Tables(spark, data_dir).gate_events)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's mean delay of the year before and after the corrections."""
+    tables = Tables(spark, data_dir)
+    return feeds.correction_impact(tables.flights, tables.flight_corrections)
+
+
 def _key_usage(tables: Tables) -> DataFrame:
     return keys.key_usage(tables.flights, tables.airlines, tables.aircrafts)

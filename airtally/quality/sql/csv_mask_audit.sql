@@ -4,7 +4,7 @@ WITH lines AS (
   FROM flight_lines
   UNION ALL SELECT 'airlines', file_name, line_no, line_text, '111' FROM airline_lines
   UNION ALL SELECT 'aircrafts', file_name, line_no, line_text, '101010000' FROM aircraft_lines),
-judged AS (
+split AS (
   SELECT *, string_split(line_text, ',') AS f, line_no <> 1 AS is_data,
     is_data AND len(f) >= length(rtrim(mask, '0')) AS kept
   FROM lines)
@@ -15,4 +15,4 @@ SELECT source, file_name, mask,
   CAST(coalesce(
     sum(len(list_filter(f, lambda field, i: field = '' AND mask[i] = '1'))) FILTER (kept), 0)
     AS BIGINT) AS empty_fields
-FROM judged GROUP BY source, file_name, mask
+FROM split GROUP BY source, file_name, mask

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH outcomes AS (
   SELECT carrier_code, CASE
     WHEN NOT contains(flight_date, '1994') THEN 'other_year'
     WHEN '' IN (sched_dep, sched_arr, actual_dep, actual_arr) THEN 'missing_clock'
@@ -9,4 +9,4 @@ WITH judged AS (
   FROM parsed)
 SELECT carrier_code, outcome, count(*) AS flights,
   count(*) / sum(count(*)) OVER (PARTITION BY carrier_code) AS share
-FROM judged GROUP BY carrier_code, outcome
+FROM outcomes GROUP BY carrier_code, outcome

@@ -40,11 +40,11 @@ def with_reasons(flights: DataFrame) -> DataFrame:
 
 
 def validate(flights: DataFrame, output: str) -> DataFrame:
-    """Write the tables ``verdict=clean`` and ``verdict=quarantined`` below ``output`` in one pass.
+    """Write the tables ``status=clean`` and ``status=quarantined`` below ``output`` in one pass.
 
     Together they hold every record, whole. Returns the quarantined ones with their reasons.
     """
-    verdict = F.when(F.col("reasons") == "", CLEAN).otherwise(QUARANTINED)
-    judged = with_reasons(flights).withColumn("verdict", verdict)
-    stored = write_table(judged, output, partition_by=["verdict"])
-    return stored.where(F.col("verdict") == QUARANTINED).drop("verdict")
+    status = F.when(F.col("reasons") == "", CLEAN).otherwise(QUARANTINED)
+    checked = with_reasons(flights).withColumn("status", status)
+    stored = write_table(checked, output, partition_by=["status"])
+    return stored.where(F.col("status") == QUARANTINED).drop("status")

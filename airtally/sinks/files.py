@@ -1,26 +1,35 @@
-"""Output that is written whole. Each writer makes a folder and replaces earlier output in it."""
+"""Output that is written whole and takes the place of earlier output at its path."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.filesystem import escape_glob
+from airtally.filesystem import escape_glob, glob, holds_data, move, staging_folder
+from airtally.operators.ranking import Order
 
-
-def write_text(rows: DataFrame, path: str, line: Column) -> None:
-    """Write one line for each row, from as many tasks as hold the rows."""
-    rows.select(line).write.mode("overwrite").text(path)
+# Quote in the standard way and only where a value needs it, and keep white space.
+_CSV_DIALECT = {
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
-def write_report(rows: DataFrame, path: str, line: Column, order: Sequence[Column | str]) -> None:
-    """Write a finished report in ``order`` as a single UTF-8 file without a header.
+def write_report(rows: DataFrame, path: str, line: Column, order: Order) -> None:
+    """Write a finished report in ``order`` as the single UTF-8 file ``path``, without a header.
 
-    One task writes the file, so this is for summaries such as a line per airline. The shuffle in
-    front of it leaves the work that produces them parallel.
+    One task writes the file, so this is for summaries such as a line per airline; the work that
+    produces them stays parallel. The earlier report stays readable until the new one is complete.
     """
-    lines = rows.repartition(1).sortWithinPartitions(*order).select(line)
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    _save_as_one_file(rows.sparkSession, _gather(rows, order).select(line).write, path, "text")
+
+
+def write_csv_report(rows: DataFrame, path: str, order: Order) -> None:
+    """Like ``write_report``, with all columns as CSV."""
+    writer = _gather(rows, order).write.options(**_CSV_DIALECT)
+    _save_as_one_file(rows.sparkSession, writer, path, "csv")
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,25 +39,41 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("line") != "").select((F.col("index") + 1).alias("line_no"), "line")
 
 
-def write_csv(rows: DataFrame, path: str, header: bool = False) -> None:
-    """Write CSV, quoting only where a value needs it and keeping white space.
+def write_text(rows: DataFrame, folder: str, line: Column) -> None:
+    """Write one line for each row, from as many tasks as hold the rows."""
+    replacing_writer(rows.select(line), folder).text(folder)
 
-    The order of sorted rows runs on through the part files, taken by name.
-    """
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        header=header,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-
-
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+
+def write_csv(rows: DataFrame, folder: str, header: bool = False) -> None:
+    """Write CSV of any size. The order of sorted rows runs on through the files, taken by name."""
+    replacing_writer(rows, folder).csv(folder, header=header, **_CSV_DIALECT)
+
+
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    replacing_writer(rows, folder).partitionBy(*partition_by).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
     return stored.select(*rows.columns)
+
+
+def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces what Spark wrote to the folder before, and refuses anything else."""
+    spark, pattern = rows.sparkSession, escape_glob(folder)
+    if holds_data(spark, folder) and not glob(spark, f"{pattern}/{{_SUCCESS,_temporary}}"):
+        raise FileExistsError(f"{folder} holds something other than earlier output")
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    }
+    return rows.write.mode("overwrite").options(**options)
+
+
+def _gather(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.repartition(1).sortWithinPartitions(*order)
+
+
+def _save_as_one_file(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str) -> None:
+    with staging_folder(spark, beside=path) as staged:
+        writer.save(staged, kind, maxRecordsPerFile=0)
+        (part,) = glob(spark, f"{escape_glob(staged)}/part-*")
+        move(spark, part, path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally.filesystem import escape_glob, glob
 from airtally.operators.ranking import keep_greatest
+from airtally.sinks.files import replacing_writer
 
 
 class VersionedTable:
@@ -32,8 +33,8 @@ class VersionedTable:
         return max(self.versions(), default=-1) + 1
 
     def write(self, rows: DataFrame, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(f"{self.path}/version={version}")
+        folder = f"{self.path}/version={version}"
+        replacing_writer(rows, folder).parquet(folder)
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these versions, with a ``version`` column."""
@@ -42,21 +43,25 @@ class VersionedTable:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*(f"{escape_glob(self.path)}/version={v}" for v in versions))
 
+    def at(self, version: int) -> DataFrame:
+        """The rows of one version, without listing the others; none before version 0."""
+        return self.read([version] if version >= 0 else []).drop("version")
+
     def log(self, before: int | None = None) -> DataFrame:
         """The rows of all versions together."""
         return self.read(self.versions(before)).drop("version")
 
-    def snapshot(self, before: int | None = None) -> DataFrame:
+    def snapshot(self) -> DataFrame:
         """The rows of the newest version alone."""
-        return self.read(self.versions(before)[-1:]).drop("version")
+        return self.at(self.next_version() - 1)
 
 
 class UpsertTable:
     """A table with one row per key, where a write costs only as much as the rows it changes.
 
     Reading picks each key's greatest ``newest_by`` values, and among equals the last one written.
-    Whenever ``compact_every`` versions have piled up they are folded into a snapshot, which keeps
-    the cost of reading in proportion to the table rather than to its history.
+    Every ``compact_every`` versions, the changes are folded into a snapshot, which keeps the
+    cost of reading in proportion to the table rather than to its history.
     """
 
     def __init__(
@@ -80,9 +85,8 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, version: int, remove_where: Column | None = None) -> None:
         """Store ``rows`` under their keys. Those that meet ``remove_where`` delete theirs."""
         # Only earlier versions are folded, since this one may yet be written again.
-        _, pending = self._live_versions(before=version)
-        if len(pending) >= self.compact_every:
-            self._compacted.write(self._current(before=version), pending[-1])
+        if version > 0 and version % self.compact_every == 0:
+            self._compacted.write(self._current(before=version), version - 1)
         removed = F.lit(False) if remove_where is None else remove_where
         self._changes.write(rows.withColumn("removed", removed), version)
 
@@ -90,15 +94,10 @@ class UpsertTable:
         """The table as it is now, or as it was before a version was written."""
         return self._current(before).drop("removed")
 
-    def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes written after it."""
+    def _current(self, before: int | None) -> DataFrame:
         snapshot = self._compacted.versions(before)[-1:]
         covered = max(snapshot, default=-1)
-        return snapshot, [version for version in self._changes.versions(before) if version > covered]
-
-    def _current(self, before: int | None) -> DataFrame:
-        snapshot, changes = self._live_versions(before)
-        history = self._changes.read(changes)
+        history = self._changes.read([v for v in self._changes.versions(before) if v > covered])
         if snapshot:
             history = history.unionByName(self._compacted.read(snapshot))
         newest = keep_greatest(history, self.key, [*self.newest_by, "version", "removed"])

@@ -52,9 +52,8 @@ def unpack_files(
     A file becomes a sub-folder of parts, each with a header, so that many tasks can write a large
     one. ``archived_name`` turns the sub-folder's name back into the file's.
     """
-    parts = lines.select(
-        "file_name", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text"
-    )
+    part = F.floor(F.col("line_no") / lines_per_part).alias("part")
+    parts = lines.select("file_name", part, "line_no", "line_text")
     headers = (
         parts.select("file_name", "part")
         .distinct()

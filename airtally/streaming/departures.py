@@ -27,7 +27,6 @@ class HourlyDepartures(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._untimely_path = f"{folder}/untimely"
         self._hours = UpsertTable(
             spark,
             f"{folder}/hours",
@@ -38,16 +37,15 @@ class HourlyDepartures(StreamingJob):
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         departures = of_type(stream, DEPARTURE)
         hours = (
-            timely_once(departures)
+            timely_once(departures, "airport", "scheduled_at")
             .groupBy(or_empty("airport"), F.window("event_time", "1 hour"))
             .agg(*_departure_counts())
             .withColumn("hour_start", F.col("window.start"))
             .drop("window")
         )
-        untimely = departures.where(~is_timely())
         return {
             "hours": hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert),
-            "untimely": untimely.writeStream.format("parquet").option("path", self._untimely_path),
+            "untimely": self._append_to("untimely", departures.where(~is_timely())),
         }
 
     def result(self) -> DataFrame:
@@ -55,7 +53,7 @@ class HourlyDepartures(StreamingJob):
 
     def untimely(self) -> DataFrame:
         """The messages that were set aside, as often as they were delivered."""
-        return self.spark.read.schema(GATE_EVENT_SCHEMA).parquet(self._untimely_path)
+        return self._read_appended("untimely", GATE_EVENT_SCHEMA)
 
 
 class DelayAlerts(StreamingJob):
@@ -80,7 +78,7 @@ class DelayAlerts(StreamingJob):
         mean_delay = F.avg(clamp_early(_delay_micros())) / micros(timedelta(minutes=1))
         departures, delayed = F.col("departures"), F.col("delayed_departures")
         windows = (
-            timely_once(scheduled)
+            timely_once(scheduled, "carrier_code", "scheduled_at")
             .groupBy(or_empty("carrier_code"), F.window("event_time", "3 hours", "1 hour"))
             .agg(*_departure_counts(), mean_delay.alias("avg_delay_minutes"))
             .withColumn("window_start", F.col("window.start"))

@@ -82,17 +82,17 @@ class DutySessions(StreamingJob):
         self._open = VersionedTable(spark, f"{folder}/open", _SCHEMA)
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        messages = timely_once(of_type(stream, DEPARTURE, ARRIVAL).where(filled("tail_number")))
+        movements = of_type(stream, DEPARTURE, ARRIVAL).where(filled("tail_number"))
+        messages = timely_once(movements, "tail_number", "event_type")
         return {"sessions": messages.writeStream.foreachBatch(self._extend)}
 
     def result(self) -> DataFrame:
         # The open sessions are written last, so their version tells which batches are complete.
-        unfinished_batch = self._open.next_version()
-        finished = self._finished.log(before=unfinished_batch)
-        return finished.unionByName(self._open.snapshot(before=unfinished_batch))
+        batches = self._open.next_version()
+        return self._finished.log(before=batches).unionByName(self._open.at(batches - 1))
 
     def _extend(self, messages: DataFrame, batch: int) -> None:
-        spans = message_spans(messages, self.gap).unionByName(self._open.snapshot(before=batch))
+        spans = message_spans(messages, self.gap).unionByName(self._open.at(batch - 1))
         sessions = materialize(merge_spans(spans, self.gap))
         end = F.unix_micros("session_end")
         newest = sessions.agg(F.max(end)).first()[0] or 0

@@ -61,12 +61,12 @@ class ArrivalMatches(StreamingJob):
     """Departure messages paired with the flight's arrival messages that follow in time.
 
     An outer join would report a departure without an arrival only once the watermark has given
-    up on it. Here every departure is written at once, beside the matches of an inner join, and
-    shows as unmatched for as long as it has none.
+    up on it. Here the table gets every departure at once as an unmatched row, and the matches of
+    an inner join as they are found. A match supersedes its departure's unmatched row.
     """
 
-    _DEPARTURE_SCHEMA = "flight_id bigint, departure_id bigint, origin string, departed_at timestamp"
-    _ARRIVAL_SCHEMA = (
+    _SCHEMA = (
+        "flight_id bigint, departure_id bigint, origin string, departed_at timestamp, "
         "arrival_id bigint, destination string, arrived_at timestamp, block_minutes double"
     )
 
@@ -78,42 +78,36 @@ class ArrivalMatches(StreamingJob):
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         departures, arrivals = of_type(stream, DEPARTURE), of_type(stream, ARRIVAL)
-        tables = {
-            "departures": _as_departures(departures.where(is_timely())),
-            "matches": self._match(
-                _as_departures(timely_once(departures)), _as_arrivals(timely_once(arrivals))
-            ),
-        }
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in tables.items()
-        }
+        matches = self._match(
+            _as_departures(timely_once(departures, "flight_id", "airport")),
+            _as_arrivals(timely_once(arrivals, "flight_id", "airport")),
+        )
+        unmatched = _as_departures(departures.where(is_timely()))
+        rows = matches.unionByName(unmatched, allowMissingColumns=True)
+        return {"matches": self._append_to("matches", rows)}
 
     def result(self) -> DataFrame:
-        departures = self._read("departures", self._DEPARTURE_SCHEMA)
-        matches = self._read("matches", f"{self._DEPARTURE_SCHEMA}, {self._ARRIVAL_SCHEMA}")
-        unmatched = departures.join(matches, "departure_id", "left_anti").distinct()
-        return matches.unionByName(unmatched, allowMissingColumns=True)
+        rows = self._read_appended("matches", self._SCHEMA)
+        is_match = F.col("arrival_id").isNotNull()
+        matches = rows.where(is_match)
+        unmatched = rows.where(~is_match).distinct().join(matches, "departure_id", "left_anti")
+        return matches.unionByName(unmatched)
 
     def _match(self, departures: DataFrame, arrivals: DataFrame) -> DataFrame:
-        # The period in the key spreads an overused flight id over tasks and keeps its look-ups short.
-        def period(time: str) -> Column:
+        # The period in the key spreads an overused flight id over tasks and shortens its look-ups.
+        def period(time: Column) -> Column:
             return F.floor(F.unix_micros(time) / micros(self.longest_flight))
 
         left, arrived = F.col("departed_at"), F.col("arrived_at")
-        may_arrive_in = F.array(period("departed_at"), period("departed_at") + 1)
         block_minutes = micros_between(left, arrived) / micros(timedelta(minutes=1))
         return (
-            departures.withColumn("period", F.explode(may_arrive_in))
-            .join(arrivals.withColumn("period", period("arrived_at")), ["flight_id", "period"])
+            departures.withColumn("period", F.explode(F.array(period(left), period(left) + 1)))
+            .join(arrivals.withColumn("period", period(arrived)), ["flight_id", "period"])
             .where((arrived > left) & (arrived <= left + F.lit(self.longest_flight)))
             .withColumn("block_minutes", block_minutes)
             .drop("period")
         )
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-
 
 def _as_departures(messages: DataFrame) -> DataFrame:
     fields = messages.select("flight_id", "event_id", "airport", "event_time")

@@ -1,7 +1,10 @@
 """Rules for the live gate messages, which come late, twice and out of order."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +35,30 @@ def of_type(events: DataFrame, *types: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*types))
 
 
-def timely_once(events: DataFrame) -> DataFrame:
-    """The timely messages, each once, with a watermark that none of them can fall behind.
+def timely_once(events: DataFrame, *columns: str) -> DataFrame:
+    """Id, time and these columns of the timely messages, each once, under a watermark.
 
-    Timeliness is judged from the message itself and not by the watermark, so it does not depend
+    Timeliness follows from the message itself and not from the watermark, so it does not depend
     on how the feed is batched, and a gate clock that runs ahead cannot move the watermark.
     """
+    timely = events.where(is_timely()).select("event_id", "event_time", *columns)
     return (
-        events.where(is_timely())
+        _without_nearby_copies(timely)
         .withWatermark("event_time", f"{micros(WATERMARK_DELAY)} microseconds")
         .dropDuplicates(["event_id", "event_time"])
     )
+
+
+def _without_nearby_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, before the shuffle.
+
+    A stream's ``dropDuplicates`` has no such step, so all the copies from a gate that is stuck on
+    one message would meet in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return events.mapInArrow(first_of_each, events.schema)

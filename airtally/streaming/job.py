@@ -1,12 +1,15 @@
 """What the streaming jobs have in common: a folder, checkpoints, and ways to be run."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airtally.operators.ordering import consecutive_slices
+from airtally.filesystem import glob, move
+from airtally.operators.ordering import slice_conditions
 from airtally.session import temporary_settings
 
 
@@ -56,10 +59,24 @@ class StreamingJob(ABC):
     def backfill(self, table: DataFrame, position: Column, deliveries: int = 3) -> DataFrame:
         """Replay a stored table in the order of a number, and return the result.
 
-        The table is delivered to the job's inbox in slices, with one run of the job for each.
+        The table is written out in slices, which are moved to the job's inbox one at a time, with
+        one run of the job for each.
         """
-        inbox = f"{self.folder}/inbox"
-        for delivery in consecutive_slices(table, position, deliveries):
-            delivery.write.mode("append").parquet(inbox)
-            self.catch_up(self.spark.readStream.schema(table.schema).parquet(inbox))
+        slices = enumerate(slice_conditions(table, position, deliveries))
+        delivery = F.coalesce(*(F.when(in_slice, f"{number:06}") for number, in_slice in slices))
+        replay = uuid.uuid4().hex
+        staged, inbox = f"{self.folder}/staged/{replay}", f"{self.folder}/inbox"
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        for number, files in enumerate(sorted(glob(self.spark, f"{staged}/delivery=*"))):
+            move(self.spark, files, f"{inbox}/{replay}-{number}")
+            self.catch_up(reader.parquet(inbox))
         return self.result()
+
+    def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """Spark's own exactly-once file sink, for a table whose rows never change."""
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+
+    def _read_appended(self, name: str, schema: str) -> DataFrame:
+        """What ``_append_to`` has committed; nothing before the first run."""
+        return self.spark.read.schema(schema).parquet(*glob(self.spark, f"{self.folder}/{name}"))

@@ -39,7 +39,7 @@ class AirportRanking(StreamingJob):
 
     def _publish(self, departures: DataFrame, batch: int) -> None:
         self._departures.write(departures, batch)
-        top = airport_report.top_airports(self._departures.snapshot())
+        top = airport_report.top_airports(self._departures.at(batch))
         airport_report.publish(top, self.report_path)
 
 
@@ -47,7 +47,11 @@ class AirlineDelays(StreamingJob):
     """The year's mean delay of each of the country's carriers."""
 
     def __init__(
-        self, airlines: DataFrame, folder: str, year: str = DEFAULT_YEAR, country: str = HOME_COUNTRY
+        self,
+        airlines: DataFrame,
+        folder: str,
+        year: str = DEFAULT_YEAR,
+        country: str = HOME_COUNTRY,
     ):
         super().__init__(airlines.sparkSession, folder)
         self.year = year

@@ -1,4 +1,4 @@
-"""Intermediate results, kept on storage that every executor shares and that outlives any of them."""
+"""Intermediate results, kept on storage that all executors share and that outlives them."""
 
 import tempfile
 import uuid

@@ -129,7 +129,8 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
-def written_lines(folder) -> list[str]:
-    """The lines of an output folder's part files, taken by name."""
-    parts = sorted(Path(folder).glob("part-*"))
+def written_lines(output) -> list[str]:
+    """The lines of an output file, or of an output folder's part files taken by name."""
+    output = Path(output)
+    parts = sorted(output.glob("part-*")) if output.is_dir() else [output]
     return [line for part in parts for line in part.read_text("utf-8").splitlines()]

@@ -61,5 +61,6 @@ def many_tasks(spark):
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan as if every join side were too large to broadcast."""
-    with temporary_settings(spark, {LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, limits):
         yield

@@ -41,6 +41,7 @@ AIRLINES = [
     *(airline(None, ' Tab\tand "quote", Inc. '), airline("aa", "Back\\slash\tAir")),
     *(airline("AA ", "Nowhere", None), airline("NF", "Never Flies")),
 ]
+RARE_EVENTS = ["cancellation", "test", "", None]
 ODD_LINES = ["", "  ", ",", "#note", '"1","AA"', "," * 9, "," * 10, "," * 30]
 
 
@@ -81,7 +82,8 @@ class _Draw(random.Random):
 
     def clock(self, minutes):
         seconds = (minutes * 60 + self.mostly(0, [-1, 1])) % 86400
-        return self.mostly(f"{seconds // 3600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}", ODD_CLOCKS)
+        plain = f"{seconds // 3600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}"
+        return self.mostly(plain, ODD_CLOCKS)
 
     def flight(self, ids):
         leaves = self.randrange(48) * 30
@@ -130,7 +132,7 @@ class _Draw(random.Random):
         happened = nudged(at(24 * 95 + self.randrange(100)))
         late = timedelta(minutes=self.choice([-5, 0, 14, 15, 15, 90]))
         on_the_way = timedelta(hours=self.choice([0, 0, 0.5, 1, 2, 2, 3, 70, -20]))
-        kind = self.mostly(self.choice(["departure", "arrival"]), ["cancellation", "test", "", None])
+        kind = self.mostly(self.choice(["departure", "arrival"]), RARE_EVENTS)
         return {
             "event_id": event_id,
             "flight_id": self.skewed(range(60)),

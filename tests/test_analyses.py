@@ -133,3 +133,13 @@ def test_a_punctual_leg_ends_a_chain_and_a_copy_does_not_lengthen_it(flights):
         (2, 15.0, 2, 55.0),
         (7, 20.0, 2, 90.0),
     ]
+
+
+def test_delay_is_inherited_only_until_the_aircraft_is_ready(flights):
+    records = flights(
+        flight(route="A-B", clocks="06:00 07:00 06:50 07:50"),
+        flight(route="B-A", clocks="08:00 09:00 09:20 10:20"),
+        flight(route="A-B", clocks="15:00 16:00 15:10 16:10"),
+    )
+    inherited = rotations.inherited_delay(records)
+    assert rows(inherited) == [("A", 1, 10.0, 0.0, 0.0), ("B", 1, 80.0, 20.0, 0.25)]

@@ -32,7 +32,8 @@ def test_distinct_aircraft_are_close_for_every_period(spark, data_dir):
     )
     estimated = rows(queries.approx_distinct_aircraft(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert all(abs(got[3] - true[3]) <= max(2, 0.03 * true[3]) for got, true in zip(estimated, exact))
+    for (*_, estimate), (*_, aircraft) in zip(estimated, exact):
+        assert abs(estimate - aircraft) <= max(2, 0.03 * aircraft)
 
 
 def test_quantiles_are_delays_of_nearly_the_right_rank(spark, data_dir):
@@ -43,14 +44,16 @@ def test_quantiles_are_delays_of_nearly_the_right_rank(spark, data_dir):
     assert {row[0]: row[1] for row in estimated} == {name: len(d) for name, d in delays.items()}
     for origin, count, *quantiles in estimated:
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = bisect_left(delays[origin], value) + 1, bisect_right(delays[origin], value)
+            first = bisect_left(delays[origin], value) + 1
+            last = bisect_right(delays[origin], value)
             slack = 0.002 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 
 def assert_busiest_routes(reported, exact):
     total = sum(exact.values())
-    assert {row[:2] for row in reported} >= {r for r, count in exact.items() if count >= 0.002 * total}
+    busy = {route for route, count in exact.items() if count >= 0.002 * total}
+    assert {row[:2] for row in reported} >= busy
     for origin, destination, estimate, reported_total in reported:
         assert reported_total == total
         assert exact[origin, destination] >= 0.001 * total
@@ -58,7 +61,8 @@ def assert_busiest_routes(reported, exact):
 
 
 def test_no_busy_route_is_missed(spark, data_dir):
-    flown = "SELECT origin, destination FROM filed WHERE '' NOT IN (origin, destination, actual_dep)"
+    flown = """SELECT origin, destination FROM filed
+               WHERE '' NOT IN (origin, destination, actual_dep)"""
     exact = Counter(select(data_dir, flown))
     assert_busiest_routes(rows(queries.approx_busiest_routes(spark, data_dir)), exact)
 
@@ -96,7 +100,8 @@ def test_an_id_is_drawn_whatever_else_the_table_holds(tables_of):
 
 def test_extracts_are_written_as_the_reports_read_them(tables_of, tmp_path):
     records = [flight(n, origin=" A ", actual_dep="", actual_arr=None) for n in range(1000)]
-    drawn, folder = samples.draw_extracts(tables_of(flights=records).flights), ExtractFolder(str(tmp_path))
+    drawn = samples.draw_extracts(tables_of(flights=records).flights)
+    folder = ExtractFolder(str(tmp_path))
     samples.write_extracts(drawn, folder)
     for size, extract in {"small": drawn, "tiny": drawn.where("in_tiny")}.items():
         lines = [csv_line(records[n], FLIGHT_FIELDS) for (n,) in rows(extract, "flight_id")]
@@ -104,8 +109,9 @@ def test_extracts_are_written_as_the_reports_read_them(tables_of, tmp_path):
 
 
 def test_sampled_means_are_repeatable_and_near_the_true_ones(spark, data_dir):
-    exact = """SELECT carrier_code, count(*), avg(delay_s / 60), stddev_pop(delay_s / 60) FROM parsed
-               WHERE contains(flight_date, '1994') AND delay_s IS NOT NULL GROUP BY ALL"""
+    exact = """SELECT carrier_code, count(*), avg(delay_s / 60), stddev_pop(delay_s / 60)
+               FROM parsed WHERE contains(flight_date, '1994') AND delay_s IS NOT NULL
+               GROUP BY ALL"""
     estimated = rows(queries.estimate_airline_delay(spark, data_dir))
     assert estimated == rows(queries.estimate_airline_delay(spark, data_dir))
     by_carrier = {row[0]: row[1:] for row in estimated}

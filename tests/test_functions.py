@@ -104,7 +104,8 @@ def test_a_plus_sign_in_a_path_is_not_a_space(evaluate):
 
 def test_draws_are_uniform_and_depend_on_the_seed(spark):
     draws = spark.range(20_000).select(uniform_draw(1, "id"), uniform_draw(2, "id")).toDF("a", "b")
-    low, high, mean, likeness = draws.agg(F.min("a"), F.max("a"), F.avg("a"), F.corr("a", "b")).first()
+    summary = draws.agg(F.min("a"), F.max("a"), F.avg("a"), F.corr("a", "b"))
+    low, high, mean, likeness = summary.first()
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert mean == pytest.approx(0.5, abs=0.01)
     assert abs(likeness) < 0.03

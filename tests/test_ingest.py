@@ -78,7 +78,7 @@ def test_a_refresh_rewrites_only_touched_groups_and_counts_a_correction_once(
 ):
     late = "08:00 10:00 08:30 10:00"
     tables = tables_of(
-        flights=[flight(1), flight(2, flight_date="1994-02-01"), flight(3, flight_date="1994-03-01")],
+        flights=[flight(month, flight_date=f"1994-0{month}-01") for month in (1, 2, 3)],
         flight_corrections=[upsert(1, 0, flight(2, clocks=late))],
     )
     summary = DelaySummary(tables.flights, str(tmp_path))
@@ -105,8 +105,9 @@ def test_the_summary_does_not_depend_on_the_order_of_batches(spark, odd_dir, tmp
 
 def test_the_register_marks_every_kind_of_change(tables_of):
     stored = [aircraft("same", None), aircraft("other"), aircraft("gone"), aircraft("")]
-    export = [aircraft("same", ""), aircraft("other"), aircraft("other", model="M2"), aircraft("new")]
-    merged = merge_register(tables_of(aircrafts=stored).aircrafts, tables_of(aircrafts=export).aircrafts)
+    export = [aircraft("same", ""), aircraft("new")]
+    export += [aircraft("other"), aircraft("other", model="M2")]
+    merged = merge_register(*(tables_of(aircrafts=side).aircrafts for side in (stored, export)))
     assert rows(merged, "tail_number", "change_kind", "model", "old_model") == [
         ("gone", "retired", "M1", "M1"),
         ("new", "added", "M1", None),

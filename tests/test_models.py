@@ -30,7 +30,8 @@ def test_late_arrivals_of_the_held_out_year_are_predicted_better_than_by_their_s
 ):
     predicted = queries.predict_late_arrival(spark, medium_dir).toPandas()
     late, chance = predicted.was_late, predicted.probability
-    ((share,),) = select(medium_dir, f"SELECT avg((arr_late_s >= 900)::INT) {ARRIVED} AND flight_year < 1995")
+    training_share = f"SELECT avg((arr_late_s >= 900)::INT) {ARRIVED} AND flight_year < 1995"
+    ((share,),) = select(medium_dir, training_share)
 
     def log_loss(probability):
         return -np.log(np.where(late, probability, 1 - probability)).mean()
@@ -47,8 +48,9 @@ def test_predictions_cover_every_flight_and_ignore_its_outcome(spark, odd_dir):
     assert [row[:3] for row in predicted] == sorted(select(odd_dir, expected))
     assert all(0 < row[3] < 1 for row in predicted)
 
+    held_out = F.col("flight_date") >= "1995"
     other_outcomes = {
-        name: F.when(F.col("flight_date") >= "1995", F.translate(name, "012", "120")).otherwise(F.col(name))
+        name: F.when(held_out, F.translate(name, "012", "120")).otherwise(F.col(name))
         for name in ("actual_dep", "actual_arr")
     }
     again = late_arrivals.backtest(tables.flights.withColumns(other_outcomes), tables.aircrafts)
@@ -56,7 +58,9 @@ def test_predictions_cover_every_flight_and_ignore_its_outcome(spark, odd_dir):
 
 
 @pytest.mark.parametrize("earlier, probability", [(0, 0.5), (8, 0.1)])
-def test_without_a_late_flight_to_learn_from_the_prediction_is_cautious(tables_of, earlier, probability):
+def test_without_a_late_flight_to_learn_from_the_prediction_is_cautious(
+    tables_of, earlier, probability
+):
     tables = tables_of(flights=[flight()] * earlier + [flight(flight_date="1995-01-01")])
     (predicted,) = late_arrivals.backtest(tables.flights, tables.aircrafts).collect()
     assert predicted.probability == pytest.approx(probability)
@@ -64,7 +68,9 @@ def test_without_a_late_flight_to_learn_from_the_prediction_is_cautious(tables_o
 
 def test_the_regression_matches_least_squares_and_knows_when_it_cannot(tables_of):
     draw = random.Random(2)
-    points = [(draw.randint(-20, 200), draw.randint(1, 3000), draw.randint(-40, 200)) for _ in range(60)]
+    points = [
+        (draw.randint(-20, 200), draw.randint(1, 3000), draw.randint(-40, 200)) for _ in range(60)
+    ]
     carriers = {
         "noisy": points,
         "exact": [(dep, miles % 50 * 10 + 10, dep - miles % 50 + 2) for dep, miles, _ in points],
@@ -73,7 +79,11 @@ def test_the_regression_matches_least_squares_and_knows_when_it_cannot(tables_of
         "too few": points[:29],
     }
     records = [
-        flight(carrier_code=code, clocks=f"23:00 01:00 22:{60 + dep} 00:{60 + arr}", distance=str(miles))
+        flight(
+            carrier_code=code,
+            clocks=f"23:00 01:00 22:{60 + dep} 00:{60 + arr}",
+            distance=str(miles),
+        )
         for code, flown in carriers.items()
         for dep, miles, arr in flown
     ]
@@ -116,7 +126,9 @@ def test_adjusted_delays_solve_the_penalised_least_squares(spark, data_dir):
 
 
 @pytest.mark.parametrize("airports, longest_delay", [(5, 0), (4200, 90)])
-def test_adjusted_delays_without_variation_and_with_very_many_airports(tables_of, airports, longest_delay):
+def test_adjusted_delays_without_variation_and_with_very_many_airports(
+    tables_of, airports, longest_delay
+):
     draw = random.Random(4)
     records = [
         flight(
@@ -131,7 +143,8 @@ def test_adjusted_delays_without_variation_and_with_very_many_airports(tables_of
 
 
 def test_every_airport_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
-    hours = "SELECT origin, sched_dep_s // 3600 % 24 FROM parsed WHERE origin <> '' AND sched_dep_s >= 0"
+    hours = """SELECT origin, sched_dep_s // 3600 % 24 FROM parsed
+               WHERE origin <> '' AND sched_dep_s IS NOT NULL"""
     flights = pd.DataFrame(select(data_dir, hours))
     counts = pd.crosstab(flights[0], flights[1])
     counts = counts[counts.sum(axis=1) >= 20]
@@ -187,7 +200,8 @@ def test_planted_errors_are_flagged_and_plain_delays_are_not(tables_of):
     }
     records = [*ordinary, *planted.values(), {"flight_id": 999}]
     tables = tables_of(flights=records, aircrafts=[aircraft("N1")] * 2)
-    scored = rows(score_records(tables.flights, tables.aircrafts), "flight_id", "measure", "unusual")
+    result = score_records(tables.flights, tables.aircrafts)
+    scored = rows(result, "flight_id", "measure", "unusual")
     assert len(scored) == len(records) and scored[-1] == (999, None, False)
     assert {measure: n for n, measure, unusual in scored if unusual} == {
         measure: record["flight_id"] for measure, record in planted.items()

@@ -7,6 +7,7 @@ import pytest
 
 from airtally.network import paths, queries
 from airtally.network.communities import airport_communities
+from airtally.network.journeys import earliest_arrivals
 from airtally.network.pagerank import airport_pagerank
 from tests.builders import flight, rows
 from tests.comparison import select
@@ -42,7 +43,11 @@ def test_pagerank_is_the_fixed_point(spark, request, folder):
 
 @pytest.mark.parametrize(
     "routes",
-    [["A-B"], ["A-B", "B-A"], ["X-0", "19-0", "Y-Z", *(f"{a}-{b}" for a, b in pairwise(range(20)))]],
+    [
+        ["A-B"],
+        ["A-B", "B-A"],
+        ["X-0", "19-0", "Y-Z", *(f"{a}-{b}" for a, b in pairwise(range(20)))],
+    ],
 )
 def test_pagerank_of_dead_ends_and_cycles(tables_of, routes):
     tables = tables_of(flights=[flight(route=route) for route in routes])
@@ -69,12 +74,14 @@ def test_the_shortest_way_can_be_a_detour_and_ties_take_fewer_legs(tables_of, ei
     assert rows(shortest) == [("A", "B", 1, 1, 1), ("A", "C", 2, 1, 2), ("A", "D", 3, 2, 9)]
 
 
-def test_a_journey_needs_half_an_hour_to_change(tables_of):
+@pytest.mark.parametrize("hot_above", [0, 1000])
+def test_a_journey_needs_half_an_hour_to_change(tables_of, hot_above):
     timetable = {"H-A": "06:00 07:00", "A-B": "07:29:59 08:00", "A-C": "07:30 09:00"}
     timetable |= {"C-B": "23:00 01:00", "C-H": "10:00 11:00", "H-C": "06:00 09:01"}
     flights = tables_of(flights=[flight(route=r, clocks=c) for r, c in timetable.items()]).flights
-    arrivals = rows(paths.earliest_arrivals(flights, hub="H"), "airport", "arrival_second")
-    assert arrivals == [("A", 7 * 3600), ("B", 25 * 3600), ("C", 9 * 3600)]
+    arrivals = earliest_arrivals(flights, hub="H", hot_above=hot_above)
+    expected = [("A", 7 * 3600), ("B", 25 * 3600), ("C", 9 * 3600)]
+    assert rows(arrivals, "airport", "arrival_second") == expected
 
 
 def test_communities_recover_planted_regions(tables_of):
@@ -90,7 +97,8 @@ def test_communities_recover_planted_regions(tables_of):
 
 
 def test_communities_keep_most_flights_inside_and_far_more_than_by_chance(spark, medium_dir):
-    airports = {row.airport: row for row in queries.airport_communities(spark, medium_dir).collect()}
+    result = queries.airport_communities(spark, medium_dir)
+    airports = {row.airport: row for row in result.collect()}
     flights, inside, sizes = Counter(), Counter(), Counter()
     for *ends, count in select(medium_dir, ROUTES.format("true")):
         for airport in ends:

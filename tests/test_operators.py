@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from airtally.operators import queries
 from airtally.operators.broadcasts import size_in_bytes
 from airtally.operators.components import connected_components
+from airtally.operators.hot_keys import consecutive_pairs, mark_hot_keys, with_running_totals
 from airtally.operators.ordering import consecutive_slices, number_rows
 from airtally.operators.pair_counts import count_overtakes
-from airtally.operators.sliced_windows import consecutive_pairs, mark_hot_keys, with_running_totals
 from airtally.workspace import materialize, scratch_folder, shared_folder
 from tests.builders import rows
 
@@ -37,7 +37,8 @@ def by_key(series):
 
 
 def test_rows_are_numbered_in_order_across_partitions(spark, series):
-    numbered = number_rows(spark.createDataFrame(series[::-1], ["key", "time"]), ["key", "time"], "n")
+    frame = spark.createDataFrame(series[::-1], ["key", "time"])
+    numbered = number_rows(frame, ["key", "time"], "n")
     assert numbered.rdd.getNumPartitions() > 1
     assert numbered.collect() == [(*row, n) for n, row in enumerate(series, start=1)]
 
@@ -60,7 +61,9 @@ def test_neighbours_are_paired_across_slices(series, marked, width):
 def test_running_totals_carry_across_slices(series, marked, width):
     time = F.col("time")
     totals = with_running_totals(marked, ["key"], ["time"], F.floor(time / width), total=time)
-    expected = [(key, *row) for key, times in by_key(series) for row in zip(times, accumulate(times))]
+    expected = [
+        (key, *row) for key, times in by_key(series) for row in zip(times, accumulate(times))
+    ]
     assert rows(totals, "key", "time", "total") == expected
 
 
@@ -98,7 +101,8 @@ def test_components_of_long_chains_and_random_graphs(spark):
             pieces |= dict.fromkeys(joined, joined)
         expected += [(name, node, min(piece)) for node, piece in pieces.items()]
     links = [(name, *link) for name in graphs for link in graphs[name]]
-    found = connected_components(spark.createDataFrame(links, ["graph", "node", "neighbour"]), ["graph"])
+    frame = spark.createDataFrame(links, ["graph", "node", "neighbour"])
+    found = connected_components(frame, ["graph"])
     assert rows(found, "graph", "node", "component") == sorted(expected)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.catalog import all_queries
 from airtally.fleet import rotations
 from airtally.ingest.corrections import apply_changes, winning_changes
+from airtally.network.journeys import earliest_arrivals
 from airtally.plans import exports
 from airtally.quality.validation import with_reasons
 from airtally.session import temporary_settings
@@ -60,7 +61,8 @@ def test_a_hot_key_is_split_when_the_other_side_cannot_be_broadcast(
     spark, small_dir, no_broadcasts, job
 ):
     tables = Tables(spark, small_dir)
-    hot = tables.flights.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+    copies = F.explode(F.sequence(F.lit(1), F.lit(200_000)))
+    hot = tables.flights.limit(1).withColumn("copy", copies)
     flights = materialize_as_table(tables.flights.union(hot.drop("copy")).repartition(8))
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -74,9 +76,13 @@ def test_a_hot_key_is_split_when_the_other_side_cannot_be_broadcast(
 
 @pytest.mark.parametrize(
     "name, job",
-    [("aircraft_turnarounds", rotations.turnarounds), ("delay_propagation_chains", rotations.delay_chains)],
+    [
+        ("aircraft_turnarounds", rotations.turnarounds),
+        ("delay_propagation_chains", rotations.delay_chains),
+        ("earliest_arrival_from_hub", earliest_arrivals),
+    ],
 )
-def test_slicing_a_hot_tail_changes_no_result(spark, odd_dir, name, job):
+def test_splitting_a_hot_tail_or_day_changes_no_result(spark, odd_dir, name, job):
     sliced = job(Tables(spark, odd_dir).flights, hot_above=200)
     assert_matches_sql(sliced, odd_dir, sql_spec(QUERIES[name]))
 

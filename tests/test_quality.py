@@ -1,5 +1,6 @@
 from airtally.quality.mask_audit import audit_masks
 from airtally.quality.profile import profile_text_columns
+from airtally.quality.repair import repair_records
 from airtally.quality.spellings import spelling_groups
 from airtally.quality.validation import validate
 from airtally.sources.layouts import AIRLINE_MASK
@@ -41,7 +42,8 @@ def test_faults_are_named_in_order_and_cancelling_is_none(tables_of, tmp_path):
 def test_the_clean_and_the_quarantined_table_add_up_to_the_input(spark, odd_dir, tmp_path):
     flights = Tables(spark, odd_dir).flights
     validate(flights, str(tmp_path))
-    clean, quarantined = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("verdict=*")))
+    clean = spark.read.parquet(str(tmp_path / "status=clean"))
+    quarantined = spark.read.parquet(str(tmp_path / "status=quarantined"))
     assert rows(clean.select("reasons").distinct()) == [("",)]
     assert rows(clean.union(quarantined).drop("reasons")) == rows(flights)
 
@@ -55,3 +57,20 @@ def test_spellings_are_grouped_through_chains_of_models(tables_of):
         ("E", "E", 1, 1),
         ("F", "F", 1, 1),
     ]
+
+
+def test_repairs_change_the_form_and_never_guess(tables_of):
+    untidy = flight(
+        1, carrier_code=" aa ", flight_date="01/01/1994", sched_dep="0800", distance="800.0"
+    )
+    hopeless = flight(2, flight_date="19940230", sched_dep="0875", actual_dep="NA", distance="80.5")
+    repaired = repair_records(tables_of(flights=[untidy, hopeless]).flights).orderBy("flight_id")
+    assert [row.asDict() for row in repaired.collect()] == [
+        flight(1, repaired="carrier_code,flight_date,sched_dep,distance"),
+        {**hopeless, "repaired": ""},
+    ]
+
+
+def test_a_repaired_table_needs_no_more_repairs(spark, odd_dir):
+    repaired = repair_records(Tables(spark, odd_dir).flights).drop("repaired")
+    assert rows(repair_records(repaired).select("repaired").distinct()) == [("",)]

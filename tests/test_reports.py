@@ -172,7 +172,7 @@ def test_the_command_line_refuses_missing_and_misplaced_options(inputs, more):
     assert stop.value.code
 
 
-def test_the_tail_list_is_exported_in_order_across_part_files(spark, small_dir, tmp_path, many_tasks):
+def test_the_tail_list_keeps_its_order_across_part_files(spark, small_dir, tmp_path, many_tasks):
     tables = Tables(spark, small_dir)
     write_csv(exports.tail_list(tables.flights, tables.airlines, tables.aircrafts), str(tmp_path))
     positions = [int(line.partition(",")[0]) for line in written_lines(tmp_path)]

@@ -1,11 +1,12 @@
 import csv
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from airtally.session import temporary_settings
-from airtally.sinks.files import write_csv, write_report, write_table
+from airtally.sinks.files import read_report_lines, write_csv, write_report, write_table
 from airtally.sinks.versioned import UpsertTable, VersionedTable
 from tests.builders import rows, written_lines
 
@@ -18,12 +19,23 @@ def frame(spark):
 
 
 def test_a_report_is_one_ordered_file_that_replaces_the_last(spark, tmp_path):
-    line = F.col("id").cast("string")
+    line, report = F.col("id").cast("string"), tmp_path / "report.txt"
     with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "5"}):
         for size in (80, 50):
-            write_report(spark.range(0, size, 1, 8), str(tmp_path), line, [F.desc("id")])
-    assert len(list(tmp_path.glob("part-*"))) == 1
-    assert written_lines(tmp_path) == [str(number) for number in range(49, -1, -1)]
+            write_report(spark.range(0, size, 1, 8), str(report), line, [F.desc("id")])
+    assert report.read_text() == "".join(f"{number}\n" for number in range(49, -1, -1))
+    assert rows(read_report_lines(spark, str(report)))[:2] == [(1, "49"), (2, "48")]
+    assert not any(path.is_dir() for path in tmp_path.iterdir())
+
+
+def test_no_writer_replaces_a_folder_that_is_not_earlier_output(frame, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(frame(a=1), str(path))
+    with pytest.raises(Py4JJavaError):
+        write_report(frame(a=1), str(tmp_path), F.col("key"), ["key"])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_csv_keeps_white_space_and_quotes_in_the_standard_way(frame, tmp_path):
@@ -33,7 +45,7 @@ def test_csv_keeps_white_space_and_quotes_in_the_standard_way(frame, tmp_path):
     assert written == [[key, str(value)] for key, value in values.items()]
 
 
-def test_a_table_is_replaced_whole_even_where_sessions_overwrite_by_partition(spark, frame, tmp_path):
+def test_a_table_is_replaced_whole_under_any_overwrite_mode(spark, frame, tmp_path):
     with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         write_table(frame(a=1, b=2), str(tmp_path), partition_by=["key"])
         stored = write_table(frame(b=3), str(tmp_path), partition_by=["key"])

@@ -25,7 +25,8 @@ def test_a_mask_must_fit_its_layout(bits):
 
 
 def test_only_lines_that_end_before_the_last_read_field_are_dropped(spark, tmp_path):
-    lines = ["a,b,c,d", "1,2,3,4", "5,6,7", "8,9", "", ",,", " x ,, y ,,extra", '"p,q",r', "a,b,c,d"]
+    header = "a,b,c,d"
+    lines = [header, "1,2,3,4", "5,6,7", "8,9", "", ",,", " x ,, y ,,extra", '"p,q",r', header]
     (tmp_path / "file.csv").write_text("\n".join(lines))
     assert rows(scan_csv(spark, str(tmp_path), FIRST_AND_THIRD)) == sorted(
         [("1", "3"), ("5", "7"), ("", ""), (" x ", " y "), ('"p', "r"), ("a", "c")]

@@ -156,7 +156,8 @@ def test_the_state_of_a_running_job_does_not_grow_with_the_feed(spark, folder, a
         for day in range(1, 4):
             for query in queries:
                 query.processAllAvailable()
-            sizes.append(sum(s.numRowsTotal for q in queries for s in q.lastProgress.stateOperators))
+            states = (state for query in queries for state in query.lastProgress.stateOperators)
+            sizes.append(sum(state.numRowsTotal for state in states))
             flight_of(day)
     finally:
         for query in queries:
