@@ -26,7 +26,10 @@ _REPORT_OPTIONS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except (ValueError, FileExistsError, FileNotFoundError) as mistake:
+        raise SystemExit(f"airtally: {mistake}") from mistake
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a query over a folder of Parquet tables")
     query.set_defaults(run=_query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("name", help="see the list command")
     query.add_argument("--tables", required=True, help="folder of the Parquet tables")
     query.add_argument("--output", help="write the result here instead of showing its first rows")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -71,7 +74,7 @@ def _report(arguments: argparse.Namespace) -> None:
     options = {name: value for name in _REPORT_OPTIONS if (value := getattr(arguments, name))}
     for name in options:
         if arguments.task not in _REPORT_OPTIONS[name]:
-            raise SystemExit(f"--{name.replace('_', '-')} does not apply to task {arguments.task}")
+            raise ValueError(f"--{name.replace('_', '-')} does not apply to task {arguments.task}")
     path = runner.run_task(
         build_session(),
         arguments.task,
@@ -95,7 +98,10 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](build_session(), arguments.tables)
+    query = all_queries().get(arguments.name)
+    if query is None:
+        raise ValueError(f"there is no query {arguments.name!r}; see the list command")
+    result = query(build_session(), arguments.tables)
     if not arguments.output:
         result.show(truncate=False)
     elif arguments.format == "csv":

@@ -6,7 +6,7 @@ from airtally.estimates import samples, sketches
 from airtally.sinks.files import write_table
 from airtally.sources.extracts import ExtractFolder
 from airtally.sources.tables import Tables
-from airtally.workspace import materialize, scratch_folder
+from airtally.workspace import materialize_as_table, scratch_folder
 
 
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_flight_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the small and the tiny extract of the flights, and list their rows."""
-    drawn = materialize(samples.draw_extracts(Tables(spark, data_dir).flights))
+    drawn = materialize_as_table(samples.draw_extracts(Tables(spark, data_dir).flights))
     samples.write_extracts(drawn, ExtractFolder(scratch_folder(spark, "extracts")))
     return drawn.select("flight_id", "carrier_code", "flight_date", "in_tiny")
 

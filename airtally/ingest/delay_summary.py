@@ -80,5 +80,8 @@ class DelaySummary:
     def _replaced_records(self, changes: DataFrame) -> DataFrame:
         """What stood under the changed ids: an earlier upsert, or else the rows as filed."""
         first_changed = changes.where(F.col("previous").isNull()).select("flight_id")
-        filed = self._filed.join(broadcast_if_small(first_changed), "flight_id", "left_semi")
+        # Flights are stored in filing order, so for recent ones the range skips most of the scan.
+        lowest, highest = first_changed.agg(F.min("flight_id"), F.max("flight_id")).first()
+        in_range = self._filed.where(F.col("flight_id").between(lowest, highest))
+        filed = in_range.join(broadcast_if_small(first_changed), "flight_id", "left_semi")
         return filed.unionByName(upserted_records(changes.select("previous.*")).drop("change_id"))

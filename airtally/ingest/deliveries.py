@@ -13,6 +13,7 @@ from airtally.session import run_together
 from airtally.sinks.versioned import VersionedTable
 from airtally.sources.csv_files import read_numbered_lines
 from airtally.sources.tables import LINE_SCHEMA
+from airtally.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,8 @@ class DeliveryLoader:
 
     def write_batch(self) -> Batch | None:
         """Write the lines of the next new files, if there are any."""
-        paths = self._new_paths()
+        files = materialize(self._new_files().orderBy("path").limit(self.files_per_batch))
+        paths = [escape_glob(file.path) for file in files.collect()]
         if not paths:
             return None
         version = self._ledger.next_version()
@@ -61,11 +63,11 @@ class DeliveryLoader:
                 lambda: self._rejects.write(short_lines(lines), version),
             ],
         )
-        return Batch(version, lines.where(F.col("line_no") == 1).select("file_name"))
+        return Batch(version, files.select("file_name"))
 
     def record(self, batch: Batch) -> None:
         """Enter a written batch in the ledger, which makes its lines visible."""
-        self._ledger.write(batch.files.hint("rebalance"), batch.version)
+        self._ledger.write(batch.files, batch.version)
 
     def files(self) -> DataFrame:
         return self._ledger.log()
@@ -94,12 +96,11 @@ class DeliveryLoader:
             .fillna(0)
         )
 
-    def _new_paths(self) -> list[str]:
+    def _new_files(self) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load(escape_glob(self.delivery_folder)).where(F.col("length") > 0)
+        listing = reader.load(escape_glob(self.delivery_folder))
         name = self._within_folder(F.col("_metadata.file_path")).alias("file_name")
-        new = listing.select("path", name).join(self.files(), "file_name", "left_anti")
-        return [escape_glob(row.path) for row in new.orderBy("path").head(self.files_per_batch)]
+        return listing.select("path", name).join(self.files(), "file_name", "left_anti")
 
     def _within_folder(self, url: Column) -> Column:
         folder = re.escape(absolute_path(self.spark, self.delivery_folder).rstrip("/"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clocks import HOUR, elapsed, to_minutes
-from airtally.functions.text import filled, miles
+from airtally.functions.text import filled
 from airtally.operators.aggregates import exact_percentiles
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.joins import aircraft_listings
@@ -72,10 +72,10 @@ def _with_measures(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     scheduled = elapsed("sched_dep_s", "sched_arr_s")
     flown = elapsed("actual_dep_s", "actual_arr_s")
     measured = with_columns_once(
-        with_columns_once(with_clocks(flights), miles=miles()),
-        scheduled_minutes=to_minutes(scheduled).cast("int"),
-        actual_minutes=to_minutes(flown).cast("int"),
-        miles_per_hour=F.try_divide(F.col("miles") * HOUR, flown).cast("int"),
+        with_columns_once(with_clocks(flights), miles=_filed_miles()),
+        scheduled_minutes=to_minutes(scheduled).cast("bigint"),
+        actual_minutes=to_minutes(flown).cast("bigint"),
+        miles_per_hour=F.try_divide(F.col("miles") * HOUR, flown).cast("bigint"),
         # Short flights are slower from gate to gate. Their length is taken from the schedule, so
         # that a wrong distance or time does not move the record away from its peers.
         length_band=F.floor(F.log2(scheduled)).cast("string"),
@@ -84,6 +84,11 @@ def _with_measures(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     return measured.withColumns(peer_keys)
 
 
+def _filed_miles() -> Column:
+    """Any number filed as the distance, since impossible ones such as -1 are to be found too."""
+    return F.regexp_substr("distance", F.lit(r"^-?\d{1,12}(?=(\.\d*)?\z)")).cast("bigint")
+
+
 def _peer_key(measure: str, columns: Sequence[str]) -> Column:
     return F.when(filled(*columns), F.xxhash64(F.lit(measure), *columns))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.text import filled
 from airtally.sources.layouts import CLOCKS
 
+# The year and the country that the reports cover unless they are told otherwise.
 DEFAULT_YEAR = "1994"
 HOME_COUNTRY = "United States"
 

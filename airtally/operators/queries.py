@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clocks import to_millis
+from airtally.functions.text import or_empty
 from airtally.operators import aggregates, filters
 from airtally.operators.joins import join_aircrafts, join_airlines
 from airtally.operators.parsing import nulls_as_empty, timed
@@ -28,9 +29,11 @@ def filter_complete_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_airlines_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code and name of every listing of a US airline."""
-    airlines = filters.of_country(Tables(spark, data_dir).airlines)
-    return nulls_as_empty(airlines.select("carrier_code", "airline_name"))
+    """Every listing of a US airline, with the number of flights that it lets into the reports."""
+    tables = Tables(spark, data_dir)
+    listings = nulls_as_empty(filters.of_country(tables.airlines).drop("country"))
+    flown = tables.flights.groupBy(or_empty("carrier_code")).agg(F.count("*").alias("flights"))
+    return listings.join(flown, "carrier_code", "left").fillna(0)
 
 
 def filter_report_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

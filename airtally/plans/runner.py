@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.filesystem import glob
 from airtally.operators.filters import DEFAULT_YEAR
 from airtally.plans import aircraft_report, airport_report, delay_report
 from airtally.sinks.files import read_report_lines
@@ -40,6 +41,8 @@ def run_task(
     output = report_path(output_root, task, name, "csv" if options.get("by_name") else "txt")
     inputs = ExtractFolder(input_root)
     flights = inputs.flights(size)
+    if not glob(spark, flights):
+        raise FileNotFoundError(f"there is no flight extract {flights}")
     if task == AIRPORT_TASK:
         airport_report.run(spark, flights, output, year, **options)
     elif task == DELAY_TASK:

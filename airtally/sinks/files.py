@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from airtally.filesystem import escape_glob, glob, holds_data, move, staging_folder
 from airtally.operators.ranking import Order
 
+# Finished output is recognised by its _SUCCESS file, which a cluster may have switched off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 # Quote in the standard way and only where a value needs it, and keep white space.
 _CSV_DIALECT = {
     "escape": '"',
@@ -41,31 +44,27 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_text(rows: DataFrame, folder: str, line: Column) -> None:
     """Write one line for each row, from as many tasks as hold the rows."""
-    replacing_writer(rows.select(line), folder).text(folder)
+    _replacing(rows.select(line), folder).text(folder)
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool = False) -> None:
     """Write CSV of any size. The order of sorted rows runs on through the files, taken by name."""
-    replacing_writer(rows, folder).csv(folder, header=header, **_CSV_DIALECT)
+    _replacing(rows, folder).csv(folder, header=header, **_CSV_DIALECT)
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    replacing_writer(rows, folder).partitionBy(*partition_by).parquet(folder)
+    _replacing(rows, folder).partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
     return stored.select(*rows.columns)
 
 
-def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces what Spark wrote to the folder before, and refuses anything else."""
     spark, pattern = rows.sparkSession, escape_glob(folder)
     if holds_data(spark, folder) and not glob(spark, f"{pattern}/{{_SUCCESS,_temporary}}"):
         raise FileExistsError(f"{folder} holds something other than earlier output")
-    options = {
-        "partitionOverwriteMode": "static",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    }
-    return rows.write.mode("overwrite").options(**options)
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
 
 
 def _gather(rows: DataFrame, order: Order) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally.filesystem import escape_glob, glob
 from airtally.operators.ranking import keep_greatest
-from airtally.sinks.files import replacing_writer
+from airtally.sinks.files import MARK_SUCCESS
 
 
 class VersionedTable:
@@ -33,8 +33,8 @@ class VersionedTable:
         return max(self.versions(), default=-1) + 1
 
     def write(self, rows: DataFrame, version: int) -> None:
-        folder = f"{self.path}/version={version}"
-        replacing_writer(rows, folder).parquet(folder)
+        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
+        writer.parquet(f"{self.path}/version={version}")
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these versions, with a ``version`` column."""

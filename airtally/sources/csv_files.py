@@ -8,8 +8,9 @@ absent one. So Spark reads whole lines and skips the headers, and an expression
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airtally.functions.text import percent_decoded
 from airtally.operators.broadcasts import broadcast_if_small
@@ -17,20 +18,10 @@ from airtally.operators.parsing import with_columns_once
 from airtally.sources.layouts import ColumnMask
 from airtally.workspace import materialize, materialize_as_table
 
-# No line can hold a line break, so with that as the field separator every line is one field.
-_WHOLE_LINES = {
-    "schema": "line_text string",
-    "header": True,
-    "sep": "\n",
-    "lineSep": "\n",
-    "quote": "",
-}
-
 
 def scan_csv(spark: SparkSession, path: str, mask: ColumnMask) -> DataFrame:
     """The masked fields, as text, of a CSV file, a folder of them or a glob."""
-    lines = spark.read.csv(path, **_WHOLE_LINES)
-    return bind_fields(lines.select(_without_carriage_return("line_text")), mask)
+    return _scan(spark.read, path, mask)
 
 
 def stream_csv(
@@ -40,8 +31,7 @@ def stream_csv(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.csv(folder, **_WHOLE_LINES)
-    return bind_fields(lines.select(_without_carriage_return("line_text")), mask)
+    return _scan(reader, folder, mask)
 
 
 def with_fields(lines: DataFrame, width: int) -> DataFrame:
@@ -92,6 +82,14 @@ def read_numbered_lines(
     )
 
 
+def _scan(reader: DataFrameReader | DataStreamReader, path: str, mask: ColumnMask) -> DataFrame:
+    # No line can hold a line break, so with that as the separator every line is one field. It is
+    # named after the expected header, which makes Spark log the files that have another.
+    schema = f"`{','.join(mask.layout)}` string"
+    lines = reader.csv(path, schema, sep="\n", lineSep="\n", quote="", header=True)
+    return bind_fields(lines.toDF("line_text").select(_without_carriage_return("line_text")), mask)
+
+
 def _without_carriage_return(name: str) -> Column:
     line = F.col(name)
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias(name)

@@ -12,6 +12,19 @@ from airtally.filesystem import glob, move
 from airtally.operators.ordering import slice_conditions
 from airtally.session import temporary_settings
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS_PER_SCAN_TASK = 4
+
+
+def state_partitions_for(table: DataFrame) -> int:
+    """How far to spread the state of a job whose whole input is this stored table.
+
+    Adaptive execution does not merge state partitions, and each writes files in every batch. So a
+    table that few tasks can read is not given the session's full shuffle width.
+    """
+    widest = int(table.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+    return min(widest, _STATE_PARTITIONS_PER_SCAN_TASK * max(table.rdd.getNumPartitions(), 1))
+
 
 class StreamingJob(ABC):
     """Keeps its tables and its checkpoints together in ``folder``.
@@ -43,11 +56,17 @@ class StreamingJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process what has arrived since the last run, then stop."""
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
+        """Process what has arrived since the last run, then stop.
+
+        The first run fixes the number of ``state_partitions``, by default the session's shuffle
+        partitions.
+        """
         # A closing batch without data would only drop old state, which the next run does anyway.
-        no_closing_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with temporary_settings(self.spark, no_closing_batch):
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions:
+            settings[_SHUFFLE_PARTITIONS] = str(state_partitions)
+        with temporary_settings(self.spark, settings):
             queries = self.start(stream, availableNow=True)
         try:
             for query in queries:
@@ -56,7 +75,13 @@ class StreamingJob(ABC):
             for query in queries:
                 query.stop()
 
-    def backfill(self, table: DataFrame, position: Column, deliveries: int = 3) -> DataFrame:
+    def backfill(
+        self,
+        table: DataFrame,
+        position: Column,
+        deliveries: int = 3,
+        state_partitions: int | None = None,
+    ) -> DataFrame:
         """Replay a stored table in the order of a number, and return the result.
 
         The table is written out in slices, which are moved to the job's inbox one at a time, with
@@ -70,7 +95,7 @@ class StreamingJob(ABC):
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         for number, files in enumerate(sorted(glob(self.spark, f"{staged}/delivery=*"))):
             move(self.spark, files, f"{inbox}/{replay}-{number}")
-            self.catch_up(reader.parquet(inbox))
+            self.catch_up(reader.parquet(inbox), state_partitions)
         return self.result()
 
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:

@@ -16,7 +16,7 @@ from airtally.sources.tables import Tables
 from airtally.streaming.departures import DelayAlerts, HourlyDepartures
 from airtally.streaming.duty_sessions import DutySessions
 from airtally.streaming.flights import ArrivalMatches, FlightStatus
-from airtally.streaming.job import StreamingJob
+from airtally.streaming.job import StreamingJob, state_partitions_for
 from airtally.streaming.reports import AirlineDelays, AirportRanking, PopularAircraft
 from airtally.workspace import scratch_folder
 
@@ -26,10 +26,11 @@ _DELIVERIES = 3
 def stream_airport_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's airport ranking, kept current while the raw flight files arrive."""
     job = AirportRanking(spark, scratch_folder(spark, "airport-ranking"))
-    inbox = f"{job.folder}/inbox"
-    for files in groups_of_files(Tables(spark, data_dir).flight_lines, _DELIVERIES):
+    lines, inbox = Tables(spark, data_dir).flight_lines, f"{job.folder}/inbox"
+    state_partitions = state_partitions_for(lines)
+    for files in groups_of_files(lines, _DELIVERIES):
         unpack_lines(files, inbox, FLIGHT_FIELDS)
-        job.catch_up(stream_csv(spark, inbox, DEPARTURE_MASK))
+        job.catch_up(stream_csv(spark, inbox, DEPARTURE_MASK), state_partitions)
     return job.result()
 
 
@@ -74,9 +75,10 @@ def stream_aircraft_duty_sessions(spark: SparkSession, data_dir: str) -> DataFra
 
 def _replay_flights(job: StreamingJob, tables: Tables, mask: ColumnMask) -> DataFrame:
     flights = tables.flights.select("flight_id", *mask.positions)
-    return job.backfill(flights, F.col("flight_id"), _DELIVERIES)
+    return job.backfill(flights, F.col("flight_id"), _DELIVERIES, state_partitions_for(flights))
 
 
 def _replay_gate_feed(job: StreamingJob, data_dir: str) -> DataFrame:
     events = Tables(job.spark, data_dir).gate_events
-    return job.backfill(events, F.unix_micros("received_at"), _DELIVERIES)
+    receipt = F.unix_micros("received_at")
+    return job.backfill(events, receipt, _DELIVERIES, state_partitions_for(events))

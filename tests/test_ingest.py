@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,17 @@ def test_a_stopped_delivery_run_neither_shows_nor_doubles_its_lines(spark, tmp_p
     assert loader.write_batch() is None
 
 
+def test_files_without_any_line_do_not_hold_up_a_delivery_run(spark, tmp_path):
+    deliver(tmp_path / "in", "a.csv", GOOD.format(1))
+    (tmp_path / "in/empty.csv").touch()
+    (tmp_path / "in/empty.csv.gz").write_bytes(gzip.compress(b""))
+    for _ in range(2):
+        main(["load", "--new-only", "--input", f"{tmp_path}/in", "--store", f"{tmp_path}/store"])
+    loader = DeliveryLoader(spark, f"{tmp_path}/in", f"{tmp_path}/store")
+    assert rows(loader.flights(), "file_name", "flight_id") == [("a.csv", "1")]
+    assert loader.write_batch() is None
+
+
 def test_an_older_change_never_undoes_a_newer_one(tables_of, tmp_path):
     filed = tables_of(flights=[flight(1), flight(2), flight(2), flight(3), flight(3)]).flights
     newer = [delete(10, 5, flight_id=1), upsert(11, 5, flight(2, origin=None)), delete(12, 5, 8)]

@@ -208,6 +208,13 @@ def test_planted_errors_are_flagged_and_plain_delays_are_not(tables_of):
     }
 
 
+def test_an_impossible_distance_is_flagged_and_an_oddly_written_one_is_not(tables_of):
+    odd = [flight(2, distance="-1"), flight(3, distance="800.0")]
+    tables = tables_of(flights=[flight()] * 20 + odd)
+    unusual = score_records(tables.flights, tables.aircrafts).where("unusual")
+    assert rows(unusual, "flight_id", "measure", "observed", "usual") == [(2, "miles", -1, 800)]
+
+
 def test_errors_planted_in_ordinary_traffic_stand_out(spark, medium_dir):
     tables, spoiled = Tables(spark, medium_dir), F.col("flight_id") % 100 == 0
     distance = F.when(spoiled, F.concat("distance", F.lit("0"))).otherwise(F.col("distance"))
