@@ -1,7 +1,5 @@
 """Types of airport, by how their scheduled departures spread over the day."""
 
-from itertools import count
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +13,7 @@ from airtally.workspace import materialize
 
 HOURS = 24
 _AIRPORTS_PER_TASK = 10_000
+_MAX_STARTS = 50
 
 
 def hourly_profiles(flights: DataFrame, min_flights: int) -> DataFrame:
@@ -64,13 +63,14 @@ def _centres(profiles: DataFrame, k: int) -> list[np.ndarray]:
         .sortWithinPartitions("origin")
         .select(array_to_vector(F.col("profile")).alias("features"))
     )
-    for seed in count():
+    for seed in range(_MAX_STARTS):
         # The default block solver fails when there are fewer than k different points.
         model = KMeans(k=k, seed=seed, maxIter=10_000, tol=1e-12, solver="row").fit(points)
         sizes = model.summary.clusterSizes
         used = [centre for centre, size in zip(model.clusterCenters(), sizes) if size]
         if len(used) == min(k, different):
             return used
+    raise RuntimeError(f"k-means left a cluster empty from {_MAX_STARTS} different starts")
 
 
 def _squared_distance(centre: np.ndarray) -> Column:

@@ -12,7 +12,7 @@ The windows hold one counted row per airport and neighbouring community, however
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.functions.draws import uniform_draw
@@ -34,12 +34,13 @@ def airport_communities(flights: DataFrame, min_gain: float = 0.003) -> DataFram
     search = _Search(flights, min_gain)
     alone = search.links.select("airport", F.array("airport").alias("trials")).distinct()
     division = search.climb(alone)
+    # Each turn removes a community and no sweep founds one, so this ends.
     while division.weakest is not None:
         division = search.climb(division.without_weakest())
     members = Window.partitionBy("community")
     return division.airports.select(
         "airport",
-        F.first("airport").over(members.orderBy(F.desc("flights"), "airport")).alias("community"),
+        with_highest("airport", "flights", members).alias("community"),
         "flights",
         (F.col("inside") / F.col("flights")).alias("inside_share"),
         F.count("*").over(members).alias("community_airports"),
@@ -139,17 +140,21 @@ class _Search:
         # Only the smaller of two communities joins the other, or they would just swap names.
         is_larger = F.expr("(target_size, target) > (home_size, community)")
 
-        def best_target(allowed: Column, merit: Column) -> Column:
-            return F.coalesce(with_highest(F.when(allowed, target), merit), community)
+        def best(allowed: Column, merit: Column, over: WindowSpec | None = None) -> Column:
+            return F.coalesce(with_highest(F.when(allowed, target), merit, over), community)
 
-        return ties.groupBy("trial", community, "airport").agg(
+        whole_community = Window.partitionBy("trial", "community")
+        merges = {
+            "merged": best((merge_gain > 0) & is_larger, merge_gain, whole_community),
+            "closest": best(target != community, exchanged / target_size, whole_community),
+        }
+        airports = ties.withColumns(merges).groupBy("trial", community, "airport", *merges)
+        return airports.agg(
             *sums("flights"),
             F.max(inside).alias("inside"),
             F.max(home_size).alias("home_size"),
             F.max(home_inside / home_size).alias("community_inside_share"),
-            best_target(move_gain > 0, move_gain).alias("moved"),
-            best_target((merge_gain > 0) & is_larger, merge_gain).alias("merged"),
-            best_target(target != community, exchanged / target_size).alias("closest"),
+            best(move_gain > 0, move_gain).alias("moved"),
         )
 
 

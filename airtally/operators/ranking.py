@@ -6,7 +6,7 @@ than its rows cost to read.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
@@ -48,7 +48,10 @@ def collect_by_place(
     return top.groupBy(*keys).agg(entries.alias(name))
 
 
-def with_highest(value: Column | str, number: Column | str) -> Column:
-    """Aggregate: the non-null value whose number is highest, and on a tie the lowest such value."""
+def with_highest(
+    value: Column | str, number: Column | str, over: WindowSpec | None = None
+) -> Column:
+    """In a group or window, the non-null value whose number is highest; the lowest on a tie."""
     value, number = (F.col(c) if isinstance(c, str) else c for c in (value, number))
-    return F.min(F.when(value.isNotNull(), F.struct(-number, value.alias("value"))))["value"]
+    best = F.min(F.when(value.isNotNull(), F.struct(-number, value.alias("value"))))
+    return (best.over(over) if over else best)["value"]

@@ -28,7 +28,8 @@ def stream_csv(
     spark: SparkSession, folder: str, mask: ColumnMask, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like ``scan_csv``, as a stream of the files that arrive in ``folder``."""
-    reader = spark.readStream
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _scan(reader, folder, mask)

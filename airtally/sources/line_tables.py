@@ -45,7 +45,7 @@ def unpacked(lines: DataFrame, layout: Sequence[str]) -> str:
 
 
 def unpack_files(
-    lines: DataFrame, folder: str, layout: Sequence[str], lines_per_part: int = 1_000_000
+    lines: DataFrame, folder: str, layout: Sequence[str], lines_per_part: int = 250_000
 ) -> None:
     """Add each archived file to ``folder`` under its own name and with its lines in order.
 

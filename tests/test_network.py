@@ -11,6 +11,7 @@ from airtally.network.journeys import earliest_arrivals
 from airtally.network.pagerank import airport_pagerank
 from tests.builders import flight, rows
 from tests.comparison import select
+from tests.odd_tables import odd_rows
 
 ROUTES = """
     SELECT origin, destination, count(*) FROM filed
@@ -96,6 +97,11 @@ def test_communities_recover_planted_regions(tables_of):
     assert all(airport[0] == community[0] for airport, community in found)
 
 
+def test_a_weak_community_is_merged_whole_even_if_a_member_has_no_outside_flights(tables_of):
+    flights = tables_of(flights=odd_rows(seed=2, flights=60)["flights"]).flights
+    assert min(rows(airport_communities(flights), "community_inside_share")) > (0.5,)
+
+
 def test_communities_keep_most_flights_inside_and_far_more_than_by_chance(spark, medium_dir):
     result = queries.airport_communities(spark, medium_dir)
     airports = {row.airport: row for row in result.collect()}

@@ -1,5 +1,6 @@
 """The streaming jobs between batches, across restarts and after a batch that is repeated."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -71,6 +72,16 @@ def test_the_published_top_three_follow_the_arriving_files(spark, folder, tmp_pa
     assert ranking == [("A", 2, 2), ("B", 1, 4), ("C", 2, 3), ("D", 3, 1)]
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, folder, tmp_path):
+    job, inbox = AirportRanking(spark, folder), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, written in [("new.csv", at(24 * 365)), ("old.csv", at(0))]:
+        (inbox / name).write_text(f"header\n{csv_line(flight(), FLIGHT_FIELDS)}\n")
+        os.utime(inbox / name, (written.timestamp(), written.timestamp()))
+        job.catch_up(stream_csv(spark, str(inbox), DEPARTURE_MASK, files_per_batch=1))
+    assert rows(job.result()) == [("ORD", 2, 1)]
+
+
 def test_mean_delays_weigh_flights_and_not_batches(tables_of, folder, arrive):
     airlines = tables_of(airlines=[airline("AA", "Alpha"), airline("AA", "Omega")]).airlines
     job = AirlineDelays(airlines, folder)
