@@ -42,7 +42,7 @@ def run(
     n: int = TOP_AIRPORTS,
 ) -> DataFrame:
     """Produce the report from raw flight files, and return its rows."""
-    flights = scan_csv(spark, flights_csv, DEPARTURE_MASK)
+    flights = scan_csv(spark, flights_csv, DEPARTURE_MASK, containing=year)
     top = materialize(top_airports(yearly_departures(flights, year), n))
     publish(top, output)
     return top

@@ -80,7 +80,7 @@ def run(
     It is a text file with a ``name<TAB>mean`` line per carrier, or with ``by_name`` a CSV file
     with a line per name.
     """
-    flights = scan_csv(spark, flights_csv, DELAY_MASK)
+    flights = scan_csv(spark, flights_csv, DELAY_MASK, containing=year)
     airlines = scan_csv(spark, airlines_csv, AIRLINE_MASK)
     if by_name:
         report = materialize(delay_by_name(flights, airlines, year, country, strict))

@@ -19,9 +19,15 @@ from airtally.sources.layouts import ColumnMask
 from airtally.workspace import materialize, materialize_as_table
 
 
-def scan_csv(spark: SparkSession, path: str, mask: ColumnMask) -> DataFrame:
-    """The masked fields, as text, of a CSV file, a folder of them or a glob."""
-    return _scan(spark.read, path, mask)
+def scan_csv(spark: SparkSession, path: str, mask: ColumnMask, containing: str = "") -> DataFrame:
+    """The masked fields, as text, of a CSV file, a folder of them or a glob.
+
+    Lines without the text ``containing`` are passed over before the cost of splitting them.
+    """
+    lines = _whole_lines(spark.read, path, mask.layout)
+    if containing:
+        lines = lines.where(F.col("line_text").contains(containing))
+    return bind_fields(lines, mask)
 
 
 def stream_csv(
@@ -32,7 +38,7 @@ def stream_csv(
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, folder, mask)
+    return bind_fields(_whole_lines(reader, folder, mask.layout), mask)
 
 
 def with_fields(lines: DataFrame, width: int) -> DataFrame:
@@ -83,12 +89,14 @@ def read_numbered_lines(
     )
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, path: str, mask: ColumnMask) -> DataFrame:
+def _whole_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, layout: Sequence[str]
+) -> DataFrame:
     # No line can hold a line break, so with that as the separator every line is one field. It is
     # named after the expected header, which makes Spark log the files that have another.
-    schema = f"`{','.join(mask.layout)}` string"
+    schema = f"`{','.join(layout)}` string"
     lines = reader.csv(path, schema, sep="\n", lineSep="\n", quote="", header=True)
-    return bind_fields(lines.toDF("line_text").select(_without_carriage_return("line_text")), mask)
+    return lines.toDF("line_text").select(_without_carriage_return("line_text"))
 
 
 def _without_carriage_return(name: str) -> Column:
