@@ -1,25 +1,38 @@
-"""The ready-made queries by name.
+"""The ready-made flight queries by name.
 
-Every package has a ``queries`` module. Its public functions take a session and a folder of
+Each of ``PACKAGES`` has a ``queries`` module. Its public functions take a session and a folder of
 tables (see ``airtally.sources.tables``), run one job with its default settings, and return the
 result. Whatever they write on the way goes to a new folder under ``spark.checkpoint.dir``.
 """
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import airtally
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "delays",
+    "estimates",
+    "fleet",
+    "functions",
+    "ingest",
+    "models",
+    "network",
+    "operators",
+    "plans",
+    "quality",
+    "sinks",
+    "sources",
+    "streaming",
+    "traffic",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    packages = (entry.name for entry in pkgutil.iter_modules(airtally.__path__) if entry.ispkg)
-    modules = (import_module(f"airtally.{package}.queries") for package in packages)
+    modules = (import_module(f"airtally.{package}.queries") for package in PACKAGES)
     return {
         name: function
         for module in modules

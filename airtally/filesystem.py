@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +31,13 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. A file takes the place of an older one; a filled folder stays."""
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -43,14 +50,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
-    """A new hidden folder next to a path, so on its file system, which is removed afterwards."""
-    file_system, path = _resolve(spark, beside)
-    folder = f"{file_system.makeQualified(path).getParent().toString()}/.staging-{uuid.uuid4().hex}"
+def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A folder in ``parent`` under a name that nobody else has, which is removed afterwards."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(spark._jvm.org.apache.hadoop.fs.Path(folder), True)
+        file_system.delete(path, True)
+
+
+def staging_folder(spark: SparkSession, beside: str) -> AbstractContextManager[str]:
+    """A hidden ``passing_folder`` next to a path, and so on its file system."""
+    file_system, path = _resolve(spark, beside)
+    return passing_folder(spark, file_system.makeQualified(path).getParent().toString(), ".staging")
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -11,8 +11,9 @@ _BYTES_PER_FIELD = 16
 
 def size_in_bytes(rows: DataFrame) -> int:
     """About how much memory flat ``rows`` take, going by the real length of their texts."""
-    texts = [F.coalesce(F.octet_length(n), F.lit(0)) for n, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.filesystem import escape_glob, passing_folder
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -39,7 +45,19 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     The planner also learns its real size, whereas a checkpoint inherits an estimate that every
     self-join squares. Loops that join their state with itself therefore need this form.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize_as_table`` whose tables are removed when the block ends.
+
+    What is to outlive the block must have been written or materialized by then.
+    """
+    with passing_folder(spark, shared_folder(spark), "intermediate") as folder:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from airtally.catalog import all_queries
+from airtally.catalog import PACKAGES, all_queries
 from airtally.specs import sql_spec
 from tests.comparison import assert_matches_sql
 from tests.plans import LONGEST_COMPILED_METHOD, executed_plan, explained
@@ -57,7 +57,8 @@ def test_query(checks, name, folder):
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = Path(str(files("airtally"))).glob("*/sql/*.sql")
+    library = Path(str(files("airtally")))
+    statements = (path for package in PACKAGES for path in library.glob(f"{package}/sql/*.sql"))
     assert sorted(path.stem for path in statements) == sorted(
         name for name, query in QUERIES.items() if sql_spec(query)
     )
