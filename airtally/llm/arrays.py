@@ -12,17 +12,26 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 13
 
-# The golden ratio and the SplitMix64 multipliers, as 64-bit odd numbers.
+# The golden ratio as a 64-bit odd number, and the five primes of XXH64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scatter 64-bit integers over all bits, one to one."""
-    values = values.astype(np.uint64, copy=False)
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+_PRIME_1 = np.uint64(0x9E3779B185EBCA87)
+_PRIME_2 = np.uint64(0xC2B2AE3D27D4EB4F)
+_PRIME_3 = np.uint64(0x165667B19E3779F9)
+_PRIME_4 = np.uint64(0x85EBCA77C2B2AE63)
+_PRIME_5 = np.uint64(0x27D4EB2F165667C5)
+
+
+def xxhash64(*columns: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of 64-bit integer columns, so that tasks and SQL agree on keys."""
+    state = np.array([42], np.uint64)
+    for column in columns:
+        lane = column.view(np.uint64) * _PRIME_2
+        state = (state + _PRIME_5 + 8) ^ ((lane << 31 | lane >> 33) * _PRIME_1)
+        state = (state << 27 | state >> 37) * _PRIME_1 + _PRIME_4
+        state = (state ^ (state >> 33)) * _PRIME_2
+        state = (state ^ (state >> 29)) * _PRIME_3
+        state ^= state >> 32
+    return state.view(np.int64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

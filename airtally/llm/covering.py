@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import mix, run_offsets
+from airtally.llm.arrays import run_offsets, xxhash64
 from airtally.llm.components import lowest_connected
 from airtally.llm.skew import look_up
 from airtally.llm.tasks import Batches, Columns, map_batches
@@ -30,7 +30,7 @@ _ENTRY_SCHEMA = "node long, fingerprint long, mask long"
 def covering_masks(radius: int, fixed: int = 0) -> np.ndarray:
     """Masks, as signed integers, of which one hides any ``radius`` bits outside ``fixed``."""
     free = np.array([bit for bit in range(64) if not fixed >> bit & 1], np.int64)
-    dealt = free[np.argsort(mix(free + 1))].tolist()
+    dealt = free[np.argsort(xxhash64(free))].tolist()
     # Unit vectors come first, so that every mask shows a bit as long as radius + 1 are free.
     vectors = sorted(range(1, 2 << radius), key=int.bit_count)
     labelled = list(zip(dealt, cycle(vectors)))

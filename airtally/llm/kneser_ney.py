@@ -2,27 +2,27 @@
 
 The estimate follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
 Modeling" (1998). Bytes need no vocabulary, and their n-grams repeat so much that counts shrink to
-almost nothing before the shuffle. Such a model also cannot learn a much-copied text by heart.
+almost nothing before the shuffle.
 
 The model is kept in additive form. The log probability of a byte is that of a uniform guess, plus
 the log back-off weight of each of its contexts that the model knows, plus a gain for each known
-n-gram that ends in it. Every entry counts on its own, so a model of any size can be cut into
-shards that are applied one after the other.
+n-gram that ends in it. Every entry counts on its own, so the model need not be in one place. The
+most used entries, which settle nearly every byte, are broadcast as sorted arrays of bounded size.
+The rest are joined to the few texts that need them; being rare, none of them is a hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import SLICE_ROWS, bytes_of, mix, run_offsets
-from airtally.llm.skew import bucket
-from airtally.llm.tasks import Batches, Columns, map_batches, map_groups, sliced, whole_text
+from airtally.llm.arrays import SLICE_ROWS, as_lists, bytes_of, offsets_of, run_offsets, xxhash64
+from airtally.llm.tasks import Batches, Columns, map_batches, sliced, whole_text
+from airtally.operators.aggregates import sums
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.workspace import intermediate_tables, materialize_as_table
 
@@ -35,6 +35,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
 _GRAMS_PER_STEP = 1 << 21
+_DIRECTORY_BITS = 21
 
 
 def language_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -43,82 +44,112 @@ def language_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Shard:
-    """Entries of the model: ascending 64-bit hashes, and their weights in bits."""
+class SortedEntries:
+    """Ascending 64-bit hashes and their weights in bits; all of a model's if ``complete``."""
 
     order: int
     hashes: np.ndarray
     weights: np.ndarray
+    complete: bool
 
-    def saved_bits(self, batch: pa.RecordBatch) -> np.ndarray:
-        """For a slice of ``language_texts``, what these entries save over guessing uniformly."""
-        saved = np.zeros(len(batch))
+    def saved_bits(self, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+        """For a slice of ``language_texts``, what these entries save over guessing uniformly.
+
+        There are two rows: for the longest n-grams, and for the shorter ones together. Also
+        returns each text's hashes that are not among the entries, once for every use.
+        """
+        saved, missed = np.zeros((2, len(batch))), [np.empty((2, 0), np.int64)]
         for language, grams, rows in _grams(batch, self.order):
             keyed = np.sort(grams << _ROW_BITS | rows)
             grams, rows = keyed >> _ROW_BITS, keyed & (SLICE_ROWS - 1)
-            saved += np.bincount(rows, self._weigh(language, grams, self.order), len(batch))
-        return saved
-
-    def _weigh(self, language: np.ndarray, grams: np.ndarray, order: int) -> np.ndarray:
-        """The weights of sorted n-grams, whose shorter endings are then sorted as well."""
+            for part, orders in enumerate([[self.order], range(self.order - 1, 0, -1)]):
+                weights, lacking = self._settle(language, grams >> 8 * part, orders)
+                saved[part] += np.bincount(rows, weights, len(batch))
+                missed += [np.stack([rows[places], hashes]) for places, hashes in lacking]
+        rows, hashes = np.hstack(missed)
+        offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
+        return saved, as_lists(hashes[np.argsort(rows)], offsets)
+
+    def _settle(
+        self, language: np.ndarray, grams: np.ndarray, orders: Sequence[int]
+    ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Each n-gram's summed weights, and the places and hashes of entries to seek elsewhere."""
+        weights, lacking = self._weigh(language, grams, orders), []
+        unsettled = np.flatnonzero(np.isnan(weights))
+        weights[unsettled] = 0
+        for cut, order in enumerate(orders):
+            for hashes in _hashes(language, grams[unsettled] >> 8 * cut, order):
+                found = self._look_up(hashes)
+                weights[unsettled] += np.nan_to_num(found)
+                if not self.complete:
+                    lacking.append((unsettled[np.isnan(found)], hashes[np.isnan(found)]))
+        return weights, lacking
+
+    def _weigh(self, language: np.ndarray, grams: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+        """Look up each different one of sorted n-grams, whose endings are then sorted as well."""
         runs = run_offsets(grams)
         grams = grams[runs[:-1]]
-        contexts = grams & ((1 << 8 * (order - 1)) - 1)
-        weights = self._look_up(_hash(language, _gain_tag(order) + grams))
-        weights += self._look_up(_hash(language, _back_off_tag(order) + contexts))
-        if order > 1:
-            weights += self._weigh(language, grams >> 8, order - 1)
+        weights = self._weigh(language, grams >> 8, orders[1:]) if orders[1:] else np.float64(0)
+        weights = sum(map(self._look_up, _hashes(language, grams, orders[0])), weights)
         return np.repeat(weights, np.diff(runs))
 
     def _look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's weight, or NaN. Most are found where their leading bits say they start."""
         if not len(self.hashes):
-            return np.zeros(len(hashes))
-        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.weights[places], np.float64(0))
+            return np.full(len(hashes), np.nan)
+        places = self._starts.take(hashes >> (64 - _DIRECTORY_BITS))
+        behind = np.flatnonzero(self.hashes.take(places, mode="clip") < hashes)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[places[behind] < len(self.hashes)]
+            behind = behind[self.hashes[places[behind]] < hashes[behind]]
+        found = self.hashes.take(places, mode="clip") == hashes
+        return np.where(found, self.weights.take(places, mode="clip"), np.nan)
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        leading = np.arange(1 << _DIRECTORY_BITS) << (64 - _DIRECTORY_BITS)
+        return np.searchsorted(self.hashes, leading).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A stored table with a row for each ``Shard``."""
+    """The ``common`` entries, and a table of the others' ``hash``, ``weight`` and ``order``."""
 
-    order: int
-    n_shards: int
-    table: DataFrame
-
-    def broadcast_shards(self) -> Iterator[Broadcast]:
-        """Each shard in turn. It is withdrawn when the next is asked for."""
-        for number in range(self.n_shards):
-            row = self.table.where(F.col("shard") == number).first()
-            hashes, weights = (row.hashes, row.weights) if row else (b"", b"")
-            shard = Shard(self.order, np.frombuffer(hashes, "<u8"), np.frombuffer(weights, "<f4"))
-            shared = self.table.sparkSession.sparkContext.broadcast(shard)
-            try:
-                yield shared
-            finally:
-                shared.unpersist()
-
-
-def train(docs: DataFrame, order: int = 5, shard_entries: int = 8_000_000) -> KneserNeyModel:
-    """Count all n-grams of all ``text`` by ``lang``, and estimate the model without pruning.
-
-    Shards hold about ``shard_entries`` entries of 12 bytes at most.
+    common: SortedEntries
+    rare: DataFrame
+
+
+def train(
+    docs: DataFrame, order: int = 5, min_uses: int = 2, common_entries: int = 1 << 21
+) -> KneserNeyModel:
+    """Count all n-grams of all ``text`` by ``lang``, and estimate the model.
+
+    An n-gram with fewer than ``min_uses`` leaves its whole count to the back-off. Otherwise
+    gibberish would look likely to a model that was counted from it. At most ``common_entries``, of
+    12 bytes each, are collected; that bound changes no score.
     """
-    if not 1 <= order <= 6:
-        raise ValueError("order must be 1 to 6")
-    schema = "language long, gram long, count long"
+    if not 2 <= order <= 6:
+        raise ValueError("order must be 2 to 6")
+    schema = "language long, gram long, uses long"
     with intermediate_tables(docs.sparkSession) as store:
         counted = map_batches(language_texts(docs), partial(_count, order), schema)
-        counts = store(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
+        counts = store(counted.groupBy("language", "gram").agg(*sums("uses")))
         adjusted = store(_adjusted_counts(counts, order))
         discounts = broadcast_if_small(store(_discounts(adjusted)))
-        estimates = store(_estimates(adjusted.join(discounts, ["language", "order"])))
+        estimates = store(_estimates(adjusted.join(discounts, ["language", "order"]), min_uses))
+        entries = materialize_as_table(_entries(estimates, order).where(F.col("weight") != 0))
 
-        # An n-gram has a gain, and its context a back-off weight.
-        n_shards = max(1, -(-2 * estimates.count() // shard_entries))
-        shard = bucket(n_shards, "language", "key")
-        entries = _entries(estimates, order).withColumn("shard", shard)
-        shards = map_groups(entries, ["shard"], _sort, "shard int, hashes binary, weights binary")
-        return KneserNeyModel(order, n_shards, materialize_as_table(shards))
+    # Entries are taken by the number of binary digits of their uses, from the most down.
+    digits, room, rare_digits = F.length(F.bin("uses")), common_entries, 0
+    for level, size in sorted(entries.groupBy(digits).count().collect(), reverse=True):
+        if (room := room - size) < 0:
+            rare_digits = level
+            break
+    common = entries.where(digits > rare_digits).select("hash", "weight").orderBy("hash").toArrow()
+    hashes, weights = (column.to_numpy() for column in common.columns)
+    rare = entries.where(digits <= rare_digits).drop("uses")
+    return KneserNeyModel(SortedEntries(order, hashes, weights, rare_digits == 0), rare)
 
 
 def _grams(batch: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -151,10 +182,11 @@ def _count(order: int, batches: Batches) -> Iterator[Columns]:
 
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     """The counts of all orders. A shorter n-gram counts the different bytes seen before it."""
-    levels = []
+    levels, counts = [], counts.withColumn("count", F.col("uses"))
     for length in range(order, 0, -1):
         levels.append(counts.withColumn("order", F.lit(length)))
-        counts = counts.groupBy("language", F.shiftright("gram", 8).alias("gram")).count()
+        endings = counts.groupBy("language", F.shiftright("gram", 8).alias("gram"))
+        counts = endings.agg(*sums("uses"), F.count("*").alias("count"))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -170,14 +202,17 @@ def _discounts(adjusted: DataFrame) -> DataFrame:
     return adjusted.groupBy("language", "order").agg(*discounts)
 
 
-def _estimates(adjusted: DataFrame) -> DataFrame:
+def _estimates(adjusted: DataFrame, min_uses: int) -> DataFrame:
     """Each n-gram's discounted ``share`` of its context, and what that leaves as ``back_off``.
 
     A context is followed by 256 different bytes at most, which bounds the window.
     """
     count = F.col("count")
-    discount = F.element_at(
-        F.array("discount_1", "discount_2", "discount_3"), F.least(count, F.lit(3)).cast("int")
+    discount = (
+        F.when(F.col("uses") < min_uses, count)
+        .when(count == 1, F.col("discount_1"))
+        .when(count == 2, F.col("discount_2"))
+        .otherwise(F.col("discount_3"))
     )
     same_context = Window.partitionBy("language", "order", "context")
     total = F.sum(count).over(same_context)
@@ -186,6 +221,8 @@ def _estimates(adjusted: DataFrame) -> DataFrame:
         "order",
         "gram",
         "context",
+        "uses",
+        F.sum("uses").over(same_context).alias("context_uses"),
         ((count - discount) / total).alias("share"),
         (F.sum(discount).over(same_context) / total).alias("back_off"),
         (F.col("gram") == F.min("gram").over(same_context)).alias("first_of_context"),
@@ -193,39 +230,35 @@ def _estimates(adjusted: DataFrame) -> DataFrame:
 
 
 def _entries(estimates: DataFrame, order: int) -> DataFrame:
-    """The additive form, as ``language``, ``key`` and ``weight``."""
+    """The additive form: each entry's ``hash``, ``weight`` and ``order``, and its ``uses``."""
+
+    def entry(key: Column, factor: Column, uses: str) -> list[Column | str]:
+        return [F.xxhash64("language", key), F.log2(factor).cast("float"), "order", uses]
+
     entries, shorter = [], None
     backed_off = F.col("back_off") * F.col("lower")
     probability = F.col("share") + backed_off
     for length in range(1, order + 1):
-        level = estimates.where(F.col("order") == length)
-        key = _back_off_tag(length) + F.col("context")
-        entries.append(level.where("first_of_context").select("language", key, F.log2("back_off")))
+        level, (gain_tag, back_off_tag) = estimates.where(F.col("order") == length), _tags(length)
+        back_off = entry(back_off_tag + F.col("context"), F.col("back_off"), "context_uses")
+        entries.append(level.where("first_of_context").select(back_off))
         if shorter is None:
             level = level.withColumn("lower", F.lit(2.0**-UNIFORM_BITS))
         else:
             level = level.withColumn("ending", F.shiftright("gram", 8))
             level = level.join(shorter, ["language", "ending"])
-        key = _gain_tag(length) + F.col("gram")
-        entries.append(level.select("language", key, F.log2(probability / backed_off)))
+        gain = entry(gain_tag + F.col("gram"), probability / backed_off, "uses")
+        entries.append(level.select(gain))
         shorter = level.select("language", "gram", probability).toDF("language", "ending", "lower")
-    return reduce(DataFrame.union, entries).toDF("language", "key", "weight")
-
-
-def _sort(entries: pa.Table) -> Columns:
-    hashes = _hash(entries["language"].to_numpy(), entries["key"].to_numpy())
-    order = np.argsort(hashes)
-    weights = entries["weight"].to_numpy().astype("<f4")
-    return [entries["shard"][0].as_py()], [hashes[order].tobytes()], [weights[order].tobytes()]
-
-
-def _gain_tag(order: int) -> int:
-    return 2 * order << 56
+    return reduce(DataFrame.union, entries).toDF("hash", "weight", "order", "uses")
 
 
-def _back_off_tag(order: int) -> int:
-    return 2 * order + 1 << 56
+def _hashes(language: np.ndarray, grams: np.ndarray, order: int) -> list[np.ndarray]:
+    """The hashes of the n-grams' gains, and of their contexts' back-off weights."""
+    contexts = grams & ((1 << 8 * (order - 1)) - 1)
+    return [xxhash64(language, tag + key) for tag, key in zip(_tags(order), (grams, contexts))]
 
 
-def _hash(languages: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return mix(keys) ^ languages.view(np.uint64)
+def _tags(order: int) -> tuple[int, int]:
+    """What the top byte of a key says: its order, and whether it is a gain or a back-off."""
+    return 2 * order << 56, (2 * order + 1) << 56

@@ -24,9 +24,12 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
-_SAVED_SCHEMA = "row struct<id: long, content: long>, saved double"
-_MEASURED_SCHEMA = _SAVED_SCHEMA + "".join(
-    f", {name} long" for name in ("language", "n_bytes", "n_spoken", *COUNTS)
+_MEASURED_SCHEMA = ", ".join(
+    [
+        "row struct<id: long, content: long>",
+        "saved_longest double, saved_shorter double, missed array<long>",
+        *(f"{name} long" for name in ("language", "n_bytes", "n_spoken", *COUNTS)),
+    ]
 )
 
 
@@ -59,21 +62,27 @@ def judge_quality(
     - ``base_failed``: too few words, as in a null or empty text, or too many repeated ones;
     - ``log_perplexity``: the bits that the model needs for the whole text, per word that is more
       than ASCII punctuation, so that separators and markup count against it;
-    - ``lower_band`` and ``upper_band``: its limits, from all of the language's texts that did not
-      fail already;
+    - ``continuation_log_perplexity``: the same without the longest n-grams. The shorter ones count
+      different neighbours and not occurrences, so a text does not become predictable to them just
+      because it is much copied;
+    - ``upper_band`` for the first and ``lower_band`` for the second, from all of the language's
+      different texts that did not fail already;
     - ``kept``: not failed, and not outside a band.
 
     Repeated rows and rows without an id each get their result.
     """
-    n_words = F.col("n_words")
-    bits = UNIFORM_BITS * (F.col("n_bytes") + 1) - F.col("saved")
+    n_words, spoken = F.col("n_words"), F.greatest("n_spoken", F.lit(1))
+    bits = UNIFORM_BITS * (F.col("n_bytes") + 1) - F.col("saved_shorter")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    in_band = F.col("log_perplexity").between(F.col("lower_band"), F.col("upper_band"))
+    in_band = (F.col("continuation_log_perplexity") >= F.col("lower_band")) & (
+        F.col("log_perplexity") <= F.col("upper_band")
+    )
     with intermediate_tables(docs.sparkSession) as store:
         measured = _measure(docs, model or kneser_ney.train(docs), store).withColumns(
             {
                 "base_failed": (n_words < rules.min_words) | repetitive,
-                "log_perplexity": bits / F.greatest("n_spoken", F.lit(1)),
+                "log_perplexity": (bits - F.col("saved_longest")) / spoken,
+                "continuation_log_perplexity": bits / spoken,
             }
         )
         banded = look_up(measured, store(_bands(measured, rules)), "language", spread_by="row")
@@ -84,6 +93,7 @@ def judge_quality(
                 "base_failed",
                 (~F.col("base_failed") & F.coalesce(in_band, F.lit(True))).alias("kept"),
                 "log_perplexity",
+                "continuation_log_perplexity",
                 "lower_band",
                 "upper_band",
                 F.col("row.content").alias("content_hash"),
@@ -110,39 +120,51 @@ def _content_hash() -> Column:
 
 
 def _measure(docs: DataFrame, model: KneserNeyModel, store: Store) -> DataFrame:
-    """One pass for each shard of the model. The first also takes the counts."""
+    """Take the counts and apply the common entries in one pass, then add the rare entries."""
     row = F.struct(F.col("doc_id").cast("long").alias("id"), _content_hash().alias("content"))
-    texts, shards = language_texts(docs, row.alias("row")), model.broadcast_shards()
-    measured = store(map_batches(texts, partial(_first_pass, next(shards)), _MEASURED_SCHEMA))
-    for shard in shards:
-        more = map_batches(texts, partial(_later_pass, shard), _SAVED_SCHEMA)
-        more = more.groupBy("row").agg(F.max("saved").alias("more"))
-        summed = measured.join(more, "row").withColumn("saved", F.col("saved") + F.col("more"))
-        measured = store(summed.drop("more"))
-    return measured
+    texts = language_texts(docs, row.alias("row"))
+    common = docs.sparkSession.sparkContext.broadcast(model.common)
+    measured = store(map_batches(texts, partial(_measure_texts, common), _MEASURED_SCHEMA))
+    common.unpersist()
+    if model.common.complete:
+        return measured
+
+    unsettled = measured.where(F.size("missed") > 0).select("row", "missed").dropDuplicates(["row"])
+    found = unsettled.select("row", F.explode("missed").alias("hash")).join(model.rare, "hash")
+    longest = F.col("order") == model.common.order
+    parts = {"saved_longest": longest, "saved_shorter": ~longest}
+    weights = (F.sum(F.when(parts[name], F.col("weight"))).alias(f"more_{name}") for name in parts)
+    more = store(found.groupBy("row").agg(*weights))
+    return measured.join(broadcast_if_small(more), "row", "left").withColumns(
+        {name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in parts}
+    )
 
 
 def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
     """Quartiles are exact for values rounded to 0.01, of which tasks exchange only the counts."""
-    usable = measured.where(~F.col("base_failed"))
-    quartiles = F.percentile(F.round("log_perplexity", 2), [0.25, 0.5, 0.75])
-    languages = usable.groupBy("language").agg(quartiles.alias("q"), F.count("*").alias("texts"))
-    low, median, high = (F.col("q")[at] for at in range(3))
-    reach = F.greatest(rules.fence * (high - low), rules.margin * median)
-    return languages.where(F.col("texts") >= rules.min_documents).select(
-        "language", (low - reach).alias("lower_band"), (high + reach).alias("upper_band")
-    )
 
-
-def _first_pass(shard: Broadcast, batches: Batches) -> Iterator[Columns]:
-    for batch in sliced(batches):
-        saved = shard.value.saved_bits(batch)
-        yield batch["row"], saved, batch["language"], *_counts(batch["text"])
+    def fences(name: str) -> tuple[Column, Column]:
+        low, median, high = (F.percentile(name, [0.25, 0.5, 0.75])[at] for at in range(3))
+        reach = F.greatest(rules.fence * (high - low), rules.margin * median)
+        return (low - reach).alias("lower_band"), (high + reach).alias("upper_band")
+
+    names = ("continuation_log_perplexity", "log_perplexity")
+    (lower, _), (_, upper) = map(fences, names)
+    return (
+        measured.where(~F.col("base_failed"))
+        .select("language", "row.content", *(F.round(name, 2).alias(name) for name in names))
+        .distinct()
+        .groupBy("language")
+        .agg(lower, upper, F.count("*").alias("texts"))
+        .where(F.col("texts") >= rules.min_documents)
+        .drop("texts")
+    )
 
 
-def _later_pass(shard: Broadcast, batches: Batches) -> Iterator[Columns]:
+def _measure_texts(common: Broadcast, batches: Batches) -> Iterator[Columns]:
     for batch in sliced(batches):
-        yield batch["row"], shard.value.saved_bits(batch)
+        saved, missed = common.value.saved_bits(batch)
+        yield batch["row"], *saved, missed, batch["language"], *_counts(batch["text"])
 
 
 def _counts(texts: pa.Array) -> list[np.ndarray]:

@@ -16,15 +16,18 @@ OTHER_LANGUAGE = "schwa zürn pfl üch ach tzig ung keit heit lich ber ver ein 
 
 
 class TextbookModel:
-    """Interpolated modified Kneser-Ney, by its recursive definition."""
+    """Interpolated modified Kneser-Ney by its recursive definition, without n-grams used once."""
 
     def __init__(self, texts, order):
-        self.order, self.followers, self.discounts = order, defaultdict(dict), {}
-        counts = Counter(gram for text in texts for gram in self.grams(text))
+        self.order, self.followers = order, defaultdict(dict)
+        grams = [gram for text in texts for gram in self.grams(text)]
+        counts = Counter(grams)
         for length in range(order, 0, -1):
+            uses = Counter(gram[-length:] for gram in grams)
+            discounts = [0, *self.estimate_discounts(Counter(counts.values()))]
             for gram, count in counts.items():
-                self.followers[gram[:-1]][gram[-1]] = count
-            self.discounts[length] = [0, *self.estimate_discounts(Counter(counts.values()))]
+                discount = discounts[min(count, 3)] if uses[gram] > 1 else count
+                self.followers[gram[:-1]][gram[-1]] = count, discount
             counts = Counter(gram[1:] for gram in counts)
 
     @staticmethod
@@ -41,33 +44,38 @@ class TextbookModel:
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / 256
         if not (followers := self.followers.get(gram[:-1])):
             return lower
-        discount, count = self.discounts[len(gram)], followers.get(gram[-1], 0)
-        freed = sum(discount[min(other, 3)] for other in followers.values())
-        return (count - discount[min(count, 3)] + freed * lower) / sum(followers.values())
+        count, discount = followers.get(gram[-1], (0, 0))
+        total, freed = map(sum, zip(*followers.values()))
+        return (count - discount + freed * lower) / total
 
     def bits_per_word(self, text):
-        words = [word for word in WORD.findall(text) if word.strip(punctuation)]
-        return -sum(log2(self.probability(gram)) for gram in self.grams(text)) / max(len(words), 1)
+        """By the whole model, and without its longest n-grams."""
+        words = max(1, sum(bool(word.strip(punctuation)) for word in WORD.findall(text)))
+        for cut in (0, 1):
+            yield -sum(log2(self.probability(gram[cut:])) for gram in self.grams(text)) / words
 
 
-@pytest.mark.parametrize("order, shard_entries", [(5, 4000), (2, 10**6)])
-def test_perplexities_are_those_of_the_textbook_model(spark, order, shard_entries):
+@pytest.mark.parametrize("order, common_entries", [(5, 1000), (3, 0), (2, 10**6)])
+def test_perplexities_are_those_of_the_textbook_model(spark, order, common_entries):
     corpus = {
         "a": [prose(seed, 100) for seed in range(4)] + [""],
         None: [prose(seed, 50, OTHER_LANGUAGE) for seed in range(3)],
         "unseen": [],
     }
     training = [(0, text, lang) for lang, texts in corpus.items() for text in texts]
-    model = kneser_ney.train(documents(spark, training), order, shard_entries)
-    assert (model.n_shards > 1) == (order == 5)
+    model = kneser_ney.train(documents(spark, training), order, common_entries=common_entries)
+    assert len(model.common.hashes) <= common_entries and model.common.complete == (order == 2)
 
     texts = [prose(0, 100), prose(9, 80), prose(9, 30, OTHER_LANGUAGE), "", "| 日本 | \x00"]
     cases = [(text, lang) for lang in corpus for text in texts]
     docs = documents(spark, [(number, *case) for number, case in enumerate(cases)] * 2)
-    found = rows(judge_quality(docs, model=model), "doc_id", "log_perplexity")
-    expected = [TextbookModel(corpus[lang], order).bits_per_word(text) for text, lang in cases]
+    columns = ("doc_id", "log_perplexity", "continuation_log_perplexity")
+    found = rows(judge_quality(docs, model=model), *columns)
     assert found[::2] == found[1::2]
-    assert [bits for _, bits in found[::2]] == pytest.approx(expected, rel=1e-5)
+    assert found[::2] == [
+        pytest.approx((number, *TextbookModel(corpus[lang], order).bits_per_word(text)), rel=1e-5)
+        for number, (text, lang) in enumerate(cases)
+    ]
 
 
 def test_counts_and_base_rules_of_odd_rows(spark):
@@ -85,7 +93,7 @@ def test_counts_and_base_rules_of_odd_rows(spark):
     assert verdicts.where("base_failed AND kept OR kept IS NULL").isEmpty()
 
 
-def test_each_language_rejects_what_lies_above_or_below_its_own_band(spark):
+def test_each_language_rejects_what_lies_outside_its_band_and_keeps_a_much_copied_text(spark):
     draw = random.Random(1)
     clean = [(prose(seed, 150), "a") for seed in range(60)] + [(prose(0, 150), "a")] * 30
     clean += [(prose(seed, 150, OTHER_LANGUAGE), "b") for seed in range(60)]

@@ -92,7 +92,7 @@ def test_bpe_round_trip(results, texts):
 def test_balanced_shards(results, texts):
     shards = results["balanced_shards"]
     assert rows(shards, "doc_id", "size", "text_crc32") == [
-        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in texts.items()
     ]
     numbers, loads = zip(*rows(shards.groupBy("shard").sum("size")))
     assert numbers == tuple(range(8)) and max(loads) < 1.001 * min(loads)
@@ -112,7 +112,8 @@ def test_perplexity_keeps_the_good_and_rejects_the_bad_that_the_base_rules_pass(
 
 def test_toxicity_is_told_on_held_out_documents(results, labels, texts):
     scores = results["toxicity_scores"]
-    assert rows(scores, "doc_id", "held_out") == [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in texts]
+    folds = [(doc_id, zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id in texts]
+    assert rows(scores, "doc_id", "held_out") == folds
     held_out = scores.where("held_out").join(labels, "doc_id")
     flagged = dict(rows(held_out.groupBy("toxic").avg("predicted")))
     assert flagged[1] > 0.7 and flagged[0] < 0.03

@@ -93,7 +93,8 @@ def test_scattered_segments_are_joined_and_damage_is_named(spark, tmp_path):
         *segments("miscounted", total=5),
     ]
     random.Random(1).shuffle(records)
-    (tmp_path / "a.warc").write_bytes(b"junk" + b"".join(records[::2]) + record("cut", MESSAGE)[:-9])
+    cut_short = record("cut", MESSAGE)[:-9]
+    (tmp_path / "a.warc").write_bytes(b"junk" + b"".join(records[::2]) + cut_short)
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
     assert rows(warc.read_archives(spark, str(tmp_path)), "record_id", "payload", "fault") == [
         ("<cut chunk>", None, "bad_chunks"),
