@@ -15,9 +15,7 @@ DAY = 24 * HOUR
 # A departure or arrival is called late from a quarter of an hour on.
 LATE_SECONDS = 15 * MINUTE
 
-_PLAIN_CLOCK = r"^\d\d:\d\d:\d\d\z"
-# Twelve significant digits per part are the most that fit 64 bits as milliseconds.
-_ANY_CLOCK = r"^\s*0*(\d{1,12}):0*(\d{1,12}):0*(\d{1,12})(?!\d)"
+CLOCK_PATTERN = r"^\s*(\d+):(\d+):(\d+)"
 
 # With 1 in front and 001 for each colon, HH:mm:ss is one number; taking those marks away again
 # leaves HH000mm000ss. No other text of eight bytes gives a number of that shape.
@@ -30,15 +28,20 @@ _SECONDS_SQL = """
           AND {digits} % 10000000000 < 10000000 AND {digits} % 100000 < 100
          THEN {digits} DIV 10000000000 * 3600 + {digits} DIV 100000 % 100 * 60 + {digits} % 100
          WHEN {text} RLIKE {pattern}
-         THEN BIGINT(regexp_extract({text}, {pattern}, 1)) * 3600
-            + BIGINT(regexp_extract({text}, {pattern}, 2)) * 60
-            + BIGINT(regexp_extract({text}, {pattern}, 3)) END
+         THEN try_add(
+           try_add(
+             try_multiply(TRY_CAST(substring_index({text}, ':', 1) AS BIGINT), 3600000L),
+             try_multiply(
+               TRY_CAST(substring_index(substring_index({text}, ':', 2), ':', -1) AS BIGINT),
+               60000L)),
+           try_multiply(TRY_CAST(regexp_extract({text}, {pattern}, 3) AS BIGINT), 1000L)
+         ) DIV 1000 END
 """
 
 
 def any_unreadable(*names: str) -> Column:
     """Whether any of the columns holds something that is no clock, such as ``NA`` or ``08:05``."""
-    readable_or_empty = rf"{_PLAIN_CLOCK}|{_ANY_CLOCK}|^\z"
+    readable_or_empty = rf"{CLOCK_PATTERN}|^\z"
     return reduce(or_, (~or_empty(name).rlike(readable_or_empty) for name in names))
 
 
@@ -50,12 +53,14 @@ def clock_digits(name: str) -> Column:
 def clock_seconds(name: str, digits: str) -> Column:
     """Seconds since midnight of an ``hours:minutes:seconds`` text, or null if it is not one.
 
-    Reading is lenient: ``8:5:0``, ``25:10:00``, leading white space and trailing text all pass.
+    Reading is lenient: ``8:5:0``, ``25:10:00``, leading white space and trailing text all pass,
+    and no part has a range. The only other null is a time whose milliseconds overflow 64 bits.
+
     This is the innermost loop of most jobs. Nearly every clock is plain ``HH:mm:ss``, and taking
     that from its ``clock_digits`` is several times faster than the regular expression.
     """
     return F.expr(
-        _SECONDS_SQL.format(text=f"`{name}`", digits=f"`{digits}`", pattern=f"r'{_ANY_CLOCK}'")
+        _SECONDS_SQL.format(text=f"`{name}`", digits=f"`{digits}`", pattern=f"r'{CLOCK_PATTERN}'")
     )
 
 

@@ -1,10 +1,15 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airtally.functions.clocks import DAY
 
+# The end of the calendar, 9999-12-31, in days since 1970.
+LAST_DAY = (date.max - date(1970, 1, 1)).days
+
 
 def real_day(name: str) -> Column:
     """The date if the text is exactly ``yyyy-MM-dd`` and that day exists, otherwise null."""

@@ -1,8 +1,6 @@
 SELECT flight_id, concat_ws(',',
     CASE WHEN flight_day IS NULL THEN 'bad_date' END,
-    CASE WHEN sched_dep <> '' AND sched_dep_s IS NULL OR sched_arr <> '' AND sched_arr_s IS NULL
-           OR actual_dep <> '' AND actual_dep_s IS NULL OR actual_arr <> '' AND actual_arr_s IS NULL
-         THEN 'bad_clock' END,
+    CASE WHEN unreadable_clock THEN 'bad_clock' END,
     CASE WHEN sched_dep = '' OR sched_arr = '' THEN 'no_schedule' END,
     CASE WHEN carrier_code = '' THEN 'no_carrier' END,
     CASE WHEN origin = '' OR destination = '' THEN 'no_airport' END,

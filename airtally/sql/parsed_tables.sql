@@ -12,6 +12,8 @@ typed AS (
          THEN TRY_CAST(flight_date AS DATE) END AS flight_day,
     CASE WHEN regexp_full_match(distance, '\d{1,5}')
          THEN nullif(TRY_CAST(distance AS INTEGER), 0) END AS miles,
+    len([c FOR c IN [sched_dep, sched_arr, actual_dep, actual_arr]
+         IF c <> '' AND NOT regexp_matches(c, '^\s*\d+:\d+:\d')]) > 0 AS unreadable_clock,
     TRY_CAST(regexp_extract(COLUMNS('.*_(dep|arr)$'), '^\s*(\d+):\d+:\d', 1) AS BIGINT) * 3600
       + TRY_CAST(regexp_extract(COLUMNS('.*_(dep|arr)$'), '^\s*\d+:(\d+)', 1) AS BIGINT) * 60
       + TRY_CAST(regexp_extract(COLUMNS('.*_(dep|arr)$'), '^\s*\d+:\d+:(\d+)', 1) AS BIGINT)

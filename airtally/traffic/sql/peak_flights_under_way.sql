@@ -12,4 +12,5 @@ levels AS (
 SELECT carrier_code, DATE '1970-01-01' + CAST(day_no AS INTEGER) AS flight_day,
   CAST(max(under_way) AS BIGINT) AS peak_flights,
   CAST(first(moment ORDER BY under_way DESC, moment) - day_no * 86400 AS INTEGER) AS peak_second
-FROM levels WHERE under_way > 0 GROUP BY carrier_code, day_no
+FROM levels WHERE under_way > 0 AND day_no <= DATE '9999-12-31' - DATE '1970-01-01'
+GROUP BY carrier_code, day_no

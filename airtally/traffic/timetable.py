@@ -11,7 +11,7 @@ from airtally.functions.clocks import (
     departure_difference,
     elapsed,
 )
-from airtally.functions.dates import period_of, scheduled_departure
+from airtally.functions.dates import LAST_DAY, period_of, scheduled_departure
 from airtally.functions.text import filled
 from airtally.operators.pair_counts import count_overtakes
 from airtally.operators.parsing import clocked, dated, with_columns_once
@@ -80,7 +80,8 @@ def daily_peaks(flights: DataFrame) -> DataFrame:
     """The most flights each carrier has scheduled under way at once per day, and from when.
 
     A flight is cut at midnight, which makes every day independent of the one before. A day's
-    window then holds at most one row per second.
+    window then holds at most one row per second. A clock of so many hours that it reaches past the
+    year 9999 puts its flight on no calendar day, and so in no row.
     """
     used = clocked(dated(flights.where(filled("carrier_code"))), ["sched_dep", "sched_arr"])
     start, end, midnight = F.col("start"), F.col("end"), F.col("day") * DAY
@@ -107,4 +108,5 @@ def daily_peaks(flights: DataFrame) -> DataFrame:
         )
     )
     flight_day = F.date_from_unix_date("day").alias("flight_day")
-    return peaks.select("carrier_code", flight_day, "peak_flights", "peak_second")
+    in_calendar = peaks.where(F.col("day") <= LAST_DAY)
+    return in_calendar.select("carrier_code", flight_day, "peak_flights", "peak_second")

@@ -26,7 +26,9 @@ CLOCK_SECONDS = {
     "08:05:0x": 29100,
     "08:05:00\n": 29100,
     "999999999999:0:0": 999999999999 * 3600,
-    "99999999999999999999:00:00": None,
+    "08:00:1234567890123": 28800 + 1234567890123,
+    "0:0:9223372036854775": 9223372036854775,
+    f"{'0' * 30}8:00:00": 28800,
     "+8:05:00": None,
     "-8:05:00": None,
     "08: 5:00": None,
@@ -74,6 +76,12 @@ def test_a_clock_is_unreadable_only_if_something_was_filed(evaluate):
     assert evaluate(clocks.any_unreadable("x"), CLOCK_SECONDS) == expected
 
 
+def test_a_clock_beyond_64_bits_is_well_formed_but_has_no_value(spark, evaluate):
+    texts = ["0:0:9223372036854776", "2562047788016:0:0", "1:0:9223372036854775", f"{10**30}:0:0"]
+    assert read_clocks(spark, texts) == dict.fromkeys(texts)
+    assert evaluate(clocks.any_unreadable("x"), texts) == dict.fromkeys(texts, False)
+
+
 def test_early_is_no_delay_and_unknown_stays_unknown(evaluate):
     expected = {-60: 0, 0: 0, 60: 60, None: None}
     assert evaluate(clocks.clamp_early(F.col("x")), expected, "bigint") == expected
