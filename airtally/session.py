@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -56,6 +58,27 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(key, value)
 
 
+def scan_with_settings(
+    spark: SparkSession, settings: Mapping[str, str], scan: Callable[[DataFrameReader], DataFrame]
+) -> DataFrame:
+    """A file scan that is cut into tasks by other settings than the rest of its query.
+
+    A scan follows the settings of the session that defined it, whenever it runs. It is therefore
+    defined in a copy of the session, and handed back to the original by a union with no rows.
+    """
+    rows = scan(_session_like(spark, frozenset({**spark.conf.getAll, **settings}.items())).read)
+    nothing = (F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes)
+    return spark.range(0).select(*nothing).limit(0).union(rows)
+
+
+@lru_cache(maxsize=4)
+def _session_like(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

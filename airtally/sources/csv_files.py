@@ -3,20 +3,24 @@
 The files use the plainest dialect: one header line, a field between every two commas, no quoting
 and no trimming. A line is dropped only if it ends before the last field that the job reads.
 None of the modes of Spark's CSV parser does that, because it cannot tell an empty field from an
-absent one. So Spark reads whole lines and skips the headers, and an expression cuts the fields.
+absent one, and takes the first line that is not blank for the header. So the files are read as
+text, exactly the first line of each is skipped, and an expression cuts the fields.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from airtally.functions.text import percent_decoded
 from airtally.operators.broadcasts import broadcast_if_small
+from airtally.operators.ordering import index_in_partition
 from airtally.operators.parsing import with_columns_once
+from airtally.session import scan_with_settings
 from airtally.sources.layouts import ColumnMask
-from airtally.workspace import materialize, materialize_as_table
+from airtally.workspace import Store, materialize, materialize_as_table
 
 
 def scan_csv(spark: SparkSession, path: str, mask: ColumnMask, containing: str = "") -> DataFrame:
@@ -24,21 +28,45 @@ def scan_csv(spark: SparkSession, path: str, mask: ColumnMask, containing: str =
 
     Lines without the text ``containing`` are passed over before the cost of splitting them.
     """
-    lines = _whole_lines(spark.read, path, mask.layout)
-    if containing:
-        lines = lines.where(F.col("line_text").contains(containing))
-    return bind_fields(lines, mask)
+    # If opening a file costs as much as a whole task may read, no task is given two splits. A
+    # header is then the first row of a task whose split starts its file.
+    one_split_per_task = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    is_header = (F.col("_metadata.file_block_start") == 0) & (index_in_partition() == 0)
+    lines = scan_with_settings(
+        spark,
+        one_split_per_task,
+        lambda reader: reader.text(path, lineSep="\n").select("value", is_header.alias("header")),
+    )
+    wanted = lines.where(~F.col("header") & F.col("value").contains(containing))
+    return bind_fields(wanted.select(_line_text()), mask)
 
 
 def stream_csv(
     spark: SparkSession, folder: str, mask: ColumnMask, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like ``scan_csv``, as a stream of the files that arrive in ``folder``."""
+
+    # A stream's rows cannot be numbered, so a header is known by the change of file before it.
+    def skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split = None
+        for batch in batches:
+            splits = batch["split"].to_numpy()
+            begins = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
+            last_split = splits[-1]
+            yield batch.select(["value"]).filter(~begins | (batch["start"].to_numpy() > 0))
+
     # By default Spark passes over a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return bind_fields(_whole_lines(reader, folder, mask.layout), mask)
+    start = F.col("_metadata.file_block_start")
+    lines = reader.text(folder, lineSep="\n").select(
+        "value", start.alias("start"), F.xxhash64("_metadata.file_path", start).alias("split")
+    )
+    return bind_fields(lines.mapInArrow(skip_headers, "value string").select(_line_text()), mask)
 
 
 def with_fields(lines: DataFrame, width: int) -> DataFrame:
@@ -61,6 +89,7 @@ def read_numbered_lines(
     spark: SparkSession,
     paths: str | list[str],
     name_from_url: Callable[[Column], Column] = percent_decoded,
+    store: Store = materialize_as_table,
 ) -> DataFrame:
     """Read text files as a line table of ``file_name``, ``line_no`` from 1, and ``line_text``.
 
@@ -69,12 +98,12 @@ def read_numbered_lines(
     because a second scan need not cut the files at the same places.
     """
     url, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    lines = materialize_as_table(
+    lines = store(
         spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
             url.alias("url"),
             split_start.alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
-            _without_carriage_return("value").alias("line_text"),
+            _line_text(),
         )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("url").orderBy("split_start"))
@@ -89,16 +118,8 @@ def read_numbered_lines(
     )
 
 
-def _whole_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, layout: Sequence[str]
-) -> DataFrame:
-    # No line can hold a line break, so with that as the separator every line is one field. It is
-    # named after the expected header, which makes Spark log the files that have another.
-    schema = f"`{','.join(layout)}` string"
-    lines = reader.csv(path, schema, sep="\n", lineSep="\n", quote="", header=True)
-    return lines.toDF("line_text").select(_without_carriage_return("line_text"))
-
-
-def _without_carriage_return(name: str) -> Column:
-    line = F.col(name)
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias(name)
+def _line_text() -> Column:
+    """A text file's ``value`` without the carriage return of a Windows line end."""
+    line = F.col("value")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return bare.alias("line_text")

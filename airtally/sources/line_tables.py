@@ -12,6 +12,8 @@ from airtally.functions.text import percent_decoded
 from airtally.operators.ordering import consecutive_slices, index_in_partition
 from airtally.workspace import scratch_folder
 
+LINES_PER_PART = 250_000
+
 # What Spark calls the partition folder of an empty value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,7 +47,7 @@ def unpacked(lines: DataFrame, layout: Sequence[str]) -> str:
 
 
 def unpack_files(
-    lines: DataFrame, folder: str, layout: Sequence[str], lines_per_part: int = 250_000
+    lines: DataFrame, folder: str, layout: Sequence[str], lines_per_part: int = LINES_PER_PART
 ) -> None:
     """Add each archived file to ``folder`` under its own name and with its lines in order.
 
@@ -75,6 +77,19 @@ def archived_name(folder_name: str) -> Column:
     return percent_decoded(escaped)
 
 
+def as_archived(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """Give the data lines read from ``unpack_files`` the names and numbers of their whole files."""
+    steps = F.split("file_name", "/")
+    part = F.substring_index(F.element_at(steps, -2), "=", -1).cast("bigint")
+    # Only the first part had a header of its own, and it has no line 0.
+    lines_before = F.when(part > 0, part * lines_per_part - 2).otherwise(0)
+    return data_lines(lines.withColumn("folder", F.element_at(steps, -3))).select(
+        archived_name("folder").alias("file_name"),
+        (lines_before + F.col("line_no")).alias("line_no"),
+        "line_text",
+    )
+
+
 def _appending_whole_files(text: DataFrame) -> DataFrameWriter:
     """A cluster-wide limit on records per file would start further files without a header."""
     return text.write.mode("append").option("maxRecordsPerFile", 0)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +33,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def passing_scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like ``scratch_folder``, for the length of a ``with`` block, after which it is removed."""
+    return passing_folder(spark, shared_folder(spark), purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; the copy survives the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -54,7 +59,7 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
 
     What is to outlive the block must have been written or materialized by then.
     """
-    with passing_folder(spark, shared_folder(spark), "intermediate") as folder:
+    with passing_scratch_folder(spark, "intermediate") as folder:
         yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 

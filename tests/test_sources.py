@@ -2,11 +2,12 @@ import gzip
 
 import pytest
 
+from airtally.plans import airport_report
 from airtally.session import temporary_settings
 from airtally.sources.csv_files import read_numbered_lines, scan_csv
-from airtally.sources.layouts import ColumnMask
-from airtally.sources.line_tables import unpack_files
-from tests.builders import line_rows, rows
+from airtally.sources.layouts import FLIGHT_FIELDS, ColumnMask
+from airtally.sources.line_tables import as_archived, unpack_files
+from tests.builders import csv_line, flight, line_rows, rows, written_lines
 
 LAYOUT = ("a", "b", "c", "d")
 FIRST_AND_THIRD = ColumnMask(LAYOUT, "1010")
@@ -41,6 +42,21 @@ def test_every_file_loses_its_header_whatever_its_line_ends_or_compression(spark
     assert rows(scanned) == [("1", "3"), ("4", ""), ("é", "8")]
 
 
+@pytest.mark.parametrize("first_line", ["", "  ", "\r", "1,x,1"])
+def test_exactly_the_first_line_of_each_of_many_small_files_is_skipped(spark, tmp_path, first_line):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text(f"{first_line}\n1,x,1\n\n2,x,{number}\n")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": "2"}):
+        scanned = rows(scan_csv(spark, str(tmp_path), FIRST_AND_THIRD))
+    assert scanned == sorted(row for n in range(40) for row in [("1", "1"), ("2", str(n))])
+
+
+def test_a_blank_first_line_costs_the_airport_report_no_flight(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(f"\n{csv_line(flight(), FLIGHT_FIELDS)}" * 2)
+    airport_report.run(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out.txt")
+    assert written_lines(tmp_path / "out.txt") == ["ORD\t2"]
+
+
 def test_a_file_read_by_many_tasks_loses_only_its_first_line(spark, tmp_path):
     (tmp_path / "file.csv").write_text("".join(f"{n},x,{n}\n" for n in range(500)))
     with temporary_settings(spark, TINY_SPLITS):
@@ -70,3 +86,5 @@ def test_a_large_archived_file_is_unpacked_in_ordered_parts_with_headers(tables_
         ["a,b,c,d", "4", "5", "6", "7"],
         ["a,b,c,d", "8"],
     ]
+    restored = as_archived(read_numbered_lines(archive.spark, str(tmp_path)), lines_per_part=4)
+    assert rows(restored) == [("big.csv", int(line), line) for line in lines]
