@@ -7,6 +7,7 @@ count them under a key of their own. A value that would have to be guessed is le
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.clocks import CLOCK_PATTERN
 from airtally.functions.dates import real_day
 from airtally.operators.parsing import with_columns_once
 from airtally.sources.layouts import CLOCKS, FLIGHT_FIELDS
@@ -19,7 +20,7 @@ _DATE_FORMS = {
     r"^(\d{4})(\d\d)(\d\d)\z": "$1-$2-$3",
     r"^(\d{4}-\d\d-\d\d)[ T][\d:.]*\z": "$1",
 }
-_CLOCK_FORMS = {r"^([01]\d|2[0-4]):?([0-5]\d)\z": "$1:$2:00"}
+_SHORT_CLOCK_FORMS = {r"^([01]\d|2[0-4]):?([0-5]\d)\z": "$1:$2:00"}
 _DISTANCE_FORMS = {r"^(\d+)\.0+\z": "$1"}
 
 
@@ -27,12 +28,13 @@ def repair_records(flights: DataFrame) -> DataFrame:
     """Every record in standard form, with ``repaired`` naming the fields that changed.
 
     Codes lose surrounding spaces and lower case. Dates become ``yyyy-MM-dd`` if that is a real
-    day, clocks without seconds get them, and whole distances lose their decimals.
+    day. Every readable clock becomes ``HH:mm:ss`` with the same time, and so does one that lacks
+    only its seconds. Whole distances lose their decimals.
     """
     rewritten = with_columns_once(flights, iso_date=_rewrite("flight_date", _DATE_FORMS))
     repairs = {
         **{name: F.when(_is_untidy_code(name), F.upper(F.trim(name))) for name in _CODES},
-        **{name: _rewrite(name, _CLOCK_FORMS) for name in CLOCKS},
+        **{name: _standard_clock(name) for name in CLOCKS},
         "flight_date": F.when(real_day("iso_date").isNotNull(), F.col("iso_date")),
         "distance": _rewrite("distance", _DISTANCE_FORMS),
     }
@@ -49,6 +51,18 @@ def _is_untidy_code(name: str) -> Column:
     return F.col(name).rlike(r"^(?![A-Z0-9]*\z) *[A-Za-z0-9]+ *\z")
 
 
+def _standard_clock(name: str) -> Column:
+    """The clock with parts of two digits, or more if they need them; null if that is no change."""
+    text = F.col(name)
+    padded = F.regexp_replace(text, rf"(?s){CLOCK_PATTERN}.*", "0$1:0$2:0$3")
+    rebuilt = F.nullif(F.regexp_replace(padded, r"(?<!\d)0+(?=\d\d)", ""), text)
+    return (
+        F.when(text.rlike(r"^\d\d:\d\d:\d\d\z"), None)
+        .when(text.rlike(CLOCK_PATTERN), rebuilt)
+        .otherwise(_rewrite(name, _SHORT_CLOCK_FORMS))
+    )
+
+
 def _rewrite(name: str, forms: dict[str, str]) -> Column:
     """The text in standard form if it has one of the forms, otherwise null."""
     text = F.col(name)

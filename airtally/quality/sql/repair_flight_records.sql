@@ -3,7 +3,12 @@ WITH proposed AS (
     CASE WHEN regexp_full_match(COLUMNS('.*(code|origin|nation|tail_number)$'), ' *[A-Za-z0-9]+ *')
          THEN upper(trim(COLUMNS('.*(code|origin|nation|tail_number)$')))
          ELSE COLUMNS('.*(code|origin|nation|tail_number)$') END AS "new_\0",
-    regexp_replace(COLUMNS('.*_(dep|arr)$'), '^([01]\d|2[0-4]):?([0-5]\d)$', '\1:\2:00')
+    coalesce(
+      printf('%02d:%02d:%02d',
+        TRY_CAST(regexp_extract(COLUMNS('.*_(dep|arr)$'), '^\s*(\d+):\d+:\d', 1) AS BIGINT),
+        TRY_CAST(regexp_extract(COLUMNS('.*_(dep|arr)$'), '^\s*\d+:(\d+)', 1) AS BIGINT),
+        TRY_CAST(regexp_extract(COLUMNS('.*_(dep|arr)$'), '^\s*\d+:\d+:(\d+)', 1) AS BIGINT)),
+      regexp_replace(COLUMNS('.*_(dep|arr)$'), '^([01]\d|2[0-4]):?([0-5]\d)$', '\1:\2:00'))
       AS "new_\0",
     regexp_replace(distance, '^(\d+)\.0+$', '\1') AS new_distance,
     CASE WHEN regexp_full_match(flight_date, '\d\d/\d\d/\d{4}')

@@ -1,3 +1,4 @@
+from airtally.quality.coverage import delay_report_coverage
 from airtally.quality.mask_audit import audit_masks
 from airtally.quality.profile import profile_text_columns
 from airtally.quality.repair import repair_records
@@ -5,7 +6,7 @@ from airtally.quality.spellings import spelling_groups
 from airtally.quality.validation import validate
 from airtally.sources.layouts import AIRLINE_MASK
 from airtally.sources.tables import Tables
-from tests.builders import aircraft, flight, line_rows, rows
+from tests.builders import aircraft, airline, flight, line_rows, rows
 
 
 def test_the_mask_audit_accounts_for_every_data_line(tables_of):
@@ -71,6 +72,25 @@ def test_repairs_change_the_form_and_never_guess(tables_of):
     ]
 
 
+def test_every_readable_clock_is_repaired_to_the_same_time(tables_of):
+    changed = dict.fromkeys(["8:5:0", "08:05:00.000", " 08:05:00", "08:05", "0805"], "08:05:00")
+    changed |= {"008:05:000\n": "08:05:00", "100:0:0": "100:00:00", "0:0:0": "00:00:00"}
+    unchanged = ["08:05:00", "24:00:00", "25:10:00", "100:00:00", "NA", "", None]
+    records = [flight(n, actual_arr=text) for n, text in enumerate([*changed, *unchanged])]
+    repaired = repair_records(tables_of(flights=records).flights)
+    assert [row[1:] for row in rows(repaired, "flight_id", "actual_arr", "repaired")] == [
+        *((clock, "actual_arr") for clock in changed.values()),
+        *((text, "") for text in unchanged),
+    ]
+
+
+def test_a_clock_with_a_very_long_part_is_no_fault(tables_of, tmp_path):
+    long = flight(actual_dep="08:00:1234567890123")
+    tables = tables_of(flights=[long], airlines=[airline("AA", "Alpha")])
+    assert rows(validate(tables.flights, str(tmp_path))) == []
+    assert rows(delay_report_coverage(tables.flights, tables.airlines)) == [("AA", "counted", 1, 1)]
+
+
 def test_a_repaired_table_needs_no_more_repairs(spark, odd_dir):
     repaired = repair_records(Tables(spark, odd_dir).flights).drop("repaired")
     assert rows(repair_records(repaired).select("repaired").distinct()) == [("",)]
