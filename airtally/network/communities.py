@@ -20,7 +20,7 @@ from airtally.operators.aggregates import sums
 from airtally.operators.filters import between_two_airports
 from airtally.operators.ranking import with_highest
 from airtally.operators.reshaping import rows_of
-from airtally.workspace import materialize_as_table
+from airtally.workspace import Store, intermediate_tables, materialize
 
 
 def airport_communities(flights: DataFrame, min_gain: float = 0.003) -> DataFrame:
@@ -31,14 +31,16 @@ def airport_communities(flights: DataFrame, min_gain: float = 0.003) -> DataFram
     always above a half, because weaker communities are merged into their closest partners.
     The sweeps end when one raises the modularity by no more than ``min_gain``.
     """
-    search = _Search(flights, min_gain)
-    alone = search.links.select("airport", F.array("airport").alias("trials")).distinct()
-    division = search.climb(alone)
-    # Each turn removes a community and no sweep founds one, so this ends.
-    while division.weakest is not None:
-        division = search.climb(division.without_weakest())
+    with intermediate_tables(flights.sparkSession) as store:
+        search = _Search(flights, min_gain, store)
+        alone = search.links.select("airport", F.array("airport").alias("trials")).distinct()
+        division = search.climb(alone)
+        # Each turn removes a community and no sweep founds one, so this ends.
+        while division.weakest is not None:
+            division = search.climb(division.without_weakest())
+        airports = materialize(division.airports)
     members = Window.partitionBy("community")
-    return division.airports.select(
+    return airports.select(
         "airport",
         with_highest("airport", "flights", members).alias("community"),
         "flights",
@@ -77,13 +79,14 @@ class _Division:
 
 
 class _Search:
-    def __init__(self, flights: DataFrame, min_gain: float):
+    def __init__(self, flights: DataFrame, min_gain: float, store: Store):
         origin, destination = F.col("origin"), F.col("destination")
         both_ways = rows_of(
             {"airport": origin, "partner": destination}, {"airport": destination, "partner": origin}
         )
         routes = between_two_airports(flights).groupBy(origin, destination).count()
-        self.links = materialize_as_table(routes.select(both_ways, F.col("count").alias("flights")))
+        self.store = store
+        self.links = store(routes.select(both_ways, F.col("count").alias("flights")))
         self.flight_ends = self.links.agg(F.sum("flights")).first()[0] or 1
         self.min_gain = min_gain
 
@@ -104,7 +107,7 @@ class _Search:
             .groupBy("trial", "airport", "community", F.get("theirs", "trial").alias("target"))
             .agg(*sums("flights"))
         )
-        airports = materialize_as_table(self._options(ties))
+        airports = self.store(self._options(ties))
         # Decimals add up the same in any order, so reruns choose the same trial.
         by_chance = F.sum(F.col("flights").cast("decimal(18, 0)") * F.col("home_size"))
         modularity = (F.sum("inside") - by_chance / float(self.flight_ends)) / self.flight_ends

@@ -1,27 +1,18 @@
 """Journeys through each day's timetable."""
 
-from collections.abc import Iterator
-from itertools import chain, groupby
-from math import inf
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clocks import MINUTE, elapsed
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.filters import between_two_airports
-from airtally.operators.hot_keys import HOT_KEY_ROWS, mark_hot_keys
 from airtally.operators.parsing import clocked, dated
 from airtally.operators.relaxation import least_costs
-from airtally.workspace import materialize, materialize_as_table
+from airtally.workspace import intermediate_tables
 
 
 def earliest_arrivals(
-    flights: DataFrame,
-    hub: str | None = None,
-    shortest_wait: int = 30 * MINUTE,
-    hot_above: int = HOT_KEY_ROWS,
+    flights: DataFrame, hub: str | None = None, shortest_wait: int = 30 * MINUTE
 ) -> DataFrame:
     """For each day's timetable, how early every airport can be reached from the hub.
 
@@ -29,34 +20,34 @@ def earliest_arrivals(
     ``shortest_wait`` seconds for each change, and uses only flights filed under its day. Arrivals
     are in seconds after that day's midnight.
 
-    Flights that leave together on one route count as the fastest of them. Days are then scanned
-    independently. A day with over ``hot_above`` such departures is not left to one task, but
-    solved by joins, one leg per pass.
+    Flights that leave together on one route count as the fastest of them. Each pass joins the
+    arrivals that have just improved with the departures that they reach, for all days at once.
     """
     if shortest_wait <= 0:
         raise ValueError("a change of flights must take some time")
     scheduled = clocked(dated(between_two_airports(flights)), ["sched_dep", "sched_arr"])
     leaves = F.col("sched_dep_s")
-    timetable = materialize_as_table(
-        scheduled.groupBy(
-            F.unix_date("flight_day").alias("day"), "origin", "destination", leaves.alias("leaves")
-        ).agg(
-            F.min(leaves + elapsed("sched_dep_s", "sched_arr_s")).alias("arrives"),
-            F.count("*").alias("flights"),
-        )
+    departures = scheduled.groupBy("flight_day", "origin", "destination", leaves).agg(
+        F.min(leaves + elapsed("sched_dep_s", "sched_arr_s")).alias("cost"),
+        F.count("*").alias("flights"),
     )
-    if hub is None:
-        hub = _busiest_origin(timetable)
-    outward = mark_hot_keys(timetable.where(F.col("destination") != hub), "day", hot_above)
-    arrivals = _scan_days(outward.where(~F.col("is_hot")), hub, shortest_wait)
-    hot_days = outward.where("is_hot")
-    if not hot_days.isEmpty():
-        arrivals = arrivals.unionByName(_relax_days(materialize(hot_days), hub, shortest_wait))
-    return arrivals.select(
-        F.date_from_unix_date("day").alias("flight_day"),
+    with intermediate_tables(flights.sparkSession) as store:
+        timetable = store(departures)
+        hub = _busiest_origin(timetable) if hub is None else hub
+        legs = timetable.where(F.col("destination") != hub)
+
+        def connections(arrivals: DataFrame) -> DataFrame:
+            ready = arrivals.select("flight_day", "destination", F.col("cost") + shortest_wait)
+            ready = broadcast_if_small(ready.toDF("flight_day", "origin", "ready"))
+            return legs.join(ready, ["flight_day", "origin"]).where(leaves >= F.col("ready"))
+
+        first_legs = legs.where(F.col("origin") == hub)
+        earliest = least_costs(first_legs, ["flight_day"], "destination", connections)
+    return earliest.select(
+        "flight_day",
         F.col("destination").alias("airport"),
         F.lit(hub).alias("hub"),
-        F.col("arrives").alias("arrival_second"),
+        F.col("cost").alias("arrival_second"),
     )
 
 
@@ -64,40 +55,3 @@ def _busiest_origin(timetable: DataFrame) -> str:
     origins = timetable.groupBy("origin").agg(F.sum("flights").alias("flights"))
     busiest = origins.orderBy(F.desc("flights"), "origin").first()
     return busiest.origin if busiest else ""
-
-
-def _scan_days(timetable: DataFrame, hub: str, shortest_wait: int) -> DataFrame:
-    """One sweep over a day's flights by departure (Connection Scan; Dibbelt et al., 2013).
-
-    The flights stream through the task, which holds only the day's best arrival per airport.
-    """
-    result = pa.struct({"day": pa.int32(), "destination": pa.string(), "arrives": pa.int64()})
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        departures = chain.from_iterable(
-            zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
-            for batch in batches
-        )
-        for day, of_day in groupby(departures, key=lambda departure: departure[0]):
-            best = {}
-            for _, origin, destination, leaves, arrives in of_day:
-                if origin == hub or best.get(origin, inf) + shortest_wait <= leaves:
-                    best[destination] = min(arrives, best.get(destination, inf))
-            rows = [(day, *arrival) for arrival in best.items()]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, result))
-
-    legs = timetable.select("day", "origin", "destination", "leaves", "arrives")
-    in_order = legs.repartition("day").sortWithinPartitions("day", "leaves")
-    return in_order.mapInArrow(scan, "day int, destination string, arrives bigint")
-
-
-def _relax_days(timetable: DataFrame, hub: str, shortest_wait: int) -> DataFrame:
-    legs = timetable.withColumnRenamed("arrives", "cost")
-
-    def connections(arrivals: DataFrame) -> DataFrame:
-        ready = arrivals.select("day", "destination", F.col("cost") + shortest_wait)
-        ready = broadcast_if_small(ready.toDF("day", "origin", "ready"))
-        return legs.join(ready, ["day", "origin"]).where(F.col("leaves") >= F.col("ready"))
-
-    best = least_costs(legs.where(F.col("origin") == hub), ["day", "destination"], connections)
-    return best.select("day", "destination", F.col("cost").alias("arrives"))

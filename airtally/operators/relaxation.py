@@ -1,41 +1,50 @@
 """Least costs over paths of any length, by distributed Bellman-Ford relaxation."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.workspace import materialize
+from airtally.workspace import intermediate_tables, materialize
 
 
 def least_costs(
-    first_steps: DataFrame, keys: Sequence[str], extend: Callable[[DataFrame], DataFrame]
+    first_steps: DataFrame,
+    search: Sequence[str],
+    node: str,
+    extend: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Per key that can be reached, its least ``cost`` and the fewest ``steps`` that give it.
+    """Per ``search`` and ``node`` that it reaches, the least ``cost`` and fewest ``steps`` for it.
 
-    ``first_steps`` holds the keys and costs after one step. ``extend`` maps such rows to those one
-    step further. Each pass extends only the rows that the last one improved, and the loop ends
-    when there are none, so it runs as often as the longest best path has steps.
+    ``first_steps`` holds these keys and the costs after one step. ``extend`` maps such rows to
+    those one step further. A pass extends only the rows that the last one improved, and a search
+    without such rows is set aside for good. The window holds one row per node of a search.
     """
-    cost, offer = F.col("cost"), F.col("offer")
-    cheapest = first_steps.groupBy(*keys).agg(F.min(cost).alias("cost"))
-    best = materialize(cheapest.withColumn("steps", F.lit(1)))
-    for steps in count(1):
-        frontier = best.where(F.col("steps") == steps).drop("steps")
-        if frontier.isEmpty():
-            return best
-        offers = extend(frontier).select(*keys, cost.alias("offer"))
-        merged = (
-            best.unionByName(offers, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(*(F.min(name).alias(name) for name in ("cost", "steps", "offer")))
-        )
-        improved = cost.isNull() | (offer < cost)
-        best = materialize(
-            merged.select(
-                *keys,
-                F.least(cost, offer).alias("cost"),
-                F.when(improved, steps + 1).otherwise(F.col("steps")).alias("steps"),
+    keys, cost, offer = [*search, node], F.col("cost"), F.col("offer")
+    spark = first_steps.sparkSession
+    # A row of state makes many offers, so the state is spread wider than its size would ask.
+    tasks = spark.sparkContext.defaultParallelism
+    best = first_steps.select(*keys, cost, F.lit(0).alias("steps")).limit(0)
+    offers, finished = first_steps, []
+    with intermediate_tables(spark) as store:
+        for steps in count(1):
+            improved = cost.isNull() | F.coalesce(offer < cost, F.lit(False))
+            state = store(
+                best.unionByName(offers.select(*keys, cost.alias("offer")), True)
+                .groupBy(*keys)
+                .agg(*(F.min(name).alias(name) for name in ("cost", "steps", "offer")))
+                .repartition(tasks, *search)
+                .select(
+                    *keys,
+                    F.least(cost, offer).alias("cost"),
+                    F.when(improved, steps).otherwise(F.col("steps")).alias("steps"),
+                    F.max(improved).over(Window.partitionBy(*search)).alias("open"),
+                )
             )
-        )
+            finished.append(state.where(~F.col("open")).drop("open"))
+            best = state.where("open").drop("open")
+            if best.isEmpty():
+                return materialize(reduce(DataFrame.union, finished).coalesce(tasks))
+            offers = extend(best.where(F.col("steps") == steps).drop("steps"))

@@ -1,15 +1,11 @@
 """Shortest paths between all connected nodes of a directed graph."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from airtally.operators.broadcasts import fits_broadcast
+from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.relaxation import least_costs
 
 
@@ -17,52 +13,11 @@ def shortest_paths(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per ``origin`` and other ``destination``, the least ``cost`` and fewest ``steps`` for it.
 
     ``links`` has those two ends and a positive whole ``length``, and should be materialized. Each
-    value of the ``scope`` columns is a graph of its own. The result is far larger than the links.
-    So if they pass the broadcast check, the origins are dealt out to the tasks, which search from
-    them independently. Larger graphs are relaxed by shuffle joins, one step per pass.
+    value of the ``scope`` columns is a graph of its own. Every origin is a search, which joins its
+    newly improved paths with the links until it has none.
     """
     links = links.select(*scope, "origin", "destination", F.col("length").cast("bigint"))
-    search = _search_from_each_origin if fits_broadcast(links) else _relax_by_joins
-    return search(links, scope)
-
-
-def _search_from_each_origin(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    context = links.sparkSession.sparkContext
-    graphs = defaultdict(dict)
-    for *graph, origin, destination, length in links.collect():
-        graphs[tuple(graph)].setdefault(origin, []).append((destination, length))
-    shared = context.broadcast(dict(graphs))
-
-    def dijkstra(onward: dict, origin: str) -> dict:
-        best, queue = {origin: (0, 0)}, [((0, 0), origin)]
-        while queue:
-            (cost, steps), node = heappop(queue)
-            if (cost, steps) > best[node]:
-                continue
-            for neighbour, length in onward.get(node, ()):
-                offer = (cost + length, steps + 1)
-                if neighbour not in best or offer < best[neighbour]:
-                    best[neighbour] = offer
-                    heappush(queue, (offer, neighbour))
-        del best[origin]
-        return best
-
-    paths = links.withColumnRenamed("length", "cost").withColumn("steps", F.lit(1))
-    path_type = pa.struct(to_arrow_schema(paths.schema))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for *graph, origin in zip(*batch.to_pydict().values()):
-                found = dijkstra(shared.value[tuple(graph)], origin)
-                rows = [(*graph, origin, node, *way) for node, way in found.items()]
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, path_type))
-
-    origins = links.select(*scope, "origin").distinct().repartition(context.defaultParallelism)
-    return origins.mapInArrow(search, paths.schema)
-
-
-def _relax_by_joins(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    onward = links.withColumnRenamed("origin", "via")
+    onward = broadcast_if_small(links.withColumnRenamed("origin", "via"))
 
     def one_step_further(paths: DataFrame) -> DataFrame:
         longer = paths.withColumnRenamed("destination", "via").join(onward, [*scope, "via"])
@@ -70,4 +25,4 @@ def _relax_by_joins(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         return elsewhere.withColumn("cost", F.col("cost") + F.col("length"))
 
     direct = links.withColumnRenamed("length", "cost")
-    return least_costs(direct, [*scope, "origin", "destination"], one_step_further)
+    return least_costs(direct, [*scope, "origin"], "destination", one_step_further)

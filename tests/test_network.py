@@ -9,6 +9,7 @@ from airtally.network import paths, queries
 from airtally.network.communities import airport_communities
 from airtally.network.journeys import earliest_arrivals
 from airtally.network.pagerank import airport_pagerank
+from airtally.operators.relaxation import least_costs
 from tests.builders import flight, rows
 from tests.comparison import select
 from tests.odd_tables import odd_rows
@@ -75,16 +76,29 @@ def test_the_shortest_way_can_be_a_detour_and_ties_take_fewer_legs(tables_of, ei
     assert rows(shortest) == [("A", "B", 1, 1, 1), ("A", "C", 2, 1, 2), ("A", "D", 3, 2, 9)]
 
 
-@pytest.mark.parametrize("hot_above", [0, 1000])
-def test_a_journey_needs_half_an_hour_to_change(tables_of, hot_above):
+def test_a_journey_needs_half_an_hour_to_change(tables_of, either_search):
     timetable = {"H-A": "06:00 07:00", "A-B": "07:29:59 08:00", "A-C": "07:30 09:00"}
     timetable |= {"C-B": "23:00 01:00", "C-H": "10:00 11:00", "H-C": "06:00 09:01"}
     flights = tables_of(flights=[flight(route=r, clocks=c) for r, c in timetable.items()]).flights
-    arrivals = earliest_arrivals(flights, hub="H", hot_above=hot_above)
+    arrivals = earliest_arrivals(flights, hub="H")
     expected = [("A", 7 * 3600), ("B", 25 * 3600), ("C", 9 * 3600)]
     assert rows(arrivals, "airport", "arrival_second") == expected
 
 
+def test_a_search_that_has_ended_is_not_extended_again(spark):
+    starts = spark.createDataFrame([("short", 1, 0), ("long", 4, 0)], ["search", "node", "cost"])
+    extended = []
+
+    def count_down(frontier):
+        extended.append(rows(frontier, "search"))
+        lower = frontier.selectExpr("search", "node - 1 AS node", "cost + 1 AS cost")
+        return lower.where("node > 0")
+
+    found = least_costs(starts, ["search"], "node", count_down)
+    assert rows(found) == [*(("long", n, 4 - n, 5 - n) for n in (1, 2, 3, 4)), ("short", 1, 0, 1)]
+    assert extended == [[("long",), ("short",)], *[[("long",)]] * 3]
+
+
 def test_communities_recover_planted_regions(tables_of):
     draw = random.Random(5)
     records = []
