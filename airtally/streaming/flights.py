@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.operators.ranking import keep_greatest
-from airtally.sinks.versioned import UpsertTable
+from airtally.sinks.versioned import UpsertTable, VersionedTable
 from airtally.streaming.gate_feed import (
     ARRIVAL,
     CANCELLATION,
     DEPARTURE,
-    is_timely,
+    WATERMARK_DELAY,
     micros,
     micros_between,
     of_type,
     timely_once,
 )
 from airtally.streaming.job import StreamingJob
+from airtally.workspace import materialize
 
 
 class FlightStatus(StreamingJob):
@@ -61,8 +62,9 @@ class ArrivalMatches(StreamingJob):
     """Departure messages paired with the flight's arrival messages that follow in time.
 
     An outer join would report a departure without an arrival only once the watermark has given
-    up on it. Here the table gets every departure at once as an unmatched row, and the matches of
-    an inner join as they are found. A match supersedes its departure's unmatched row.
+    up on it. Here such a departure shows at once, in a small snapshot of the ``waiting`` ones. The
+    ``finished`` table is only appended to: it gets every match, and a departure alone when no
+    timely arrival can match it any more.
     """
 
     _SCHEMA = (
@@ -75,23 +77,35 @@ class ArrivalMatches(StreamingJob):
     ):
         super().__init__(spark, folder)
         self.longest_flight = longest_flight
+        self._finished = VersionedTable(spark, f"{folder}/finished", self._SCHEMA)
+        self._waiting = VersionedTable(spark, f"{folder}/waiting", self._SCHEMA)
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        departures, arrivals = of_type(stream, DEPARTURE), of_type(stream, ARRIVAL)
-        matches = self._match(
-            _as_departures(timely_once(departures, "flight_id", "airport")),
-            _as_arrivals(timely_once(arrivals, "flight_id", "airport")),
-        )
-        unmatched = _as_departures(departures.where(is_timely()))
-        rows = matches.unionByName(unmatched, allowMissingColumns=True)
-        return {"matches": self._append_to("matches", rows)}
+        # A frame that is used twice loses its watermark in the copy, whose state then only grows.
+        def messages(kind: str) -> DataFrame:
+            return timely_once(of_type(stream, kind), "flight_id", "airport")
+
+        matches = self._match(_as_departures(messages(DEPARTURE)), _as_arrivals(messages(ARRIVAL)))
+        news = matches.unionByName(_as_departures(messages(DEPARTURE)), allowMissingColumns=True)
+        return {"matches": news.writeStream.foreachBatch(self._settle)}
 
     def result(self) -> DataFrame:
-        rows = self._read_appended("matches", self._SCHEMA)
+        # The waiting departures are written last, so their version tells what is complete.
+        batches = self._waiting.next_version()
+        return self._finished.log(before=batches).unionByName(self._waiting.at(batches - 1))
+
+    def _settle(self, news: DataFrame, batch: int) -> None:
+        """Take in a batch's new departures and new matches."""
+        rows = materialize(news).unionByName(self._waiting.at(batch - 1))
         is_match = F.col("arrival_id").isNotNull()
         matches = rows.where(is_match)
-        unmatched = rows.where(~is_match).distinct().join(matches, "departure_id", "left_anti")
-        return matches.unionByName(unmatched)
+        matched = matches.select("departure_id").distinct()
+        unmatched = rows.where(~is_match).join(matched, "departure_id", "left_anti")
+        (newest,) = rows.agg(F.max(F.unix_micros(F.greatest("departed_at", "arrived_at")))).first()
+        horizon = (newest or 0) - micros(WATERMARK_DELAY + self.longest_flight)
+        out_of_reach = F.unix_micros("departed_at") < horizon
+        self._finished.write(matches.unionByName(unmatched.where(out_of_reach)), batch)
+        self._waiting.write(unmatched.where(~out_of_reach).hint("rebalance"), batch)
 
     def _match(self, departures: DataFrame, arrivals: DataFrame) -> DataFrame:
         # The period in the key spreads an overused flight id over tasks and shortens its look-ups.

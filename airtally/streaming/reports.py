@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.operators.aggregates import avg_delay_by_code, count_by_tail, fleet_usage
+from airtally.functions.text import or_empty
+from airtally.operators.aggregates import avg_delay_by_code
+from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.filters import DEFAULT_YEAR, HOME_COUNTRY, of_country
+from airtally.operators.joins import aircraft_listings, airline_listings
 from airtally.operators.ordering import number_rows
 from airtally.plans import aircraft_report, airport_report, delay_report
-from airtally.sinks.versioned import VersionedTable
+from airtally.sinks.versioned import UpsertTable, VersionedTable
 from airtally.streaming.job import StreamingJob
 from airtally.workspace import materialize
 
@@ -74,10 +77,13 @@ class AirlineDelays(StreamingJob):
 class PopularAircraft(StreamingJob):
     """The most used models of each of the country's airlines, a row per place.
 
-    One flight can hand a shared tail to another airline and so change two lists. The lists are
-    therefore ranked anew from the fleet's counts in every batch.
+    The state is a row per tail that these airlines fly, and a batch yields only the tails that
+    changed. Counts never fall, so a new list is found among the old list and those tails. The one
+    exception is an airline whose listed tail is handed to another: its fleet is ranked anew.
     """
 
+    _TAIL = "tail_number string, manufacturer string, model string, flights bigint"
+
     def __init__(
         self,
         airlines: DataFrame,
@@ -88,21 +94,42 @@ class PopularAircraft(StreamingJob):
     ):
         super().__init__(airlines.sparkSession, folder)
         self.k = k
-        self._airlines = of_country(airlines, country)
-        self._aircrafts = aircrafts
-        schema = (
-            "airline_name string, place int, tail_number string, manufacturer string, "
-            "model string, flights bigint"
+        self.country = country
+        listed = airline_listings(of_country(airlines, country))
+        self._airlines = broadcast_if_small(materialize(listed))
+        self._register = materialize(aircraft_listings(aircrafts))
+        self._tails = UpsertTable(
+            self.spark, f"{folder}/tails", f"airline_name string, {self._TAIL}", ["tail_number"]
+        )
+        self._top = VersionedTable(
+            self.spark, f"{folder}/top-models", f"airline_name string, place int, {self._TAIL}"
         )
-        self._top = VersionedTable(self.spark, f"{folder}/top-models", schema)
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        usage = fleet_usage(stream)
-        return {"usage": usage.writeStream.outputMode("complete").foreachBatch(self._publish)}
+        tails = (
+            stream.select(or_empty("carrier_code"), or_empty("tail_number"))
+            .join(self._airlines, "carrier_code")
+            .groupBy("tail_number")
+            .agg(F.max("airline_name").alias("airline_name"), F.sum("listings").alias("flights"))
+        )
+        return {"tails": tails.writeStream.outputMode("update").foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
         return self._top.snapshot()
 
-    def _publish(self, usage: DataFrame, batch: int) -> None:
-        tails = count_by_tail(materialize(usage), self._airlines, self._aircrafts)
-        self._top.write(aircraft_report.top_models(tails, self.k).drop("country"), batch)
+    def _publish(self, counted: DataFrame, batch: int) -> None:
+        registered = self._register.join(broadcast_if_small(materialize(counted)), "tail_number")
+        combinations = F.col("flights") * F.col("listings")
+        changed = materialize(registered.withColumn("flights", combinations).drop("listings"))
+        self._tails.upsert(changed, batch)
+
+        owners = changed.select("tail_number", F.col("airline_name").alias("owner"))
+        listed = self._top.at(batch - 1).join(owners, "tail_number", "left")
+        unchanged = listed.where(F.col("owner").isNull()).drop("owner", "place")
+        candidates = changed.unionByName(unchanged)
+        bereft = listed.where(F.col("owner") != F.col("airline_name")).select("airline_name")
+        if not bereft.isEmpty():
+            fleets = self._tails.read().join(broadcast_if_small(bereft), "airline_name", "semi")
+            candidates = candidates.unionByName(fleets)
+        candidates = candidates.withColumn("country", F.lit(self.country))
+        self._top.write(aircraft_report.top_models(candidates, self.k).drop("country"), batch)

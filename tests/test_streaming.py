@@ -6,13 +6,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from airtally.session import temporary_settings
 from airtally.sources.csv_files import stream_csv
 from airtally.sources.layouts import DEPARTURE_MASK, FLIGHT_FIELDS
-from airtally.sources.tables import FLIGHT_SCHEMA, GATE_EVENT_SCHEMA
+from airtally.sources.tables import FLIGHT_SCHEMA, GATE_EVENT_SCHEMA, Tables
+from airtally.specs import sql_spec
 from airtally.streaming.departures import DelayAlerts, HourlyDepartures
 from airtally.streaming.duty_sessions import DutySessions
 from airtally.streaming.flights import ArrivalMatches, FlightStatus
+from airtally.streaming.queries import stream_match_arrivals
 from airtally.streaming.reports import AirlineDelays, AirportRanking, PopularAircraft
 from tests.builders import (
     aircraft,
@@ -25,6 +29,7 @@ from tests.builders import (
     write_rows,
     written_lines,
 )
+from tests.comparison import assert_matches_sql
 from tests.failures import stop_before_writing
 
 
@@ -82,6 +87,18 @@ def test_a_file_counts_however_old_it_is_when_it_arrives(spark, folder, tmp_path
     assert rows(job.result()) == [("ORD", 2, 1)]
 
 
+@pytest.mark.parametrize("split_bytes", ["100", "1m"])
+def test_a_blank_first_line_costs_the_stream_no_flight(spark, folder, tmp_path, split_bytes):
+    job, inbox = AirportRanking(spark, folder), tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(20):
+        (inbox / f"{number}.csv").write_text(f"\n{csv_line(flight(), FLIGHT_FIELDS)}" * 3)
+    tasks = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 2}
+    with temporary_settings(spark, tasks):
+        job.catch_up(stream_csv(spark, str(inbox), DEPARTURE_MASK))
+    assert written_lines(job.report_path) == ["ORD\t60"]
+
+
 def test_mean_delays_weigh_flights_and_not_batches(tables_of, folder, arrive):
     airlines = tables_of(airlines=[airline("AA", "Alpha"), airline("AA", "Omega")]).airlines
     job = AirlineDelays(airlines, folder)
@@ -103,6 +120,21 @@ def test_a_model_leaves_a_list_and_another_returns_to_it(tables_of, folder, arri
     assert listed(flight(carrier_code="ZZ")) == [("Alpha", "N2", 1), ("Zulu", "N1", 3)]
 
 
+def test_a_batch_stores_only_the_home_tails_that_it_changed(spark, tables_of, folder, arrive):
+    tables = tables_of(
+        airlines=[airline("AA", "Alpha"), airline("CC", "Maple", "Canada")],
+        aircrafts=[aircraft(f"N{number}", model=f"M{number}") for number in range(4)],
+    )
+    job = PopularAircraft(tables.airlines, tables.aircrafts, folder, k=1)
+    foreign = flight(carrier_code="CC", tail_number="N3")
+    job.catch_up(arrive(foreign, *(flight(tail_number=f"N{number}") for number in range(3))))
+    job.catch_up(arrive(flight(tail_number="N2")))
+    changes = spark.read.parquet(f"{folder}/tails/changes")
+    stored = rows(changes, "version", "tail_number", "flights")
+    assert stored == [(0, "N0", 1), (0, "N1", 1), (0, "N2", 1), (1, "N2", 2)]
+    assert rows(job.result()) == [("Alpha", 1, "N2", "MAKER", "M2", 2)]
+
+
 def test_an_older_message_never_replaces_a_flights_status(spark, folder, arrive):
     job = FlightStatus(spark, folder)
     landed = run_twice(job, arrive(message(1, "arrival", 10, airport=None)))
@@ -143,6 +175,35 @@ def test_a_departure_shows_as_unmatched_until_its_arrival_comes(spark, folder, a
     assert matches(left, message(5, "departure", 17, late_by=2)) == [(1, 3, 720.0), (5, 4, 0.6)]
 
 
+def stored_matches(spark, folder):
+    """What lies in the job's two tables, read without the job."""
+    waiting = max(Path(folder).glob("waiting/version=*"))
+    files = [*Path(folder).glob("finished/*/part-*"), *waiting.glob("part-*")]
+    return spark.read.parquet(*map(str, files))
+
+
+def test_the_stored_matches_hold_no_copy_and_no_withdrawn_row(spark, folder, arrive):
+    job = ArrivalMatches(spark, folder)
+    landing, lost = message(1, "departure", 0), message(2, "departure", 0, flight_id=2)
+    run_twice(job, arrive(landing, landing, lost))
+    run_twice(job, arrive(message(3, "arrival", 1)))
+    stream = arrive(landing, lost, message(4, "departure", 20, flight_id=3))
+    with stop_before_writing("waiting"), pytest.raises(StreamingQueryException):
+        job.catch_up(stream)
+    assert rows(job.result(), "departure_id", "arrival_id") == [(1, 3), (2, None)]
+
+    run_twice(job, stream)
+    stored = rows(stored_matches(spark, folder), "departure_id", "arrival_id")
+    assert stored == [(1, 3), (2, None), (4, None)]
+    assert rows(spark.read.parquet(f"{folder}/waiting/version=2"), "departure_id") == [(4,)]
+
+
+def test_the_stored_matches_of_a_whole_feed_are_its_answer(spark, medium_dir, folder):
+    events = Tables(spark, medium_dir).gate_events
+    ArrivalMatches(spark, folder).backfill(events, F.unix_micros("received_at"), state_partitions=2)
+    assert_matches_sql(stored_matches(spark, folder), medium_dir, sql_spec(stream_match_arrivals))
+
+
 def test_a_late_message_joins_two_sessions(spark, folder, arrive):
     job = DutySessions(spark, folder)
     assert len(run_twice(job, arrive(message(1, "departure", 0), message(2, "departure", 8)))) == 2
