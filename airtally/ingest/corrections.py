@@ -1,13 +1,14 @@
 """Apply a feed of upserts and deletes, which arrive out of order and repeatedly, to the flights."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.ranking import keep_greatest
-from airtally.sinks.versioned import UpsertTable, VersionedTable
+from airtally.sinks.ranged import ROWS_PER_RANGE, RangeTable
+from airtally.sinks.versioned import VersionedTable
 from airtally.sources.layouts import FLIGHT_FIELDS
-from airtally.sources.tables import CORRECTION_SCHEMA, FLIGHT_SCHEMA
+from airtally.sources.tables import CORRECTION_SCHEMA
 from airtally.workspace import materialize
 
 UPSERT, DELETE = "upsert", "delete"
@@ -16,10 +17,11 @@ UPSERT, DELETE = "upsert", "delete"
 PRECEDENCE = ("changed_at", "change_id")
 
 
-def winning_changes(corrections: DataFrame) -> DataFrame:
-    """The one change per flight id that decides its record."""
+def winning_changes(corrections: DataFrame, *also_by: str) -> DataFrame:
+    """The one change per flight id, and per value of any further columns, that decides."""
     known = corrections.where(F.col("change_type").isin(UPSERT, DELETE))
-    return keep_greatest(known, ["flight_id"], PRECEDENCE)
+    precedence = [name for name in PRECEDENCE if name not in also_by]
+    return keep_greatest(known, ["flight_id", *also_by], precedence)
 
 
 def upserted_records(changes: DataFrame) -> DataFrame:
@@ -27,39 +29,61 @@ def upserted_records(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("change_type") == UPSERT).select(*FLIGHT_FIELDS, "change_id")
 
 
-def apply_changes(flights: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace all rows of each changed id by its winner's record, or by none for a delete."""
+def stands() -> Column:
+    """Of stored rows, whether this is a record and not the trace of a delete."""
+    return ~F.col("change_type").eqNullSafe(DELETE)
+
+
+def split_by_ids(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose id the materialized changes do not name, and the others."""
+    ids = broadcast_if_small(changes.select("flight_id"))
+    return stored.join(ids, "flight_id", "left_anti"), stored.join(ids, "flight_id", "left_semi")
+
+
+def apply_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Replace all rows of each changed id by its newest change, which may be the stored one.
+
+    A winning delete stays as a row, so that an older upsert that arrives later cannot undo it.
+    Rows that stand as filed have no ``change_type``.
+    """
     winners = materialize(winners)
-    changed_ids = broadcast_if_small(winners.select("flight_id"))
-    untouched = flights.join(changed_ids, "flight_id", "left_anti")
-    return untouched.unionByName(upserted_records(winners), allowMissingColumns=True)
+    untouched, named = split_by_ids(stored, winners)
+    newest = winning_changes(named.unionByName(winners, allowMissingColumns=True))
+    return untouched.unionByName(newest, allowMissingColumns=True)
 
 
 class CorrectedFlights:
-    """The flights as filed plus all corrections accepted so far.
+    """The flights as filed plus all corrections published so far.
 
-    The winning changes are kept in a table of their own, deletes included, so that a change that
-    arrives late cannot undo a newer one. Accepting a batch does not touch the flights. Publishing
-    writes a new snapshot beside the last, which readers keep seeing until the new one is complete.
+    Accepting a batch only logs it. The first publication stores the flights by ranges of their id,
+    and later ones rewrite just the ranges that the new batches touch. Readers keep seeing the last
+    publication until the next is complete.
     """
 
-    def __init__(self, flights: DataFrame, store: str):
+    def __init__(self, flights: DataFrame, store: str, rows_per_range: int = ROWS_PER_RANGE):
         spark = flights.sparkSession
         self._filed = flights
-        self._winners = UpsertTable(
-            spark, f"{store}/winners", CORRECTION_SCHEMA, ["flight_id"], newest_by=PRECEDENCE
-        )
-        self._merged = VersionedTable(
-            spark, f"{store}/flights", f"{FLIGHT_SCHEMA}, change_id bigint"
+        self._accepted = VersionedTable(spark, f"{store}/accepted", CORRECTION_SCHEMA)
+        self._merged = RangeTable(
+            spark, f"{store}/flights", CORRECTION_SCHEMA, "flight_id", rows_per_range
         )
 
     def accept(self, corrections: DataFrame) -> None:
-        self._winners.upsert(winning_changes(corrections), self._winners.next_version())
+        self._accepted.write(corrections, self._accepted.next_version())
 
     def publish(self) -> None:
-        merged = apply_changes(self._filed, self._winners.read())
-        self._merged.write(merged, self._merged.next_version())
+        """A version of the table is numbered by the batches that it covers."""
+        batches, last = self._accepted.next_version(), self._merged.latest()
+        if last and last.version == batches:
+            return
+        pending = self._accepted.read(range(last.version if last else 0, batches))
+        winners = winning_changes(pending.drop("version"))
+        if last is None:
+            self._merged.create(apply_changes(self._filed, winners), batches, like=self._filed)
+        else:
+            touched = last.ranges_of(pending)
+            last.replace(touched, apply_changes(last.read(touched), winners), batches)
 
     def read(self) -> DataFrame:
         """The last published table. ``change_id`` is null in the rows that stand as filed."""
-        return self._merged.snapshot()
+        return self._merged.read().where(stands()).select(*FLIGHT_FIELDS, "change_id")

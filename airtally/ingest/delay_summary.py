@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.dates import month_label, month_number
+from airtally.functions.dates import month_label, month_number, real_day
 from airtally.functions.text import or_empty
-from airtally.ingest.corrections import PRECEDENCE, upserted_records, winning_changes
+from airtally.ingest.corrections import split_by_ids, stands, winning_changes
 from airtally.operators.aggregates import avg_delay_minutes, delay_totals, sums
-from airtally.operators.broadcasts import broadcast_if_small
-from airtally.operators.parsing import dated, with_delay
+from airtally.operators.parsing import with_columns_once, with_delay
+from airtally.sinks.ranged import ROWS_PER_RANGE, RangeTable
 from airtally.sinks.versioned import UpsertTable
-from airtally.sources.tables import CORRECTION_SCHEMA
 from airtally.workspace import materialize
 
 _KEY = ["carrier_code", "flight_month"]
@@ -18,70 +17,76 @@ _TOTALS = ("flights", "timed_flights", "delay_s")
 _SCHEMA = (
     "carrier_code string, flight_month string, flights bigint, timed_flights bigint, delay_s bigint"
 )
-
-
-def monthly_totals(flights: DataFrame) -> DataFrame:
-    """``delay_totals`` per carrier and month of the flights with a real date."""
-    month = month_number().alias("flight_month")
-    totals = delay_totals(with_delay(dated(flights)), or_empty("carrier_code"), month)
-    return totals.withColumn("flight_month", month_label(F.col("flight_month")))
+_SHARE_SCHEMA = (
+    "flight_id bigint, carrier_code string, month int, delay_s bigint, "
+    "change_id bigint, change_type string, changed_at timestamp"
+)
 
 
 class DelaySummary:
     """Keeps counts and sums, so that a correction is a subtraction and an addition.
 
-    Beside the summary lies the change that currently stands for each corrected flight. A refresh
-    reads both as of the last finished version and writes the summary last. A refresh that stopped
-    can therefore be repeated, and corrections that were applied before change nothing.
+    Beside the summary lies a narrow table, by id range, of what each record adds to it and which
+    change put it there. A refresh reads and rewrites only the ranges that its batch names. It
+    reads both tables as of the last finished version and writes the summary last. A refresh that
+    stopped can therefore be repeated, and corrections that were applied before change nothing.
     """
 
-    def __init__(self, flights: DataFrame, store: str):
+    def __init__(self, flights: DataFrame, store: str, rows_per_range: int = ROWS_PER_RANGE):
         spark = flights.sparkSession
         self._filed = flights
         self._summary = UpsertTable(spark, f"{store}/summary", _SCHEMA, _KEY)
-        self._applied = UpsertTable(spark, f"{store}/applied", CORRECTION_SCHEMA, ["flight_id"])
+        self._shares = RangeTable(
+            spark, f"{store}/shares", _SHARE_SCHEMA, "flight_id", rows_per_range
+        )
 
     def build(self) -> None:
         """Store the summary of the flights as filed, unless the store has one."""
         if self._summary.next_version() == 0:
-            self._summary.upsert(monthly_totals(self._filed), version=0)
+            self._shares.create(_shares_of(self._filed), version=0, like=self._filed)
+            self._summary.upsert(_monthly_totals(self._shares.read()), version=0)
 
     def refresh(self, corrections: DataFrame) -> None:
-        """Rewrite the groups that a batch of corrections touches, and remove those it empties."""
+        """Rewrite the groups that a batch of corrections changes, and remove those it empties."""
         self.build()
         version = self._summary.next_version()
-        changes = materialize(self._superseding(winning_changes(corrections), version))
-        leaving = monthly_totals(self._replaced_records(changes))
+        shares, winners = self._shares.latest(before=version), winning_changes(corrections)
+        changes = materialize(_shares_of(winners, "change_id", "change_type", "changed_at"))
+        touched = shares.ranges_of(changes)
+        untouched, named = split_by_ids(shares.read(touched), changes)
+        leaving = materialize(named)
+        entering = winning_changes(leaving.unionByName(changes))
+        shares.replace(touched, untouched.unionByName(entering), version)
+        groups = self._changed_groups(_monthly_totals(leaving), _monthly_totals(entering), version)
+        self._summary.upsert(groups, version, remove_where=F.col("flights") == 0)
+
+    def read(self) -> DataFrame:
+        return self._summary.read().select(*_KEY, "flights", "timed_flights", avg_delay_minutes())
+
+    def _changed_groups(self, leaving: DataFrame, entering: DataFrame, version: int) -> DataFrame:
         difference = (
-            monthly_totals(upserted_records(changes))
-            .unionByName(leaving.withColumns({name: -F.col(name) for name in _TOTALS}))
-            .withColumn("touched", F.lit(True))
+            entering.unionByName(leaving.withColumns({name: -F.col(name) for name in _TOTALS}))
+            .groupBy(*_KEY)
+            .agg(*sums(*_TOTALS))
+            .withColumn("changed", F.greatest(*map(F.abs, _TOTALS)) > 0)
         )
-        touched_groups = (
+        return (
             difference.unionByName(self._summary.read(before=version), allowMissingColumns=True)
             .groupBy(*_KEY)
-            .agg(*sums(*_TOTALS), F.bool_or("touched").alias("touched"))
-            .where("touched")
-            .drop("touched")
+            .agg(*sums(*_TOTALS), F.bool_or("changed").alias("changed"))
+            .where("changed")
+            .drop("changed")
         )
-        self._applied.upsert(changes.drop("previous"), version)
-        self._summary.upsert(touched_groups, version, remove_where=F.col("flights") == 0)
 
-    def read(self) -> DataFrame:
-        return self._summary.read().select(*_KEY, "flights", "timed_flights", avg_delay_minutes())
 
-    def _superseding(self, winners: DataFrame, version: int) -> DataFrame:
-        """The winners that are newer than what was applied, with that change as ``previous``."""
-        applied = self._applied.read(before=version)
-        previous = applied.select("flight_id", F.struct(*applied.columns).alias("previous"))
-        newer = F.struct(*PRECEDENCE) > F.struct(*(f"previous.{name}" for name in PRECEDENCE))
-        return winners.join(previous, "flight_id", "left").where(F.col("previous").isNull() | newer)
+def _shares_of(records: DataFrame, *also: str) -> DataFrame:
+    """Each record's carrier, ``month`` and delay. The month is null without a real date."""
+    parsed = with_delay(with_columns_once(records, flight_day=real_day("flight_date")))
+    month = month_number().alias("month")
+    return parsed.select("flight_id", or_empty("carrier_code"), month, "delay_s", *also)
+
 
-    def _replaced_records(self, changes: DataFrame) -> DataFrame:
-        """What stood under the changed ids: an earlier upsert, or else the rows as filed."""
-        first_changed = changes.where(F.col("previous").isNull()).select("flight_id")
-        # Flights are stored in filing order, so for recent ones the range skips most of the scan.
-        lowest, highest = first_changed.agg(F.min("flight_id"), F.max("flight_id")).first()
-        in_range = self._filed.where(F.col("flight_id").between(lowest, highest))
-        filed = in_range.join(broadcast_if_small(first_changed), "flight_id", "left_semi")
-        return filed.unionByName(upserted_records(changes.select("previous.*")).drop("change_id"))
+def _monthly_totals(shares: DataFrame) -> DataFrame:
+    counted = shares.where(stands() & F.col("month").isNotNull())
+    totals = delay_totals(counted, "carrier_code", "month")
+    return totals.withColumn("flight_month", month_label(F.col("month"))).drop("month")

@@ -13,7 +13,7 @@ from airtally.session import run_together
 from airtally.sinks.versioned import VersionedTable
 from airtally.sources.csv_files import read_numbered_lines
 from airtally.sources.tables import LINE_SCHEMA
-from airtally.workspace import materialize
+from airtally.workspace import intermediate_tables, materialize
 
 
 @dataclass(frozen=True)
@@ -55,14 +55,15 @@ class DeliveryLoader:
         if not paths:
             return None
         version = self._ledger.next_version()
-        lines = read_numbered_lines(self.spark, paths, self._within_folder)
-        run_together(
-            self.spark,
-            [
-                lambda: self._flights.write(typed_flights(lines), version),
-                lambda: self._rejects.write(short_lines(lines), version),
-            ],
-        )
+        with intermediate_tables(self.spark) as store:
+            lines = read_numbered_lines(self.spark, paths, self._within_folder, store)
+            run_together(
+                self.spark,
+                [
+                    lambda: self._flights.write(typed_flights(lines), version),
+                    lambda: self._rejects.write(short_lines(lines), version),
+                ],
+            )
         return Batch(version, files.select("file_name"))
 
     def record(self, batch: Batch) -> None:

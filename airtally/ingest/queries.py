@@ -8,13 +8,15 @@ from airtally.ingest.dedup import one_record_per_flight
 from airtally.ingest.delay_summary import DelaySummary
 from airtally.ingest.deliveries import DeliveryLoader
 from airtally.ingest.flight_files import load_flights
+from airtally.ingest.gate_flights import assemble_flights, write_flight_files
+from airtally.ingest.history import FlightHistory
 from airtally.ingest.register import refresh_register
 from airtally.operators.ordering import consecutive_slices
 from airtally.sinks.files import write_table
 from airtally.sources.layouts import AIRCRAFT_FIELDS, FLIGHT_FIELDS
 from airtally.sources.line_tables import archived_name, groups_of_files, unpack_files, unpacked
 from airtally.sources.tables import Tables
-from airtally.workspace import scratch_folder
+from airtally.workspace import materialize, scratch_folder
 
 _BATCHES = 2
 
@@ -60,6 +62,22 @@ def refresh_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def flight_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each flight record with the period in which it held."""
+    tables = Tables(spark, data_dir)
+    history = FlightHistory(tables.flights, scratch_folder(spark, "flight-history"))
+    for batch in _correction_batches(tables):
+        history.accept(batch)
+    return history.read()
+
+
+def flights_from_gate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble flight records from the gate messages and write them as flight CSV files."""
+    records = materialize(assemble_flights(Tables(spark, data_dir).gate_events))
+    write_flight_files(records, scratch_folder(spark, "gate-flights"))
+    return records
+
+
 def refresh_aircraft_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the register's CSV export into the stored register, marking every difference."""
     tables = Tables(spark, data_dir)

@@ -9,11 +9,15 @@ from airtally.ingest.corrections import CorrectedFlights
 from airtally.ingest.dedup import one_record_per_flight
 from airtally.ingest.delay_summary import DelaySummary
 from airtally.ingest.deliveries import DeliveryLoader
+from airtally.ingest.gate_flights import assemble_flights, write_flight_files
+from airtally.ingest.history import FlightHistory, extend_history
 from airtally.ingest.register import merge_register
 from airtally.operators.ordering import consecutive_slices
+from airtally.sources.csv_files import scan_csv
+from airtally.sources.layouts import WHOLE_FLIGHT_MASK
 from airtally.sources.tables import Tables
 from airtally.specs import sql_spec
-from tests.builders import aircraft, delete, flight, rows, upsert
+from tests.builders import aircraft, at, delete, flight, message, rows, upsert
 from tests.comparison import assert_matches_sql
 from tests.failures import Stopped, stop_before_writing
 
@@ -116,6 +120,84 @@ def test_the_summary_does_not_depend_on_the_order_of_batches(spark, odd_dir, tmp
     assert_matches_sql(summary.read(), odd_dir, sql_spec(queries.refresh_delay_summary))
 
 
+def only_first_and_last_range(table, work):
+    """Run ``work`` while the other ranges' files are unreadable, and check what it rewrote."""
+    ranges = sorted(table.glob("rows-0/range=*"))
+    assert len(ranges) == 5
+    hidden = {file: file.read_bytes() for folder in ranges[1:-1] for file in folder.glob("part-*")}
+    for file in hidden:
+        file.write_bytes(b"deliberately corrupted for the test")
+    work()
+    for file, content in hidden.items():
+        file.write_bytes(content)
+    assert sorted(path.name for path in table.glob("rows-1/range=*")) == ["range=0", "range=4"]
+
+
+@pytest.fixture
+def old_and_new_id(tables_of):
+    changes = [delete(1, 0, flight_id=2), upsert(2, 0, flight(500, flight_date="1994-02-01"))]
+    return tables_of(flights=[flight(n) for n in range(100)], flight_corrections=changes)
+
+
+def test_publishing_reads_and_rewrites_only_the_touched_ranges(old_and_new_id, tmp_path):
+    corrected = CorrectedFlights(old_and_new_id.flights, str(tmp_path), rows_per_range=25)
+    corrected.publish()
+    corrected.accept(old_and_new_id.flight_corrections)
+    only_first_and_last_range(tmp_path / "flights", corrected.publish)
+    assert rows(corrected.read(), "flight_id") == [(n,) for n in (*range(100), 500) if n != 2]
+
+
+def test_a_refresh_reads_and_rewrites_only_the_touched_ranges(old_and_new_id, tmp_path):
+    summary = DelaySummary(old_and_new_id.flights, str(tmp_path), rows_per_range=25)
+    summary.build()
+    batch = old_and_new_id.flight_corrections
+    only_first_and_last_range(tmp_path / "shares", lambda: summary.refresh(batch))
+    assert rows(summary.read(), "flight_month", "flights") == [("1994-01", 99), ("1994-02", 1)]
+
+
+def test_a_late_change_takes_its_place_in_the_history(tables_of, tmp_path):
+    filed = tables_of(flights=[flight(1), flight(1), flight(2), flight(3)]).flights
+    newer = [upsert(11, 9, flight(1, origin="NEW")), delete(12, 5, flight_id=1)]
+    older = [upsert(21, 2, flight(1, origin=None)), upsert(20, 2, flight(1, origin="LOST"))]
+    history = FlightHistory(filed, str(tmp_path), rows_per_range=2)
+    for batch in (newer, older, newer):
+        history.accept(tables_of(flight_corrections=batch).flight_corrections)
+    assert rows(history.read(), "flight_id", "valid_from", "valid_to", "ended_by", "origin") == [
+        *[(1, None, at(2), "upsert", "ORD")] * 2,
+        (1, at(2), at(5), "delete", None),
+        (1, at(9), None, None, "NEW"),
+        (2, None, None, None, "ORD"),
+        (3, None, None, None, "ORD"),
+    ]
+    stood = [rows(history.as_of(at(h)).where("flight_id = 1"), "origin") for h in (1, 2, 5, 9)]
+    assert stood == [[("ORD",)] * 2, [(None,)], [], [("NEW",)]]
+
+
+def test_slicing_a_much_changed_record_changes_no_history(spark, odd_dir):
+    corrections = Tables(spark, odd_dir).flight_corrections
+    nothing = corrections.limit(0).selectExpr("*", "changed_at AS valid_to", "'' AS ended_by")
+    sliced = extend_history(nothing, corrections, hot_above=1)
+    assert rows(sliced) == rows(extend_history(nothing, corrections))
+
+
+def test_gate_messages_become_flight_files_that_the_reports_read(spark, tables_of, tmp_path):
+    messages = [
+        message(1, "departure", 23.5, airport="OLD"),
+        message(2, "departure", 24.25, late_by=70, scheduled_at=at(23.9999)),
+        message(3, "cancellation", 30, airport="IGNORED"),
+        message(4, "arrival", 26, airport="DFW", scheduled_at=None),
+        message(5, "cancellation", 8, flight_id=2, tail_number=None),
+        message(6, "arrival", 9, flight_id=3),
+    ]
+    records = assemble_flights(tables_of(gate_events=messages).gate_events)
+    for _ in range(2):
+        write_flight_files(records, str(tmp_path))
+    assert [",".join(row) for row in rows(scan_csv(spark, str(tmp_path), WHOLE_FLIGHT_MASK))] == [
+        "1,AA,,1996-01-01,ORD,DFW,N1,23:59:59,,00:15:00,02:00:00,",
+        "2,AA,,1996-01-01,ORD,,,08:00:00,,,,",
+    ]
+
+
 def test_the_register_marks_every_kind_of_change(tables_of):
     stored = [aircraft("same", None), aircraft("other"), aircraft("gone"), aircraft("")]
     export = [aircraft("same", ""), aircraft("new")]
