@@ -43,16 +43,18 @@ def score_records(
     """Every record with the ``measure`` that is furthest from normal, and a ``score`` for that.
 
     The score is the distance of the ``observed`` from the ``usual`` value in robust standard
-    deviations, and the record is ``unusual`` above the threshold. A record that has no readable
-    measure with enough peers has no ``measure`` and scores zero.
+    deviations, and the record is ``unusual`` above the threshold. A distance of zero or less needs
+    no peers to be wrong, and scores at least twice the threshold. Any other record without a
+    readable measure that has enough peers is not judged: its score and verdict are null.
     """
     measured = _with_measures(flights, aircrafts)
     norms = broadcast_if_small(materialize(_norms(measured, min_peers)))
     for name in PEERS:
         own = norms.toDF(f"{name}_peers", f"{name}_usual", f"{name}_spread")
         measured = measured.join(own, f"{name}_peers", "left")
-    score = F.coalesce("worst.score", F.lit(0.0))
-    return with_columns_once(measured, worst=F.greatest(*map(_deviation, PEERS))).select(
+    worst = F.greatest(*map(_deviation, PEERS), _impossible_distance(2 * threshold))
+    score = F.col("worst.score")
+    return with_columns_once(measured, worst=worst).select(
         "flight_id",
         "flight_date",
         *_ROUTE,
@@ -110,11 +112,18 @@ def _norms(measured: DataFrame, min_peers: int) -> DataFrame:
 
 
 def _deviation(measure: str) -> Column:
-    observed, usual = F.col(measure), F.col(f"{measure}_usual")
-    details = F.struct(
-        (F.abs(observed - usual) / F.col(f"{measure}_spread")).alias("score"),
+    score = F.abs(F.col(measure) - F.col(f"{measure}_usual")) / F.col(f"{measure}_spread")
+    return F.when(score.isNotNull(), _finding(measure, score))
+
+
+def _impossible_distance(score: float) -> Column:
+    return F.when(F.col("miles") <= 0, _finding("miles", F.lit(float(score))))
+
+
+def _finding(measure: str, score: Column) -> Column:
+    return F.struct(
+        score.alias("score"),
         F.lit(measure).alias("measure"),
-        observed.alias("observed"),
-        usual.alias("usual"),
+        F.col(measure).alias("observed"),
+        F.col(f"{measure}_usual").alias("usual"),
     )
-    return F.when(observed.isNotNull() & usual.isNotNull(), details)

@@ -63,17 +63,17 @@ def labelled_flights(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> LateArrivalModel:
-    """Fit the model to ``labelled_flights``, which are read once."""
+    """Fit the model to ``labelled_flights``, which are read and stored once."""
     keys = _value_keys()
-    cells = materialize(labelled.withColumns(keys).groupBy("was_late", *keys).count())
-    late_flights = F.sum(F.when(F.col("was_late"), F.col("count")).otherwise(0))
-    total, late = (number or 0 for number in cells.agg(F.sum("count"), late_flights).first())
+    examples = materialize(labelled.withColumns(keys).select("was_late", *keys))
+    flights, late_flights = F.count("*"), F.count_if("was_late")
+    total, late = examples.agg(flights, late_flights).first()
     overall = (late + 1) / (total + 2)
     overall_log_odds = math.log(overall / (1 - overall))
 
-    rate = (late_flights + _PRIOR_FLIGHTS * overall) / (F.sum("count") + _PRIOR_FLIGHTS)
+    rate = (late_flights + _PRIOR_FLIGHTS * overall) / (flights + _PRIOR_FLIGHTS)
     scores = materialize(
-        cells.withColumn("value", F.explode(F.array(*keys)))
+        examples.withColumn("value", F.explode(F.array(*keys)))
         .groupBy("value")
         .agg((F.log(rate / (1 - rate)) - overall_log_odds).alias("score"))
     )
@@ -82,9 +82,8 @@ def train(labelled: DataFrame) -> LateArrivalModel:
 
     assembler = VectorAssembler(inputCols=[f"{n}_score" for n in FEATURES], outputCol="features")
     label = F.col("was_late").cast("double").alias("label")
-    scored = _with_scores(cells, scores).select(*assembler.getInputCols(), "count", label)
-    examples = assembler.transform(materialize(scored))
-    fitted = LogisticRegression(weightCol="count", regParam=1 / total, tol=1e-10).fit(examples)
+    scored = _with_scores(examples, scores).select(*assembler.getInputCols(), label)
+    fitted = LogisticRegression(regParam=1 / total, tol=1e-10).fit(assembler.transform(scored))
     # The last digits depend on the order in which the tasks' sums were added.
     weights = tuple(round(float(weight), 6) for weight in fitted.coefficients)
     return LateArrivalModel(scores, round(fitted.intercept, 6), weights)
@@ -94,9 +93,10 @@ def backtest(
     flights: DataFrame, aircrafts: DataFrame, first_year: int = FIRST_PREDICTED_YEAR
 ) -> DataFrame:
     """Train on the years before ``first_year``, and predict every flight from then on."""
-    labelled = labelled_flights(flights, aircrafts)
-    earlier = F.year("flight_day") < first_year
-    predicted = train(labelled.where(earlier)).predict(labelled.where(~earlier))
+    # Real days sort like their text, and a test on the text reaches the scan.
+    is_earlier = F.col("flight_date") < f"{first_year:04}"
+    earlier = labelled_flights(flights.where(is_earlier), aircrafts)
+    predicted = train(earlier).predict(labelled_flights(flights.where(~is_earlier), aircrafts))
     return predicted.select("flight_id", "flight_day", "was_late", "probability")
 
 

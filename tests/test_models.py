@@ -202,7 +202,7 @@ def test_planted_errors_are_flagged_and_plain_delays_are_not(tables_of):
     tables = tables_of(flights=records, aircrafts=[aircraft("N1")] * 2)
     result = score_records(tables.flights, tables.aircrafts)
     scored = rows(result, "flight_id", "measure", "unusual")
-    assert len(scored) == len(records) and scored[-1] == (999, None, False)
+    assert len(scored) == len(records) and scored[-1] == (999, None, None)
     assert {measure: n for n, measure, unusual in scored if unusual} == {
         measure: record["flight_id"] for measure, record in planted.items()
     }
@@ -215,6 +215,16 @@ def test_an_impossible_distance_is_flagged_and_an_oddly_written_one_is_not(table
     assert rows(unusual, "flight_id", "measure", "observed", "usual") == [(2, "miles", -1, 800)]
 
 
+def test_without_peers_only_an_impossible_distance_is_judged(tables_of):
+    tables = tables_of(flights=[flight(1), flight(2, distance="-1"), flight(3, distance="0")])
+    scored = score_records(tables.flights, tables.aircrafts)
+    assert rows(scored, "flight_id", "measure", "usual", "score", "unusual") == [
+        (1, None, None, None, None),
+        (2, "miles", None, 10.0, True),
+        (3, "miles", None, 10.0, True),
+    ]
+
+
 def test_errors_planted_in_ordinary_traffic_stand_out(spark, medium_dir):
     tables, spoiled = Tables(spark, medium_dir), F.col("flight_id") % 100 == 0
     distance = F.when(spoiled, F.concat("distance", F.lit("0"))).otherwise(F.col("distance"))
