@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.fleet import rotations, usage
+from airtally.fleet import missing_tails, rotations, usage
 from airtally.sources.tables import Tables
 
 
@@ -41,3 +41,8 @@ def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def inherited_delay_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each airport's departure delay that late inbound aircraft brought along."""
     return rotations.inherited_delay(Tables(spark, data_dir).flights)
+
+
+def recover_missing_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft of flights filed without a tail, from the gaps in other aircraft's legs."""
+    return missing_tails.recover_tails(Tables(spark, data_dir).flights)

@@ -19,6 +19,9 @@ from airtally.workspace import materialize
 
 HOT_KEY_ROWS = 50_000
 
+# The metadata of an ``is_hot`` column that is true somewhere.
+_ANY_HOT = {"any_hot": True}
+
 
 def mark_hot_keys(rows: DataFrame, key: str, above: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``is_hot``: whether the key has over ``above`` rows. Counting reads only the key."""
@@ -26,7 +29,7 @@ def mark_hot_keys(rows: DataFrame, key: str, above: int = HOT_KEY_ROWS) -> DataF
     if hot.isEmpty():
         return rows.withColumn("is_hot", F.lit(False))
     marked = rows.join(broadcast_if_small(hot), key, "left")
-    return marked.withColumn("is_hot", F.col("is_hot").isNotNull())
+    return marked.withColumn("is_hot", F.col("is_hot").isNotNull()).withMetadata("is_hot", _ANY_HOT)
 
 
 def consecutive_pairs(
@@ -75,4 +78,6 @@ def with_running_totals(
 
 
 def _sliced(rows: DataFrame, slice_of: Column) -> DataFrame:
-    return rows.withColumn("slice", F.when(F.col("is_hot"), slice_of))
+    """Hot rows are read for the window and for the summaries, so they are computed only once."""
+    sliced = rows.withColumn("slice", F.when(F.col("is_hot"), slice_of))
+    return materialize(sliced) if rows.schema["is_hot"].metadata == _ANY_HOT else sliced
