@@ -8,11 +8,12 @@ from airtally.catalog import all_queries
 from airtally.ingest.deliveries import DeliveryLoader
 from airtally.ingest.flight_files import load_flights
 from airtally.operators.filters import DEFAULT_YEAR
-from airtally.plans import runner
+from airtally.plans import editions, runner
 from airtally.session import build_session
 from airtally.sinks.files import write_csv, write_table
 from airtally.sources.csv_files import read_numbered_lines
-from airtally.sources.extracts import DEFAULT_SIZE
+from airtally.sources.extracts import DEFAULT_SIZE, ExtractFolder
+from airtally.workspace import intermediate_tables
 
 # The report options, with the tasks that understand them.
 _REPORT_OPTIONS = {
@@ -21,6 +22,7 @@ _REPORT_OPTIONS = {
     "by_name": (runner.DELAY_TASK,),
     "repeat_models": (runner.AIRCRAFT_TASK,),
     "count_all_countries": (runner.AIRCRAFT_TASK,),
+    "with_counts": (runner.AIRCRAFT_TASK,),
 }
 
 
@@ -50,9 +52,17 @@ def _parser() -> argparse.ArgumentParser:
         "--by-name": "task 2: pool carriers that share a name, and write CSV",
         "--repeat-models": "task 3: list the busiest aircraft whatever their models",
         "--count-all-countries": "task 3: count foreign carriers' flights on shared aircraft",
+        "--with-counts": "task 3: put each listed aircraft's flights after it",
     }.items():
         report.add_argument(flag, action="store_true", help=purpose)
 
+    publish = commands.add_parser("publish", help="clean the flights and write all three reports")
+    publish.set_defaults(run=_publish)
+    publish.add_argument("--input", required=True, help="folder of the CSV files")
+    publish.add_argument("--output-root", required=True, help="folder for edition-<number>/")
+    publish.add_argument("--year", default=DEFAULT_YEAR, help="default %(default)s")
+    publish.add_argument("--size", default=DEFAULT_SIZE, help="flight extract; default %(default)s")
+
     load = commands.add_parser("load", help="load raw flight CSV files into Parquet")
     load.set_defaults(run=_load)
     load.add_argument("--input", required=True, help="folder of the flight CSV files")
@@ -88,13 +98,20 @@ def _report(arguments: argparse.Namespace) -> None:
     print(path)
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    inputs = ExtractFolder(arguments.input)
+    files = inputs.flights(arguments.size), inputs.airlines, inputs.aircrafts
+    print(editions.run(build_session(), *files, arguments.output_root, arguments.year))
+
+
 def _load(arguments: argparse.Namespace) -> None:
     spark, store = build_session(), arguments.store
     if arguments.new_only:
         DeliveryLoader(spark, arguments.input, store).run()
     else:
-        lines = read_numbered_lines(spark, arguments.input)
-        load_flights(lines, f"{store}/flights_by_year", f"{store}/quarantine")
+        with intermediate_tables(spark) as keep:
+            lines = read_numbered_lines(spark, arguments.input, store=keep)
+            load_flights(lines, f"{store}/flights_by_year", f"{store}/quarantine")
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -79,6 +79,11 @@ def popular_aircraft(
     return of_country(ranked_lists(top), country).drop("country")
 
 
+def publish(report: DataFrame, output: str) -> None:
+    """Write ``name<TAB>[list]`` lines in name order, replacing the earlier report."""
+    write_report(report, output, tab_line("airline_name", "aircraft"), ["airline_name"])
+
+
 def run(
     spark: SparkSession,
     flights_csv: str,
@@ -89,8 +94,12 @@ def run(
     k: int = TOP_AIRCRAFT,
     repeat_models: bool = False,
     count_all_countries: bool = False,
+    with_counts: bool = False,
 ) -> DataFrame:
-    """Produce ``name<TAB>[list]`` lines from raw files, in name order, and return their rows."""
+    """Produce the report from raw files, and return its rows.
+
+    ``with_counts`` puts the flights of each entry's tail after it, in parentheses.
+    """
     lists = popular_aircraft(
         scan_csv(spark, flights_csv, TAIL_MASK),
         scan_csv(spark, airlines_csv, AIRLINE_MASK),
@@ -100,6 +109,6 @@ def run(
         repeat_models,
         count_all_countries,
     )
-    report = materialize(as_text(lists))
-    write_report(report, output, tab_line("airline_name", "aircraft"), ["airline_name"])
+    report = materialize(as_text(lists, with_counts))
+    publish(report, output)
     return report

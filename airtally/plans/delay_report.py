@@ -65,6 +65,12 @@ def delay_by_name(
     return avg_delay_by_name(carrier_totals(flights, year, strict), airlines)
 
 
+def publish(report: DataFrame, output: str) -> None:
+    """Write a ``name<TAB>mean`` line per carrier in name order, replacing the earlier report."""
+    line = tab_line("airline_name", "avg_delay_minutes")
+    write_report(report, output, line, ["airline_name", "carrier_code"])
+
+
 def run(
     spark: SparkSession,
     flights_csv: str,
@@ -87,6 +93,5 @@ def run(
         write_csv_report(report, output, ["airline_name"])
     else:
         report = materialize(delay_by_carrier(flights, airlines, year, country, strict))
-        line = tab_line("airline_name", "avg_delay_minutes")
-        write_report(report, output, line, ["airline_name", "carrier_code"])
+        publish(report, output)
     return report

@@ -1,5 +1,7 @@
 """The standing reports, run on the archived raw files, and the exports from the stored tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import product
 
@@ -7,20 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.formatting import aircraft_list
-from airtally.plans import aircraft_report, airport_report, delay_report, exports, runner
+from airtally.plans import aircraft_report, airport_report, delay_report, editions, exports, runner
 from airtally.session import run_together
 from airtally.sinks.files import write_csv, write_table
+from airtally.sources.csv_files import read_numbered_lines
 from airtally.sources.extracts import DEFAULT_SIZE, archived_sizes, unpack_extracts
 from airtally.sources.layouts import AIRCRAFT_FIELDS, AIRLINE_FIELDS, FLIGHT_FIELDS
-from airtally.sources.line_tables import unpacked
+from airtally.sources.line_tables import as_archived, unpack_files, unpack_lines
 from airtally.sources.tables import Tables
-from airtally.workspace import scratch_folder
+from airtally.workspace import intermediate_tables, passing_scratch_folder, scratch_folder
+
+_LAYOUTS = {
+    "flight_lines": FLIGHT_FIELDS,
+    "airline_lines": AIRLINE_FIELDS,
+    "aircraft_lines": AIRCRAFT_FIELDS,
+}
 
 
 def top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three airports with the most departures in the year, from CSV files to text."""
-    flights_csv = unpacked(Tables(spark, data_dir).flight_lines, FLIGHT_FIELDS)
-    return airport_report.run(spark, flights_csv, scratch_folder(spark, "airport-report"))
+    with _unpacked_inputs(Tables(spark, data_dir), "flight_lines") as inputs:
+        return airport_report.run(spark, *inputs, scratch_folder(spark, "airport-report"))
 
 
 def airline_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +61,29 @@ def run_reports_by_task_and_size(spark: SparkSession, data_dir: str) -> DataFram
     """Run every task on every extract and return the lines of the written reports."""
     tables, output_root = Tables(spark, data_dir), scratch_folder(spark, "reports")
     sizes = archived_sizes(tables) or [DEFAULT_SIZE]
-    inputs = unpack_extracts(tables, scratch_folder(spark, "extracts"), sizes)
 
-    def run(task: int, size: str) -> DataFrame:
+    def run(input_root: str, task: int, size: str) -> DataFrame:
         name = f"extract-{sizes.index(size)}"
-        path = runner.run_task(spark, task, inputs.root, output_root, size=size, name=name)
+        path = runner.run_task(spark, task, input_root, output_root, size=size, name=name)
         return runner.read_report(spark, task, path).select(F.lit(size).alias("size_label"), "*")
 
-    runs = (partial(run, task, size) for task, size in product(runner.TASKS, sizes))
-    return reduce(DataFrame.unionByName, run_together(spark, runs))
+    with passing_scratch_folder(spark, "extracts") as extracts:
+        unpack_extracts(tables, extracts, sizes)
+        runs = (partial(run, extracts, *choice) for choice in product(runner.TASKS, sizes))
+        return reduce(DataFrame.unionByName, run_together(spark, runs))
+
+
+def publish_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw flights, publish all three reports together, and account for every line."""
+    tables, root = Tables(spark, data_dir), scratch_folder(spark, "editions")
+    with (
+        _unpacked_inputs(tables, "airline_lines", "aircraft_lines") as listings,
+        passing_scratch_folder(spark, "csv") as flights_csv,
+        intermediate_tables(spark) as store,
+    ):
+        unpack_files(tables.flight_lines, flights_csv, FLIGHT_FIELDS)
+        lines = as_archived(read_numbered_lines(spark, flights_csv, store=store))
+        return editions.read_edition(spark, editions.publish(lines, *listings, root))
 
 
 def aircraft_types_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,17 +120,21 @@ def tail_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delay_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    inputs = _unpack_inputs(Tables(spark, data_dir), with_aircrafts=False)
-    return delay_report.run(spark, *inputs, scratch_folder(spark, "delay-report"), **options)
+    output = scratch_folder(spark, "delay-report")
+    with _unpacked_inputs(Tables(spark, data_dir), "flight_lines", "airline_lines") as inputs:
+        return delay_report.run(spark, *inputs, output, **options)
 
 
 def _aircraft_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    inputs = _unpack_inputs(Tables(spark, data_dir), with_aircrafts=True)
-    return aircraft_report.run(spark, *inputs, scratch_folder(spark, "aircraft-report"), **options)
-
-
-def _unpack_inputs(tables: Tables, with_aircrafts: bool) -> list[str]:
-    archives = [(tables.flight_lines, FLIGHT_FIELDS), (tables.airline_lines, AIRLINE_FIELDS)]
-    if with_aircrafts:
-        archives.append((tables.aircraft_lines, AIRCRAFT_FIELDS))
-    return run_together(tables.spark, (partial(unpacked, *archive) for archive in archives))
+    output = scratch_folder(spark, "aircraft-report")
+    with _unpacked_inputs(Tables(spark, data_dir), *_LAYOUTS) as inputs:
+        return aircraft_report.run(spark, *inputs, output, **options)
+
+
+@contextmanager
+def _unpacked_inputs(tables: Tables, *archives: str) -> Iterator[list[str]]:
+    """These line tables as folders of CSV files, for as long as a report needs them."""
+    with passing_scratch_folder(tables.spark, "csv") as root:
+        files = [(getattr(tables, name), f"{root}/{name}", _LAYOUTS[name]) for name in archives]
+        run_together(tables.spark, (partial(unpack_lines, *file) for file in files))
+        yield [folder for _, folder, _ in files]
