@@ -11,7 +11,8 @@ from airtally.catalog import Query
 
 def sql_spec(query: Query) -> str | None:
     """The query as one statement over the stored tables, or None if SQL cannot state it."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return over_parsed_tables(statement.read_text("utf-8")) if statement.is_file() else None
 

@@ -1,6 +1,10 @@
 """Look at the plan that Spark really ran."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql.classic.dataframe import DataFrame
 
 # The JVM interprets longer methods for ever, which makes a stage several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -20,3 +24,19 @@ def final_plan(result: DataFrame) -> str:
 def explained(result: DataFrame, mode: str) -> str:
     """What ``result.explain(mode)`` prints."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+@contextmanager
+def watching_stored_plans(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show ``inspect`` the plan of every frame that is about to be checkpointed or written."""
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+
+    def watched(store):
+        def method(frame, *arguments):
+            inspect(executed_plan(frame))
+            return store(frame, *arguments)
+
+        return method
+
+    with patch.multiple(DataFrame, checkpoint=watched(checkpoint), write=property(watched(write))):
+        yield

@@ -6,11 +6,15 @@ from importlib.resources import files
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from airtally.catalog import PACKAGES, all_queries
+from airtally.sources.tables import Tables
 from airtally.specs import sql_spec
+from airtally.workspace import materialize, materialize_as_table
 from tests.comparison import assert_matches_sql
-from tests.plans import LONGEST_COMPILED_METHOD, executed_plan, explained
+from tests.plans import LONGEST_COMPILED_METHOD, executed_plan, explained, watching_stored_plans
 
 QUERIES = all_queries()
 FOLDERS = ("small_dir", "odd_dir", "empty_dir")
@@ -22,18 +26,19 @@ def check(spark, name, data_dir):
         assert_matches_sql(result, data_dir, sql)
     else:
         result.collect()
-    assert_plan_scales(result)
-
-
-def assert_plan_scales(result):
-    plan = executed_plan(result)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert "Exchange SinglePartition" not in plan
-    assert len(re.findall(r"FileScan parquet \[[^]]*flight_date#", plan)) <= 1
+    assert_plan_scales(executed_plan(result))
+    assert "Exchange SinglePartition" not in executed_plan(result)
     method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(result, "codegen"))
     assert max(map(int, method_sizes), default=0) <= LONGEST_COMPILED_METHOD
 
 
+def assert_plan_scales(plan):
+    """Holds for the result, and for every frame that is stored on the way to it."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
+    assert "Exchange SinglePartition, ENSURE_REQUIREMENTS" not in plan
+    assert len(re.findall(r"FileScan parquet \[[^]]*flight_date#.*/flights\.parquet", plan)) <= 1
+
+
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """The selected checks, run side by side: on such small tables a job mostly waits."""
@@ -42,7 +47,7 @@ def checks(request, spark):
         for item in request.session.items
         if getattr(item, "function", None) is test_query
     ]
-    with ThreadPoolExecutor(6) as pool:
+    with watching_stored_plans(assert_plan_scales), ThreadPoolExecutor(6) as pool:
         yield {
             (name, folder): pool.submit(check, spark, name, request.getfixturevalue(folder))
             for name, folder in selected
@@ -56,6 +61,22 @@ def test_query(checks, name, folder):
     checks[name, folder].result()
 
 
+@pytest.mark.parametrize("store", [materialize, materialize_as_table])
+@pytest.mark.parametrize(
+    "mistake",
+    [
+        lambda flights: flights.select(F.rank().over(Window.orderBy("flight_id")).alias("place")),
+        lambda flights: flights.mapInArrow(lambda batches: batches, flights.schema),
+        lambda flights: flights.select("origin").crossJoin(flights.select("destination")),
+        lambda flights: flights.union(flights),
+    ],
+    ids=["one task", "python", "all pairs", "two scans"],
+)
+def test_the_plan_check_sees_a_mistake_behind_a_stored_frame(spark, small_dir, store, mistake):
+    with watching_stored_plans(assert_plan_scales), pytest.raises(AssertionError):
+        store(mistake(Tables(spark, small_dir).flights))
+
+
 def test_every_statement_belongs_to_a_query():
     library = Path(str(files("airtally")))
     statements = (path for package in PACKAGES for path in library.glob(f"{package}/sql/*.sql"))

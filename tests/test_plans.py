@@ -6,17 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.catalog import all_queries
-from airtally.fleet import rotations
+from airtally.filesystem import glob
+from airtally.fleet import missing_tails, rotations
 from airtally.ingest.corrections import apply_changes, winning_changes
-from airtally.network.journeys import earliest_arrivals
 from airtally.plans import exports
 from airtally.quality.validation import with_reasons
 from airtally.session import temporary_settings
 from airtally.sources.tables import Tables
 from airtally.specs import sql_spec
-from airtally.workspace import materialize_as_table
+from airtally.workspace import materialize_as_table, shared_folder
 from tests.comparison import assert_matches_sql
-from tests.plans import explained, final_plan
+from tests.plans import executed_plan, explained, final_plan, watching_stored_plans
 
 QUERIES = all_queries()
 
@@ -25,6 +25,10 @@ def scan_details(result, detail):
     return re.findall(rf"^{detail}: (.*)$", explained(result, "formatted"), re.MULTILINE)
 
 
+def flight_scans(*plans):
+    return re.findall(r"FileScan parquet \[[^]]*flight_date#.*", "\n".join(plans))
+
+
 def test_the_report_filters_and_columns_reach_the_parquet_scan(spark, small_dir):
     result = QUERIES["limit_top_n"](spark, small_dir)
     (filters,) = scan_details(result, "PushedFilters")
@@ -79,12 +83,34 @@ def test_a_hot_key_is_split_when_the_other_side_cannot_be_broadcast(
     [
         ("aircraft_turnarounds", rotations.turnarounds),
         ("delay_propagation_chains", rotations.delay_chains),
-        ("earliest_arrival_from_hub", earliest_arrivals),
+        ("recover_missing_tails", missing_tails.recover_tails),
     ],
 )
-def test_splitting_a_hot_tail_or_day_changes_no_result(spark, odd_dir, name, job):
-    sliced = job(Tables(spark, odd_dir).flights, hot_above=200)
-    assert_matches_sql(sliced, odd_dir, sql_spec(QUERIES[name]))
+def test_splitting_a_hot_tail_changes_no_result_and_adds_no_scan(spark, odd_dir, name, job):
+    def scans(hot_above):
+        plans = []
+        with watching_stored_plans(plans.append):
+            result = job(Tables(spark, odd_dir).flights, hot_above=hot_above)
+        assert_matches_sql(result, odd_dir, sql_spec(QUERIES[name]))
+        return len(flight_scans(*plans, executed_plan(result)))
+
+    assert scans(hot_above=200) == scans(hot_above=10**9) > 0
+
+
+def test_training_and_prediction_each_scan_only_their_years(spark, small_dir):
+    plans = []
+    with watching_stored_plans(plans.append):
+        predicted = QUERIES["predict_late_arrival"](spark, small_dir)
+    training, prediction = flight_scans(*plans, executed_plan(predicted))
+    assert "LessThan(flight_date,1995)" in training
+    assert "GreaterThanOrEqual(flight_date,1995)" in prediction
+
+
+@pytest.mark.parametrize("name", ["top_airports", "shortest_route_miles", "publish_clean_reports"])
+def test_a_job_removes_its_intermediate_files(spark, small_dir, name):
+    assert QUERIES[name](spark, small_dir).collect()
+    assert glob(spark, f"{shared_folder(spark)}/intermediate-*") == []
+    assert glob(spark, f"{shared_folder(spark)}/csv-*/{{flight_lines,file_name=*}}") == []
 
 
 @pytest.mark.parametrize(
