@@ -4,6 +4,9 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 the last return rows of their input unchanged.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.llm import packing, quality, simhash, toxicity
@@ -16,6 +19,8 @@ from airtally.llm.corpus import (
     tokenizer_path,
 )
 from airtally.llm.tokenizer import TokenizerFile
+from airtally.session import build_session
+from airtally.sinks.files import write_table
 from airtally.workspace import intermediate_tables, materialize_as_table
 
 
@@ -58,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize_as_table(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the sequences")
+    arguments = parser.parse_args(argv)
+    write_table(packing.sequences(run(build_session(), arguments.corpus)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
