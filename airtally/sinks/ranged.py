@@ -4,6 +4,7 @@ A version writes new folders for the ranges that it changes, and then a list of
 currently lies. Until that list is complete, readers see the version before.
 """
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ class RangeTable:
         self.schema = schema
         self.key = key
         self.rows_per_range = rows_per_range
-        self.lists = VersionedTable(spark, f"{path}/ranges", "lowest double, written_in bigint")
+        self.lists = VersionedTable(spark, f"{path}/ranges", "lowest double, folder string")
 
     def create(self, rows: DataFrame, version: int, like: DataFrame) -> None:
         """Write the first version, in ranges that would divide the stored table ``like`` evenly."""
@@ -61,12 +62,12 @@ class RangeTable:
 
 @dataclass(frozen=True)
 class RangeVersion:
-    """Each range's ``lowest`` id, and the version that it was ``written_in``; None if empty."""
+    """Each range's ``lowest`` id, and the ``folder`` of its last writing; None if it is empty."""
 
     table: RangeTable
     version: int
     lowest: Sequence[float]
-    written_in: Sequence[int | None]
+    folder: Sequence[str | None]
 
     def ranges_of(self, rows: DataFrame) -> list[int]:
         """The numbers of the ranges in which the rows' ids lie."""
@@ -75,24 +76,23 @@ class RangeVersion:
     def read(self, ranges: Collection[int] | None = None) -> DataFrame:
         """The rows of these ranges, or of all. The other ranges' files are not even listed."""
         numbers = range(len(self.lowest)) if ranges is None else ranges
-        folders = [
-            f"{escape_glob(self._folder(self.written_in[number]))}/range={number}"
+        paths = [
+            escape_glob(f"{self.table.path}/{self.folder[number]}/range={number}")
             for number in numbers
-            if self.written_in[number] is not None
+            if self.folder[number]
         ]
-        return self.table.spark.read.schema(self.table.schema).parquet(*folders)
+        return self.table.spark.read.schema(self.table.schema).parquet(*paths)
 
     def replace(self, ranges: Collection[int], rows: DataFrame, version: int) -> None:
         """Commit a later version in which these ranges hold ``rows`` and the others stay."""
-        ranged, folder = self._ranged(rows), self._folder(version)
+        ranged, name = self._ranged(rows), f"rows-{version}-{uuid.uuid4().hex}"
         if len(ranges) > 1:
             ranged = ranged.hint("rebalance", "range")
-        writer = ranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("range").parquet(folder)
-        written = glob(self.table.spark, f"{escape_glob(folder)}/range=*")
-        places = dict(enumerate(self.written_in)) | dict.fromkeys(ranges)
-        places |= {int(path.rpartition("=")[2]): version for path in written}
-        listing = {"lowest": self.lowest, "written_in": pa.array(places.values(), pa.int64())}
+        ranged.write.partitionBy("range").parquet(f"{self.table.path}/{name}")
+        written = glob(self.table.spark, f"{escape_glob(self.table.path)}/{name}/range=*")
+        folders = dict(enumerate(self.folder)) | dict.fromkeys(ranges)
+        folders |= {int(path.rpartition("=")[2]): name for path in written}
+        listing = {"lowest": self.lowest, "folder": pa.array(folders.values(), pa.string())}
         listed = self.table.spark.createDataFrame(pa.table(listing)).coalesce(1)
         self.table.lists.write(listed, version)
 
@@ -102,6 +102,3 @@ class RangeVersion:
         edges = [*self.lowest, float("inf")]
         numbered = Bucketizer(splits=edges, inputCol=self.table.key, outputCol="range")
         return numbered.transform(rows).withColumn("range", F.col("range").cast("int"))
-
-    def _folder(self, version: int) -> str:
-        return f"{self.table.path}/rows-{version}"

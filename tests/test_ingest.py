@@ -122,7 +122,7 @@ def test_the_summary_does_not_depend_on_the_order_of_batches(spark, odd_dir, tmp
 
 def only_first_and_last_range(table, work):
     """Run ``work`` while the other ranges' files are unreadable, and check what it rewrote."""
-    ranges = sorted(table.glob("rows-0/range=*"))
+    ranges = sorted(table.glob("rows-0-*/range=*"))
     assert len(ranges) == 5
     hidden = {file: file.read_bytes() for folder in ranges[1:-1] for file in folder.glob("part-*")}
     for file in hidden:
@@ -130,7 +130,7 @@ def only_first_and_last_range(table, work):
     work()
     for file, content in hidden.items():
         file.write_bytes(content)
-    assert sorted(path.name for path in table.glob("rows-1/range=*")) == ["range=0", "range=4"]
+    assert sorted(path.name for path in table.glob("rows-1-*/range=*")) == ["range=0", "range=4"]
 
 
 @pytest.fixture
