@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.text import filled
 from airtally.operators.aggregates import avg_delay_minutes, delay_totals, sums
+from airtally.operators.broadcasts import LIMIT_SETTING, fits_broadcast
 from airtally.operators.parsing import timed
 from airtally.workspace import materialize
 
@@ -55,6 +56,8 @@ def _with_prediction(effects: DataFrame, examples: DataFrame) -> DataFrame:
     term_count = effects.count()
     if term_count == 0:
         return effects.withColumn("prediction", F.lit(0.0))
+    if not fits_broadcast(effects.select("term")):
+        raise ValueError(f"every task needs all carrier and airport codes; raise {LIMIT_SETTING}")
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=term_count)
     encode = encoder.fit(effects).transform
     regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=10_000, tol=1e-15)

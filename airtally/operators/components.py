@@ -8,6 +8,7 @@ rows do not weigh on it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,15 +20,23 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """Give every end of the undirected (``node``, ``neighbour``) links its lowest connected node.
 
     Returns the ``scope`` columns, ``node`` and ``component``. Each value of the scope has a graph
-    of its own. Links from a node to itself are ignored.
+    of its own, which is set aside as soon as it is finished. Links from a node to itself are
+    ignored.
     """
     node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
     links = links.where(node != neighbour).select(*scope, node, neighbour).distinct()
+    finished = []
     while True:
         around = materialize(_neighbourhoods(links, scope))
         # In a finished star, a node with a lower neighbour has no other.
-        if around.where((lowest < node) & (neighbour != lowest)).isEmpty():
-            return around.select(*scope, node, lowest.alias("component")).distinct()
+        unfinished = around.where((lowest < node) & (neighbour != lowest))
+        if unfinished.isEmpty():
+            stars = reduce(DataFrame.unionByName, finished, around)
+            return stars.select(*scope, node, lowest.alias("component")).distinct()
+        if scope:
+            graphs = unfinished.select(*scope).distinct()
+            finished.append(around.join(graphs, list(scope), "left_anti"))
+            around = around.join(graphs, list(scope), "left_semi")
         links = _small_star(_large_star(around, scope), scope)
 
 
