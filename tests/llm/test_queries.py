@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import inspect
+import re
 import zlib
 from functools import partial
 from itertools import accumulate
@@ -18,6 +19,7 @@ from airtally.session import run_together
 from airtally.workspace import materialize_as_table
 from tests.builders import rows
 from tests.llm import brute_force
+from tests.plans import watching_stored_plans
 
 QUERIES = {
     name: query
@@ -34,8 +36,14 @@ def run_all(spark, data_dir):
 
 
 @pytest.fixture(scope="module")
-def results(spark, medium_dir):
-    return run_all(spark, medium_dir)
+def plans():
+    return []
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_dir, plans):
+    with watching_stored_plans(plans.append):
+        return run_all(spark, medium_dir)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +68,14 @@ def test_empty_tables_give_empty_results_of_the_same_shape(spark, medium_dir, re
         assert (result.dtypes, result.count()) == (results[name].dtypes, 0), name
 
 
+def test_no_step_pairs_all_rows_or_runs_python_row_by_row(results, plans):
+    assert len(plans) > len(results)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+    # The one step in a single task adds up a row for each task that wrote token shards.
+    (single,) = (plan for plan in plans if "SinglePartition, ENSURE_REQUIREMENTS" in plan)
+    assert "partial_sum(n_tokens" in single
+
+
 def test_token_shards(results, texts):
     contents = list(map(brute_force.document_bytes, texts.values()))
     sizes = [len(content) // 4 for content in contents]
