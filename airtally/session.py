@@ -9,7 +9,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -67,8 +66,8 @@ def scan_with_settings(
     defined in a copy of the session, and handed back to the original by a union with no rows.
     """
     rows = scan(_session_like(spark, frozenset({**spark.conf.getAll, **settings}.items())).read)
-    nothing = (F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes)
-    return spark.range(0).select(*nothing).limit(0).union(rows)
+    nothing = ", ".join(f"NULL AS `{name}`" for name in rows.columns)
+    return spark.sql(f"SELECT {nothing} LIMIT 0").union(rows)
 
 
 @lru_cache(maxsize=4)
