@@ -196,9 +196,18 @@ def _in_repeated_windows(words: pa.Array, owners: np.ndarray) -> np.ndarray:
     """Which words lie in a window of three that their text has more than once."""
     codes, vocabulary = codes_of(words)
     size, starts = len(vocabulary), np.flatnonzero(owners[:-2] == owners[2:])
-    openings, _ = codes_of((owners[starts] * size + codes[starts]) * size + codes[starts + 1])
-    windows, _ = codes_of(openings * size + codes[starts + 2])
-    starts = starts[np.bincount(windows)[windows] > 1]
+    again, openings = _recurring((owners[starts] * size + codes[starts]) * size + codes[starts + 1])
+    starts = starts[again]
+    starts = starts[_recurring(openings * size + codes[starts + 2])[0]]
     repeated = np.zeros(len(words), bool)
     repeated[starts[:, None] + np.arange(3)] = True
     return repeated
+
+
+def _recurring(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the keys that occur more than once, and a small number for each such key."""
+    ordered = np.sort(keys)
+    twice = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
+    numbers = np.searchsorted(twice, keys)
+    positions = np.flatnonzero(np.append(twice, -1)[numbers] == keys)
+    return positions, numbers[positions]
