@@ -9,7 +9,6 @@ import base64
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 
 import duckdb
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from airtally.llm.arrays import as_lists, bytes_of, codes_of, gather, offsets_of, slices
 from airtally.llm.tasks import Batches, Columns, map_batches, sliced, texts_of
 from airtally.llm.word_cache import WordCache
+from airtally.llm.worker_state import kept
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, others, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,7 +78,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     def compute(batches: Batches) -> Iterator[Columns]:
         for batch in sliced(batches, _TEXT_BYTES_PER_STEP):
-            yield batch["doc_id"], _codec(ranks).encode(batch["text"])
+            yield batch["doc_id"], kept(Codec, ranks).encode(batch["text"])
 
     return map_batches(texts_of(docs), compute, "doc_id long, ids array<int>")
 
@@ -91,7 +91,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     def compute(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["doc_id"], _codec(ranks).decode(batch["ids"])
+            yield batch["doc_id"], kept(Codec, ranks).decode(batch["ids"])
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return map_batches(rows, compute, "doc_id long, decoded binary")
@@ -102,8 +102,8 @@ def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     def compute(batches: Batches) -> Iterator[Columns]:
         for batch in sliced(batches, _TEXT_BYTES_PER_STEP):
-            ids = _codec(ranks).encode(batch["text"])
-            yield batch["doc_id"], ids, _codec(ranks).decode(ids)
+            ids = kept(Codec, ranks).encode(batch["text"])
+            yield batch["doc_id"], ids, kept(Codec, ranks).decode(ids)
 
     return map_batches(texts_of(docs), compute, "doc_id long, ids array<int>, decoded binary")
 
@@ -206,9 +206,3 @@ class Codec:
                 offer(previous[start])
                 offer(start)
         return [self._ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
-
-
-@lru_cache(maxsize=1)
-def _codec(ranks: Ranks) -> Codec:
-    """Built once by each Python worker."""
-    return Codec(ranks)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -17,8 +18,10 @@ from pyspark.sql.types import StructType
 
 from airtally.filesystem import write_bytes
 from airtally.llm.arrays import SLICE_BYTES, text_slices
+from airtally.llm.worker_state import enter_step
 from airtally.workspace import scratch_folder
 
+T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 # One array or list for each field of a schema.
 Columns = Sequence
@@ -64,16 +67,16 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterator[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Stream each partition through ``compute``, which yields the columns of ``schema``."""
-    build = _batch_builder(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(build, compute(batches)), schema)
+    build, step = _batch_builder(rows.sparkSession, schema), as_step(rows.sparkSession, compute)
+    return rows.mapInArrow(lambda batches: map(build, step(batches)), schema)
 
 
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Hand each group, whose size the caller has bounded, to ``compute`` as one table."""
-    build = _batch_builder(rows.sparkSession, schema)
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(build(compute(group))), schema)
+    build, step = _batch_builder(rows.sparkSession, schema), as_step(rows.sparkSession, compute)
+    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(build(step(group))), schema)
 
 
 def map_group_pairs(
@@ -84,12 +87,24 @@ def map_group_pairs(
     schema: str,
 ) -> DataFrame:
     """Like ``map_groups``, with the rows of two tables for each key. One side may have none."""
-    build = _batch_builder(left.sparkSession, schema)
+    build, step = _batch_builder(left.sparkSession, schema), as_step(left.sparkSession, compute)
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    return pairs.applyInArrow(lambda first, second: pa.table(build(compute(first, second))), schema)
+    return pairs.applyInArrow(lambda first, second: pa.table(build(step(first, second))), schema)
 
 
-def supply_library(spark: SparkSession) -> None:
+def as_step(spark: SparkSession, compute: Callable[..., T]) -> Callable[..., T]:
+    """Prepare ``compute`` for the executors, where it starts without an earlier step's state."""
+    _supply_library(spark)
+    name = uuid.uuid4()
+
+    def step(*arguments) -> T:
+        enter_step(name)
+        return compute(*arguments)
+
+    return step
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once for each application.
 
     A library that was imported from an archive came with ``--py-files`` and is there already.
@@ -110,7 +125,6 @@ def supply_library(spark: SparkSession) -> None:
 def _batch_builder(
     spark: SparkSession, schema: str | StructType
 ) -> Callable[[Columns], pa.RecordBatch]:
-    supply_library(spark)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(fields, prefers_large_types=large)

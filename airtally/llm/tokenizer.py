@@ -5,7 +5,7 @@ import json
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 from importlib.metadata import version
 from itertools import chain
 from pathlib import Path
@@ -18,6 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from airtally.llm.arrays import as_binaries, bytes_of, offsets_of
 from airtally.llm.word_cache import BLANKS, PUNCTUATION, Encoder, WordCache, word_offsets
+from airtally.llm.worker_state import kept
 
 # The steps of the word tokenizers that drop all white space, as their files state them.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -65,15 +66,14 @@ class TokenizerFile:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids and offsets: whole, unpadded, and with no id added but ``end_id``."""
-        ids, offsets = _encoder(self)(texts)
+        ids, offsets = kept(_load, self)(texts)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-@lru_cache(maxsize=1)
-def _encoder(file: TokenizerFile) -> Encoder:
-    """Loaded once by each Python worker, whose later tasks profit from the words it has seen."""
+def _load(file: TokenizerFile) -> Encoder:
+    """The library's encoder, behind a word cache if that is known to leave its ids as they are."""
     if file.library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=file.content)
         return lambda texts: _flatten(processor.encode(texts.to_pylist(), num_threads=1))

@@ -22,7 +22,7 @@ from airtally.llm.arrays import (
 )
 from airtally.llm.ftrl import Ftrl, sigmoid
 from airtally.llm.skew import bucket
-from airtally.llm.tasks import Columns, map_groups, supply_library, texts_of, whole_text
+from airtally.llm.tasks import Columns, as_step, map_groups, sliced, texts_of, whole_text
 from airtally.workspace import intermediate_tables
 
 # Features are hashed to this many bits, which bounds a model to 32 MiB before L1 thins it out.
@@ -104,32 +104,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    supply_library(spark)
     shared = spark.sparkContext.broadcast(model)
+    score = as_step(spark, lambda texts: shared.value.score(texts))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts))
+        return pa.array(score(texts))
 
     return toxicity(whole_text())
 
 
 def _fit(learner: Ftrl, examples: pa.Table) -> Columns:
-    order = pc.sort_indices(examples, [("doc_id", "ascending"), ("text", "ascending")])
-    texts, labels = examples["text"].take(order).combine_chunks(), examples["toxic"].take(order)
-    labels, lists = labels.to_numpy(), []
-    seen = np.zeros((2, 1 << FEATURE_BITS), np.int32)
-    for part in text_slices(texts):
-        features, owners = _features(texts[part])
+    labels, lists = examples["toxic"].to_numpy(), []
+    for batch in sliced(examples.to_batches()):
+        features, owners = _features(batch["text"])
         lists += np.split(features.astype(np.int32), offsets_of(np.bincount(owners))[1:-1])
+    seen = np.zeros((2, 1 << FEATURE_BITS), np.min_scalar_type(len(labels)))
     for features, label in zip(lists, labels):
         seen[label, features] += 1
 
     useful, values = _evidence(seen)
     numbers = np.full(1 << FEATURE_BITS, -1, np.int32)
     numbers[useful] = np.arange(len(useful))
-    lists = [numbered[numbered >= 0] for numbered in map(numbers.take, lists)]
-    weights = learner.fit(lists, labels, values) * values
+    order = pc.sort_indices(examples, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    renumbered = (numbers.take(lists[example]) for example in order)
+    lists = [features[features >= 0] for features in renumbered]
+    weights = learner.fit(lists, labels[order], values) * values
     return useful[weights != 0], weights[weights != 0]
 
 
