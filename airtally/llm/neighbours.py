@@ -49,7 +49,7 @@ def write_index(
 
 
 def search(
-    queries: DataFrame, folder: str, k: int = 20, block_size: int = 1024, exact: bool = False
+    queries: DataFrame, folder: str, k: int = 20, block_size: int = 16_384, exact: bool = False
 ) -> DataFrame:
     """Each query's ``k`` best found, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
@@ -59,21 +59,21 @@ def search(
     """
     index = queries.sparkSession.read.schema(_INDEX_SCHEMA).parquet(escape_glob(folder))
     segments = 1 + (index.agg(F.max("segment")).first()[0] or 0)
-    blocks = 1 + queries.count() // block_size
-    task = (F.col("block").cast("long") * segments + F.col("segment")).alias("task")
+    # Every block costs a copy of the index, so there are only as many as memory and cores ask.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1 + queries.count() // block_size, -(-cores // segments))
+    task = F.col("block").cast("long") * segments + F.col("segment")
+    tasks = min(segments * blocks, 64 * cores)
+
+    # Few bytes mean much work here, so the tasks are dealt by number and not merged by size.
+    def dealt(side: DataFrame) -> DataFrame:
+        return side.withColumn("task", (task % tasks).cast("int")).repartitionById(tasks, "task")
+
     asked = _usable(queries).withColumn("block", bucket(blocks, "vec_id"))
-    asked = asked.withColumn("segment", _each_below(segments))
-    index = index.withColumn("block", _each_below(blocks))
-
-    # Few bytes mean much work here, so the tasks must not be merged by their size.
-    tasks = min(segments * blocks, 64 * queries.sparkSession.sparkContext.defaultParallelism)
-    found = map_group_pairs(
-        asked.select(task, "dimensions", "vec_id", "embedding").repartition(tasks, "task"),
-        index.select(task, "dimensions", "forest").repartition(tasks, "task"),
-        ["task"],
-        partial(_search_segment, k, exact),
-        _FOUND_SCHEMA,
-    )
+    asked = dealt(asked.withColumn("segment", _each_below(segments)))
+    index = dealt(index.withColumn("block", _each_below(blocks)))
+    compute = partial(_search_segment, k, exact)
+    found = map_group_pairs(asked, index, ["task", "block", "segment"], compute, _FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
