@@ -25,6 +25,17 @@ def holds_data(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and len(file_system.listStatus(path)) > 0
 
 
+def size_up_to(spark: SparkSession, pattern: str, enough: int) -> int:
+    """The bytes in the files and folders that match, which are not counted beyond ``enough``."""
+    file_system, path = _resolve(spark, pattern)
+    size = 0
+    for match in file_system.globStatus(path) or []:
+        size += file_system.getContentSummary(match.getPath()).getLength()
+        if size >= enough:
+            return enough
+    return size
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """``location`` from the root of its file system, without scheme or host."""
     file_system, path = _resolve(spark, location)

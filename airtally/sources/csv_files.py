@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtally.filesystem import size_up_to
 from airtally.functions.text import percent_decoded
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.ordering import index_in_partition
@@ -22,16 +23,27 @@ from airtally.session import scan_with_settings
 from airtally.sources.layouts import ColumnMask
 from airtally.workspace import Store, materialize, materialize_as_table
 
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 << 20, 128 << 20
 
-def scan_csv(spark: SparkSession, path: str, mask: ColumnMask, containing: str = "") -> DataFrame:
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    mask: ColumnMask,
+    containing: str = "",
+    split_bytes: int | None = None,
+) -> DataFrame:
     """The masked fields, as text, of a CSV file, a folder of them or a glob.
 
-    Lines without the text ``containing`` are passed over before the cost of splitting them.
+    Lines without the text ``containing`` are passed over before the cost of splitting them. A task
+    reads ``split_bytes`` of one file, by default 4 to 128 MiB, so that every core has work.
     """
     # If opening a file costs as much as a whole task may read, no task is given two splits. A
     # header is then the first row of a task whose split starts its file.
+    split_bytes = str(split_bytes or _split_bytes(spark, path))
     one_split_per_task = {
-        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes,
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
     }
     is_header = (F.col("_metadata.file_block_start") == 0) & (index_in_partition() == 0)
@@ -118,6 +130,13 @@ def read_numbered_lines(
     )
 
 
+def _split_bytes(spark: SparkSession, path: str) -> int:
+    """A core's share of the files, rounded to a power of two so that scans share their settings."""
+    cores = spark.sparkContext.defaultParallelism
+    share = max(size_up_to(spark, path, cores * _LARGEST_SPLIT) // cores, _SMALLEST_SPLIT)
+    return 1 << (share - 1).bit_length()
+
+
 def _line_text() -> Column:
     """A text file's ``value`` without the carriage return of a Windows line end."""
     line = F.col("value")

@@ -59,10 +59,9 @@ def test_a_blank_first_line_costs_the_airport_report_no_flight(spark, tmp_path):
 
 def test_a_file_read_by_many_tasks_loses_only_its_first_line(spark, tmp_path):
     (tmp_path / "file.csv").write_text("".join(f"{n},x,{n}\n" for n in range(500)))
-    with temporary_settings(spark, TINY_SPLITS):
-        scanned = scan_csv(spark, str(tmp_path), FIRST_AND_THIRD)
-        assert scanned.rdd.getNumPartitions() > 4
-        assert sorted(int(row.a) for row in scanned.collect()) == list(range(1, 500))
+    scanned = scan_csv(spark, str(tmp_path), FIRST_AND_THIRD, split_bytes=700)
+    assert scanned.rdd.getNumPartitions() > 4
+    assert sorted(int(row.a) for row in scanned.collect()) == list(range(1, 500))
 
 
 def test_lines_are_numbered_through_all_splits_of_their_file(spark, tmp_path):
