@@ -8,13 +8,14 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import as_binaries, offsets_of
 from airtally.llm.skew import bucket
-from airtally.llm.tasks import Batches, Columns, map_batches, sliced, texts_of
-from airtally.llm.tokenizer import TokenizerFile
+from airtally.llm.tasks import Batches, Columns, as_step, map_batches, sliced, texts_of
+from airtally.llm.tokenizer import BYTES_PER_CALL, TokenizerFile
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -79,8 +80,16 @@ def pack_documents(
         .repartitionById(packers, "packer")
         .sortWithinPartitions("packer", F.desc("length"), "doc_id", "piece", "ids")
     )
-    schema = f"{_PIECE_SCHEMA}, sequence_id long, offset long"
-    return map_batches(dealt, partial(_place, capacity, packers), schema)
+    place = as_step(docs.sparkSession, partial(_place, capacity, packers))
+
+    # Only the lengths go to Python. A place depends on the rows before it, so the optimizer must
+    # keep the order and move no filter below it, which is what "non-deterministic" tells it.
+    @F.arrow_udf("sequence_id long, offset long")
+    def places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return place(batches)
+
+    placed = dealt.withColumn("place", places.asNondeterministic()("packer", "length"))
+    return placed.select(*pieces.columns, "place.*")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -97,7 +106,7 @@ def sequences(pieces: DataFrame) -> DataFrame:
 def _cut(
     tokenizer: TokenizerFile, end_id: int, capacity: int, batches: Batches
 ) -> Iterator[Columns]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, BYTES_PER_CALL):
         ids, offsets = tokenizer.encode(batch["text"], end_id)
         sizes = np.diff(offsets)
         counts = -(-sizes // capacity)
@@ -109,14 +118,16 @@ def _cut(
         yield batch["doc_id"].take(owners), numbers, stops - lengths, lengths, contents
 
 
-def _place(capacity: int, packers: int, batches: Batches) -> Iterator[Columns]:
+def _place(
+    capacity: int, packers: int, batches: Iterator[tuple[pa.Array, pa.Array]]
+) -> Iterator[pa.Array]:
     current, packer = None, None
-    for batch in batches:
+    for numbers, lengths in batches:
         sequence_ids, offsets = [], []
-        for number, length in zip(batch["packer"].to_pylist(), batch["length"].to_pylist()):
+        for number, length in zip(numbers.to_pylist(), lengths.to_pylist()):
             if number != current:
                 current, packer = number, SumOfSquaresPacker(capacity)
             sequence, offset = packer.place(length)
             sequence_ids.append(sequence * packers + number)
             offsets.append(offset)
-        yield *batch.drop_columns("packer").columns, sequence_ids, offsets
+        yield pa.StructArray.from_arrays([sequence_ids, offsets], ["sequence_id", "offset"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.filesystem import escape_glob, holds_data
 from airtally.llm.skew import look_up
 from airtally.llm.tasks import Batches, Columns, map_batches, sliced, whole_text
-from airtally.llm.tokenizer import TokenizerFile
+from airtally.llm.tokenizer import BYTES_PER_CALL, TokenizerFile
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.workspace import intermediate_tables, materialize_as_table
 
@@ -76,7 +76,7 @@ class TokenCountCache:
         tokenizer = self._tokenizer
 
         def compute(batches: Batches) -> Iterator[Columns]:
-            for batch in sliced(batches):
+            for batch in sliced(batches, BYTES_PER_CALL):
                 yield batch["digest"], np.diff(tokenizer.encode(batch["text"])[1])
 
         return map_batches(misses.select("digest", "text"), compute, _CACHE_SCHEMA).distinct()

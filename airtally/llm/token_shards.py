@@ -26,7 +26,7 @@ from airtally.llm.arrays import as_binaries, offsets_of
 from airtally.llm.grammar import Grammar
 from airtally.llm.skew import block_starts
 from airtally.llm.tasks import LARGE_ROWS, Batches, Columns, map_batches, sliced, texts_of
-from airtally.llm.tokenizer import TokenizerFile
+from airtally.llm.tokenizer import BYTES_PER_CALL, TokenizerFile
 from airtally.operators.broadcasts import broadcast_if_small
 
 _GRAMMAR_FIELDS = [field.name for field in fields(Grammar)]
@@ -85,7 +85,7 @@ def _compress_part(
     tokenizer: TokenizerFile, end_id: int, shard_tokens: int, batches: Batches
 ) -> Iterator[Columns]:
     doc_ids, documents, start, stop = [], [], 0, 0
-    for batch in sliced(batches):
+    for batch in sliced(batches, BYTES_PER_CALL):
         ids, offsets = tokenizer.encode(batch["text"], end_id)
         for doc_id, document in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
             doc_ids.append(doc_id)

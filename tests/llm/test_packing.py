@@ -47,7 +47,8 @@ def test_every_id_is_packed_once_and_only_long_documents_are_cut(odd_docs, token
 
     pieces = pack(odd_docs)
     assert rows(pieces.drop("sequence_id", "offset")) == nulls_first(expected)
-    assert rows(pack(odd_docs.repartition(5))) == rows(pieces)
+    assert rows(pack(odd_docs.repartition(5))) == (everything := rows(pieces))
+    assert rows(pieces.where("length < 9")) == [row for row in everything if row[3] < 9]
 
     joined = []
     for number, placed in groupby(rows(pieces, "sequence_id", "offset", "ids"), lambda r: r[0]):
