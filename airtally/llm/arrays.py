@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+# Working on a slice of text takes some tens of times its size in memory.
+SLICE_BYTES = 512 << 10
 SLICE_ROWS = 1 << 13
 
 # The golden ratio as a 64-bit odd number, and the five primes of XXH64.

@@ -173,7 +173,7 @@ def _grams(batch: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, ...]
 
 
 def _count(order: int, batches: Batches) -> Iterator[Columns]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, _GRAMS_PER_STEP):
         for language, grams, _ in _grams(batch, order):
             grams.sort()
             runs = run_offsets(grams)

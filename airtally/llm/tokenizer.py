@@ -34,9 +34,6 @@ _WORD_NORMALIZERS = (
     {"type": "Lowercase"},
 )
 
-# Encoding needs about twenty times the memory of its text, and is no faster on more than this.
-BYTES_PER_CALL = 512 << 10
-
 _TEXTS_PER_CALL = 512
 _WORDS_PER_PHRASE = 32
 

@@ -39,6 +39,7 @@ MIN_LOG_LIKELIHOOD_RATIO = 5.0
 
 # A learner holds its texts, and features of about three times their size.
 _BYTES_PER_LEARNER = 24 << 20
+_FEATURES_PER_STEP = 1 << 18
 _WEIGHT_SCHEMA = "feature int, weight double"
 
 
@@ -140,13 +141,16 @@ def _evidence(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     more the more it keeps to toxic texts, and nothing if chance explains that. As no feature
     speaks for a text, padding an insult with harmless words does not hide it.
     """
-    features = np.flatnonzero(seen[1, BIAS + 1 :]) + BIAS + 1
-    clean, toxic = seen[:, features]
-    usual, share = (seen[1].sum() + 1) / (seen.sum() + 2), toxic / (clean + toxic)
-    log_ratio = toxic * np.log(share / usual) + clean * np.log((1 - share + 1e-12) / (1 - usual))
-    telling = (share > usual) & (log_ratio >= MIN_LOG_LIKELIHOOD_RATIO)
-    excess = ((toxic + usual) / (clean + toxic + 1) - usual) / (1 - usual)
-    return np.append(BIAS, features[telling]), np.append(1.0, excess[telling] ** 2)
+    usual, found = (seen[1].sum() + 1) / (seen.sum() + 2), [([BIAS], [1.0])]
+    for start in range(BIAS + 1, seen.shape[1], _FEATURES_PER_STEP):
+        features = start + np.flatnonzero(seen[1, start : start + _FEATURES_PER_STEP])
+        clean, toxic = seen[:, features].astype(float)
+        share = toxic / (clean + toxic)
+        ratio = toxic * np.log(share / usual) + clean * np.log((1 - share + 1e-12) / (1 - usual))
+        telling = (share > usual) & (ratio >= MIN_LOG_LIKELIHOOD_RATIO)
+        excess = ((toxic + usual) / (clean + toxic + 1) - usual) / (1 - usual)
+        found.append((features[telling], excess[telling] ** 2))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
