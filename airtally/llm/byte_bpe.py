@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import as_lists, bytes_of, codes_of, gather, offsets_of, slices
-from airtally.llm.tasks import Batches, Columns, map_batches, sliced, texts_of
+from airtally.llm.tasks import BATCH_BYTES, Batches, Columns, map_batches, sliced, texts_of
 from airtally.llm.word_cache import WordCache
 from airtally.llm.worker_state import kept
 
@@ -57,7 +57,8 @@ FROM tokens JOIN vocabulary USING (token) GROUP BY document
 # square of the word's length. Longer words are contracted by the same rule with a heap.
 LONGEST_SQL_WORD = 256
 
-_TEXT_BYTES_PER_STEP = 4 << 20
+# A batch ends with the text that crosses its limit, which should not cost a query of its own.
+_TEXT_BYTES_PER_STEP = BATCH_BYTES + (256 << 10)
 _ROWS_PER_QUERY = 400_000
 
 

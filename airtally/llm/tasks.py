@@ -34,6 +34,9 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": 1,
 }
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supply_lock = Lock()
@@ -95,6 +98,7 @@ def map_group_pairs(
 def as_step(spark: SparkSession, compute: Callable[..., T]) -> Callable[..., T]:
     """Prepare ``compute`` for the executors, where it starts without an earlier step's state."""
     _supply_library(spark)
+    _bound_batches(spark)
     name = uuid.uuid4()
 
     def step(*arguments) -> T:
@@ -104,6 +108,16 @@ def as_step(spark: SparkSession, compute: Callable[..., T]) -> Callable[..., T]:
     return step
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches, unless it has been given a limit of its own.
+
+    Spark's usual 10,000 rows are tens of megabytes of documents, and every task holds several
+    copies of a batch outside the JVM's heap. The setting is read when a query runs, so it stays.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once for each application.
 
