@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm import kneser_ney
+from airtally.llm import families, kneser_ney
 from airtally.llm.arrays import bytes_of, codes_of, distinct, split_words
 from airtally.llm.kneser_ney import UNIFORM_BITS, KneserNeyModel, language_texts
 from airtally.llm.skew import look_up
@@ -29,6 +29,7 @@ _MEASURED_SCHEMA = ", ".join(
         "row struct<id: long, content: long>",
         "saved_longest double, saved_shorter double, missed array<long>",
         *(f"{name} long" for name in ("language", "n_bytes", "n_spoken", *COUNTS)),
+        families.SIGNATURE_SCHEMA,
     ]
 )
 
@@ -66,7 +67,7 @@ def judge_quality(
       different neighbours and not occurrences, so a text does not become predictable to them just
       because it is much copied;
     - ``upper_band`` for the first and ``lower_band`` for the second, from all of the language's
-      different texts that did not fail already;
+      texts that did not fail already, each family of exact or near copies weighing once;
     - ``kept``: not failed, and not outside a band.
 
     Repeated rows and rows without an id each get their result.
@@ -85,7 +86,8 @@ def judge_quality(
                 "continuation_log_perplexity": bits / spoken,
             }
         )
-        banded = look_up(measured, store(_bands(measured, rules)), "language", spread_by="row")
+        bands = store(_bands(measured, rules, store))
+        banded = look_up(measured, bands, "language", spread_by="row")
         return materialize_as_table(
             banded.select(
                 F.col("row.id").alias("doc_id"),
@@ -140,7 +142,7 @@ def _measure(docs: DataFrame, model: KneserNeyModel, store: Store) -> DataFrame:
     )
 
 
-def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
+def _bands(measured: DataFrame, rules: Rules, store: Store) -> DataFrame:
     """Quartiles are exact for values rounded to 0.01, of which tasks exchange only the counts."""
 
     def fences(name: str) -> tuple[Column, Column]:
@@ -150,10 +152,11 @@ def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
 
     names = ("continuation_log_perplexity", "log_perplexity")
     (lower, _), (_, upper) = map(fences, names)
+    rounded = (F.round(name, 2).alias(name) for name in names)
+    usable = measured.where(~F.col("base_failed"))
+    usable = usable.select("language", "sketch", "buckets", "row.content", *rounded)
     return (
-        measured.where(~F.col("base_failed"))
-        .select("language", "row.content", *(F.round(name, 2).alias(name) for name in names))
-        .distinct()
+        families.representatives(usable, "language", store)
         .groupBy("language")
         .agg(lower, upper, F.count("*").alias("texts"))
         .where(F.col("texts") >= rules.min_documents)
@@ -164,12 +167,14 @@ def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
 def _measure_texts(common: Broadcast, batches: Batches) -> Iterator[Columns]:
     for batch in sliced(batches):
         saved, missed = common.value.saved_bits(batch)
-        yield batch["row"], *saved, missed, batch["language"], *_counts(batch["text"])
+        yield batch["row"], *saved, missed, batch["language"], *_describe(batch["text"])
 
 
-def _counts(texts: pa.Array) -> list[np.ndarray]:
+def _describe(texts: pa.Array) -> Columns:
+    """The texts' counts and signatures."""
     per_text = partial(np.bincount, minlength=len(texts))
     words, owners = split_words(texts)
+    codes, vocabulary = codes_of(words)
     data, offsets = bytes_of(texts)
     spoken = pc.binary_length(pc.ascii_ltrim(words, string.punctuation)).to_numpy() > 0
     return [
@@ -179,7 +184,8 @@ def _counts(texts: pa.Array) -> list[np.ndarray]:
         per_text(owners, pc.utf8_length(words).to_numpy()).astype(np.int64),
         np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[data]), offsets)),
         _duplicate_lines(texts),
-        per_text(owners[_in_repeated_windows(words, owners)]),
+        per_text(owners[_in_repeated_windows(codes, len(vocabulary), owners)]),
+        *families.signatures(codes, vocabulary, owners, len(texts)),
     ]
 
 
@@ -192,14 +198,13 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(owners, None, len(texts)) - np.bincount(first_owners, None, len(texts))
 
 
-def _in_repeated_windows(words: pa.Array, owners: np.ndarray) -> np.ndarray:
+def _in_repeated_windows(codes: np.ndarray, size: int, owners: np.ndarray) -> np.ndarray:
     """Which words lie in a window of three that their text has more than once."""
-    codes, vocabulary = codes_of(words)
-    size, starts = len(vocabulary), np.flatnonzero(owners[:-2] == owners[2:])
+    starts = np.flatnonzero(owners[:-2] == owners[2:])
     again, openings = _recurring((owners[starts] * size + codes[starts]) * size + codes[starts + 1])
     starts = starts[again]
     starts = starts[_recurring(openings * size + codes[starts + 2])[0]]
-    repeated = np.zeros(len(words), bool)
+    repeated = np.zeros(len(codes), bool)
     repeated[starts[:, None] + np.arange(3)] = True
     return repeated
 

@@ -110,3 +110,29 @@ def test_each_language_rejects_what_lies_outside_its_band_and_keeps_a_much_copie
     model = kneser_ney.train(kept)
     misfiled = kept.union(documents(spark, [(1, prose(99, 60, OTHER_LANGUAGE), "a")]))
     assert rows(drop_low_quality(misfiled, model=model)) == rows(kept)
+
+
+def random_letters(seed):
+    """Junk that is made up for the tests."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(ascii_letters, k=3)) for _ in range(80))
+
+
+def near_copies(text, count):
+    """Copies that are made up for the tests by replacing two words in each."""
+    for seed in range(count):
+        draw, words = random.Random(seed), text.split(" ")
+        for at in draw.sample(range(len(words)), 2):
+            words[at] = prose(draw.getrandbits(32), 1)
+        yield " ".join(words)
+
+
+def test_near_copies_that_are_40_or_85_percent_of_a_language_do_not_set_its_band(spark):
+    clean, junk = [prose(seed, 150) for seed in range(87)], list(map(random_letters, range(3)))
+    table = [
+        (number, text, lang)
+        for lang, copies in [("40%", 60), ("85%", 510)]
+        for number, text in enumerate([*clean, *junk, *near_copies(prose(99, 150), copies)])
+    ]
+    verdicts = rows(judge_quality(documents(spark, table)), "doc_id", "kept")
+    assert verdicts == sorted((number, text not in junk) for number, text, _ in table)
