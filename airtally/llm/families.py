@@ -1,17 +1,19 @@
-"""One text for each family of near copies, by MinHash over windows of three words."""
+"""Families of exact and near copies within a language, by MinHash over windows of three words."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from airtally.llm.arrays import GOLDEN, as_lists, run_offsets, xxhash64
+from airtally.llm.arrays import GOLDEN, as_lists, codes_of, run_offsets, split_words, xxhash64
 from airtally.llm.skew import look_up
+from airtally.llm.tasks import Batches, Columns, map_batches, sliced, whole_text
+from airtally.operators.broadcasts import broadcast_if_small
 from airtally.workspace import Store
 
-SIGNATURE_SCHEMA = "sketch long, buckets array<long>"
-
 BUCKETS, HASHES_PER_BUCKET = 16, 4
 # The sketches of unrelated texts differ in about 32 bits, and in 21 at a Jaccard index of a third.
 MAX_DIFFERENT_BITS = 21
@@ -19,46 +21,84 @@ MAX_DIFFERENT_BITS = 21
 _MULTIPLIERS = xxhash64(np.arange(BUCKETS * HASHES_PER_BUCKET)).astype(np.uint32) | 1
 
 
-def signatures(
-    codes: np.ndarray, vocabulary: pa.Array, owners: np.ndarray, texts: int
-) -> tuple[np.ndarray, pa.Array]:
-    """From numbered words, each text's ``sketch`` of one bit per MinHash, and its ``buckets``."""
-    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    words = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))[codes]
-    starts = np.flatnonzero(owners[:-2] == owners[2:])
-    windows = ((words[starts] * GOLDEN + words[starts + 1]) * GOLDEN + words[starts + 2]) * GOLDEN
-    windows, owners = (windows >> 32).astype(np.uint32), owners[starts]
-    firsts = run_offsets(owners)[:-1]
-    least = np.zeros((len(_MULTIPLIERS), texts), np.int64)
-    for hashes, multiplier in zip(least, _MULTIPLIERS):
-        hashes[owners[firsts]] = np.minimum.reduceat(windows * multiplier, firsts)
-    sketches = np.bitwise_or.reduce((xxhash64(least) & 1) << np.arange(len(least))[:, None])
-    buckets = xxhash64(*least.reshape(HASHES_PER_BUCKET, BUCKETS, texts)).T.ravel()
-    return sketches, as_lists(buckets, BUCKETS * np.arange(texts + 1))
-
-
-def representatives(rows: DataFrame, scope: str, store: Store) -> DataFrame:
-    """Of rows with ``signatures``, those that stand for their near copies in the same ``scope``.
-
-    A row gives way to the lowest sketch of any of its buckets, if that is close to its own. So a
-    family always leaves a row, and seldom a second. Of rows with one sketch, the lowest stays.
+def content_hash() -> Column:
+    """Tells apart rows that share an id or have none."""
+    return F.xxhash64("lang", F.lit(0), "text").alias("content")
+
+
+def find_copies(docs: DataFrame, store: Store) -> DataFrame:
+    """The ``content`` of each text that repeats another, and whether it ``leads`` its family.
+
+    A text gives way to the lowest sketch of any of its buckets, if that is close to its own. So a
+    family always has a leader, and seldom a second. A leader with only one row need not be listed.
     """
-    rest = [name for name in rows.columns if name not in (scope, "sketch", "buckets")]
-    first = F.min(F.struct(*rest, "buckets")).alias("first")
-    different = store(rows.groupBy(scope, "sketch").agg(first).select(scope, "sketch", "first.*"))
-    placed = different.select(scope, "sketch", F.explode("buckets").alias("bucket"))
-    placed = placed.withColumn("bucket", F.xxhash64(scope, "bucket"))
+    texts = docs.select(content_hash(), F.xxhash64("lang").alias("language"), whole_text())
+    signed = store(map_batches(texts, _sign, "content long, sketch long, buckets array<long>"))
+    sketches = store(
+        signed.groupBy("sketch").agg(
+            F.min("content").alias("first"),
+            F.min_by("buckets", "content").alias("buckets"),
+            F.count("*").alias("rows"),
+        )
+    )
+    copied = store(
+        sketches.join(_followers(sketches, store), "sketch", "left")
+        .where((F.col("rows") > 1) | F.col("follows"))
+        .select("sketch", "first", "follows")
+    )
+    leads = F.col("follows").isNull() & (F.col("content") == F.col("first"))
+    return store(
+        look_up(signed.select("content", "sketch").distinct(), copied, "sketch", "content")
+        .where(F.col("first").isNotNull())
+        .select("content", leads.alias("leads"))
+    )
+
+
+def one_of_each(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """One row for each family, of rows whose other columns follow from their ``content``."""
+    alone = rows.join(broadcast_if_small(copies.select("content")), "content", "left_anti")
+    leaders = broadcast_if_small(copies.where("leads").select("content"))
+    return alone.union(rows.join(leaders, "content", "left_semi").distinct())
+
+
+def _followers(sketches: DataFrame, store: Store) -> DataFrame:
+    placed = sketches.select("sketch", F.explode("buckets").alias("bucket"))
     shared = store(
         placed.groupBy("bucket")
-        .agg(F.min("sketch").alias("lowest"), F.max("sketch").alias("highest"))
-        .where(F.col("lowest") < F.col("highest"))
-        .drop("highest")
+        .agg(F.min("sketch").alias("lowest"), F.count("*").alias("sketches"))
+        .where(F.col("sketches") > 1)
+        .drop("sketches")
     )
     distance = F.bit_count(F.col("sketch").bitwiseXOR(F.col("lowest")))
-    followers = (
+    return (
         look_up(placed, shared, "bucket", spread_by="sketch")
         .where(distance.between(1, MAX_DIFFERENT_BITS))
-        .select(scope, "sketch")
+        .select("sketch", F.lit(True).alias("follows"))
         .distinct()
     )
-    return different.join(followers, [scope, "sketch"], "left_anti").select(scope, *rest)
+
+
+def _sign(batches: Batches) -> Iterator[Columns]:
+    """Each text's sketch, which has a bit of every MinHash, and its buckets."""
+    for batch in sliced(batches):
+        least = xxhash64(batch["language"].to_numpy(), _min_hashes(batch["text"]))
+        sketches = np.bitwise_or.reduce((least & 1) << np.arange(len(least))[:, None])
+        buckets = xxhash64(*least.reshape(HASHES_PER_BUCKET, BUCKETS, -1)).T.ravel()
+        yield batch["content"], sketches, as_lists(buckets, BUCKETS * np.arange(len(batch) + 1))
+
+
+def _min_hashes(texts: pa.Array) -> np.ndarray:
+    """A row for each hash function. Every word starts a window, which ends with the text."""
+    words, owners = split_words(texts)
+    codes, vocabulary = codes_of(words.cast(pa.large_binary()))
+    hashes = map(xxh64_intdigest, vocabulary.to_numpy(zero_copy_only=False))
+    words = np.fromiter(hashes, np.uint64, len(vocabulary))[codes]
+    windows = words * GOLDEN
+    for distance in (1, 2):
+        windows[:-distance] += words[distance:] * (owners[distance:] == owners[:-distance])
+        windows *= GOLDEN
+    windows, firsts = (windows >> 32).astype(np.uint32), run_offsets(owners)[:-1]
+    least = np.zeros((len(_MULTIPLIERS), len(texts)), np.int64)
+    for row, multiplier in zip(least, _MULTIPLIERS):
+        row[owners[firsts]] = np.minimum.reduceat(windows * multiplier, firsts)
+    return least

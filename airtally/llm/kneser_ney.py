@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import SLICE_ROWS, as_lists, bytes_of, offsets_of, run_offsets, xxhash64
+from airtally.llm.families import content_hash, find_copies, one_of_each
 from airtally.llm.tasks import Batches, Columns, map_batches, sliced, whole_text
 from airtally.operators.aggregates import sums
 from airtally.operators.broadcasts import broadcast_if_small
@@ -121,19 +122,26 @@ class KneserNeyModel:
 
 
 def train(
-    docs: DataFrame, order: int = 5, min_uses: int = 2, common_entries: int = 1 << 21
+    docs: DataFrame,
+    order: int = 5,
+    min_uses: int = 2,
+    common_entries: int = 1 << 21,
+    copies: DataFrame | None = None,
 ) -> KneserNeyModel:
     """Count all n-grams of all ``text`` by ``lang``, and estimate the model.
 
     An n-gram with fewer than ``min_uses`` leaves its whole count to the back-off. Otherwise
-    gibberish would look likely to a model that was counted from it. At most ``common_entries``, of
-    12 bytes each, are collected; that bound changes no score.
+    gibberish would look likely to a model that was counted from it. For the same reason a family
+    of exact or near copies is counted once; ``copies`` spares a second ``find_copies`` of ``docs``.
+    At most ``common_entries``, of 12 bytes each, are collected; that bound changes no score.
     """
     if not 2 <= order <= 6:
         raise ValueError("order must be 2 to 6")
     schema = "language long, gram long, uses long"
     with intermediate_tables(docs.sparkSession) as store:
-        counted = map_batches(language_texts(docs), partial(_count, order), schema)
+        copies = find_copies(docs, store) if copies is None else copies
+        texts = one_of_each(language_texts(docs, content_hash()), copies)
+        counted = map_batches(texts, partial(_count, order), schema)
         counts = store(counted.groupBy("language", "gram").agg(*sums("uses")))
         adjusted = store(_adjusted_counts(counts, order))
         discounts = broadcast_if_small(store(_discounts(adjusted)))

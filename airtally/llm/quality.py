@@ -12,8 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm import families, kneser_ney
+from airtally.llm import kneser_ney
 from airtally.llm.arrays import bytes_of, codes_of, distinct, split_words
+from airtally.llm.families import content_hash, find_copies, one_of_each
 from airtally.llm.kneser_ney import UNIFORM_BITS, KneserNeyModel, language_texts
 from airtally.llm.skew import look_up
 from airtally.llm.tasks import Batches, Columns, map_batches, sliced, unused_name
@@ -29,7 +30,6 @@ _MEASURED_SCHEMA = ", ".join(
         "row struct<id: long, content: long>",
         "saved_longest double, saved_shorter double, missed array<long>",
         *(f"{name} long" for name in ("language", "n_bytes", "n_spoken", *COUNTS)),
-        families.SIGNATURE_SCHEMA,
     ]
 )
 
@@ -67,7 +67,7 @@ def judge_quality(
       different neighbours and not occurrences, so a text does not become predictable to them just
       because it is much copied;
     - ``upper_band`` for the first and ``lower_band`` for the second, from all of the language's
-      texts that did not fail already, each family of exact or near copies weighing once;
+      texts that did not fail already, with one text standing for its exact and near copies;
     - ``kept``: not failed, and not outside a band.
 
     Repeated rows and rows without an id each get their result.
@@ -79,14 +79,16 @@ def judge_quality(
         F.col("log_perplexity") <= F.col("upper_band")
     )
     with intermediate_tables(docs.sparkSession) as store:
-        measured = _measure(docs, model or kneser_ney.train(docs), store).withColumns(
+        copies = find_copies(docs, store)
+        model = model or kneser_ney.train(docs, copies=copies)
+        measured = _measure(docs, model, store).withColumns(
             {
                 "base_failed": (n_words < rules.min_words) | repetitive,
                 "log_perplexity": (bits - F.col("saved_longest")) / spoken,
                 "continuation_log_perplexity": bits / spoken,
             }
         )
-        bands = store(_bands(measured, rules, store))
+        bands = store(_bands(measured, copies, rules))
         banded = look_up(measured, bands, "language", spread_by="row")
         return materialize_as_table(
             banded.select(
@@ -110,20 +112,15 @@ def drop_low_quality(
     verdicts = judge_quality(docs, rules, model)
     rejected = verdicts.where(~F.col("kept")).select("doc_id", "content_hash")
     content = unused_name(docs, "content")
-    marked = docs.withColumn(content, _content_hash())
+    marked = docs.withColumn(content, content_hash())
     same_id = marked["doc_id"].eqNullSafe(rejected["doc_id"])
     same_row = same_id & (marked[content] == rejected["content_hash"])
     return marked.join(broadcast_if_small(rejected), same_row, "left_anti").drop(content)
 
 
-def _content_hash() -> Column:
-    """Tells apart rows that share an id or have none."""
-    return F.xxhash64("lang", F.lit(0), "text")
-
-
 def _measure(docs: DataFrame, model: KneserNeyModel, store: Store) -> DataFrame:
     """Take the counts and apply the common entries in one pass, then add the rare entries."""
-    row = F.struct(F.col("doc_id").cast("long").alias("id"), _content_hash().alias("content"))
+    row = F.struct(F.col("doc_id").cast("long").alias("id"), content_hash())
     texts = language_texts(docs, row.alias("row"))
     common = docs.sparkSession.sparkContext.broadcast(model.common)
     measured = store(map_batches(texts, partial(_measure_texts, common), _MEASURED_SCHEMA))
@@ -142,7 +139,7 @@ def _measure(docs: DataFrame, model: KneserNeyModel, store: Store) -> DataFrame:
     )
 
 
-def _bands(measured: DataFrame, rules: Rules, store: Store) -> DataFrame:
+def _bands(measured: DataFrame, copies: DataFrame, rules: Rules) -> DataFrame:
     """Quartiles are exact for values rounded to 0.01, of which tasks exchange only the counts."""
 
     def fences(name: str) -> tuple[Column, Column]:
@@ -153,10 +150,9 @@ def _bands(measured: DataFrame, rules: Rules, store: Store) -> DataFrame:
     names = ("continuation_log_perplexity", "log_perplexity")
     (lower, _), (_, upper) = map(fences, names)
     rounded = (F.round(name, 2).alias(name) for name in names)
-    usable = measured.where(~F.col("base_failed"))
-    usable = usable.select("language", "sketch", "buckets", "row.content", *rounded)
+    usable = measured.where(~F.col("base_failed")).select("language", "row.content", *rounded)
     return (
-        families.representatives(usable, "language", store)
+        one_of_each(usable, copies)
         .groupBy("language")
         .agg(lower, upper, F.count("*").alias("texts"))
         .where(F.col("texts") >= rules.min_documents)
@@ -167,14 +163,12 @@ def _bands(measured: DataFrame, rules: Rules, store: Store) -> DataFrame:
 def _measure_texts(common: Broadcast, batches: Batches) -> Iterator[Columns]:
     for batch in sliced(batches):
         saved, missed = common.value.saved_bits(batch)
-        yield batch["row"], *saved, missed, batch["language"], *_describe(batch["text"])
+        yield batch["row"], *saved, missed, batch["language"], *_counts(batch["text"])
 
 
-def _describe(texts: pa.Array) -> Columns:
-    """The texts' counts and signatures."""
+def _counts(texts: pa.Array) -> list[np.ndarray]:
     per_text = partial(np.bincount, minlength=len(texts))
     words, owners = split_words(texts)
-    codes, vocabulary = codes_of(words)
     data, offsets = bytes_of(texts)
     spoken = pc.binary_length(pc.ascii_ltrim(words, string.punctuation)).to_numpy() > 0
     return [
@@ -184,8 +178,7 @@ def _describe(texts: pa.Array) -> Columns:
         per_text(owners, pc.utf8_length(words).to_numpy()).astype(np.int64),
         np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[data]), offsets)),
         _duplicate_lines(texts),
-        per_text(owners[_in_repeated_windows(codes, len(vocabulary), owners)]),
-        *families.signatures(codes, vocabulary, owners, len(texts)),
+        per_text(owners[_in_repeated_windows(words, owners)]),
     ]
 
 
@@ -198,13 +191,14 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(owners, None, len(texts)) - np.bincount(first_owners, None, len(texts))
 
 
-def _in_repeated_windows(codes: np.ndarray, size: int, owners: np.ndarray) -> np.ndarray:
+def _in_repeated_windows(words: pa.Array, owners: np.ndarray) -> np.ndarray:
     """Which words lie in a window of three that their text has more than once."""
-    starts = np.flatnonzero(owners[:-2] == owners[2:])
+    codes, vocabulary = codes_of(words)
+    size, starts = len(vocabulary), np.flatnonzero(owners[:-2] == owners[2:])
     again, openings = _recurring((owners[starts] * size + codes[starts]) * size + codes[starts + 1])
     starts = starts[again]
     starts = starts[_recurring(openings * size + codes[starts + 2])[0]]
-    repeated = np.zeros(len(codes), bool)
+    repeated = np.zeros(len(words), bool)
     repeated[starts[:, None] + np.arange(3)] = True
     return repeated
 

@@ -136,3 +136,11 @@ def test_near_copies_that_are_40_or_85_percent_of_a_language_do_not_set_its_band
     ]
     verdicts = rows(judge_quality(documents(spark, table)), "doc_id", "kept")
     assert verdicts == sorted((number, text not in junk) for number, text, _ in table)
+
+
+def test_junk_in_a_thousand_exact_or_near_copies_is_still_rejected(spark):
+    clean, junk = [prose(seed, 150) for seed in range(60)], random_letters(0)
+    groups = {"once": [junk], "exact": [junk] * 1000, "near": near_copies(junk, 1000)}
+    table = [(*row, lang) for lang, more in groups.items() for row in enumerate([*clean, *more])]
+    verdicts = judge_quality(documents(spark, table))
+    assert rows(verdicts, "doc_id", "kept") == sorted((row[0], row[0] < 60) for row in table)
