@@ -24,6 +24,9 @@ from airtally.workspace import Store, intermediate_tables, materialize_as_table
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Of two texts that differ, nothing tells which is the odd one.
+_TEXTS_FOR_A_MEDIAN = 3
+
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _MEASURED_SCHEMA = ", ".join(
     [
@@ -40,7 +43,8 @@ class Rules:
 
     A language's band reaches ``fence`` interquartile ranges beyond the quartiles of its texts'
     log perplexities, but at least ``margin`` times their median, so that a uniform corpus loses
-    nothing. A language with fewer than ``min_documents`` usable texts has no band.
+    nothing. A language with fewer than ``min_documents`` different usable texts keeps its median,
+    and takes the quartiles' ratios to it from all languages pooled. One or two texts give no band.
     """
 
     min_words: int = 50
@@ -68,6 +72,7 @@ def judge_quality(
       because it is much copied;
     - ``upper_band`` for the first and ``lower_band`` for the second, from all of the language's
       texts that did not fail already, with one text standing for its exact and near copies;
+    - ``has_band``: false if the language has under three such texts, and only the base rules apply;
     - ``kept``: not failed, and not outside a band.
 
     Repeated rows and rows without an id each get their result.
@@ -88,7 +93,7 @@ def judge_quality(
                 "continuation_log_perplexity": bits / spoken,
             }
         )
-        bands = store(_bands(measured, copies, rules))
+        bands = store(_bands(measured, copies, rules, store))
         banded = look_up(measured, bands, "language", spread_by="row")
         return materialize_as_table(
             banded.select(
@@ -100,6 +105,7 @@ def judge_quality(
                 "continuation_log_perplexity",
                 "lower_band",
                 "upper_band",
+                F.col("upper_band").isNotNull().alias("has_band"),
                 F.col("row.content").alias("content_hash"),
             )
         )
@@ -139,25 +145,33 @@ def _measure(docs: DataFrame, model: KneserNeyModel, store: Store) -> DataFrame:
     )
 
 
-def _bands(measured: DataFrame, copies: DataFrame, rules: Rules) -> DataFrame:
-    """Quartiles are exact for values rounded to 0.01, of which tasks exchange only the counts."""
+def _bands(measured: DataFrame, copies: DataFrame, rules: Rules, store: Store) -> DataFrame:
+    """Quartiles are exact for rounded values, of which tasks exchange only the counts."""
+    names, quartiles = ("continuation_log_perplexity", "log_perplexity"), [0.25, 0.5, 0.75]
+    rounded = (F.round(name, 2).alias(name) for name in names)
+    usable = measured.where(~F.col("base_failed")).select("language", "row.content", *rounded)
+    texts = store(one_of_each(usable, copies))
+    own = (F.percentile(name, quartiles).alias(f"own_{name}") for name in names)
+    languages = texts.groupBy("language").agg(*own, F.count("*").alias("texts"))
+    languages = store(languages.where(F.col("texts") >= _TEXTS_FOR_A_MEDIAN))
+    ratios = (F.round(F.try_divide(name, F.col(f"own_{name}")[1]), 3) for name in names)
+    pooled = (
+        look_up(texts, languages, "language", spread_by="content")
+        .agg(*(F.percentile(ratio, quartiles).alias(name) for name, ratio in zip(names, ratios)))
+        .first()
+    )
 
     def fences(name: str) -> tuple[Column, Column]:
-        low, median, high = (F.percentile(name, [0.25, 0.5, 0.75])[at] for at in range(3))
+        own, enough = F.col(f"own_{name}"), F.col("texts") >= rules.min_documents
+        low, median, high = (
+            F.when(enough, own[at]).otherwise(own[1] * ratio)
+            for at, ratio in enumerate(pooled[name] or [1.0] * 3)
+        )
         reach = F.greatest(rules.fence * (high - low), rules.margin * median)
         return (low - reach).alias("lower_band"), (high + reach).alias("upper_band")
 
-    names = ("continuation_log_perplexity", "log_perplexity")
     (lower, _), (_, upper) = map(fences, names)
-    rounded = (F.round(name, 2).alias(name) for name in names)
-    usable = measured.where(~F.col("base_failed")).select("language", "row.content", *rounded)
-    return (
-        one_of_each(usable, copies)
-        .groupBy("language")
-        .agg(lower, upper, F.count("*").alias("texts"))
-        .where(F.col("texts") >= rules.min_documents)
-        .drop("texts")
-    )
+    return languages.select("language", lower, upper)
 
 
 def _measure_texts(common: Broadcast, batches: Batches) -> Iterator[Columns]:

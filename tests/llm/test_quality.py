@@ -144,3 +144,13 @@ def test_junk_in_a_thousand_exact_or_near_copies_is_still_rejected(spark):
     table = [(*row, lang) for lang, more in groups.items() for row in enumerate([*clean, *more])]
     verdicts = judge_quality(documents(spark, table))
     assert rows(verdicts, "doc_id", "kept") == sorted((row[0], row[0] < 60) for row in table)
+
+
+def test_a_rare_language_is_judged_by_the_pooled_spread_and_a_lone_text_is_marked(spark):
+    common = [(prose(seed, 150), "common", True, True) for seed in range(60)]
+    rare = [(prose(seed, 300, OTHER_LANGUAGE), "rare", True, True) for seed in range(9)]
+    junk = [(random_letters(seed), "rare", False, True) for seed in range(4)]
+    table = list(enumerate([*common, *rare, *junk, (prose(0, 150), "lone", True, False)]))
+    verdicts = judge_quality(documents(spark, [(number, *row[:2]) for number, row in table]))
+    assert rows(verdicts, "doc_id", "kept") == [(number, row[2]) for number, row in table]
+    assert rows(verdicts, "doc_id", "has_band") == [(number, row[3]) for number, row in table]
