@@ -7,12 +7,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airtally.llm.arrays import (
     GOLDEN,
+    bytes_of,
     codes_of,
     distinct,
     gather,
@@ -22,7 +24,16 @@ from airtally.llm.arrays import (
 )
 from airtally.llm.ftrl import Ftrl, sigmoid
 from airtally.llm.skew import bucket
-from airtally.llm.tasks import Columns, as_step, map_groups, sliced, texts_of, whole_text
+from airtally.llm.tasks import (
+    Batches,
+    Columns,
+    as_step,
+    map_batches,
+    map_groups,
+    sliced,
+    texts_of,
+    whole_text,
+)
 from airtally.workspace import intermediate_tables
 
 # Features are hashed to this many bits, which bounds a model to 32 MiB before L1 thins it out.
@@ -37,10 +48,14 @@ STEMS = (4, 6)
 
 MIN_LOG_LIKELIHOOD_RATIO = 5.0
 
-# A learner holds its texts, and features of about three times their size.
+# A learner holds its texts, and features of up to about three times their size.
 _BYTES_PER_LEARNER = 24 << 20
 _FEATURES_PER_STEP = 1 << 18
-_WEIGHT_SCHEMA = "feature int, weight double"
+_WEIGHT_SCHEMA = "feature int, weight double, uses long"
+
+# The learners' counts are added up in this many blocks, of 32 KiB each.
+_BLOCKS = 1 << 10
+_BLOCK_SCHEMA = "block int, seen binary"
 
 
 @dataclass(frozen=True)
@@ -65,10 +80,11 @@ def train(
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Of more than ``max_examples`` labelled ids, those with the lowest hashes are used. They are
-    dealt to learners of bounded memory, whose weights are averaged. An id counts once, as toxic if
-    any of its labels says so. Null ids and labels are passed over, and without any example every
-    score is 0.5.
+    Of more than ``max_examples`` labelled ids, those with the lowest hashes are used. Features are
+    chosen from all of them together. They are then dealt to learners of bounded memory, and a
+    feature's weights are averaged by how many of each learner's examples have it. An id counts
+    once, as toxic if any of its labels says so. Null ids and labels are passed over, and without
+    any example every score is 0.5.
     """
     toxic = F.col("toxic").cast("int")
     chosen = (
@@ -85,9 +101,12 @@ def train(
         learners = 1 + size // _BYTES_PER_LEARNER
         dealt = examples.withColumn("learner", bucket(learners, "doc_id", "text"))
         dealt = dealt.repartitionById(learners, "learner")
-        fitted = map_groups(dealt, ["learner"], partial(_fit, learner), _WEIGHT_SCHEMA)
-        mean = (F.sum("weight") / learners).cast("float").alias("weight")
-        averaged = fitted.groupBy("feature").agg(mean).toArrow().sort_by("feature")
+        evidence = docs.sparkSession.sparkContext.broadcast(_evidence(_count_features(dealt)))
+        fitted = map_groups(dealt, ["learner"], partial(_fit, learner, evidence), _WEIGHT_SCHEMA)
+        mean = F.sum(F.col("weight") * F.col("uses")) / F.sum("uses")
+        averaged = fitted.groupBy("feature").agg(mean.cast("float").alias("weight"))
+        averaged = averaged.where(F.col("weight") != 0).toArrow().sort_by("feature")
+        evidence.unpersist()
     return ToxicityModel(averaged["feature"].to_numpy(), averaged["weight"].to_numpy())
 
 
@@ -115,23 +134,47 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return toxicity(whole_text())
 
 
-def _fit(learner: Ftrl, examples: pa.Table) -> Columns:
-    labels, lists = examples["toxic"].to_numpy(), []
-    for batch in sliced(examples.to_batches()):
+def _count_features(examples: DataFrame) -> np.ndarray:
+    """How many clean and how many toxic texts have each feature: 32 MiB for any sample."""
+    tallies = map_batches(examples, _tally, _BLOCK_SCHEMA)
+    seen = np.zeros((_BLOCKS, (2 << FEATURE_BITS) // _BLOCKS), np.uint32)
+    for batch in map_groups(tallies, ["block"], _add_up, _BLOCK_SCHEMA).toArrow().to_batches():
+        seen[batch["block"].to_numpy()] = _blocks_of(batch["seen"])
+    return seen.reshape(2, -1)
+
+
+def _tally(batches: Batches) -> Iterator[Columns]:
+    seen = np.zeros(2 << FEATURE_BITS, np.uint32)
+    for batch in sliced(batches):
         features, owners = _features(batch["text"])
-        lists += np.split(features.astype(np.int32), offsets_of(np.bincount(owners))[1:-1])
-    seen = np.zeros((2, 1 << FEATURE_BITS), np.min_scalar_type(len(labels)))
-    for features, label in zip(lists, labels):
-        seen[label, features] += 1
+        np.add.at(seen, batch["toxic"].to_numpy()[owners] << FEATURE_BITS | features, np.uint32(1))
+    for block, counts in enumerate(seen.reshape(_BLOCKS, -1)):
+        yield [block], [counts.tobytes()]
+
 
-    useful, values = _evidence(seen)
+def _add_up(tallies: pa.Table) -> Columns:
+    counts = _blocks_of(tallies["seen"].combine_chunks()).sum(axis=0, dtype=np.uint32)
+    return [tallies["block"][0].as_py()], [counts.tobytes()]
+
+
+def _blocks_of(seen: pa.Array) -> np.ndarray:
+    return bytes_of(seen)[0].view(np.uint32).reshape(len(seen), (2 << FEATURE_BITS) // _BLOCKS)
+
+
+def _fit(learner: Ftrl, evidence: Broadcast, examples: pa.Table) -> Columns:
+    """The useful features that these examples have, their weights, and how many have each."""
+    (useful, values), lists = evidence.value, []
     numbers = np.full(1 << FEATURE_BITS, -1, np.int32)
     numbers[useful] = np.arange(len(useful))
+    wanted, uses = numbers >= 0, np.zeros(len(useful), np.int64)
+    for batch in sliced(examples.to_batches()):
+        features, owners = _features(batch["text"], wanted)
+        np.add.at(uses, numbers[features], 1)
+        lists += np.split(numbers[features], offsets_of(np.bincount(owners))[1:-1])
     order = pc.sort_indices(examples, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
-    renumbered = (numbers.take(lists[example]) for example in order)
-    lists = [features[features >= 0] for features in renumbered]
-    weights = learner.fit(lists, labels[order], values) * values
-    return useful[weights != 0], weights[weights != 0]
+    labels = examples["toxic"].to_numpy()[order]
+    weights = learner.fit([lists[example] for example in order], labels, values) * values
+    return useful[uses > 0], weights[uses > 0], uses[uses > 0]
 
 
 def _evidence(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -92,3 +92,18 @@ def test_examples_of_one_kind_give_a_model_that_expects_that_kind(docs, labels,
     assert {round(score) for (score,) in rows(toxicity.score_toxicity(docs, model), "score")} == {
         label
     }
+
+
+def test_rare_insults_are_caught_when_their_examples_go_to_different_learners(spark, monkeypatch):
+    # Made-up insults, each of which is in only four of the labelled texts.
+    insults = [f"{letter * 3}blat" for letter in "bcfghjqwxz"]
+    endings = insults * 4 + [""] * 560
+    table = [(number, f"{prose(number, 40)} {ending}") for number, ending in enumerate(endings)]
+    known = [(number, int(bool(ending))) for number, ending in enumerate(endings)]
+    monkeypatch.setattr(toxicity, "_BYTES_PER_LEARNER", sum(len(text) for _, text in table) // 6)
+    labels = spark.createDataFrame(known, "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, table), labels)
+
+    unseen = [(n, f"{prose(1000 + n, 40)} {word}") for n, word in enumerate(insults + [""] * 10)]
+    kept = toxicity.drop_toxic(documents(spark, unseen), model, 0.7)
+    assert rows(kept, "doc_id") == [(number,) for number in range(10, 20)]
