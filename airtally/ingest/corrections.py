@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.ranking import keep_greatest
+from airtally.operators.sifting import sift
 from airtally.sinks.ranged import ROWS_PER_RANGE, RangeTable
 from airtally.sinks.versioned import VersionedTable
 from airtally.sources.layouts import FLIGHT_FIELDS
@@ -79,10 +80,12 @@ class CorrectedFlights:
         pending = self._accepted.read(range(last.version if last else 0, batches))
         winners = winning_changes(pending.drop("version"))
         if last is None:
-            self._merged.create(apply_changes(self._filed, winners), batches, like=self._filed)
+            kept, affected = sift(self._filed, pending, "flight_id")
+            self._merged.create(apply_changes(affected, winners), batches, self._filed, kept)
         else:
             touched = last.ranges_of(pending)
-            last.replace(touched, apply_changes(last.read(touched), winners), batches)
+            kept, affected = sift(last.read(touched), pending, "flight_id")
+            last.replace(touched, apply_changes(affected, winners), batches, kept)
 
     def read(self) -> DataFrame:
         """The last published table. ``change_id`` is null in the rows that stand as filed."""

@@ -8,6 +8,7 @@ from airtally.functions.text import or_empty
 from airtally.ingest.corrections import split_by_ids, stands, winning_changes
 from airtally.operators.aggregates import avg_delay_minutes, delay_totals, sums
 from airtally.operators.parsing import with_columns_once, with_delay
+from airtally.operators.sifting import sift
 from airtally.sinks.ranged import ROWS_PER_RANGE, RangeTable
 from airtally.sinks.versioned import UpsertTable
 from airtally.workspace import materialize
@@ -53,10 +54,11 @@ class DelaySummary:
         shares, winners = self._shares.latest(before=version), winning_changes(corrections)
         changes = materialize(_shares_of(winners, "change_id", "change_type", "changed_at"))
         touched = shares.ranges_of(changes)
-        untouched, named = split_by_ids(shares.read(touched), changes)
+        kept, affected = sift(shares.read(touched), changes, "flight_id")
+        untouched, named = split_by_ids(affected, changes)
         leaving = materialize(named)
         entering = winning_changes(leaving.unionByName(changes))
-        shares.replace(touched, untouched.unionByName(entering), version)
+        shares.replace(touched, untouched.unionByName(entering), version, kept)
         groups = self._changed_groups(_monthly_totals(leaving), _monthly_totals(entering), version)
         self._summary.upsert(groups, version, remove_where=F.col("flights") == 0)
 

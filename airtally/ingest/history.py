@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.ingest.corrections import split_by_ids, stands, winning_changes
 from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.hot_keys import HOT_KEY_ROWS, consecutive_pairs, mark_hot_keys
+from airtally.operators.sifting import sift
 from airtally.sinks.ranged import ROWS_PER_RANGE, RangeTable
 from airtally.sources.layouts import FLIGHT_FIELDS
 from airtally.sources.tables import CORRECTION_SCHEMA
@@ -71,13 +72,19 @@ class FlightHistory:
         self._table = RangeTable(flights.sparkSession, store, _SCHEMA, "flight_id", rows_per_range)
 
     def accept(self, corrections: DataFrame) -> None:
-        """Take a batch of corrections in. The first also stores the flights as filed."""
+        """Take a batch of corrections in. The first also stores the flights as filed.
+
+        The records that the batch cannot name are copied; only the others are joined with it.
+        """
         if last := self._table.latest():
             touched = last.ranges_of(corrections)
-            last.replace(touched, extend_history(last.read(touched), corrections), last.version + 1)
+            kept, affected = sift(last.read(touched), corrections, "flight_id")
+            last.replace(touched, extend_history(affected, corrections), last.version + 1, kept)
         else:
             filed = self._table.read().unionByName(self._filed, allowMissingColumns=True)
-            self._table.create(extend_history(filed, corrections), 0, like=self._filed)
+            kept, affected = sift(filed, corrections, "flight_id")
+            extended = extend_history(affected, corrections)
+            self._table.create(extended, 0, like=self._filed, kept=kept)
 
     def read(self) -> DataFrame:
         """Each version, which held from ``valid_from`` until before ``valid_to``.

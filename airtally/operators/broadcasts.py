@@ -1,6 +1,6 @@
 """The size check that everything must pass before it is broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LIMIT_SETTING = "spark.airtally.maxBroadcastBytes"
@@ -19,7 +19,12 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small enough for every executor to hold a copy."""
-    return size_in_bytes(rows) <= int(rows.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+    return size_in_bytes(rows) <= _limit(rows.sparkSession)
+
+
+def most_broadcast_rows(spark: SparkSession, fields: int) -> int:
+    """How many rows of so many numbers fit the limit."""
+    return _limit(spark) // (_BYTES_PER_FIELD * fields)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -31,3 +36,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     saves computing them a second time after measuring them.
     """
     return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import lru_cache
+from math import ceil
 from threading import RLock
 from typing import TypeVar
 
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 T = TypeVar("T")
 
+TASK_ROWS_SETTING = "spark.airtally.rowsPerTask"
+DEFAULT_TASK_ROWS = 1_000_000
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -57,6 +61,29 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(key, value)
 
 
+def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """For a ``with`` block, cut scans and shuffles into as many tasks as ``rows`` call for.
+
+    Spark goes by cores and compressed bytes, so a task that sorts or groups a well compressed
+    table can hold gigabytes. Here the rows are counted, and a task gets about ``TASK_ROWS_SETTING``
+    of them, or one Parquet row group if that has more.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    cores = spark.sparkContext.defaultParallelism
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(cores, width):
+        return nullcontext()
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(tasks, cores)),
+        # Small files must weigh little, or they take tasks away from the large ones.
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.shuffle.partitions": str(max(tasks, width)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return temporary_settings(spark, settings)
+
+
 def scan_with_settings(
     spark: SparkSession, settings: Mapping[str, str], scan: Callable[[DataFrameReader], DataFrame]
 ) -> DataFrame:

@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.filesystem import escape_glob, glob
+from airtally.session import bounded_tasks
 from airtally.sinks.versioned import VersionedTable
 
 ROWS_PER_RANGE = 5_000_000
 # Bounds the list of ranges, which is read whole. Beyond it the ranges grow instead.
 MOST_RANGES = 100_000
+# Rows that would make more files than this for each range are brought together first. Below it,
+# the small files of a few stray ids cost less than shuffling all the rows.
+MOST_FILES_PER_RANGE = 256
 
 
 class RangeTable:
@@ -39,14 +43,19 @@ class RangeTable:
         self.rows_per_range = rows_per_range
         self.lists = VersionedTable(spark, f"{path}/ranges", "lowest double, folder string")
 
-    def create(self, rows: DataFrame, version: int, like: DataFrame) -> None:
-        """Write the first version, in ranges that would divide the stored table ``like`` evenly."""
+    def create(
+        self, rows: DataFrame, version: int, like: DataFrame, kept: DataFrame | None = None
+    ) -> None:
+        """Write the first version, in ranges that would divide the stored table ``like`` evenly.
+
+        It holds ``rows`` and ``kept``, as in ``RangeVersion.replace``.
+        """
         count = min(1 + like.count() // self.rows_per_range, MOST_RANGES)
         shares = [index / count for index in range(1, count)]
         cuts = like.approxQuantile(self.key, shares, 0.1 / count) if shares else []
         lowest = [float("-inf"), *sorted(set(cuts))]
         empty = RangeVersion(self, -1, lowest, [None] * len(lowest))
-        empty.replace(range(len(lowest)), rows, version)
+        empty.replace(range(len(lowest)), rows, version, kept)
 
     def latest(self, before: int | None = None) -> "RangeVersion | None":
         """The newest complete version, of all or of those below ``before``."""
@@ -83,12 +92,19 @@ class RangeVersion:
         ]
         return self.table.spark.read.schema(self.table.schema).parquet(*paths)
 
-    def replace(self, ranges: Collection[int], rows: DataFrame, version: int) -> None:
-        """Commit a later version in which these ranges hold ``rows`` and the others stay."""
-        ranged, name = self._ranged(rows), f"rows-{version}-{uuid.uuid4().hex}"
-        if len(ranges) > 1:
-            ranged = ranged.hint("rebalance", "range")
-        ranged.write.partitionBy("range").parquet(f"{self.table.path}/{name}")
+    def replace(
+        self, ranges: Collection[int], rows: DataFrame, version: int, kept: DataFrame | None = None
+    ) -> None:
+        """Commit a later version in which these ranges hold ``rows`` and ``kept``; the others stay.
+
+        ``rows`` are shuffled to their ranges. ``kept`` is for rows that come straight from storage:
+        the tasks that read them write them, unless that would make many small files.
+        """
+        name = f"rows-{version}-{uuid.uuid4().hex}"
+        kept = rows.limit(0) if kept is None else kept
+        with bounded_tasks(kept):
+            ranged = self._arranged(rows, kept, len(ranges))
+            ranged.write.partitionBy("range").parquet(f"{self.table.path}/{name}")
         written = glob(self.table.spark, f"{escape_glob(self.table.path)}/{name}/range=*")
         folders = dict(enumerate(self.folder)) | dict.fromkeys(ranges)
         folders |= {int(path.rpartition("=")[2]): name for path in written}
@@ -96,6 +112,16 @@ class RangeVersion:
         listed = self.table.spark.createDataFrame(pa.table(listing)).coalesce(1)
         self.table.lists.write(listed, version)
 
+    def _arranged(self, rows: DataFrame, kept: DataFrame, ranges: int) -> DataFrame:
+        """All rows with their ``range``, in the tasks that are to write them."""
+        moved, kept = self._ranged(rows), self._ranged(kept)
+        if ranges > 1:
+            files = kept.select(F.spark_partition_id(), "range").distinct().count()
+            if files > MOST_FILES_PER_RANGE * ranges:
+                moved, kept = moved.unionByName(kept, allowMissingColumns=True), kept.limit(0)
+            moved = moved.hint("rebalance", "range")
+        return moved.unionByName(kept, allowMissingColumns=True)
+
     def _ranged(self, rows: DataFrame) -> DataFrame:
         if len(self.lowest) == 1:
             return rows.withColumn("range", F.lit(0))

@@ -1,5 +1,6 @@
 """Look at the plan that Spark really ran."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -26,6 +27,17 @@ def explained(result: DataFrame, mode: str) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
+def shuffled_scans(plan: str) -> list[str]:
+    """The plan's file scans whose rows flow into a shuffle."""
+    scans, above = [], []
+    for indent, node in re.findall(r"^([ :+-]*)(.+)$", plan, re.MULTILINE):
+        above = [(depth, parent) for depth, parent in above if depth < len(indent)]
+        if "FileScan" in node and any(parent.startswith("Exchange") for _, parent in above):
+            scans.append(node)
+        above.append((len(indent), node))
+    return scans
+
+
 @contextmanager
 def watching_stored_plans(inspect: Callable[[str], None]) -> Iterator[None]:
     """Show ``inspect`` the plan of every frame that is about to be checkpointed or written."""

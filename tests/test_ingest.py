@@ -12,7 +12,10 @@ from airtally.ingest.deliveries import DeliveryLoader
 from airtally.ingest.gate_flights import assemble_flights, write_flight_files
 from airtally.ingest.history import FlightHistory, extend_history
 from airtally.ingest.register import merge_register
+from airtally.operators.broadcasts import LIMIT_SETTING
 from airtally.operators.ordering import consecutive_slices
+from airtally.session import temporary_settings
+from airtally.sinks.ranged import RangeTable
 from airtally.sources.csv_files import scan_csv
 from airtally.sources.layouts import WHOLE_FLIGHT_MASK
 from airtally.sources.tables import Tables
@@ -20,6 +23,7 @@ from airtally.specs import sql_spec
 from tests.builders import aircraft, at, delete, flight, message, rows, upsert
 from tests.comparison import assert_matches_sql
 from tests.failures import Stopped, stop_before_writing
+from tests.plans import shuffled_scans, watching_stored_plans
 
 GOOD = "{},AA,7,1994-01-01,ORD,DFW,N1,08:00:00,24:00:00,NA,"
 
@@ -173,6 +177,37 @@ def test_a_late_change_takes_its_place_in_the_history(tables_of, tmp_path):
     assert stood == [[("ORD",)] * 2, [(None,)], [], [("NEW",)]]
 
 
+def test_a_history_does_not_shuffle_the_records_that_no_change_names(spark, tables_of, tmp_path):
+    tables = tables_of(
+        flights=[flight(n) for n in range(400)],
+        flight_corrections=[delete(n, 1, flight_id=n) for n in range(0, 400, 5)],
+    )
+    history, plans = FlightHistory(tables.flights, str(tmp_path), rows_per_range=100), []
+    too_many_ids = {LIMIT_SETTING: "256", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, too_many_ids), watching_stored_plans(plans.append):
+        for remainder in (0, 1):
+            history.accept(tables.flight_corrections.where(F.col("change_id") % 2 == remainder))
+    whole = [scan for plan in plans for scan in shuffled_scans(plan) if "flight_date#" in scan]
+    assert whole and all("flight_corrections.parquet" in scan for scan in whole)
+    ends = [(n, None if n % 5 else "delete") for n in range(400)]
+    assert rows(history.read(), "flight_id", "ended_by") == ends
+
+
+@pytest.mark.parametrize("limit", ["-1", "32"])
+def test_a_full_or_missing_id_filter_changes_no_history(spark, odd_dir, limit):
+    with temporary_settings(spark, {LIMIT_SETTING: limit}):
+        history = queries.flight_record_history(spark, odd_dir)
+    assert_matches_sql(history, odd_dir, sql_spec(queries.flight_record_history))
+
+
+def test_rows_in_no_order_of_id_are_gathered_into_few_files(spark, tmp_path):
+    scattered = spark.range(0, 6000, 1, 300).select((F.col("id") * 601 % 6000).alias("id"))
+    table = RangeTable(spark, str(tmp_path), "id bigint", "id", rows_per_range=2500)
+    table.create(spark.range(6000, 6001), 0, like=scattered, kept=scattered)
+    assert rows(table.read()) == [(n,) for n in range(6001)]
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_slicing_a_much_changed_record_changes_no_history(spark, odd_dir):
     corrections = Tables(spark, odd_dir).flight_corrections
     nothing = corrections.limit(0).selectExpr("*", "changed_at AS valid_to", "'' AS ended_by")
