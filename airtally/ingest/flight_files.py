@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clocks import to_millis
 from airtally.functions.dates import real_day
 from airtally.operators.parsing import with_clocks
-from airtally.session import run_together
+from airtally.session import bounded_tasks, run_together
 from airtally.sinks.files import write_table
 from airtally.sources.csv_files import masked_fields, with_fields
 from airtally.sources.layouts import CLOCKS, FLIGHT_FIELDS, WHOLE_FLIGHT_MASK
@@ -56,11 +56,12 @@ def load_flights(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
 
     ``read_numbered_lines`` makes such lines from files. Returns the table as stored.
     """
-    loaded, _ = run_together(
-        lines.sparkSession,
-        [
-            lambda: write_table(typed_flights(lines), table, partition_by=["flight_year"]),
-            lambda: write_table(short_lines(lines), quarantine),
-        ],
-    )
+    with bounded_tasks(lines):
+        loaded, _ = run_together(
+            lines.sparkSession,
+            [
+                lambda: write_table(typed_flights(lines), table, partition_by=["flight_year"]),
+                lambda: write_table(short_lines(lines), quarantine),
+            ],
+        )
     return loaded

@@ -7,6 +7,7 @@ from airtally.functions.clocks import any_unreadable
 from airtally.functions.dates import real_day
 from airtally.functions.text import filled, missing
 from airtally.operators.broadcasts import broadcast_if_small
+from airtally.session import bounded_tasks
 from airtally.sinks.files import write_table
 from airtally.sources.layouts import CLOCKS
 from airtally.workspace import materialize
@@ -43,8 +44,10 @@ def validate(flights: DataFrame, output: str) -> DataFrame:
     """Write the tables ``status=clean`` and ``status=quarantined`` below ``output`` in one pass.
 
     Together they hold every record, whole. Returns the quarantined ones with their reasons.
+    A task counts the ids of its records and sorts them by status, so more records get more tasks.
     """
     status = F.when(F.col("reasons") == "", CLEAN).otherwise(QUARANTINED)
-    checked = with_reasons(flights).withColumn("status", status)
-    stored = write_table(checked, output, partition_by=["status"])
+    with bounded_tasks(flights):
+        checked = with_reasons(flights).withColumn("status", status)
+        stored = write_table(checked, output, partition_by=["status"])
     return stored.where(F.col("status") == QUARANTINED).drop("status")

@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.operators.broadcasts import LIMIT_SETTING
-from airtally.session import build_session, temporary_settings
+from airtally.session import TASK_ROWS_SETTING, build_session, temporary_settings
 from airtally.sources.tables import Tables
-from tests.builders import write_tables
+from tests.builders import flight, write_tables
 from tests.odd_tables import odd_rows
 
 
@@ -66,6 +67,19 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def forty_tasks_of_flights(spark, tables_of, tmp_path_factory):
+    """``Tables`` with 4,000 different flights in 40 files, while a task is to take 100 rows."""
+    folder = tmp_path_factory.mktemp("many")
+    record = tables_of(flights=[flight()]).flights.first().asDict()
+    columns = {name: F.lit(value) for name, value in record.items()}
+    columns |= {"flight_id": F.col("id"), "flight_number": F.col("id").cast("string")}
+    flights = spark.range(0, 4000, 1, 40).withColumns(columns).drop("id")
+    flights.write.parquet(str(folder / "flights.parquet"))
+    with temporary_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        yield Tables(spark, str(folder))
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan as if every join side were too large to broadcast."""

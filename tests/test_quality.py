@@ -1,3 +1,5 @@
+import pyarrow.parquet as pq
+
 from airtally.quality.coverage import delay_report_coverage
 from airtally.quality.mask_audit import audit_masks
 from airtally.quality.profile import profile_text_columns
@@ -49,6 +51,12 @@ def test_the_clean_and_the_quarantined_table_add_up_to_the_input(spark, odd_dir,
     assert rows(clean.union(quarantined).drop("reasons")) == rows(flights)
 
 
+def test_a_validating_task_holds_a_bounded_share_of_the_records(forty_tasks_of_flights, tmp_path):
+    assert rows(validate(forty_tasks_of_flights.flights, str(tmp_path))) == []
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("status=clean/part-*")]
+    assert sum(written) == 4000 and max(written) <= 200
+
+
 def test_spellings_are_grouped_through_chains_of_models(tables_of):
     makes = ["A 1", "B 1", "B 2", "C 2", "C 3", "D 3", "E ", "F ", " 1"]
     register = [aircraft("N1", *make.split(" ")) for make in makes]
