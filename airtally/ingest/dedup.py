@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from airtally.operators.parsing import nulls_as_empty
 from airtally.operators.ranking import keep_greatest
+from airtally.session import bounded_tasks
+from airtally.sinks.files import write_table
 
 # Records that agree in these columns describe one flight, whatever their ids. Grouping sorts by
 # them, which is quickest with the most varied column first.
@@ -22,3 +24,12 @@ PREFERENCE = ("flight_id", "actual_arr", "actual_dep", "sched_arr", "destination
 def one_record_per_flight(flights: DataFrame) -> DataFrame:
     """Each flight's preferred record, whole, with the number of ``copies`` that were filed."""
     return keep_greatest(nulls_as_empty(flights), FLIGHT_IDENTITY, PREFERENCE, count_as="copies")
+
+
+def write_unique_flights(flights: DataFrame, output: str) -> DataFrame:
+    """Write ``one_record_per_flight`` as a table and return it as stored.
+
+    The records are sorted on both sides of the shuffle, so more of them get more tasks.
+    """
+    with bounded_tasks(flights):
+        return write_table(one_record_per_flight(flights), output)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.ingest.corrections import CorrectedFlights
-from airtally.ingest.dedup import one_record_per_flight
+from airtally.ingest.dedup import write_unique_flights
 from airtally.ingest.delay_summary import DelaySummary
 from airtally.ingest.deliveries import DeliveryLoader
 from airtally.ingest.flight_files import load_flights
@@ -12,7 +12,6 @@ from airtally.ingest.gate_flights import assemble_flights, write_flight_files
 from airtally.ingest.history import FlightHistory
 from airtally.ingest.register import refresh_register
 from airtally.operators.ordering import consecutive_slices
-from airtally.sinks.files import write_table
 from airtally.sources.layouts import AIRCRAFT_FIELDS, FLIGHT_FIELDS
 from airtally.sources.line_tables import archived_name, groups_of_files, unpack_files, unpacked
 from airtally.sources.tables import Tables
@@ -87,8 +86,8 @@ def refresh_aircraft_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flights with one record per flight."""
-    unique = one_record_per_flight(Tables(spark, data_dir).flights)
-    return write_table(unique, scratch_folder(spark, "unique-flights"))
+    flights = Tables(spark, data_dir).flights
+    return write_unique_flights(flights, scratch_folder(spark, "unique-flights"))
 
 
 def _correction_batches(tables: Tables) -> list[DataFrame]:

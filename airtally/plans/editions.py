@@ -25,7 +25,7 @@ from airtally.operators.filters import DEFAULT_YEAR
 from airtally.operators.ranking import keep_greatest
 from airtally.plans import aircraft_report, airport_report, delay_report, runner
 from airtally.quality.repair import repair_records
-from airtally.session import run_together
+from airtally.session import bounded_tasks, run_together
 from airtally.sinks.files import write_report, write_table
 from airtally.sources.csv_files import masked_fields, read_numbered_lines, scan_csv, with_fields
 from airtally.sources.layouts import AIRCRAFT_MASK, AIRLINE_MASK, FLIGHT_FIELDS, WHOLE_FLIGHT_MASK
@@ -104,13 +104,14 @@ def _screen(lines: DataFrame, edition: str) -> DataFrame:
     candidates = records.where(usable).drop("line_text")
     unique = keep_greatest(candidates, FLIGHT_IDENTITY, _SOURCE, count_as="copies")
     rejected = records.where(~usable).select(*_SOURCE, "line_text")
-    flights, quarantine = run_together(
-        spark,
-        [
-            lambda: write_table(unique, f"{edition}/flights"),
-            lambda: write_table(rejected, f"{edition}/quarantine"),
-        ],
-    )
+    with bounded_tasks(lines):
+        flights, quarantine = run_together(
+            spark,
+            [
+                lambda: write_table(unique, f"{edition}/flights"),
+                lambda: write_table(rejected, f"{edition}/quarantine"),
+            ],
+        )
 
     kept, copies = flights.agg(F.count("*"), F.sum("copies")).first()
     counts = {"kept": kept, "duplicate": (copies or 0) - kept, "quarantined": quarantine.count()}

@@ -251,3 +251,9 @@ def test_the_latest_filing_of_a_flight_is_kept_whole(tables_of):
     flights = tables_of(flights=[*filings, *filings, flight(1, flight_number="2")]).flights
     kept = rows(one_record_per_flight(flights), "flight_id", "actual_arr", "distance", "copies")
     assert kept == [(1, "10:00:00", "800", 1), (2, "10:00:00", "5", 6)]
+
+
+def test_a_deduplicating_task_holds_a_bounded_share_of_the_records(spark, forty_tasks_of_flights):
+    unique = queries.dedup_flights(spark, forty_tasks_of_flights.folder)
+    written = [count for _, count in rows(unique.groupBy(F.input_file_name()).count())]
+    assert sum(written) == 4000 and max(written) <= 200
