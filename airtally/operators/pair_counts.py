missed_connections: hold fewer events in each sorting task

Symptom: The last stage held two sorts of its whole partition, and partitions grew with the table until the sorts spilled.
Evidence: On 4.0 million flights, 15.4 million events were expanded to 27.2 million rows for the second sort; the largest task held 336 MB.
Fix: Pairs come from a running total, so only events that can be part of a missed connection are copied and sorted again, in partitions whose number follows the row count.
Effect: at 1 GB of input CPU 1445 -> 1182 s, shuffle 4.77 -> 5.21 GB, spill 0.71 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 906 -> 269 MB; at 6 GB of input CPU 8826 -> 6640 s, shuffle 26.64 -> 30.87 GB, spill 37.60 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 1712 -> 470 MB; with hot keys, at 1 GB of input CPU 1304 -> 1246 s, shuffle 4.78 -> 5.23 GB, spill 0.71 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 906 -> 252 MB.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.operators.aggregates import sums
+
 
 def count_overtakes(events: DataFrame, cell: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """Count the planned ``pairs`` of a leader and a follower, and those ``overtaken``.
@@ -14,36 +16,48 @@ def count_overtakes(events: DataFrame, cell: Sequence[str], totals: Sequence[str
     earlier, and is overtaken if the follower's actual time is the earlier one. The counts are
     summed per ``totals``, some of the cell's columns; groups without a pair are left out.
 
-    This is the way merge sort counts inversions. Rank a cell's events by plan. Two ranks first
-    differ at exactly one bit, so each pair belongs to one node of the binary tree over the ranks:
-    the leader lies in its lower half and the follower in its upper. In a node all leaders pair
-    with all followers, and a running total by actual time counts the overtakes. An event is copied
-    at most once per bit of the highest rank, after the shuffle.
+    A running total by plan counts the pairs. Overtakes are counted the way merge sort counts
+    inversions. Rank a cell's events by plan. Two ranks first differ at exactly one bit, so each
+    pair belongs to one node of the binary tree over the ranks: the leader lies in its lower half
+    and the follower in its upper. In a node a running total by actual time counts the overtakes.
+    Only the events that may be part of one are copied to their nodes and sorted a second time.
     """
-    leads, rank, bit = F.col("leads"), F.col("rank"), F.col("bit")
+    leads, weight, actual = F.col("leads"), F.col("weight"), F.col("actual")
+    rank, overtakes = F.col("rank"), F.col("overtakes")
+    leaders = F.sum(F.when(leads, weight).otherwise(0))
+
     by_plan = Window.partitionBy(*cell).orderBy("planned", leads.desc())
+    so_far = by_plan.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_cell = by_plan.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = events.withColumn("rank", F.dense_rank().over(by_plan) - 1).withColumns(
+    # Shuffled first, so that what the windows add up is not shuffled along with the events.
+    in_cells = events.repartition(*cell)
+    ranked = in_cells.withColumns(
+        {
+            "opens_cell": F.row_number().over(so_far) == 1,
+            "rank": F.dense_rank().over(so_far) - 1,
+            "pairs": F.when(~leads, weight * leaders.over(so_far)),
+            "overtakes": ~leads & (actual < F.max(F.when(leads, actual)).over(so_far)),
+        }
+    ).withColumns(
         {
-            "first_leader": F.min(F.when(leads, rank)).over(whole_cell),
-            "last_follower": F.max(F.when(~leads, rank)).over(whole_cell),
+            "pairs": F.when(F.col("opens_cell"), F.sum("pairs").over(whole_cell)),
+            "last_rank": F.max(F.when(overtakes, rank)).over(whole_cell),
+            "earliest": F.min(F.when(overtakes, actual)).over(whole_cell),
         }
     )
-    highest_bit = F.length(F.bin("last_follower")) - 1
+
+    # A cell's first event carries its pairs, on a single copy, even if it lies in no node.
+    involved = overtakes | (leads & (rank < F.col("last_rank")) & (actual > F.col("earliest")))
+    bits = F.sequence(F.lit(0), F.length(F.bin("last_rank")) - 1)
+    own_bits = F.filter(bits, lambda bit: leads == (F.getbit(rank, bit) == 0))
     in_nodes = (
-        ranked.where(rank.between(F.col("first_leader"), F.col("last_follower")))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), highest_bit)))
-        .where(leads == (F.getbit(rank, bit) == 0))
-        .withColumn("node", F.call_function("shiftright", rank, bit + 1))
+        ranked.where(involved | (F.col("pairs") > 0))
+        .select("*", F.posexplode_outer(F.when(involved, own_bits)).alias("copy", "bit"))
+        .withColumn("pairs", F.when(F.coalesce("copy", F.lit(0)) == 0, F.col("pairs")))
+        .withColumn("node", F.call_function("shiftright", rank, F.col("bit") + 1))
     )
 
-    by_actual = Window.partitionBy(*cell, "bit", "node").orderBy("actual")
-    whole_node = by_actual.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leaders = F.sum(F.when(leads, F.col("weight")).otherwise(0))
-    followers = in_nodes.withColumns(
-        {"leaders": leaders.over(whole_node), "still_ahead": leaders.over(by_actual)}
-    ).where(~leads & (F.col("leaders") > 0))
-    return followers.groupBy(*totals).agg(
-        F.sum(F.col("weight") * F.col("leaders")).alias("pairs"),
-        F.sum(F.col("weight") * (F.col("leaders") - F.col("still_ahead"))).alias("overtaken"),
-    )
+    latest_first = Window.partitionBy(*cell, "bit", "node").orderBy(actual.desc(), leads)
+    later = leaders.over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = in_nodes.withColumn("overtaken", F.when(overtakes, weight * later).otherwise(0))
+    return counted.groupBy(*totals).agg(*sums("pairs", "overtaken")).where(F.col("pairs") > 0)

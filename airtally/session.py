@@ -61,24 +61,26 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(key, value)
 
 
-def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+def bounded_tasks(rows: DataFrame, copies: int = 1) -> AbstractContextManager[None]:
     """For a ``with`` block, cut scans and shuffles into as many tasks as ``rows`` call for.
 
     Spark goes by cores and compressed bytes, so a task that sorts or groups a well compressed
     table can hold gigabytes. Here the rows are counted, and a task gets about ``TASK_ROWS_SETTING``
-    of them, or one Parquet row group if that has more.
+    of them, or one Parquet row group if that has more. If the job holds several ``copies`` of each
+    row after a shuffle, its shuffles get that many times more partitions.
     """
     spark = rows.sparkSession
-    tasks = ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    shares = rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    tasks, partitions = ceil(shares), ceil(shares * copies)
     cores = spark.sparkContext.defaultParallelism
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if tasks <= min(cores, width):
+    if partitions <= min(cores, width):
         return nullcontext()
     settings = {
         "spark.sql.files.minPartitionNum": str(max(tasks, cores)),
         # Small files must weigh little, or they take tasks away from the large ones.
         "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.shuffle.partitions": str(max(tasks, width)),
+        "spark.sql.shuffle.partitions": str(max(partitions, width)),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     return temporary_settings(spark, settings)

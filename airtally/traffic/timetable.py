@@ -17,6 +17,8 @@ from airtally.operators.pair_counts import count_overtakes
 from airtally.operators.parsing import clocked, dated, with_columns_once
 from airtally.operators.ranking import with_highest
 from airtally.operators.reshaping import rows_of
+from airtally.session import bounded_tasks
+from airtally.workspace import materialize
 
 
 def missed_connections(
@@ -49,12 +51,15 @@ def missed_connections(
     counts = count_overtakes(
         _in_cells(weighted, longest_wait - shortest_wait + 1), ["cell", *station], station
     )
-    return counts.select(
+    per_station = counts.select(
         *station,
         F.col("pairs").alias("connections"),
         F.col("overtaken").alias("missed"),
         (F.col("overtaken") / F.col("pairs")).alias("missed_share"),
     )
+    # A flight is sorted as two events, each of them in two cells.
+    with bounded_tasks(flights, copies=4):
+        return materialize(per_station)
 
 
 def _in_cells(events: DataFrame, span: int) -> DataFrame:

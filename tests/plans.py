@@ -22,6 +22,18 @@ def final_plan(result: DataFrame) -> str:
     return executed_plan(result)
 
 
+def counters(result: DataFrame, name: str) -> list[int]:
+    """The values of a counter in the plan of a frame that has been collected or checkpointed."""
+    values, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.metrics().contains(name):
+            values.append(node.metrics().apply(name).value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return values
+
+
 def explained(result: DataFrame, mode: str) -> str:
     """What ``result.explain(mode)`` prints."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)

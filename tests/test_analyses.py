@@ -99,6 +99,18 @@ def test_connections_include_both_limits_and_cross_midnight(flights):
     assert rows(timetable.missed_connections(records)) == [("HUB", "AA", 3, 1, 1 / 3)]
 
 
+def test_repeated_flights_connect_and_incomplete_ones_do_not(flights):
+    inbound = flight(route="A-HUB", clocks="08:00 10:00 08:00 10:45")
+    onward = flight(route="HUB-B", clocks="11:00 12:00 11:00 12:00")
+    fields = ("carrier_code", "origin", "destination", "flight_date", "sched_dep", "actual_arr")
+    incomplete = [
+        {**leg, name: gap} for leg in (inbound, onward) for name in fields for gap in (None, "")
+    ]
+    records = flights(*[inbound] * 2, *[onward] * 3, *incomplete)
+    assert rows(timetable.missed_connections(records)) == [("HUB", "AA", 6, 6, 1.0)]
+    assert rows(timetable.missed_connections(flights())) == []
+
+
 def test_a_flight_is_under_way_until_but_not_at_its_arrival(flights):
     times = ["08:00 10:00", "10:00 12:00", "11:00 11:00", "22:00 00:00", "23:00 01:00"]
     peaks = timetable.daily_peaks(flights(*(flight(clocks=clocks) for clocks in times)))

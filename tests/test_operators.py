@@ -16,6 +16,7 @@ from airtally.operators.ordering import consecutive_slices, number_rows
 from airtally.operators.pair_counts import count_overtakes
 from airtally.workspace import materialize, scratch_folder, shared_folder
 from tests.builders import rows
+from tests.plans import counters
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -85,6 +86,28 @@ def test_overtakes_are_counted_as_if_every_pair_were_formed(spark, times):
     assert rows(counted) == sorted((key, pairs[key], overtaken[key]) for key in pairs)
 
 
+def test_events_that_keep_their_order_are_not_copied(spark):
+    events = [("a", time % 2 == 0, time, time, 1) for time in range(1000)]
+    events += [("a", True, 1000, 1002, 2), ("a", False, 1001, 1001, 3)]
+    frame = spark.createDataFrame(events, ["cell", "leads", "planned", "actual", "weight"])
+    counted = count_overtakes(frame, ["cell"], ["cell"])
+    assert counted.collect() == [("a", sum(range(501)) + 502 * 3, 6)]
+    assert max(counters(counted, "numOutputRows")) == len(events)
+
+
+def test_overtakes_need_a_pair_and_a_strictly_earlier_follower(spark):
+    events = [
+        ("leaders only", True, 0, 9, 1),
+        ("followers only", False, 0, 0, 1),
+        *[("follower first", False, 0, 0, 1), ("follower first", True, 1, 9, 1)],
+        *[("tie", True, 5, 5, 2), ("tie", False, 5, 5, 3)],
+        *[(None, True, 0, 9, 1), (None, False, 0, 8, 1), (None, False, 1, 7, 1)] * 2,
+    ]
+    frame = spark.createDataFrame(events, ["cell", "leads", "planned", "actual", "weight"])
+    counted = count_overtakes(frame, ["cell"], ["cell"])
+    assert set(counted.collect()) == {("tie", 6, 0), (None, 8, 8)}
+
+
 def test_components_of_long_chains_and_random_graphs(spark):
     draw = random.Random(3)
     graphs = {

@@ -29,6 +29,11 @@ def flight_scans(*plans):
     return re.findall(r"FileScan parquet \[[^]]*flight_date#.*", "\n".join(plans))
 
 
+def shuffle_widths(*plans):
+    widths = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\), [A-Z]", "\n".join(plans))
+    return set(map(int, widths))
+
+
 def test_the_report_filters_and_columns_reach_the_parquet_scan(spark, small_dir):
     result = QUERIES["limit_top_n"](spark, small_dir)
     (filters,) = scan_details(result, "PushedFilters")
@@ -97,6 +102,15 @@ def test_splitting_a_hot_tail_changes_no_result_and_adds_no_scan(spark, odd_dir,
     assert scans(hot_above=200) == scans(hot_above=10**9) > 0
 
 
+@pytest.mark.parametrize("name, partitions", [("missed_connections", 160)])
+def test_the_shuffles_widen_with_the_flights(spark, forty_tasks_of_flights, name, partitions):
+    plans = []
+    with watching_stored_plans(plans.append):
+        QUERIES[name](spark, forty_tasks_of_flights.folder)
+    assert shuffle_widths(*plans) == {partitions}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_training_and_prediction_each_scan_only_their_years(spark, small_dir):
     plans = []
     with watching_stored_plans(plans.append):
