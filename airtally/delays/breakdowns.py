delay_cube: count tails before the cube copies anything

Symptom: The exact aircraft count copied every per-tail total to all eight levels and kept the copies in hash tables that grew with the fleet until they spilled.
Evidence: On 4.0 million flights, the cube shuffled 10.1 million rows (259 of 318 MB) and its largest task held 159 MB.
Fix: A tail now counts on its first row in each group, so the cube only adds up one row per year, carrier and origin; the counting runs in partitions whose number follows the row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 434 s, shuffle 2.62 -> 1.09 GB, spill 1.87 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 64 -> 5 s, peak JVM execution memory of a task 940 -> 147 MB; at 6 GB of input CPU 6061 -> 1722 s, shuffle 17.74 -> 6.61 GB, spill 12.91 -> 0.00 GB, read 2.11 -> 2.12 GB, longest task 78 -> 5 s, peak JVM execution memory of a task 2114 -> 185 MB; with hot keys, at 1 GB of input CPU 1026 -> 437 s, shuffle 2.55 -> 1.07 GB, spill 1.80 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 59 -> 6 s, peak JVM execution memory of a task 906 -> 147 MB.

@@ -1,6 +1,6 @@
 """Delay over the whole network, broken down for dashboards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clocks import (
@@ -14,16 +14,32 @@ from airtally.functions.dates import flight_year
 from airtally.functions.text import or_empty
 from airtally.operators.aggregates import avg_delay_minutes, delay_totals, sums
 from airtally.operators.parsing import dated, timed, with_delay
+from airtally.session import bounded_tasks
+from airtally.workspace import materialize
+
+_DIMENSIONS = ("flight_year", "carrier_code", "origin")
+_TOTALS = ("flights", "timed_flights", "delay_s")
+
+# Per grouping level, the dimensions that it keeps and those that it sums over. Neighbours name
+# them in the same order where they can, so that three sorts serve all seven.
+_SUBTOTALS = {
+    7: ([], ["flight_year", "carrier_code", "origin"]),
+    3: (["flight_year"], ["carrier_code", "origin"]),
+    1: (["flight_year", "carrier_code"], ["origin"]),
+    6: (["origin"], ["flight_year", "carrier_code"]),
+    2: (["origin", "flight_year"], ["carrier_code"]),
+    5: (["carrier_code"], ["origin", "flight_year"]),
+    4: (["carrier_code", "origin"], ["flight_year"]),
+}
 
 
 def delay_cube(flights: DataFrame) -> DataFrame:
     """Flights, mean delay and exact fleet size by year, carrier and origin, with all subtotals.
 
     A dimension that is summed over is null, and ``grouping_level`` has its bit set: 4 for the
-    year, 2 for the carrier, 1 for the origin. The flights are totalled per tail first, so that the
-    cube copies those totals eight times and not the flights.
+    year, 2 for the carrier, 1 for the origin. The tails are counted before the cube, so that it
+    copies one row per year, carrier and origin, however large the fleet is.
     """
-    dimensions = ["flight_year", "carrier_code", "origin"]
     per_tail = delay_totals(
         with_delay(dated(flights)),
         flight_year(),
@@ -31,16 +47,33 @@ def delay_cube(flights: DataFrame) -> DataFrame:
         or_empty("origin"),
         F.nullif("tail_number", F.lit("")).alias("tail_number"),
     )
-    cube = per_tail.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        *sums("flights", "timed_flights", "delay_s"),
-        F.count_distinct("tail_number").alias("aircraft"),
+    with bounded_tasks(flights, copies=3):
+        finest = materialize(_count_tails(per_tail))
+    fleets = [f"aircraft_{level}" for level in range(8)]
+    cube = finest.cube(*_DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("grouping_level"), *sums(*_TOTALS, *fleets)
     )
+    aircraft = F.array(*fleets)[F.col("grouping_level")].alias("aircraft")
     return cube.select(
-        "grouping_level", *dimensions, "flights", "timed_flights", avg_delay_minutes(), "aircraft"
+        "grouping_level", *_DIMENSIONS, "flights", "timed_flights", avg_delay_minutes(), aircraft
     )
 
 
+def _count_tails(per_tail: DataFrame) -> DataFrame:
+    """Totals per year, carrier and origin, with an ``aircraft_<level>`` that adds up at its level.
+
+    A tail counts only on its first row in each group of a level. It has at most one row per year,
+    carrier and origin, so even the busiest tail makes a small window.
+    """
+    fleets = [F.count("tail_number").alias("aircraft_0")]
+    for level, (kept, summed) in _SUBTOTALS.items():
+        in_group = Window.partitionBy("tail_number", *kept).orderBy(*summed)
+        per_tail = per_tail.withColumn(f"place_{level}", F.row_number().over(in_group))
+        counted_here = F.when(F.col(f"place_{level}") == 1, F.col("tail_number"))
+        fleets.append(F.count(counted_here).alias(f"aircraft_{level}"))
+    return per_tail.groupBy(*_DIMENSIONS).agg(*sums(*_TOTALS), *fleets)
+
+
 def weekday_hour_delay(flights: DataFrame) -> DataFrame:
     """Mean departure, arrival and total delay by weekday (1 is Monday) and scheduled hour."""
     count = F.count("*")

@@ -1,10 +1,11 @@
 """Boundary cases of the delay, traffic and fleet analyses, worked by hand."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
-from airtally.delays import airports, carriers, routes
+from airtally.delays import airports, breakdowns, carriers, routes
 from airtally.fleet import rotations, usage
 from airtally.traffic import timetable
 from airtally.traffic.routes import yearly_changes
@@ -42,6 +43,22 @@ def test_the_trend_compares_calendar_months_and_not_rows(flights):
     ]
 
 
+def test_a_tail_counts_once_in_every_subtotal_and_a_missing_one_never(flights):
+    flown = product((1993, 1994), ("AA", "", None), ("ORD", "", None), ("N1", "N1", "", None))
+    records = [
+        flight(flight_date=f"{year}-01-01", carrier_code=code, origin=origin, tail_number=tail)
+        for year, code, origin, tail in flown
+    ]
+    records += [flight(carrier_code="BB", origin="JFK", tail_number=None), flight(flight_date=None)]
+    cube = breakdowns.delay_cube(flights(*records)).collect()
+    tailless = [row for row in cube if row.carrier_code == "BB" or row.origin == "JFK"]
+    assert [row.aircraft for row in tailless] == [0] * 6
+    assert [row.aircraft for row in cube if row not in tailless] == [1] * 27
+    for level in range(8):
+        assert sum(row.flights for row in cube if row.grouping_level == level) == 73
+    assert rows(breakdowns.delay_cube(flights())) == []
+
+
 def test_the_rolling_week_runs_through_idle_days(flights):
     series = airports.rolling_delay(flights(delayed(10), delayed(40, "1994-01-09")))
     assert [row[2:] for row in rows(series)] == [

@@ -102,7 +102,7 @@ def test_splitting_a_hot_tail_changes_no_result_and_adds_no_scan(spark, odd_dir,
     assert scans(hot_above=200) == scans(hot_above=10**9) > 0
 
 
-@pytest.mark.parametrize("name, partitions", [("missed_connections", 160)])
+@pytest.mark.parametrize("name, partitions", [("missed_connections", 160), ("delay_cube", 120)])
 def test_the_shuffles_widen_with_the_flights(spark, forty_tasks_of_flights, name, partitions):
     plans = []
     with watching_stored_plans(plans.append):
@@ -111,6 +111,15 @@ def test_the_shuffles_widen_with_the_flights(spark, forty_tasks_of_flights, name
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_cube_counts_tails_in_three_sorts_and_never_copies_them(spark, small_dir):
+    plans = []
+    with watching_stored_plans(plans.append):
+        cube = final_plan(QUERIES["delay_cube"](spark, small_dir))
+    assert "Expand" in cube and "tail_number" not in cube
+    (counting,) = plans
+    assert "Expand" not in counting and counting.count("Sort [") == 3
+
+
 def test_training_and_prediction_each_scan_only_their_years(spark, small_dir):
     plans = []
     with watching_stored_plans(plans.append):
