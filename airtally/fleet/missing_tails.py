@@ -15,6 +15,7 @@ from airtally.operators.broadcasts import broadcast_if_small
 from airtally.operators.hot_keys import HOT_KEY_ROWS, consecutive_pairs, mark_hot_keys
 from airtally.operators.parsing import clocked, dated
 from airtally.operators.reshaping import rows_of
+from airtally.session import bounded_tasks
 from airtally.workspace import materialize
 
 NO_TAIL = ("", "UNKNOWN")
@@ -34,9 +35,13 @@ def recover_tails(
     is_tailless = F.col("tail_number").isNull() | F.col("tail_number").isin(*NO_TAIL)
     tailless = materialize(_scheduled(used.where(is_tailless), "flight_id"))
     marked = mark_hot_keys(used.where(~is_tailless), "tail_number", hot_above)
-    gaps = _gaps(_scheduled(marked, "tail_number", "is_hot").distinct(), longest_gap)
-    fits = broadcast_if_small(materialize(_open_gaps(gaps, tailless)))
-    return tailless.join(fits, [*_SERVICE, "due"], "left").select(
+    # Most gaps lead from an airport to itself. Only those on a tailless flight's route can fit.
+    wanted = broadcast_if_small(materialize(tailless.select(*_SERVICE).distinct()))
+    # A gap is swept as two rows, its opening and its closing.
+    with bounded_tasks(flights, copies=2):
+        gaps = _gaps(_scheduled(marked, "tail_number", "is_hot").distinct(), longest_gap)
+        fits = materialize(_open_gaps(gaps.join(wanted, list(_SERVICE), "left_semi"), tailless))
+    return tailless.join(broadcast_if_small(fits), [*_SERVICE, "due"], "left").select(
         "flight_id", F.coalesce("candidates", F.lit(0)).alias("candidates"), "recovered_tail"
     )
 

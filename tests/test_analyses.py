@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from airtally.delays import airports, breakdowns, carriers, routes
-from airtally.fleet import rotations, usage
+from airtally.fleet import missing_tails, rotations, usage
 from airtally.traffic import timetable
 from airtally.traffic.routes import yearly_changes
 from tests.builders import flight, rows
@@ -144,6 +144,17 @@ def test_a_lent_aircraft_returns_in_a_new_period(flights):
     ]
 
 
+def test_round_trips_and_repeats_find_their_tail_and_incomplete_flights_are_left_out(flights):
+    legs = [flight(route="A-B", sched_dep="06:00:00"), flight(route="B-A", sched_dep="12:00:00")]
+    round_trip = flight(7, "B-B", tail_number=None)
+    other_carrier = flight(7, "B-B", tail_number="", carrier_code="BB")
+    fields = ("carrier_code", "origin", "destination", "flight_date", "sched_dep")
+    incomplete = [{**round_trip, name: gap} for name in fields for gap in (None, "")]
+    records = flights(*legs * 2, *[round_trip] * 2, other_carrier, *incomplete)
+    assert rows(missing_tails.recover_tails(records)) == [(7, 0, None), *[(7, 1, "N1")] * 2]
+    assert rows(missing_tails.recover_tails(flights(*legs))) == []
+
+
 def test_each_stop_is_of_one_kind(flights):
     legs = [("A-B", "06:00 07:00"), ("B-A", "11:00 12:00"), ("A-B", "16:00:01 17:00")]
     legs += [("A-C", "18:00 20:00"), ("A-D", "19:00 21:00"), legs[1]]

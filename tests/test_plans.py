@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on a cluster."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from airtally.session import temporary_settings
 from airtally.sources.tables import Tables
 from airtally.specs import sql_spec
 from airtally.workspace import materialize_as_table, shared_folder
+from tests.builders import flight, rows
 from tests.comparison import assert_matches_sql
 from tests.plans import executed_plan, explained, final_plan, watching_stored_plans
 
@@ -120,6 +122,23 @@ def test_the_cube_counts_tails_in_three_sorts_and_never_copies_them(spark, small
     assert "Expand" not in counting and counting.count("Sort [") == 3
 
 
+def test_the_search_for_tails_widens_with_the_flights(spark, forty_tasks_of_flights):
+    plans = []
+    with watching_stored_plans(plans.append):
+        missing_tails.recover_tails(forty_tasks_of_flights.flights)
+    assert shuffle_widths(plans[-1]) == {80}
+
+
+def test_only_gaps_on_the_route_of_a_tailless_flight_are_swept(tables_of):
+    routes = ["A-B", "B-A"] * 10 + ["C-A"]
+    legs = [flight(route=route, sched_dep=f"{hour}:00:00") for hour, route in enumerate(routes)]
+    tailless = flight(7, "A-C", sched_dep="19:30:00", tail_number=None)
+    with patch.object(missing_tails, "_open_gaps", wraps=missing_tails._open_gaps) as sweep:
+        found = missing_tails.recover_tails(tables_of(flights=[*legs, tailless]).flights)
+    assert rows(found) == [(7, 1, "N1")]
+    assert rows(sweep.call_args.args[0], "origin", "destination") == [("A", "C")]
+
+
 def test_training_and_prediction_each_scan_only_their_years(spark, small_dir):
     plans = []
     with watching_stored_plans(plans.append):
@@ -137,7 +156,13 @@ def test_a_job_removes_its_intermediate_files(spark, small_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["flights_enriched", "shortest_route_miles", "earliest_arrival_from_hub"]
+    "name",
+    [
+        "flights_enriched",
+        "shortest_route_miles",
+        "earliest_arrival_from_hub",
+        "recover_missing_tails",
+    ],
 )
 def test_doing_without_broadcasts_changes_no_result(spark, odd_dir, no_broadcasts, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_spec(QUERIES[name]))
